@@ -1,0 +1,47 @@
+"""A table with one row per key that takes upserts and deletes without being rewritten."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smeltery.operators.dedup import greatest_per_key
+from smeltery.operators.joins import skew_join
+from smeltery.operators.layout import cluster
+from smeltery.sources.table import Table
+
+
+class KeyedTable:
+    """Changes are appended to a log, and reading takes each key's latest.
+
+    A merge therefore costs as much as its changes, not as much as the table. Once the log has
+    ``compact_after`` writes it is rewritten without superseded rows, in the order of the first key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32):
+        self.log = Table(spark, path, f"{schema}, _position bigint, _live boolean")
+        self.keys = list(keys)
+        self.compact_after = compact_after
+
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The rows of the table, or only those that match ``touching``, a frame of some key columns."""
+        entries = self.log.read()
+        if touching is not None:
+            entries = skew_join(entries, touching.distinct(), touching.columns, "left_semi").select(*entries.columns)
+        return self._latest(entries).drop("_position", "_live")
+
+    def merge(self, changes: DataFrame, position: int, deleted: Column | None = None) -> None:
+        """Upsert ``changes``, or delete their keys where ``deleted`` holds. Given both, the upsert wins."""
+        live = F.lit(True) if deleted is None else ~deleted.eqNullSafe(True)
+        self.log.append(changes.withColumns({"_position": F.lit(position), "_live": live}), position=position)
+        if len(self.log.head().folders) >= self.compact_after:
+            self.log.replace(cluster(self._latest(self.log.read()), self.keys[:1]))
+
+    def exchange(self, old: DataFrame, new: DataFrame, position: int) -> None:
+        """Delete the rows ``old`` and put ``new`` in their place, in one commit."""
+        self.merge(new.unionByName(old.withColumn("_old", F.lit(True)), allowMissingColumns=True), position, F.col("_old"))
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return greatest_per_key(entries, self.keys, ["_position", "_live"]).filter("_live")
