@@ -31,6 +31,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     file_system, path = _resolve(spark, folder)
@@ -60,16 +65,16 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that readers see either whole or not at all."""
-    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    draft = f"{file}.draft-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, f"{folder}/{name}")
+    move(spark, draft, file)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.cells import parse_iso_instant
-
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Ordinary spellings of a JSON value of each column type.
+_SHORT_INTEGER = r"-?(?:0|[1-9]\d{0,8})"
+_ORDINARY_VALUES = {
+    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    "int": _SHORT_INTEGER,
+    "bigint": _SHORT_INTEGER,
+    "double": _SHORT_INTEGER + r"(?:\.\d{1,20})?",
+}
+
 
 def to_wire(fields: Sequence[str]) -> Column:
     """One JSON object with exactly these columns, in this order."""
@@ -19,35 +27,53 @@ def to_wire(fields: Sequence[str]) -> Column:
 
 
 def from_wire(text: Column, schema: str) -> Column:
-    """The inverse of ``to_wire``. For text from elsewhere use ``json_object`` and ``json_value``."""
+    """The inverse of ``to_wire``. For text from elsewhere use ``json_object``."""
     return F.from_json(text, schema, _INSTANTS)
 
 
-def json_object(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named fields as variants; null unless ``text`` is one complete JSON object.
+def json_object(text: Column, types: Mapping[str, str], fields: Sequence[str] = ()) -> Column:
+    """A struct of ``fields`` (by default all), or null unless ``text`` is one complete JSON object.
+
+    ``types`` names the fields that the sender writes, in their usual order. A field that is absent
+    or of another JSON type is null. ``from_json`` alone would read the number 12 as the text
+    ``12``, so it gets only the objects that a pattern shows to be rightly typed. That is nearly
+    all of them; the rest take a reading that checks each value and costs three times as much.
+    """
+    if unsupported := set(types.values()) - set(_ORDINARY_VALUES):
+        raise ValueError(f"JSON values cannot be read as {', '.join(sorted(unsupported))}")
+    wanted = {name: types[name] for name in fields or types}
+    members = ", ?".join(f'"{re.escape(name)}": ?(?:{_ORDINARY_VALUES[kind]}|null)' for name, kind in types.items())
+    direct = F.from_json(text, ", ".join(f"`{name}` {kind}" for name, kind in wanted.items()))
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), direct).otherwise(_checked_object(text, wanted))
+
+
+def _checked_object(text: Column, types: Mapping[str, str]) -> Column:
+    """Read the fields as variants, which remember their JSON type.
 
     Spark stops reading after the first value, so it would accept an object with junk behind it.
     Read as the first element of a two-element array, such text no longer parses.
     """
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{members}>>", _STANDARD_JSON)
+    members = ", ".join(f"`{name}`: variant" for name in types)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{members}>>", _STANDARD_JSON)
 
-    def only_object(parsed: Column) -> Column:
-        return F.when((F.array_size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    def typed(elements: Column) -> Column:
+        first = F.get(elements, 0)
+        is_one_object = (F.array_size(elements) == 2) & first.isNotNull() & F.get(elements, 1).isNull()
+        values = [_checked_value(first[name], kind).alias(name) for name, kind in types.items()]
+        return F.when(is_one_object, F.struct(*values))
 
-    # The lambda names the parsed array, so the text is parsed once for its three uses.
-    return F.transform(F.array(elements), only_object)[0]
+    return _computed_once(pair, typed)
 
 
-def json_value(variant: Column, data_type: str) -> Column:
-    """A JSON value as ``data_type``; null if it is of another JSON type, as ``"12"`` is for a number."""
+def _checked_value(variant: Column, data_type: str) -> Column:
     if data_type == "string":
         # Any variant casts to text, but only a string casts to binary.
         return variant.try_cast("binary").cast("string")
-    if data_type == "timestamp":
-        return parse_iso_instant(json_value(variant, "string"))
-    if data_type in ("int", "bigint"):
-        return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast(data_type))
-    if data_type == "double":
-        return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
-    raise ValueError(f"JSON values cannot be read as {data_type}")
+    json_type = F.schema_of_variant(variant)
+    fits = ~json_type.isin("STRING", "BOOLEAN") if data_type == "double" else json_type == "BIGINT"
+    return F.when(fits, variant.try_cast(data_type))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where Spark would otherwise compute ``value`` again wherever ``use`` names it."""
+    return F.transform(F.array(value), use)[0]

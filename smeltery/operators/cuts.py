@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,12 @@ _EXACT_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.
 
 @dataclass(frozen=True)
 class Cuts:
-    """``points`` is a constant array of ``count`` structs in ascending order, nulls first."""
+    """Structs of ``point_type`` in ascending order, nulls first.
 
-    points: Column
-    count: int
+    They are kept as JSON, in which any number of them, of any types, enter a plan as one literal.
+    """
+
+    points: Sequence[str]
     point_type: str
 
     @classmethod
@@ -23,20 +26,35 @@ class Cuts:
         """Cuts at all the rows of a frame that the caller has bounded, such as part of a sample.
 
         They are fixed here once, so every later stage and every retried task ranks a row alike.
-        As JSON they enter the plan in one literal, whatever their number and types.
         """
-        texts = [row[0] for row in rows.select(F.to_json(F.struct(*rows.columns), _EXACT_INSTANTS)).collect()]
         point_type = "struct<" + ", ".join(f"`{name}`: {data_type}" for name, data_type in rows.dtypes) + ">"
-        points = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{point_type}>", _EXACT_INSTANTS)
-        return cls(F.sort_array(points), len(texts), point_type)
+        texts = rows.select(F.to_json(F.struct(*rows.columns), _EXACT_INSTANTS).alias("text"))
+        in_order = F.sort_array(F.collect_list(F.struct(F.from_json("text", point_type, _EXACT_INSTANTS), "text")))
+        return cls(texts.agg(in_order["text"]).first()[0], point_type)
+
+    def __len__(self) -> int:
+        return len(self.points)
+
+    def quantiles(self, parts: int) -> Cuts:
+        """Those cuts that divide these into ``parts`` of equal size."""
+        places = [len(self) * part // parts for part in range(1, parts)] if self.points else []
+        return Cuts([self.points[place] for place in places], self.point_type)
 
-    def rank(self, value: Column, *, inclusive: bool = True) -> Column:
-        """How many cuts lie below the struct ``value``, or at it too, by binary search."""
-        point = value.cast(self.point_type)
+    def has_repeats(self) -> bool:
+        return len(set(self.points)) < len(self.points)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            cut = F.get(self.points, passed + stride - 1)
-            return F.when(cut <= point if inclusive else cut < point, passed + stride).otherwise(passed)
+    def as_array(self) -> Column:
+        return F.from_json(F.lit(f"[{','.join(self.points)}]"), f"array<{self.point_type}>", _EXACT_INSTANTS)
 
-        strides = [1 << power for power in reversed(range(max(self.count.bit_length(), 1)))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def with_rank(self, rows: DataFrame, name: str, point: Column) -> DataFrame:
+        """Add the number of cuts at or below the struct ``point``; 0 where it is null.
+
+        This is a binary search with one projection per step, each of which finds one bit of the
+        rank. Unlike a loop in a lambda function, that stays inside whole-stage code generation.
+        """
+        ranked = rows.withColumns({"_point": point, name: F.lit(0)})
+        for bit in reversed(range(len(self).bit_length())):
+            deciding = Cuts(self.points[2**bit - 1 :: 2 ** (bit + 1)], self.point_type).as_array()
+            passed = F.when(F.get(deciding, name) <= F.col("_point"), 1).otherwise(0)
+            ranked = ranked.withColumn(name, F.col(name) * 2 + passed)
+        return ranked.drop("_point")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.scd import Type2
 from smeltery.operators.sizing import reusable
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import SplitWindow, first_after, last_before, sum_before
 
 
 def build_history(records: DataFrame, spec: Type2, version_number: str | None = None) -> DataFrame:
@@ -19,13 +19,13 @@ def build_history(records: DataFrame, spec: Type2, version_number: str | None =
     """
     records = reusable(records)
     window = SplitWindow.fit(records, [spec.key], [spec.valid_from])
-    compared = window.last_before(window.sliced(records), "_earlier_hash", F.col("row_hash"))
+    compared = window.scan(window.sliced(records), _earlier_hash=last_before(F.col("row_hash")))
     versions = compared.filter(~F.col("row_hash").eqNullSafe(F.col("_earlier_hash")))
-    columns = [*records.columns, spec.valid_to, F.col(spec.valid_to).isNull().alias("is_current")]
+    placed = window.scan(versions, _end=first_after(F.col(spec.valid_from)), _earlier_versions=sum_before(F.lit(1)))
+    columns = [*records.columns, F.col("_end").alias(spec.valid_to), F.col("_end").isNull().alias("is_current")]
     if version_number:
-        versions = window.sum_before(versions, "_earlier_versions", F.lit(1))
         columns.append((F.col("_earlier_versions") + 1).cast("int").alias(version_number))
-    return window.first_after(versions, spec.valid_to, F.col(spec.valid_from)).select(*columns)
+    return placed.select(*columns)
 
 
 def repair_history(dimension: DataFrame, spec: Type2) -> DataFrame:
@@ -47,8 +47,10 @@ def audit_history(dimension: DataFrame, spec: Type2) -> DataFrame:
     start, end, is_open, copies = F.col(spec.valid_from), F.col(spec.valid_to), F.col("_open"), F.col("_copies")
     order = [spec.valid_from, "_open", spec.valid_to, "row_hash"]
     rows = dimension.withColumn("_open", end.isNull())
-    spans = rows.groupBy(spec.key, *order).agg(F.count("*").alias("_copies"), F.count_if("is_current").alias("_current"))
-    paired = SplitWindow.fit(rows, [spec.key], order).first_after(spans, "_next", F.struct(start, "row_hash"))
+    spans = rows.groupBy(spec.key, *order).agg(
+        F.count("*").alias("_copies"), F.count_if("is_current").alias("_current")
+    )
+    paired = SplitWindow.fit(rows, [spec.key], order).scan(spans, _next=first_after(F.struct(start, "row_hash")))
 
     def pairs(among_copies: Column, with_next: Column) -> Column:
         """Copies of a span follow each other, and the last of them is followed by the next span."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import MICROSECOND
 from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, slice_sample
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import SplitWindow, first_after, last_before
 
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
@@ -72,8 +72,8 @@ def as_of_join(
         allowMissingColumns=True,
     )
     window = SplitWindow.fit(timeline, keys, ["_time", "_turn"])
-    nearest = window.first_after if forward else window.last_before
-    matched = nearest(timeline, "_match", F.col("_record")).filter(F.col("_record").isNull())
+    nearest = first_after if forward else last_before
+    matched = window.scan(timeline, _match=nearest(F.col("_record"))).filter(F.col("_record").isNull())
     in_reach = _in_reach(F.col(row_time), F.col("_match")[record_time], within)
     return matched.select(*rows.columns, *[F.when(in_reach, F.col("_match")[name]).alias(name) for name in added])
 

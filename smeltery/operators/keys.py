@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.sizing import reusable
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import SplitWindow, sum_before
 
 
 def with_next_keys(rows: DataFrame, order: Sequence[str], surrogate_key: str, stored: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def with_next_keys(rows: DataFrame, order: Sequence[str], surrogate_key: str, st
     """
     highest = stored.agg(F.coalesce(F.max(surrogate_key), F.lit(0))).scalar()
     rows = reusable(rows)
-    numbered = SplitWindow.fit(rows, [], order).sum_before(rows, surrogate_key, F.lit(1))
-    return numbered.withColumn(surrogate_key, F.col(surrogate_key) + highest + 1)
+    numbered = SplitWindow.fit(rows, [], order).scan(rows, _earlier_rows=sum_before(F.lit(1)))
+    return numbered.select(*rows.columns, (highest + F.col("_earlier_rows") + 1).alias(surrogate_key))
 
 
 def new_members(candidates: DataFrame, stored: DataFrame, natural_key: Sequence[str], surrogate_key: str) -> DataFrame:

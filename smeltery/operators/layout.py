@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.cuts import Cuts
-from smeltery.operators.sizing import sample_of
+from smeltery.operators.sizing import SAMPLES_PER_SLICE, sample_of, shuffle_partitions
 
-RANK_BITS = 12
+CELLS_PER_FILE = 16
+MAX_RANK_BITS = 12
 
 
 def stored_row_id() -> Column:
@@ -26,10 +28,10 @@ def cluster(
     Files come out even because rows with equal values are split by ``tiebreak``, by default a
     hash of the row. Without ``files`` Spark picks their number from the size of the data.
     """
-    spread = rows.withColumn("_tiebreak", F.xxhash64(*rows.columns) if tiebreak is None else tiebreak)
+    spread = rows.withColumn("_tiebreak", F.hash(*(rows.columns if tiebreak is None else [tiebreak])))
     ranges = [*columns, "_tiebreak"]
     ranged = spread.repartitionByRange(files, *ranges) if files else spread.repartitionByRange(*ranges)
-    return ranged.sortWithinPartitions(*columns).drop("_tiebreak")
+    return ranged.drop("_tiebreak").sortWithinPartitions(*columns)
 
 
 def z_order(
@@ -40,23 +42,25 @@ def z_order(
     The curve runs through ranks, not values. It thus works for any sortable type, and skew or
     outliers do not distort it.
     """
-    bits = min(RANK_BITS, 63 // len(columns))
-    sample = sample_of(rows.select(*columns), 1 << bits)
-    ranks = {f"_rank_{name}": _rank(Cuts.at(sample.select(name)), name, bits) for name in columns}
-    curve = sum(
-        F.shiftleft(F.getbit(rank, F.lit(bit)).cast("bigint"), bit * len(columns) + lane)
-        for lane, rank in enumerate(ranks)
+    if len(columns) == 1:
+        return cluster(rows, columns, files, tiebreak)
+    cells = CELLS_PER_FILE * (files or shuffle_partitions(rows.sparkSession))
+    bits = min(math.ceil(math.log2(cells) / len(columns)), MAX_RANK_BITS, 63 // len(columns))
+    sample = sample_of(rows.select(*columns), SAMPLES_PER_SLICE * 2**bits)
+
+    ranked = rows.withColumn("_row", F.xxhash64(*rows.columns) if tiebreak is None else tiebreak)
+    for lane, name in enumerate(columns):
+        quantiles = Cuts.at(sample.select(name)).quantiles(2**bits)
+        ranked = quantiles.with_rank(ranked, f"_rank_{lane}", F.struct(name))
+    interleaved = " + ".join(
+        f"shiftleft(bigint(getbit(_rank_{lane}, {bit})), {bit * len(columns) + lane})"
+        for lane in range(len(columns))
         for bit in range(bits)
     )
-    return cluster(rows.withColumns(ranks).withColumn("_z", curve).drop(*ranks), ["_z"], files, tiebreak).drop("_z")
+    on_curve = ranked.select(*rows.columns, "_row", F.expr(interleaved).alias("_z"))
+    return cluster(on_curve, ["_z"], files, F.col("_row")).select(*rows.columns)
 
 
 def file_number() -> Column:
     """For rows read back from one write, the number of their file."""
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-
-
-def _rank(cuts: Cuts, name: str, bits: int) -> Column:
-    """A value's place among the cuts, scaled to ``bits``. A frequent value sits amid the band it fills."""
-    twice_the_middle = cuts.rank(F.struct(name)) + cuts.rank(F.struct(name), inclusive=False)
-    return F.floor(twice_the_middle / (2 * cuts.count + 1) * (1 << bits))

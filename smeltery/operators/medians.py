@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.sizing import reusable
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import SplitWindow, sum_after, sum_before
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -18,7 +18,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     """
     counts = reusable(rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
     window = SplitWindow.fit(counts, keys, [value])
-    placed = window.sum_before(window.sliced(counts), "_below", F.col("_rows"))
-    placed = window.sum_after(placed, "_above", F.col("_rows"))
+    placed = window.scan(counts, _below=sum_before(F.col("_rows")), _above=sum_after(F.col("_rows")))
     middle = placed.filter(F.abs(F.col("_below") - F.col("_above")) <= F.col("_rows"))
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))

@@ -7,7 +7,7 @@ partitions alone, never on the data. A sample only steers where rows go; it neve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.files import scratch_folder
 
@@ -27,6 +27,12 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sample_of(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer."""
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
@@ -34,8 +40,8 @@ def sample_of(rows: DataFrame, size: int) -> DataFrame:
 
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A sample in which every ``SAMPLES_PER_SLICE`` rows stand for one slice of ``rows``."""
-    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    return sample_of(rows, min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE)
+    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
+    return sample_of(rows, slices * SAMPLES_PER_SLICE)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,38 +2,88 @@
 
 ``Window.partitionBy(key)`` sorts all of a key's rows in one task. A ``SplitWindow`` cuts each hot
 key into slices along the window's order and runs the window inside each slice. What a slice needs
-from those before it is a single value, which is aggregated apart and broadcast. Keys that are
-not hot stay whole, and without hot keys the plan is the plain window.
+from the other slices is a single value, which is aggregated apart and broadcast. Keys that are
+not hot stay whole, and without hot keys the plan is the plain window::
+
+    window = SplitWindow.fit(events, ["session_id"], ["event_time", "event_id"])
+    window.scan(events, next_type=first_after(F.col("event_type")), depth=sum_before(F.lit(1)))
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.cuts import Cuts
 from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, slice_sample
 
 
-class _Fold(NamedTuple):
-    """One running aggregate: over a window, over a whole slice, and of a row's part with the carried part."""
+class Scan(NamedTuple):
+    """Something that a row learns from the ``value`` of the rows strictly before or after it.
+
+    ``over`` computes it in a window, of the rows in a slice or of the slices in a key.
+    ``per_slice`` reduces a slice's values, given their places in the order, to the one value that
+    stands for the slice. ``combine`` joins the answers from the row's own slice and from the others.
+    """
 
-    running: Callable[[Column], Column]
-    per_slice: Callable[[Column], Column]
+    value: Column
+    over: Callable[[str, WindowSpec], Column]
+    per_slice: Callable[[str, Column], Column]
     combine: Callable[[Column, Column], Column]
-    direction: Callable[[str], Column]
+
+
+def last_before(value: Column) -> Scan:
+    """The nearest earlier value that is not null."""
+    return Scan(value, lambda name, window: F.last(name, True).over(_earlier(window)), F.max_by, F.coalesce)
+
+
+def first_before(value: Column) -> Scan:
+    """The very first value that is not null, if it is earlier."""
+    return Scan(
+        value,
+        lambda name, window: F.first(name, True).over(_earlier(window)),
+        F.min_by,
+        lambda own, others: F.coalesce(others, own),
+    )
+
+
+def first_after(value: Column) -> Scan:
+    """The nearest later value that is not null."""
+    return Scan(value, lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window), F.min_by, F.coalesce)
+
+
+def max_before(value: Column) -> Scan:
+    """The greatest earlier value."""
+    return Scan(value, lambda name, window: F.max(name).over(_earlier(window)), lambda name, _: F.max(name), F.greatest)
+
+
+def sum_before(value: Column) -> Scan:
+    """The sum of the earlier values, 0 without any."""
+    return Scan(value, lambda name, window: F.sum(name).over(_earlier(window)), lambda name, _: F.sum(name), _add_known)
+
+
+def sum_after(value: Column) -> Scan:
+    """The sum of the later values, 0 without any."""
+
+    def remainder(name: str, window: WindowSpec) -> Column:
+        # Spark would sum a frame that starts after the current row anew for every row.
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(name).over(whole) - F.coalesce(F.sum(name).over(_earlier(window, 0)), F.lit(0))
+
+    return sum_before(value)._replace(over=remainder)
 
 
 @dataclass(frozen=True)
 class SplitWindow:
     """Rows grouped by ``keys`` (none: one group) and sorted by ``order``, nulls first.
 
-    Every method looks strictly before or after the row. Rows of a key that have a value must
-    differ in ``order``.
+    A row that has a value must differ in ``order`` from the other rows of its key.
     """
 
     keys: Sequence[str]
@@ -51,77 +101,71 @@ class SplitWindow:
         whole = cls(keys, order)
         if is_small(rows):
             return whole
-        sample = slice_sample(rows.select(whole._group().alias("_group"), *order))
-        numbered = sample.withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
-        cuts = Cuts.at(numbered.filter(F.col("_place") % SAMPLES_PER_SLICE == 0).drop("_place"))
-        if not cuts.count:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        sample = slice_sample(rows.select(*keys, *order)).withColumn("_place", place)
+        cuts = Cuts.at(sample.filter(F.col("_place") % SAMPLES_PER_SLICE == 0).drop("_place"))
+        if not cuts:
             return whole
-        hashes = F.array_distinct(F.transform(cuts.points, lambda cut: F.xxhash64(cut["_group"])))
-        return cls(keys, order, cuts, rows.sparkSession.range(1, numPartitions=1).select(hashes).first()[0])
+        hashes = _cut_rows(rows, cuts).select(F.xxhash64(whole._group())).collect()
+        return cls(keys, order, cuts, sorted({row[0] for row in hashes}))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the helper columns ``_group`` and ``_slice``. Calls on a frame that has them share one shuffle."""
+        """Add the helper column ``_slice``. Scans of a frame that has it share one shuffle."""
         if "_slice" in rows.columns:
             return rows
-        slice_number = F.when(self._is_hot(), self.cuts.rank(F.struct("_group", *self.order))) if self.cuts else F.lit(0)
-        return rows.withColumn("_group", self._group()).withColumn("_slice", slice_number)
-
-    def last_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the nearest earlier ``value`` that is not null."""
-        return self._scan(rows, name, value, self._picking(F.last, F.max_by, F.coalesce, F.asc))
-
-    def first_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the very first ``value`` that is not null, if it is earlier."""
-        fold = self._picking(F.first, F.min_by, lambda own, carried: F.coalesce(carried, own), F.asc)
-        return self._scan(rows, name, value, fold)
-
-    def first_after(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the nearest later ``value`` that is not null."""
-        return self._scan(rows, name, value, self._picking(F.last, F.min_by, F.coalesce, F.desc))
-
-    def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest earlier ``value``."""
-        return self._scan(rows, name, value, _Fold(F.max, F.max, F.greatest, F.asc))
-
-    def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the earlier values, 0 without any."""
-        return self._scan(rows, name, value, _Fold(F.sum, F.sum, _add_known, F.asc))
-
-    def sum_after(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the later values, 0 without any."""
-        return self._scan(rows, name, value, _Fold(F.sum, F.sum, _add_known, F.desc))
-
-    def _picking(self, running: Callable, by_order: Callable, combine: Callable, direction: Callable) -> _Fold:
-        return _Fold(
-            lambda value: running(value, ignorenulls=True),
-            lambda value: by_order(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            combine,
-            direction,
-        )
+        if not self.cuts:
+            return rows.withColumn("_slice", F.lit(0))
+        return self.cuts.with_rank(rows, "_slice", F.when(self._is_hot(), F.struct(*self.keys, *self.order)))
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """``sliced`` without exact copies, which are removed in the shuffle that the scans need anyway.
 
-    def _scan(self, rows: DataFrame, name: str, value: Column, fold: _Fold) -> DataFrame:
-        valued = self.sliced(rows).withColumn("_value", value)
-        scanned = valued.withColumn("_own", _so_far(fold, [*self.keys, "_slice"], self.order))
+        Only if the copies of one row fill a slice do they get a shuffle of their own, in which
+        they are combined before they travel.
+        """
+        if self.cuts and self.cuts.has_repeats():
+            return self.sliced(rows.distinct())
+        return self.sliced(rows).repartition(*self._partitioning()).distinct()
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Add a column for each of the named scans. Together they take one sort."""
+        valued = self.sliced(rows).withColumns({_value(name): scan.value for name, scan in scans.items()})
+        window = Window.partitionBy(*self._partitioning()).orderBy(*self.order)
+        scanned = valued.withColumns({name: scan.over(_value(name), window) for name, scan in scans.items()})
         if self.cuts:
-            # At most two rows per cut, and the cuts are bounded by the sample.
-            scanned = scanned.join(F.broadcast(self._carried(valued, fold)), ["_group", "_slice"], "left")
-        else:
-            scanned = scanned.withColumn("_carried", F.lit(None))
-        return scanned.select(*rows.columns, fold.combine(F.col("_own"), F.col("_carried")).alias(name))
-
-    def _carried(self, valued: DataFrame, fold: _Fold) -> DataFrame:
-        """For each slice on either side of a cut, the aggregate of its key's slices before it."""
-        cuts = valued.sparkSession.range(1, numPartitions=1).select(F.posexplode(self.cuts.points))
-        slices = cuts.select("col._group", F.explode(F.array("pos", F.col("pos") + 1)).alias("_slice"))
+            # At most two rows per cut, and the number of cuts does not grow with the data.
+            others = F.broadcast(self._from_other_slices(valued, scans))
+            scanned = scanned.withColumn("_group", self._group()).join(others, ["_group", "_slice"], "left")
+        answers = [
+            scan.combine(F.col(name), F.col("_others")[name] if self.cuts else F.lit(None)).alias(name)
+            for name, scan in scans.items()
+        ]
+        return scanned.select(*rows.columns, *answers)
+
+    def _from_other_slices(self, valued: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """For each slice on either side of a cut, what the scans find in the other slices of its key."""
+        has_value = {name: F.col(_value(name)).isNotNull() for name in scans}
+        reduced = [
+            scan.per_slice(_value(name), F.when(has_value[name], F.struct(*self.order))).alias(name)
+            for name, scan in scans.items()
+        ]
+        across = Window.partitionBy("_group").orderBy("_slice")
+        found = F.struct(*[scan.over(name, across).alias(name) for name, scan in scans.items()])
+        every_slice = _cut_rows(valued, self.cuts).select(
+            self._group().alias("_group"), F.explode(F.array("_cut", F.col("_cut") + 1)).alias("_slice")
+        )
         return (
-            valued.filter(self._is_hot() & F.col("_value").isNotNull())
-            .select("_group", "_slice", "_value", *self.order)
-            .unionByName(slices, allowMissingColumns=True)
+            valued.filter(self._is_hot() & reduce(or_, has_value.values()))
+            .select(self._group().alias("_group"), "_slice", *self.order, *map(_value, scans))
+            .unionByName(every_slice, allowMissingColumns=True)
             .groupBy("_group", "_slice")
-            .agg(fold.per_slice(F.col("_value")).alias("_value"))
-            .select("_group", "_slice", _so_far(fold, ["_group"], ["_slice"]).alias("_carried"))
+            .agg(*reduced)
+            .select("_group", "_slice", found.alias("_others"))
         )
 
+    def _partitioning(self) -> list[str]:
+        return [*self.keys, "_slice"] if self.cuts or not self.keys else [*self.keys]
+
     def _group(self) -> Column:
         return F.struct(*self.keys) if self.keys else F.struct(F.lit(0).alias("all"))
 
@@ -129,10 +173,19 @@ class SplitWindow:
         return F.xxhash64(self._group()).isin(*self.hot_hashes)
 
 
-def _so_far(fold: _Fold, group: Sequence[str], order: Sequence[str]) -> Column:
-    frame = Window.partitionBy(*group).orderBy(*map(fold.direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-    return fold.running(F.col("_value")).over(frame)
+def _cut_rows(beside: DataFrame, cuts: Cuts) -> DataFrame:
+    """The cuts as a frame, numbered from 0 in ``_cut``."""
+    one_row = beside.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(cuts.as_array()).alias("_cut", "_point")).select("_cut", "_point.*")
+
+
+def _value(scan_name: str) -> str:
+    return f"_value_of_{scan_name}"
+
+
+def _earlier(window: WindowSpec, last_offset: int = -1) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_offset)
 
 
-def _add_known(own: Column, carried: Column) -> Column:
-    return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
+def _add_known(own: Column, others: Column) -> Column:
+    return F.coalesce(own, F.lit(0)) + F.coalesce(others, F.lit(0))

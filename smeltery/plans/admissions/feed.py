@@ -13,7 +13,7 @@ from smeltery.functions.times import from_micros, whole_seconds_between
 from smeltery.operators import changefeed
 from smeltery.operators.changefeed import CHANGE_TYPE, COMMITTED_AT, VERSION
 from smeltery.operators.sizing import reusable
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import SplitWindow, sum_before
 from smeltery.sources.datasets import load
 from smeltery.sources.table import Table, stored
 
@@ -86,7 +86,7 @@ def commit_history(feed: DataFrame) -> DataFrame:
         .withColumn("balanced", F.col("preimages") == F.col("postimages"))
     )
     growth = F.col("inserts") + F.col("postimages") - F.col("preimages") - F.col("deletes")
-    totals = SplitWindow.fit(commits, [], [VERSION]).sum_before(commits, "table_rows", growth)
+    totals = SplitWindow.fit(commits, [], [VERSION]).scan(commits, table_rows=sum_before(growth))
     return totals.withColumn("table_rows", F.col("table_rows") + growth)
 
 

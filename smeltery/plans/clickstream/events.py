@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import Scan, SplitWindow
 
 # The event types: the steps from landing to purchase in their order, and giving up.
 FUNNEL = ("page_view", "product_click", "add_to_cart", "checkout_start", "purchase")
@@ -18,16 +18,22 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
-def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, with its session, order, type and ``columns``. Redeliveries are exact copies."""
-    return events.select("session_id", *SESSION_ORDER, "event_type", *columns).distinct()
-
-
 def session_window(events: DataFrame) -> SplitWindow:
     """Each session's events in order; a crawler's endless session is cut into slices."""
     return SplitWindow.fit(events, ["session_id"], SESSION_ORDER)
 
 
+def session_steps(events: DataFrame, *columns: str, **scans: Scan) -> DataFrame:
+    """Each event once, with its session, order, type and ``columns``, and with ``scans`` of its session.
+
+    Redeliveries are exact copies. One shuffle removes them and brings each session together, so an
+    aggregate per session that follows has little left to shuffle.
+    """
+    window = session_window(events)
+    steps = window.distinct(events.select(*dict.fromkeys(["session_id", *SESSION_ORDER, "event_type", *columns])))
+    return window.scan(steps, **scans) if scans else steps
+
+
 def first_event(*columns: str, where: Column | None = None) -> Column:
     """An aggregate: the order and ``columns`` of the first event, or of the first that meets ``where``."""
     event = F.struct(*SESSION_ORDER, *columns)

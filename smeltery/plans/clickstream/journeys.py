@@ -11,7 +11,8 @@ from smeltery.functions.times import seconds_between
 from smeltery.operators.joins import skew_join
 from smeltery.operators.markov import reach_probability
 from smeltery.operators.sizing import materialize, reusable
-from smeltery.plans.clickstream.events import SESSION_ORDER, distinct_events, session_window
+from smeltery.operators.windows import first_after, first_before
+from smeltery.plans.clickstream.events import SESSION_ORDER, session_steps
 from smeltery.sources.datasets import load
 
 STEP_SEPARATOR = ">"
@@ -20,7 +21,7 @@ LONG_PATH_CHARACTERS = 10_000
 
 def transition_matrix(events: DataFrame) -> DataFrame:
     """How often, and after how long, each event type is followed by another; null is a session's end."""
-    steps = session_window(events).first_after(distinct_events(events), "next", F.struct("event_type", "event_time"))
+    steps = session_steps(events, next=first_after(F.struct("event_type", "event_time")))
     counts = steps.groupBy(F.col("event_type").alias("from_type"), F.col("next.event_type").alias("to_type")).agg(
         F.count("*").alias("transitions"), F.avg(seconds_between("event_time", "next.event_time")).alias("mean_seconds")
     )
@@ -30,11 +31,10 @@ def transition_matrix(events: DataFrame) -> DataFrame:
 
 def purchase_chances(events: DataFrame) -> DataFrame:
     """Per entry source, the chance that a session at each event type goes on to a purchase, as a Markov chain."""
-    window = session_window(events)
     own_source = F.struct("traffic_source")
-    steps = window.sliced(distinct_events(events, "traffic_source"))
-    steps = window.first_before(steps, "entry", own_source)
-    steps = window.first_after(steps, "next_state", F.col("event_type"))
+    steps = session_steps(
+        events, "traffic_source", entry=first_before(own_source), next_state=first_after(F.col("event_type"))
+    )
     entry_source = F.coalesce("entry", own_source)["traffic_source"].alias("traffic_source")
     transitions = steps.groupBy(entry_source, F.col("event_type").alias("state"), "next_state").count()
     return reach_probability(transitions, "traffic_source", "purchase").toDF(
@@ -49,7 +49,7 @@ def common_paths(events: DataFrame, places: int = 20, long_path: int = LONG_PATH
     have equal lengths, so the sessions of one length bound the count of any path among them.
     Short paths are ranked first, and a long one is built only if that bound lets it place.
     """
-    steps = reusable(distinct_events(events))
+    steps = reusable(session_steps(events))
     lengths = steps.groupBy("session_id").agg(F.sum(F.length("event_type") + len(STEP_SEPARATOR)).alias("length"))
     long_sessions = materialize(lengths.filter(F.col("length") > long_path))
     ranking = [F.desc("sessions"), F.asc("path")]
@@ -60,8 +60,7 @@ def common_paths(events: DataFrame, places: int = 20, long_path: int = LONG_PATH
     last_place = leaders.agg(F.when(F.count("*") == places, F.min("sessions")).otherwise(0)).scalar()
     open_lengths = long_sessions.groupBy("length").count().filter(F.col("count") >= last_place)
     contenders = long_sessions.join(open_lengths, "length", "left_semi")
-    long_steps = session_window(steps).sliced(skew_join(steps, contenders, ["session_id"], "left_semi"))
-    pieces = _spell(long_steps, ["session_id", "_slice"])
+    pieces = _spell(skew_join(steps, contenders, ["session_id"], "left_semi"), ["session_id", "_slice"])
     long_paths = _count_paths(_spell(pieces, ["session_id"], ["_slice"], "path"))
 
     all_sessions = events.agg(F.count_distinct("session_id")).scalar()

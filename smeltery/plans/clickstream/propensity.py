@@ -14,7 +14,8 @@ from smeltery.functions.hashing import folded
 from smeltery.functions.times import at
 from smeltery.operators.regression import fit_ridge, with_features
 from smeltery.operators.sizing import reusable
-from smeltery.plans.clickstream.events import distinct_events, first_event, is_type, session_window
+from smeltery.operators.windows import sum_before
+from smeltery.plans.clickstream.events import first_event, is_type, session_steps
 from smeltery.sources.datasets import load
 
 TRAINING_CUTOFF = datetime(2026, 6, 22, tzinfo=timezone.utc)
@@ -27,16 +28,11 @@ def sessions_at_first_click(events: DataFrame) -> DataFrame:
     The traits use nothing after that click. The two numeric ones are centred on a usual session
     and move in coarse steps, so that many sessions share all their traits.
     """
-    steps = distinct_events(events, "device", "traffic_source", "product_category", "price")
-    sessions = (
-        session_window(events)
-        .sum_before(steps, "depth", F.lit(1))
-        .groupBy("session_id")
-        .agg(
-            first_event("device", "traffic_source").alias("entry"),
-            first_event("product_category", "price", "depth", where=is_type("product_click")).alias("click"),
-            F.bool_or(is_type("purchase")).alias("purchased"),
-        )
+    steps = session_steps(events, "device", "traffic_source", "product_category", "price", depth=sum_before(F.lit(1)))
+    sessions = steps.groupBy("session_id").agg(
+        first_event("device", "traffic_source").alias("entry"),
+        first_event("product_category", "price", "depth", where=is_type("product_click")).alias("click"),
+        F.bool_or(is_type("purchase")).alias("purchased"),
     )
     price = F.col("click.price")
     return sessions.filter(F.col("click").isNotNull()).select(

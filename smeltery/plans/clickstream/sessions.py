@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import as_of_join
 from smeltery.operators.sizing import reusable
-from smeltery.plans.clickstream.events import EVENT_TYPES, FUNNEL, distinct_events, first_event, is_type
+from smeltery.plans.clickstream.events import EVENT_TYPES, FUNNEL, first_event, is_type, session_steps
 from smeltery.sources.datasets import load
 from smeltery.sources.table import stored
 
@@ -63,7 +63,7 @@ def summarize_sessions(events: DataFrame, *entry_columns: str) -> DataFrame:
         .otherwise("browsed")
     )
     return (
-        distinct_events(events, "total_value", *entry_columns)
+        session_steps(events, "total_value", *entry_columns)
         .groupBy("session_id")
         .agg(
             *[first_event(*entry_columns)[name].alias(name) for name in entry_columns],

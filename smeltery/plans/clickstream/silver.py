@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.files import scratch_folder
 from smeltery.functions.wire import from_wire, to_wire
 from smeltery.operators.expectations import Rule, all_hold, broken_rules
-from smeltery.plans.clickstream.events import EVENT_TYPES, is_type, session_window
+from smeltery.operators.windows import last_before
+from smeltery.plans.clickstream.events import EVENT_TYPES, is_type, session_steps
 from smeltery.sources.datasets import SCHEMAS, column_names, load
 from smeltery.sources.table import Table, stored
 
@@ -37,7 +38,7 @@ def offending_events(events: DataFrame) -> DataFrame:
 def clean_events(events: DataFrame) -> DataFrame:
     """Each event once, with its total recomputed. A cart step without a product gets the last one clicked."""
     own_product = F.nullif("product_id", F.lit(""))
-    seen = session_window(events).last_before(events.distinct(), "_clicked", F.when(is_type("product_click"), own_product))
+    seen = session_steps(events, *events.columns, _clicked=last_before(F.when(is_type("product_click"), own_product)))
     lacks_product = own_product.isNull() & is_type("add_to_cart", "checkout_start", "purchase", "cart_abandon")
     return seen.withColumns(
         {
@@ -45,7 +46,7 @@ def clean_events(events: DataFrame) -> DataFrame:
             "total_value": F.round(F.col("price") * F.col("quantity"), 2),
             "product_filled": lacks_product & F.col("_clicked").isNotNull(),
         }
-    ).drop("_clicked")
+    ).select(*events.columns, "product_filled")
 
 
 def export_folder(spark: SparkSession, target: str) -> Table:

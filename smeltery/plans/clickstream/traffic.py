@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import utc_date
-from smeltery.plans.clickstream.events import EVENT_TYPES, distinct_events, is_type
+from smeltery.plans.clickstream.events import EVENT_TYPES, is_type, session_steps
 from smeltery.sources.datasets import load
 from smeltery.sources.events import first_deliveries
 from smeltery.sources.table import stored
@@ -53,7 +53,7 @@ def daily_steps(messages: DataFrame, clicks: DataFrame) -> DataFrame:
     columns = ("event_time", "event_type", "session_id", "price", "quantity")
     topic = first_deliveries(messages, *columns).replace(TOPIC_SYNONYMS, subset=["event_type"])
     events = topic.select(F.lit("topic").alias("source"), *columns).unionByName(
-        distinct_events(clicks, "price", "quantity").select(F.lit("clickstream").alias("source"), *columns)
+        session_steps(clicks, "price", "quantity").select(F.lit("clickstream").alias("source"), *columns)
     )
     step = F.when(is_type(*EVENT_TYPES), F.col("event_type")).otherwise("other")
     return events.groupBy("source", utc_date("event_time").alias("date"), step.alias("step")).agg(

@@ -62,8 +62,8 @@ class SalesLayers:
                 for folder, table in self.bronze.items()
             ]
             side_by_side(self.spark, *appends)
-        old = Bronze.by_name(lambda folder: self.bronze[folder].read_before_last_write())
-        new = Bronze.by_name(lambda folder: self.bronze[folder].read_last_write())
+        old = Bronze.by_name(lambda folder: self.bronze[folder].kept_at(batch_id))
+        new = Bronze.by_name(lambda folder: self.bronze[folder].added_at(batch_id))
         add_to_totals(self.gold, daily_revenue(added_sales(old, new), weighted_value()), ["date", "year", "month"], batch_id)
 
 

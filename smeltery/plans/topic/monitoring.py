@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import seconds_between, shifted, utc_date
 from smeltery.operators.expectations import Rule, layer_metrics
 from smeltery.operators.sizing import reusable
-from smeltery.operators.windows import SplitWindow
+from smeltery.operators.windows import SplitWindow, max_before
 from smeltery.sources.datasets import load
-from smeltery.sources.events import decode_messages, first_deliveries, shop_events
+from smeltery.sources.events import dead_letters, first_deliveries, shop_events
 
 # What the shop promises about the events it sends.
 EVENT_RULES = (
@@ -58,7 +58,7 @@ def late_events(messages: DataFrame, tolerated: timedelta = TOLERATED_LAG) -> Da
     events = reusable(shop_events(messages, "event_time"))
     window = SplitWindow.fit(messages, ["partition_no"], ["msg_offset"])
     return (
-        window.max_before(events, "newest_seen", F.col("event_time"))
+        window.scan(events, newest_seen=max_before(F.col("event_time")))
         .filter(shifted("event_time", tolerated) < F.col("newest_seen"))
         .select(
             "partition_no",
@@ -74,7 +74,7 @@ def late_events(messages: DataFrame, tolerated: timedelta = TOLERATED_LAG) -> Da
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that hold no event, each with the first reason why."""
-    unreadable = decode_messages(load(spark, data_dir, "topic_messages")).filter(F.col("reason").isNotNull())
+    unreadable = dead_letters(load(spark, data_dir, "topic_messages"))
     return unreadable.select("partition_no", "msg_offset", "enqueued_at", "reason", _value_bytes().alias("value_bytes"))
 
 

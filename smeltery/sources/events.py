@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.functions.wire import json_object, json_value, to_wire
+from smeltery.functions.cells import parse_iso_instant
+from smeltery.functions.wire import json_object, to_wire
 from smeltery.operators.dedup import least_per_key
 from smeltery.sources.datasets import column_names
 
@@ -19,37 +22,39 @@ SHOP_FIELDS = column_names(SHOP_EVENT)
 DELIVERY_ORDER = ("enqueued_at", "partition_no", "msg_offset")
 
 
-def decode(rows: DataFrame, payload: str, schema: str) -> DataFrame:
-    """Add the event fields held in the text or bytes of ``payload``, and a ``reason`` if it holds none.
+def decode(rows: DataFrame, payload: str, schema: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add the event held in the text or bytes of ``payload``, and a ``reason`` if it holds none.
 
     An event is a JSON object with a string ``event_id`` and a real ``event_time``; its ``reason``
-    is null. Any other field is null where it is absent or of the wrong JSON type.
+    is null. Of the other columns of ``schema`` only ``fields`` are decoded, by default all. One is
+    null where it is absent or of the wrong JSON type.
     """
-    fields = StructType.fromDDL(schema)
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    names = [name for name in types if fields is None or name in ("event_id", "event_time", *fields)]
     text = F.col(payload).cast("string")
-    # Filters are not pushed through a generator, so none can repeat the parsing below it.
-    parsed = rows.withColumn("_object", F.explode(F.array(json_object(text, fields.names))))
-    values = {f.name: json_value(F.col("_object")[f.name], f.dataType.simpleString()) for f in fields}
-    required = F.struct(values.pop("event_id").alias("event_id"), values.pop("event_time").alias("event_time"))
-    typed = parsed.select("*", F.inline(F.array(required))).withColumns(values)
+    parsed = _with_fenced_column(rows, "_object", json_object(text, {**types, "event_time": "string"}, names))
+    timed = _with_fenced_column(parsed, "event_time", parse_iso_instant(F.col("_object.event_time")))
     reason = (
         F.when(text.isNull() | (text == ""), "empty")
         .when(~F.is_valid_utf8(text), "not_utf8")
         .when(F.col("_object").isNull(), "not_object")
-        .when(F.col("event_id").isNull(), "no_event_id")
+        .when(F.col("_object.event_id").isNull(), "no_event_id")
         .when(F.col("event_time").isNull(), "bad_event_time")
     )
-    return typed.select(*rows.columns, *fields.names, reason.alias("reason"))
+    values = [name if name == "event_time" else f"_object.{name}" for name in names]
+    return timed.select(*rows.columns, *values, reason.alias("reason"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    return decode(messages, "msg_value", SHOP_EVENT)
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """The messages that hold no event, each with the first ``reason`` why."""
+    decoded = decode(messages, "msg_value", SHOP_EVENT, fields=())
+    return decoded.filter(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
 def shop_events(messages: DataFrame, *fields: str) -> DataFrame:
     """Each readable message's place in the topic, its ``event_id`` and ``fields`` (by default all)."""
-    wanted = dict.fromkeys([*DELIVERY_ORDER, "event_id", *(fields or SHOP_FIELDS)])
-    return decode_messages(messages).filter(F.col("reason").isNull()).select(*wanted)
+    wanted = list(dict.fromkeys([*DELIVERY_ORDER, "event_id", *(fields or SHOP_FIELDS)]))
+    return decode(messages, "msg_value", SHOP_EVENT, wanted).filter(F.col("reason").isNull()).select(*wanted)
 
 
 def first_deliveries(messages: DataFrame, *fields: str) -> DataFrame:
@@ -79,3 +84,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def _with_fenced_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value. Spark copies a column into filters on it, unless a generator made it."""
+    return rows.withColumn(name, F.explode(F.array(value)))

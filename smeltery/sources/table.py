@@ -4,9 +4,9 @@ Plain Parquet can neither be overwritten while it is read nor be appended to twi
 doubling rows. So every write goes to a folder of its own, and a small note, written last, lists
 the folders that make up the table::
 
-    <table>/write=0/part-....parquet
-    <table>/write=1/part-....parquet
-    <table>/_commits/commit-0000000001.json
+    <table>/write=0-5d41402a/part-....parquet
+    <table>/write=1-7d793037/part-....parquet
+    <table>/_commits/0000000001.json
 
 A write that fails leaves no note and is never seen. Nothing is overwritten or deleted, so a
 frame read earlier keeps its rows. A table has one writer at a time.
@@ -15,6 +15,7 @@ frame read earlier keeps its rows. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -33,6 +34,7 @@ class Commit:
     folders: Sequence[str] = ()
     added: Sequence[str] = ()
     schema: dict | None = None
+    partition_by: str | None = None
     position: int | None = None
 
     def reached(self, position: int | None) -> bool:
@@ -59,12 +61,17 @@ class Table:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partition_by = partition_by
         self.file_format = file_format
+        self._head = Commit()
 
     def head(self) -> Commit:
-        notes = files.names_in(self.spark, f"{self.path}/_commits", "commit-")
-        if not notes:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self.path}/_commits/{notes[-1]}")))
+        """The latest commit. It is searched for from the last one seen, so a long history is never listed."""
+        number, step = self._head.number, 1
+        while step:
+            found = files.exists(self.spark, self._note_path(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._head.number:
+            self._head = self._note(number)
+        return self._head
 
     def exists(self) -> bool:
         return self.head().number >= 0
@@ -76,22 +83,22 @@ class Table:
         head = self.head()
         return self._scan(head, head.folders)
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest commit added."""
-        head = self.head()
-        return self._scan(head, head.added)
+    def added_at(self, position: int) -> DataFrame:
+        """The rows of the write that reached ``position``."""
+        commit = self._first_to_reach(position)
+        return self._scan(commit, commit.added)
 
-    def read_before_last_write(self) -> DataFrame:
-        """The rows that the latest commit kept."""
-        head = self.head()
-        return self._scan(head, [folder for folder in head.folders if folder not in head.added])
+    def kept_at(self, position: int) -> DataFrame:
+        """The older rows that the write which reached ``position`` left in place."""
+        commit = self._first_to_reach(position)
+        return self._scan(commit, [folder for folder in commit.folders if folder not in commit.added])
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table from ``rows``, or empty with its declared columns, unless it exists."""
         if self.exists():
             return
         if rows is None:
-            self._publish(Commit(0, schema=self.read().schema.jsonValue()))
+            self._publish(Commit(0, schema=self.read().schema.jsonValue(), partition_by=self.partition_by))
         else:
             self.append(rows)
 
@@ -104,43 +111,62 @@ class Table:
 
     def replace_partition(self, value: str, rows: DataFrame, *, position: int | None = None) -> None:
         """Drop one partition and add ``rows``, which may belong to any, in one commit."""
-        self._commit(rows, lambda folder: not folder.endswith(f"/{self.partition_by}={value}"), position)
+        self._commit(rows, lambda folder: not folder.endswith(f"={value}"), position)
 
-    def _scan(self, head: Commit, folders: Sequence[str]) -> DataFrame:
-        schema = self.schema or (head.schema and StructType.fromJson(head.schema))
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema or (commit.schema and StructType.fromJson(commit.schema))
         if not schema:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if not folders:
-            return self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
     def _commit(
-        self, rows: DataFrame, keeps: Callable[[str], bool], position: int | None, gate: Callable[[], None] | None = None
+        self,
+        rows: DataFrame,
+        keeps: Callable[[str], bool],
+        position: int | None,
+        gate: Callable[[], None] | None = None,
     ) -> None:
         head = self.head()
         if head.reached(position):
             return
         if self.schema:
             rows = rows.select(*self.schema.names).to(self.schema)
-        added = self._write(rows)
+        number, partition_by = head.number + 1, self.partition_by or head.partition_by
+        added = self._write(rows, f"write={number}-{uuid.uuid4().hex[:8]}", partition_by)
         if gate:
             gate()
         folders = [*filter(keeps, head.folders), *added]
         position = head.position if position is None else position
-        self._publish(Commit(head.number + 1, folders, added, rows.schema.jsonValue(), position))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        taken = [int(name.removeprefix("write=")) for name in files.names_in(self.spark, self.path, "write=")]
-        name = f"write={max(taken, default=-1) + 1}"
-        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=self.partition_by)
-        if not self.partition_by:
-            return [name]
-        return [f"{name}/{part}" for part in files.names_in(self.spark, f"{self.path}/{name}", f"{self.partition_by}=")]
+        self._publish(Commit(number, folders, added, rows.schema.jsonValue(), partition_by, position))
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> list[str]:
+        target = f"{self.path}/{folder}"
+        rows.write.save(target, self.file_format, partitionBy=partition_by)
+        if not partition_by:
+            return [folder]
+        return [f"{folder}/{partition}" for partition in files.names_in(self.spark, target, f"{partition_by}=")]
+
+    def _first_to_reach(self, position: int) -> Commit:
+        commit = self.head()
+        if not commit.reached(position):
+            raise ValueError(f"the table at {self.path} has not reached position {position}")
+        while commit.number > 0 and (earlier := self._note(commit.number - 1)).reached(position):
+            commit = earlier
+        return commit
 
     def _publish(self, commit: Commit) -> None:
-        note = json.dumps(asdict(commit))
-        files.publish_text(self.spark, f"{self.path}/_commits", f"commit-{commit.number:010d}.json", note)
+        files.publish_text(self.spark, self._note_path(commit.number), json.dumps(asdict(commit)))
+        self._head = commit
+
+    def _note(self, number: int) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, self._note_path(number))))
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
 
 
 def add_to_totals(totals: Table, amounts: DataFrame, keys: Sequence[str], position: int) -> None:

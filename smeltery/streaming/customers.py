@@ -38,7 +38,7 @@ class CustomerHistory:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.records.append(batch, position=batch_id)
-        touched = self.records.read_last_write().select("customer_id")
+        touched = self.records.added_at(batch_id).select("customer_id")
         records = skew_join(self.records.read(), touched.distinct(), ["customer_id"], "left_semi")
         dated = greatest_per_key(records, RECORD_KEY, ["loaded_at", *PROFILE_DETAILS]).select(
             "customer_id", *PROFILE_DETAILS, profile_hash().alias("row_hash"), utc_midnight("regis_date").alias("effective_from")

@@ -54,7 +54,7 @@ class FirstDeliveries:
             earliest = least_per_key(batch, ["event_id"], ["_names_new_id", *DELIVERY_ORDER], _is_new=F.max("_names_new_id"))
             self.table.append(earliest.filter("_is_new").filter(self.condition), position=batch_id)
             if then:
-                then(self.table.read_last_write(), batch_id)
+                then(self.table.added_at(batch_id), batch_id)
 
         return for_each_batch(marked, self.table, write)
 

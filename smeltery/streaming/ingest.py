@@ -10,7 +10,7 @@ from smeltery.files import scratch_folder
 from smeltery.plans.sales.ingest import FOLDERS, SalesLayers, land_archive
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import SCHEMAS, load
-from smeltery.sources.events import SHOP_EVENT, decode, decode_messages
+from smeltery.sources.events import SHOP_EVENT, decode
 from smeltery.sources.landing import read_csv, read_lines
 from smeltery.sources.replay import DELIVERIES, delivery_number, replay_files
 from smeltery.sources.table import Table
@@ -27,7 +27,7 @@ class TopicIngest:
         self.dead_letters = Table(spark, f"{root}/dead_letters", f"{SCHEMAS['topic_messages']}, reason string")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _sort_out(decode_messages(messages), self.bronze, self.dead_letters)
+        return _sort_out(decode(messages, "msg_value", SHOP_EVENT), self.bronze, self.dead_letters)
 
 
 class CaptureIngest:

@@ -63,7 +63,7 @@ class CartTracker:
 
     def _judge(self, events: DataFrame, batch_id: int) -> None:
         self.cart_events.append(events.filter(is_type("add_to_cart", "purchase", "cart_abandon")), position=batch_id)
-        new = self.cart_events.read_last_write()
+        new = self.cart_events.added_at(batch_id)
         nearby = reusable(_of_same_sessions(self.cart_events.read().filter(F.col("event_time").between(*_around(new))), new))
         opened = nearby.filter(is_type("add_to_cart")).groupBy("session_id").agg(F.min("event_time").alias("opened_at"))
         closes = ~is_type("add_to_cart") & F.col("event_time").between(F.col("opened_at"), shifted("opened_at", REACH))
