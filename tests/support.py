@@ -42,10 +42,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ by the order they were summed in."""
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
-    for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        assert got == wanted or all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name].cast(actual[name].type)):
+            for place, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _close(got, wanted), [table.slice(place, 1).to_pylist() for table in (actual, expected)]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
