@@ -38,10 +38,12 @@ def slot_number(time: Column | str, length: timedelta) -> Column:
 
 
 def slot_start(time: Column | str, length: timedelta) -> Column:
+    """``time`` rounded down to a whole slot, such as its UTC hour."""
     return F.timestamp_seconds(slot_number(time, length) * int(length.total_seconds()))
 
 
 def day_number(time: Column | str) -> Column:
+    """The UTC day, counted from the epoch."""
     return slot_number(time, DAY).cast("int")
 
 

@@ -51,14 +51,17 @@ def _checked_object(text: Column, types: Mapping[str, str]) -> Column:
     """Read the fields as variants, which remember their JSON type.
 
     Spark stops reading after the first value, so it would accept an object with junk behind it.
-    Read as the first element of a two-element array, such text no longer parses.
+    The text is therefore read as the first of two elements of an array. The second holds the
+    text's hash, which junk cannot imitate, and is reached only if the text is a single value.
     """
-    members = ", ".join(f"`{name}`: variant" for name in types)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{members}>>", _STANDARD_JSON)
+    members = ", ".join(f"`{name}`: variant" for name in [*types, "_seal"])
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    pair = F.from_json(sealed, f"array<struct<{members}>>", _STANDARD_JSON)
 
     def typed(elements: Column) -> Column:
         first = F.get(elements, 0)
-        is_one_object = (F.array_size(elements) == 2) & first.isNotNull() & F.get(elements, 1).isNull()
+        is_one_object = first.isNotNull() & (F.get(elements, 1)["_seal"].try_cast("bigint") == seal)
         values = [_checked_value(first[name], kind).alias(name) for name, kind in types.items()]
         return F.when(is_one_object, F.struct(*values))
 

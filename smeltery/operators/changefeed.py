@@ -20,6 +20,7 @@ DELETE = "delete"
 
 
 def adds_row() -> Column:
+    """Whether an entry puts its row into the table; the other kinds take theirs out."""
     return F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE)
 
 
@@ -29,10 +30,12 @@ def weight() -> Column:
 
 
 def data_columns(feed: DataFrame) -> list[str]:
+    """The columns of the table itself."""
     return [name for name in feed.columns if name not in (CHANGE_TYPE, VERSION, COMMITTED_AT)]
 
 
 def since(feed: DataFrame, starting_version: int) -> DataFrame:
+    """The entries from ``starting_version`` on, that version included."""
     return feed.filter(F.col(VERSION) >= starting_version)
 
 
@@ -77,6 +80,12 @@ def last_entries(feed: DataFrame, keys: Sequence[str], foremost: Sequence[str] =
     return greatest_per_key(ranked, keys, [*foremost, VERSION, "_adds"], **measures).drop("_adds")
 
 
+def apply_feed(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table with one row per key after the entries of ``feed``, of however many versions, in one shuffle."""
+    entries = feed.unionByName(rows.withColumn(CHANGE_TYPE, F.lit(INSERT)), allowMissingColumns=True)
+    return last_entries(entries, keys).filter(adds_row()).select(*rows.columns)
+
+
 def column_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per update and ``column_name`` that it ``filled``, ``cleared`` or ``replaced``.
 

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That lowest node has no row of its own.
     """
-    edges = _stored(edges.dropna().select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")))
+    ends = [F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")]
+    edges = _stored(edges.dropna().select(*ends))
     while not _only_stars(edges):
         edges = _stored(_small_star(_large_star(edges), like=edges))
     return edges.toDF("node", "component")

@@ -44,6 +44,7 @@ class Cuts:
         return len(set(self.points)) < len(self.points)
 
     def as_array(self) -> Column:
+        """The cuts as a constant, which the optimizer parses once."""
         return F.from_json(F.lit(f"[{','.join(self.points)}]"), f"array<{self.point_type}>", _EXACT_INSTANTS)
 
     def with_rank(self, rows: DataFrame, name: str, point: Column) -> DataFrame:

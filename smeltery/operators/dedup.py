@@ -57,4 +57,5 @@ def _one_per_key(
     ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     winners = rows.groupBy(*keys).agg(pick(F.struct(*ranked)).alias("_row"), *aggregates)
-    return winners.select(*[name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns], *measures)
+    columns = [name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
+    return winners.select(*columns, *measures)

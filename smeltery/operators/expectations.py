@@ -26,6 +26,8 @@ class Action(str, Enum):
 
 @dataclass(frozen=True)
 class Rule:
+    """A SQL ``condition`` that every row should meet, and what to do about a row that does not."""
+
     name: str
     condition: str
     action: Action = Action.MONITOR
@@ -34,6 +36,7 @@ class Rule:
         object.__setattr__(self, "action", Action(self.action))
 
     def holds(self) -> Column:
+        """The condition, false where it is null."""
         return F.expr(self.condition).eqNullSafe(True)
 
 
@@ -62,6 +65,7 @@ class Inspection:
 
     @property
     def checked_rows(self) -> int:
+        """The rows judged. Like the other counts, this waits until ``rows`` has been written."""
         return self._observation.get["checked"]
 
     @property
@@ -70,6 +74,7 @@ class Inspection:
         return {rule: counts[f"failed_{number}"] for number, rule in enumerate(self.rules)}
 
     def enforce(self) -> None:
+        """Raise ``ExpectationFailed`` if a row broke a rule whose action is ``fail``."""
         fatal = {rule.name: count for rule, count in self.failed_rows.items() if count and rule.action is Action.FAIL}
         if fatal:
             raise ExpectationFailed(fatal)
@@ -78,10 +83,11 @@ class Inspection:
         """The counts, in the columns of ``layer_metrics``."""
         checked = F.lit(self.checked_rows)
         lines = [_metric(layer, rule, checked, F.lit(failed)) for rule, failed in self.failed_rows.items()]
-        return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
+        return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(_metric_lines(lines)))
 
 
 def all_hold(rules: Sequence[Rule]) -> Column:
+    """Whether a row meets all the rules, whatever their actions."""
     return reduce(and_, [rule.holds() for rule in rules], F.lit(True))
 
 
@@ -111,14 +117,13 @@ def layer_metrics(rows: DataFrame, layers: Mapping[str, Sequence[Rule]], by: Seq
     for layer, rules in layers.items():
         lines += [_metric(layer, rule, F.count_if(arrives), F.count_if(arrives & ~rule.holds())) for rule in rules]
         arrives &= survives(rules)
-    return rows.groupBy(*by).agg(F.array(*lines).alias("_lines")).select(*by, F.inline("_lines"))
+    return rows.groupBy(*by).agg(_metric_lines(lines).alias("_lines")).select(*by, F.inline("_lines"))
 
 
 def _metric(layer: str, rule: Rule, checked: Column, failed: Column) -> Column:
-    return F.struct(
-        F.lit(layer).alias("layer"),
-        F.lit(rule.name).alias("rule"),
-        F.lit(rule.action.value).alias("action"),
-        checked.cast("bigint").alias("checked_rows"),
-        failed.cast("bigint").alias("failed_rows"),
-    )
+    return F.struct(F.lit(layer), F.lit(rule.name), F.lit(rule.action.value), checked, failed)
+
+
+def _metric_lines(lines: Sequence[Column]) -> Column:
+    columns = "layer: string, rule: string, action: string, checked_rows: bigint, failed_rows: bigint"
+    return F.array(*lines).cast(f"array<struct<{columns}>>")

@@ -23,7 +23,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     values = rows.unpivot([], list(columns), "column_name", "value")
     # Merging in two steps keeps one task from receiving a sketch from every input partition.
     parts = values.withColumn("part", F.spark_partition_id() % MERGE_GROUPS).groupBy("column_name", "part")
-    sketches = parts.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"))
+    sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
+    sketches = parts.agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     merged = sketches.groupBy("column_name").agg(
         F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )

@@ -5,21 +5,39 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from smeltery.operators.joins import skew_join
+from smeltery.operators.sizing import materialize
 
-def reach_probability(transitions: DataFrame, chain: str, goal: str) -> DataFrame:
+MAX_STATES_IN_TASK = 1000
+TOLERANCE = 1e-12
+
+
+def reach_probability(transitions: DataFrame, chain: str, goal: str, max_states: int = MAX_STATES_IN_TASK) -> DataFrame:
     """For each ``chain`` and ``state``: its ``visits`` and the ``probability`` of ever reaching ``goal``.
 
-    ``transitions`` has the text columns ``chain``, ``state`` and ``next_state`` (null where a walk
-    ends) and a ``count``, one row per combination. A chain's size thus depends on its number of
-    states, not of walks, and each is solved exactly as one small linear system.
+    ``transitions`` counts finished walks. It has the text columns ``chain``, ``state`` and
+    ``next_state`` (null where a walk ends) and a ``count``, one row per combination. A chain of up
+    to ``max_states`` states is solved as one small linear system; a larger one by repeated joins.
     """
+    # Wrapped in a struct, a null chain is a join key like any other.
+    counts = materialize(transitions.select(F.struct(chain).alias("_chain"), "state", "next_state", "count"))
+    sizes = counts.groupBy("_chain").agg(F.count_distinct("state").alias("states"))
+    large = sizes.filter(F.col("states") > max_states)
+    if large.isEmpty():
+        return _solve_in_tasks(counts, chain, goal)
+    return _solve_in_tasks(skew_join(counts, large, ["_chain"], "left_anti"), chain, goal).unionByName(
+        _solve_by_joins(skew_join(counts, large, ["_chain"], "left_semi"), goal)
+    )
+
 
-    def solve(counts: pd.DataFrame) -> pd.DataFrame:
-        source, states = pd.factorize(counts["state"])
-        target = states.get_indexer(counts["next_state"])
-        visits = counts["count"].groupby(source).sum().to_numpy()
-        share = counts["count"].to_numpy() / visits[source]
+def _solve_in_tasks(counts: DataFrame, chain: str, goal: str) -> DataFrame:
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        source, states = pd.factorize(rows["state"])
+        target = states.get_indexer(rows["next_state"])
+        visits = rows["count"].groupby(source).sum().to_numpy()
+        share = rows["count"].to_numpy() / visits[source]
         source, target, share = source[target >= 0], target[target >= 0], share[target >= 0]
 
         # Without the states that cannot reach the goal, the system has exactly one solution.
@@ -35,6 +53,27 @@ def reach_probability(transitions: DataFrame, chain: str, goal: str) -> DataFram
         probability = np.zeros(len(states))
         probability[reaches] = np.linalg.solve(system, is_goal[reaches].astype(float)).clip(0, 1)
         probability[is_goal] = 1
-        return pd.DataFrame({chain: counts[chain].iloc[0], "state": states, "visits": visits, "probability": probability})
+        return pd.DataFrame({chain: rows[chain].iloc[0], "state": states, "visits": visits, "probability": probability})
+
+    chains = counts.select("_chain.*", "state", "next_state", "count").groupBy(chain)
+    return chains.applyInPandas(solve, f"{chain} string, state string, visits bigint, probability double")
+
 
-    return transitions.groupBy(chain).applyInPandas(solve, f"{chain} string, state string, visits bigint, probability double")
+def _solve_by_joins(counts: DataFrame, goal: str) -> DataFrame:
+    """Follow all walks one step further per pass. Those still ``under_way`` bound the remaining error."""
+    is_goal = F.col("state") == goal
+    # Staying in a state only delays a walk, so those steps are left out.
+    leaving = F.when(~F.col("state").eqNullSafe(F.col("next_state")), F.col("count"))
+    states = counts.groupBy("_chain", "state").agg(
+        is_goal.cast("double").alias("probability"), (~is_goal).cast("double").alias("under_way")
+    )
+    one_step_further = [
+        F.when(is_goal, at_goal).otherwise(F.sum(leaving * F.zeroifnull(name)) / F.sum(leaving)).alias(name)
+        for name, at_goal in {"probability": 1.0, "under_way": 0.0}.items()
+    ]
+    while True:
+        ahead = states.select("_chain", F.col("state").alias("next_state"), "probability", "under_way")
+        steps = skew_join(counts, ahead, ["_chain", "next_state"], "left")
+        states = materialize(steps.groupBy("_chain", "state").agg(F.sum("count").alias("visits"), *one_step_further))
+        if states.filter(F.col("under_way") > TOLERANCE).isEmpty():
+            return states.select("_chain.*", "state", "visits", "probability")

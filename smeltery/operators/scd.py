@@ -28,6 +28,7 @@ class Type2:
     surrogate_key: str | None = None
 
     def valid_at(self, instant: Column) -> Column:
+        """Whether a version held at ``instant``."""
         return (F.col(self.valid_from) <= instant) & (F.col(self.valid_to).isNull() | (F.col(self.valid_to) > instant))
 
 
@@ -69,7 +70,9 @@ def merge_type2(
 def preview_merge(dimension: DataFrame, staged: DataFrame, spec: Type2) -> DataFrame:
     """Each non-null key's staged ``row_hash``, ``stored_hash`` and the ``status`` a merge would find."""
     newest_current = F.max(F.when(F.col("is_current"), F.struct(spec.valid_from, "row_hash")))
-    stored = dimension.groupBy(spec.key).agg(newest_current["row_hash"].alias("stored_hash"), F.lit(True).alias("_known"))
+    stored = dimension.groupBy(spec.key).agg(
+        newest_current["row_hash"].alias("stored_hash"), F.lit(True).alias("_known")
+    )
     status = (
         F.when(F.col("row_hash").isNull(), "missing")
         .when(F.col("_known").isNull(), "new")

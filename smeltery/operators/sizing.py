@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.files import scratch_folder
+from smeltery.session import storage_settings
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
@@ -47,10 +48,18 @@ def slice_sample(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the frame to the shared folder, where it outlives any executor."""
     path = f"{scratch_folder(rows.sparkSession, 'frame')}/rows"
-    rows.write.parquet(path)
+    with storage_settings(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """A frame that is cheap to read several times: stored if it is large, computed again if small."""
-    return rows if is_small(rows) else materialize(rows)
+    """A frame that is cheap to read several times. It is stored, unless it is small or is stored already."""
+    return rows if is_small(rows) or _only_reads_files(rows) else materialize(rows)
+
+
+def _only_reads_files(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import scratch_folder
-from smeltery.operators.changefeed import VERSION, adds_row, last_entries
-from smeltery.plans.admissions.feed import ADMISSION, ADMISSION_KEY, VERSIONS_PER_RUN, pending_runs, stay_hours
+from smeltery.operators.changefeed import VERSION, adds_row, last_entries, since
+from smeltery.plans.admissions.feed import (
+    ADMISSION,
+    ADMISSION_KEY,
+    VERSIONS_PER_RUN,
+    next_version,
+    pending_runs,
+    stay_hours,
+)
 from smeltery.sources.datasets import SCHEMAS, load
 from smeltery.sources.keyed_table import KeyedTable
 from smeltery.sources.table import Table
@@ -26,8 +33,10 @@ class AdmissionFacts:
         has_key = F.col("patient_id").isNotNull() & F.col("admission_time").isNotNull()
         for run in pending_runs(feed, self.facts.log, 0, versions_per_run):
             entries = run.entries(feed)
-            changes = last_entries(entries.filter(has_key), ADMISSION_KEY).withColumn("length_of_stay_hours", stay_hours())
-            self.rejects.append(entries.filter(~has_key), position=run.last_version)
+            last = last_entries(entries.filter(has_key), ADMISSION_KEY)
+            changes = last.withColumn("length_of_stay_hours", stay_hours())
+            # If the feed grew between a stop and its restart, the rejects may have a part of this run.
+            self.rejects.append(since(entries, next_version(self.rejects)).filter(~has_key), position=run.last_version)
             self.facts.merge(changes, run.last_version, deleted=~adds_row())
 
 

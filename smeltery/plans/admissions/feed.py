@@ -38,19 +38,30 @@ class Run:
     time: datetime
 
     def entries(self, feed: DataFrame) -> DataFrame:
+        """The part of the feed that this run loads."""
         return feed.filter(F.col(VERSION).between(self.start_version, self.last_version))
 
 
+def next_version(table: Table) -> int:
+    """The first feed version that a table has not taken in."""
+    finished = table.head().position
+    return 0 if finished is None else finished + 1
+
+
 def pending_runs(feed: DataFrame, table: Table, starting_version: int, versions_per_run: int) -> list[Run]:
     """The runs, oldest first, that cover the versions after the last one that ``table`` has finished."""
-    finished = table.head().position
-    first_pending = starting_version if finished is None else max(starting_version, finished + 1)
-    run_start = F.greatest(F.col(VERSION) - (F.col(VERSION) - starting_version) % versions_per_run, F.lit(first_pending))
-    runs = changefeed.since(feed, first_pending).groupBy(run_start).agg(F.max(VERSION), F.unix_micros(F.max(COMMITTED_AT)))
+    first_pending = max(starting_version, next_version(table))
+    run_start = F.col(VERSION) - (F.col(VERSION) - starting_version) % versions_per_run
+    runs = (
+        changefeed.since(feed, first_pending)
+        .groupBy(F.greatest(run_start, F.lit(first_pending)))
+        .agg(F.max(VERSION), F.unix_micros(F.max(COMMITTED_AT)))
+    )
     return [Run(start, last, from_micros(micros)) for start, last, micros in sorted(runs.collect())]
 
 
 def patient_hash() -> Column:
+    """The change hash of the patient dimension. It tracks gender, case included, and age."""
     return null_marking_hash(*PATIENT_DETAILS)
 
 
@@ -60,6 +71,7 @@ def stay_seconds() -> Column:
 
 
 def stay_hours() -> Column:
+    """The length of a stay in hours, from times cut to whole seconds."""
     return stay_seconds() / 3600
 
 
@@ -92,7 +104,8 @@ def commit_history(feed: DataFrame) -> DataFrame:
 
 def compact(feed: DataFrame) -> DataFrame:
     """One ``action`` per admission, ``upsert`` or ``delete``, that has the effect of all its ``entries``."""
-    last = changefeed.last_entries(feed.dropna(subset=ADMISSION_KEY).drop(COMMITTED_AT), ADMISSION_KEY, entries=F.count("*"))
+    keyed = feed.dropna(subset=ADMISSION_KEY).drop(COMMITTED_AT)
+    last = changefeed.last_entries(keyed, ADMISSION_KEY, entries=F.count("*"))
     action = F.when(changefeed.adds_row(), "upsert").otherwise("delete")
     return last.select(*changefeed.data_columns(feed), VERSION, action.alias("action"), "entries")
 

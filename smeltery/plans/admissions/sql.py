@@ -29,10 +29,12 @@ entries AS (
 ),
 staged AS (
     SELECT *, {_PATIENT_HASH} AS row_hash FROM entries WHERE {ADDS} AND patient_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY start_version, patient_id ORDER BY admission_time DESC, {_LAST_ENTRY_FIRST}) = 1
+    QUALIFY row_number() OVER (PARTITION BY start_version, patient_id
+          ORDER BY admission_time DESC, {_LAST_ENTRY_FIRST}) = 1
 ),
 opened AS (
-    SELECT * FROM staged QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY patient_id ORDER BY start_version)
+    SELECT * FROM staged
+    QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY patient_id ORDER BY start_version)
 ),
 versions AS (
     SELECT *, row_number() OVER (ORDER BY start_version, patient_id) AS surrogate_key,
@@ -48,14 +50,16 @@ FROM versions"""
 
 ADMISSION_STAR_RESUME = f"""
 WITH {_RUNS}
-SELECT start_version, {_DATA}, patient_sk, patient_from, {STAY_SECONDS} / 3600 AS length_of_stay_hours, run_time AS event_time
+SELECT start_version, {_DATA}, patient_sk, patient_from, {STAY_SECONDS} / 3600 AS length_of_stay_hours,
+       run_time AS event_time
 FROM staged
 ASOF JOIN (SELECT patient_id, start_version, surrogate_key AS patient_sk, run_time AS patient_from FROM versions)
     USING (patient_id, start_version)"""
 
 DIM_DEPARTMENT_UPSERT = f"""
 WITH {_RUNS}
-SELECT row_number() OVER (ORDER BY min(start_version), department NULLS FIRST, hospital_id NULLS FIRST) AS department_sk,
+SELECT row_number() OVER (ORDER BY min(start_version), department NULLS FIRST,
+      hospital_id NULLS FIRST) AS department_sk,
        department, hospital_id, min(_commit_version) AS first_version
 FROM entries WHERE {ADDS} GROUP BY department, hospital_id"""
 
@@ -103,7 +107,8 @@ cells AS (
     FROM only_images
 )
 SELECT _commit_version, patient_id, admission_time, column_name,
-       CASE WHEN earlier.value IS NULL THEN 'filled' WHEN later.value IS NULL THEN 'cleared' ELSE 'replaced' END AS change
+       CASE WHEN earlier.value IS NULL THEN 'filled' WHEN later.value IS NULL THEN 'cleared'
+            ELSE 'replaced' END AS change
 FROM cells earlier JOIN cells later USING (_commit_version, patient_id, admission_time, column_name)
 WHERE earlier._change_type = 'update_preimage' AND later._change_type = 'update_postimage'
   AND earlier.value IS DISTINCT FROM later.value"""
@@ -125,7 +130,8 @@ days AS (
 SELECT hospital_id, department, DATE '1970-01-01' + day::INTEGER AS date, count(*) AS present,
        count(*) - count(discharge_time) AS never_discharged
 FROM admissions
-JOIN days ON admission_time <= to_timestamp(day * 86400) AND coalesce(discharge_time, 'infinity') > to_timestamp(day * 86400)
+JOIN days ON admission_time <= to_timestamp(day * 86400)
+    AND coalesce(discharge_time, 'infinity') > to_timestamp(day * 86400)
 GROUP BY ALL"""
 
 PATIENT_READMISSIONS = f"""
@@ -136,3 +142,15 @@ FROM (SELECT DISTINCT patient_id, admission_time, discharge_time FROM admissions
       WHERE patient_id IS NOT NULL AND discharge_time >= admission_time) stay
 ASOF LEFT JOIN (SELECT * FROM admissions WHERE admission_time IS NOT NULL) later
     ON later.patient_id = stay.patient_id AND stay.discharge_time < later.admission_time"""
+
+PATIENT_OVERLAPPING_STAYS = f"""
+WITH {_ADMISSIONS},
+stays AS (
+    SELECT DISTINCT patient_id, admission_time, discharge_time FROM admissions WHERE discharge_time > admission_time
+)
+SELECT stay.patient_id, stay.admission_time, stay.discharge_time, max(other.discharge_time) AS occupied_until,
+       (epoch_us(least(occupied_until, stay.discharge_time)) - epoch_us(stay.admission_time)) / 3600e6 AS overlap_hours
+FROM stays stay JOIN stays other USING (patient_id)
+WHERE (other.admission_time, other.discharge_time) < (stay.admission_time, stay.discharge_time)
+  AND other.discharge_time > stay.admission_time
+GROUP BY stay.patient_id, stay.admission_time, stay.discharge_time"""

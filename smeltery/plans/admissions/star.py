@@ -77,16 +77,17 @@ class AdmissionStar:
             self.write(stage_run(feed, run), run)
 
     def write(self, staged: DataFrame, run: Run) -> None:
+        """Load one run's staged admissions: first the dimensions, then the facts that look up their keys."""
         staged = reusable(staged)
         self.write_dimensions(staged, run)
         self.append_facts(staged, run)
 
     def write_dimensions(self, staged: DataFrame, run: Run) -> None:
+        """Update both dimensions at once; neither depends on the other."""
         side_by_side(self.spark, lambda: self.merge_patients(staged, run), lambda: self.add_departments(staged, run))
 
     def merge_patients(self, staged: DataFrame, run: Run) -> None:
         """Open a keyed version for each staged patient who is new or whose gender or age changed."""
-        self.patients.table.create()
         details = staged.select("patient_id", *PATIENT_DETAILS, patient_hash().alias("row_hash"))
         self.patients.merge(details, run.time, position=run.last_version)
 
@@ -104,7 +105,11 @@ class AdmissionStar:
         departments = self.departments.read().select(*DEPARTMENT_KEY, "department_sk")
         keyed = skew_join(staged, departments, DEPARTMENT_KEY, "left").join(patients, "patient_id", "left")
         facts = keyed.withColumns(
-            {"length_of_stay_hours": stay_hours(), "event_time": at(run.time), "start_version": F.lit(run.start_version)}
+            {
+                "length_of_stay_hours": stay_hours(),
+                "event_time": at(run.time),
+                "start_version": F.lit(run.start_version),
+            }
         )
         self.facts.append(cluster(facts, ["patient_sk"]), position=run.last_version)
 
@@ -115,6 +120,7 @@ def latest_admissions(entries: DataFrame) -> DataFrame:
 
 
 def stage_run(feed: DataFrame, run: Run) -> DataFrame:
+    """Each known patient's latest admission among the rows that a run adds."""
     return latest_admissions(run.entries(feed).filter(adds_row() & F.col("patient_id").isNotNull()))
 
 

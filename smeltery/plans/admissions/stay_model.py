@@ -29,7 +29,8 @@ def train_stay_model(finished: DataFrame, path: str) -> None:
     """Fit the model to admissions with positive ``actual_hours``, and store it at the new ``path``."""
     traits = _traits()
     log_hours = F.round(F.log("actual_hours"), 1)
-    fit_ridge(LinearRegression(), finished.withColumns(traits), list(traits), log_hours, [math.log(DEFAULT_HOURS)]).save(path)
+    rows = finished.withColumns(traits)
+    fit_ridge(LinearRegression(), rows, list(traits), log_hours, default_labels=[math.log(DEFAULT_HOURS)]).save(path)
 
 
 def predict_stays(admissions: DataFrame, path: str) -> DataFrame:

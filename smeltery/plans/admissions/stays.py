@@ -7,11 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.times import day_number, next_midnight_number, shifted, utc_month
+from smeltery.functions.times import day_number, next_midnight_number, seconds_between, shifted, utc_month
 from smeltery.operators.changefeed import COMMITTED_AT
 from smeltery.operators.joins import as_of_join
 from smeltery.operators.medians import exact_median
 from smeltery.operators.sizing import reusable
+from smeltery.operators.windows import SplitWindow, max_before
 from smeltery.plans.admissions.feed import ADMISSION_KEY, current_admissions, stay_seconds
 from smeltery.sources.datasets import load
 
@@ -77,11 +78,27 @@ def readmissions(admissions: DataFrame) -> DataFrame:
     stays = reusable(admissions.select(*ADMISSION_KEY, "discharge_time").dropna(subset=ADMISSION_KEY))
     finished = stays.filter(F.col("discharge_time") >= F.col("admission_time")).distinct()
     starts = stays.select("patient_id", F.col("admission_time").alias("next_admission_time")).distinct()
-    followed = as_of_join(finished, starts, ["patient_id"], "discharge_time", "next_admission_time", forward=True, strict=True)
+    followed = as_of_join(
+        finished, starts, ["patient_id"], "discharge_time", "next_admission_time", forward=True, strict=True
+    )
     soon = F.col("next_admission_time") <= shifted("discharge_time", READMISSION_PERIOD)
     return followed.withColumn("readmitted", soon.eqNullSafe(True))
 
 
+def overlapping_stays(admissions: DataFrame) -> DataFrame:
+    """The finished stays that begin while an earlier one of the patient lasts, and for how many hours."""
+    order = ["admission_time", "discharge_time"]
+    finished = admissions.filter(F.col("patient_id").isNotNull() & (F.col("discharge_time") > F.col("admission_time")))
+    stays = reusable(finished.select("patient_id", *order).distinct())
+    shared_until = F.least("occupied_until", "discharge_time")
+    return (
+        SplitWindow.fit(stays, ["patient_id"], order)
+        .scan(stays, occupied_until=max_before(F.col("discharge_time")))
+        .filter(F.col("occupied_until") > F.col("admission_time"))
+        .withColumn("overlap_hours", seconds_between("admission_time", shared_until) / 3600)
+    )
+
+
 def department_stay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, patients, open stays, and the mean and exact median stay per department and month."""
     return stay_report(current_admissions(load(spark, data_dir, "patient_feed")))
@@ -90,10 +107,16 @@ def department_stay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_midnight_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients in each department at every UTC midnight between the feed's first and last commit."""
     feed = load(spark, data_dir, "patient_feed")
-    span = feed.agg(next_midnight_number(F.min(COMMITTED_AT)).alias("first"), day_number(F.max(COMMITTED_AT)).alias("last"))
+    first_day, last_day = next_midnight_number(F.min(COMMITTED_AT)), day_number(F.max(COMMITTED_AT))
+    span = feed.agg(first_day.alias("first_day"), last_day.alias("last_day"))
     return midnight_census(current_admissions(feed), *span.fillna(0).first())
 
 
 def patient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished stay, marked if the patient was admitted again within 30 days of leaving."""
     return readmissions(current_admissions(load(spark, data_dir, "patient_feed")))
+
+
+def patient_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays that put a patient in two beds at once, which the census counts twice until they are corrected."""
+    return overlapping_stays(current_admissions(load(spark, data_dir, "patient_feed")))

@@ -15,6 +15,7 @@ SESSION_ORDER = ("event_time", "event_id")
 
 
 def is_type(*event_types: str) -> Column:
+    """Whether an event has exactly one of these types."""
     return F.col("event_type").isin(*event_types)
 
 

@@ -88,7 +88,9 @@ def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_paths(load(spark, data_dir, "clickstream_events"))
 
 
-def _spell(parts: DataFrame, keys: Sequence[str], order: Sequence[str] = SESSION_ORDER, text: str = "event_type") -> DataFrame:
+def _spell(
+    parts: DataFrame, keys: Sequence[str], order: Sequence[str] = SESSION_ORDER, text: str = "event_type"
+) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*order, text)))
     return parts.groupBy(*keys).agg(F.array_join(in_order[text], STEP_SEPARATOR).alias("path"))
 

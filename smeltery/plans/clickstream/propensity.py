@@ -49,7 +49,8 @@ def sessions_at_first_click(events: DataFrame) -> DataFrame:
 
 def train_propensity_model(sessions: DataFrame, path: str) -> None:
     """Fit a logistic regression to finished sessions, and store it at the new ``path``."""
-    fit_ridge(LogisticRegression(), sessions, TRAITS, F.col("purchased").cast("double"), default_labels=[0, 1]).save(path)
+    label = F.col("purchased").cast("double")
+    fit_ridge(LogisticRegression(), sessions, TRAITS, label, default_labels=[0, 1]).save(path)
 
 
 def score_sessions(sessions: DataFrame, path: str) -> DataFrame:

@@ -44,9 +44,10 @@ def funnel(events: DataFrame) -> DataFrame:
 
 def step_violations(events: DataFrame) -> DataFrame:
     """The steps of a session whose predecessor is ``missing`` or comes later (``out_of_order``)."""
-    checks = [F.struct(F.lit(step), F.lit(required), F.col(step), F.col(required)) for step, required in PREDECESSORS.items()]
+    checks = [F.struct(F.lit(step), F.lit(required), step, required) for step, required in PREDECESSORS.items()]
     check_type = "struct<step: string, required_step: string, step_at: timestamp, required_at: timestamp>"
-    problem = F.when(F.col("required_at").isNull(), "missing").when(F.col("required_at") > F.col("step_at"), "out_of_order")
+    required_at = F.col("required_at")
+    problem = F.when(required_at.isNull(), "missing").when(required_at > F.col("step_at"), "out_of_order")
     return (
         first_steps(events)
         .select("session_id", F.inline(F.array(*[check.cast(check_type) for check in checks])))
@@ -94,14 +95,15 @@ def conversion_cube(events: DataFrame, *entry_columns: str) -> DataFrame:
 def cart_recoveries(events: DataFrame, period: timedelta = RECOVERY_PERIOD) -> DataFrame:
     """Each abandoned cart with its user's first purchase of that product in the ``period`` after it."""
     key = ["user_id", "product_id"]
-    carts = events.filter(is_type("cart_abandon")).select("event_id", *key, "total_value", F.col("event_time").alias("abandoned_at"))
+    abandons = events.filter(is_type("cart_abandon")).withColumnRenamed("event_time", "abandoned_at")
+    carts = reusable(abandons.select("event_id", *key, "total_value", "abandoned_at").distinct())
     purchases = (
         events.filter(is_type("purchase") & (F.col("user_id") != "") & (F.col("product_id") != ""))
         .groupBy(*key, F.col("event_time").alias("recovered_at"))
         .agg(F.min("event_id").alias("purchase_event_id"))
     )
     return as_of_join(
-        reusable(carts.distinct()), reusable(purchases), key, "abandoned_at", "recovered_at", forward=True, strict=True, within=period
+        carts, reusable(purchases), key, "abandoned_at", "recovered_at", forward=True, strict=True, within=period
     )
 
 

@@ -49,13 +49,14 @@ def clean_events(events: DataFrame) -> DataFrame:
     ).select(*events.columns, "product_filled")
 
 
-def export_folder(spark: SparkSession, target: str) -> Table:
-    return Table(spark, target, "line string", file_format="text")
+def export_events(events: DataFrame, target: str) -> str:
+    """Replace the export by JSON-lines files of these events, all sixteen fields spelled out.
 
-
-def export_events(events: DataFrame, target: str) -> None:
-    """Replace the export by JSON-lines files of these events, all sixteen fields spelled out."""
-    export_folder(events.sparkSession, target).replace(events.select(to_wire(column_names(CLICK_EVENT)).alias("line")))
+    Returns the folder under ``target`` that holds the new files and nothing else.
+    """
+    export = Table(events.sparkSession, target, "line string", file_format="text")
+    export.replace(events.select(to_wire(column_names(CLICK_EVENT)).alias("line")))
+    return f"{target}/{export.head().folders[0]}"
 
 
 def clickstream_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,6 @@ def clickstream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickstream_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all events as JSON lines, and return each line read back beside the event it decodes to."""
-    target = scratch_folder(spark, "clickstream-export")
-    export_events(load(spark, data_dir, "clickstream_events"), target)
-    lines = export_folder(spark, target).read()
+    folder = export_events(load(spark, data_dir, "clickstream_events"), scratch_folder(spark, "clickstream-export"))
+    lines = spark.read.text(folder).toDF("line")
     return lines.withColumn("event", from_wire(F.col("line"), CLICK_EVENT)).select("line", "event.*")

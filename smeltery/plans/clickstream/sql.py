@@ -27,12 +27,14 @@ SELECT event_id, rule, session_id FROM verdicts WHERE holds IS NOT TRUE"""
 CLICKSTREAM_SILVER_CLEAN = f"""
 WITH {CLICKS},
 offered AS (
-    SELECT *, CASE WHEN coalesce(product_id, '') = '' AND event_type IN ('add_to_cart', 'checkout_start', 'purchase', 'cart_abandon')
+    SELECT *, CASE WHEN coalesce(product_id, '') = ''
+    AND event_type IN ('add_to_cart', 'checkout_start', 'purchase', 'cart_abandon')
                    THEN last_value(CASE WHEN event_type = 'product_click' THEN nullif(product_id, '') END IGNORE NULLS)
                         OVER ({_IN_SESSION}) END AS filler
     FROM clicks
 )
-SELECT * EXCLUDE (filler) REPLACE (coalesce(nullif(product_id, ''), filler) AS product_id, round(price * quantity, 2) AS total_value),
+SELECT * EXCLUDE (filler) REPLACE (coalesce(nullif(product_id, ''), filler) AS product_id,
+      round(price * quantity, 2) AS total_value),
        filler IS NOT NULL AS product_filled
 FROM offered"""
 
@@ -40,7 +42,8 @@ SESSION_FUNNEL = """
 WITH seen AS (SELECT list(DISTINCT event_type) AS types FROM clickstream_events GROUP BY session_id),
 steps AS (
     SELECT *, list(step) OVER (ORDER BY step_no) AS needed
-    FROM (VALUES (1, 'page_view'), (2, 'product_click'), (3, 'add_to_cart'), (4, 'checkout_start'), (5, 'purchase')) s (step_no, step)
+    FROM (VALUES (1, 'page_view'), (2, 'product_click'), (3, 'add_to_cart'), (4, 'checkout_start'),
+          (5, 'purchase')) s (step_no, step)
 ),
 counts AS (SELECT step_no, step, (SELECT count(*) FROM seen WHERE list_has_all(types, needed)) AS sessions FROM steps)
 SELECT *, sessions / nullif(lag(sessions) OVER (ORDER BY step_no), 0) AS share_of_previous,
@@ -50,9 +53,11 @@ FROM counts"""
 _SESSIONS = f"""{CLICKS},
 sessions AS (
     SELECT *
-    FROM (SELECT session_id, user_id, traffic_source, device, country FROM clicks QUALIFY row_number() OVER ({_IN_SESSION}) = 1)
+    FROM (SELECT session_id, user_id, traffic_source, device, country FROM clicks
+          QUALIFY row_number() OVER ({_IN_SESSION}) = 1)
     JOIN (SELECT session_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS event_count,
-                 list(DISTINCT event_type) AS types, coalesce(sum(total_value) FILTER (event_type = 'purchase'), 0) AS revenue
+                 list(DISTINCT event_type) AS types,
+                 coalesce(sum(total_value) FILTER (event_type = 'purchase'), 0) AS revenue
           FROM clicks GROUP BY session_id)
         USING (session_id)
 )"""
@@ -68,9 +73,11 @@ FROM sessions"""
 
 CONVERSION_BY_ENTRY = f"""
 WITH {_SESSIONS}
-SELECT grouping(traffic_source, device, country)::INTEGER AS rolled_up, traffic_source, device, country, count(*) AS sessions,
+SELECT grouping(traffic_source, device, country)::INTEGER AS rolled_up, traffic_source, device, country,
+       count(*) AS sessions,
        count(*) FILTER (list_contains(types, 'add_to_cart')) AS carts,
-       count(*) FILTER (list_contains(types, 'purchase')) AS buyers, buyers / count(*) AS conversion, sum(revenue) AS revenue
+       count(*) FILTER (list_contains(types, 'purchase')) AS buyers, buyers / count(*) AS conversion,
+       sum(revenue) AS revenue
 FROM sessions GROUP BY CUBE (traffic_source, device, country) HAVING count(*) > 0"""
 
 SESSION_STEP_VIOLATIONS = """
@@ -79,7 +86,8 @@ SELECT own.session_id, step, required_step, own.first_at AS step_at, needed.firs
        if(needed.first_at IS NULL, 'missing', 'out_of_order') AS problem
 FROM firsts own
 JOIN (VALUES ('product_click', 'page_view'), ('add_to_cart', 'product_click'), ('checkout_start', 'add_to_cart'),
-             ('cart_abandon', 'add_to_cart'), ('purchase', 'checkout_start')) rules (step, required_step) ON step = own.event_type
+             ('cart_abandon', 'add_to_cart'), ('purchase', 'checkout_start')) rules (step, required_step)
+                   ON step = own.event_type
 LEFT JOIN firsts needed ON needed.session_id = own.session_id AND needed.event_type = required_step
 WHERE needed.first_at IS NULL OR needed.first_at > own.first_at"""
 
@@ -100,7 +108,8 @@ steps AS (
            (epoch_us(lead(event_time) OVER session) - epoch_us(event_time)) / 1e6 AS seconds
     FROM clicks WINDOW session AS ({_IN_SESSION})
 )
-SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability,
+SELECT from_type, to_type, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability,
        avg(seconds) AS mean_seconds
 FROM steps GROUP BY from_type, to_type"""
 

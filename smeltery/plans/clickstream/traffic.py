@@ -25,7 +25,8 @@ def daily_sketches(events: DataFrame) -> DataFrame:
         # The sketch would skip an empty id, but not its hash.
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_LOG2_BUCKETS)
 
-    return events.groupBy(utc_date("event_time").alias("date")).agg(*[sketch(c).alias(n) for n, c in COUNTED_IDS.items()])
+    sketches = [sketch(column).alias(name) for name, column in COUNTED_IDS.items()]
+    return events.groupBy(utc_date("event_time").alias("date")).agg(*sketches)
 
 
 def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:

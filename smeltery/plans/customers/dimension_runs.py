@@ -31,10 +31,12 @@ CONTACT_DIMENSION = (
 
 
 def profile_dimension(spark: SparkSession, target: str) -> Dimension:
+    """The dimension kept from customer profiles."""
     return Dimension(spark, target, SCHEMAS["stored_dim_customer"], PROFILE_VERSIONS)
 
 
 def contact_dimension(spark: SparkSession, target: str) -> Dimension:
+    """The dimension kept from contact records, whose versions have surrogate keys."""
     return Dimension(spark, target, CONTACT_DIMENSION, CONTACT_VERSIONS)
 
 
@@ -50,31 +52,28 @@ def single_merge(profiles: DataFrame, target: str, run_time: datetime, *, create
     that. A missing dimension is created empty, or with ``create_from_batch`` from the staged rows.
     """
     dimension = profile_dimension(profiles.sparkSession, target)
-    staged = stage_profiles(profiles)
-    if create_from_batch:
-        dimension.create_from(staged, run_time)
-    else:
-        dimension.table.create()
-    dimension.merge(staged, run_time, reopen=False)
+    dimension.merge(stage_profiles(profiles), run_time, create_from_batch=create_from_batch, reopen=False)
 
 
-def close_and_insert(profiles: DataFrame, target: str, run_time: datetime) -> None:
-    """Close a changed customer and open the new version at the same instant. Null ids are rejected."""
+def close_and_insert(profiles: DataFrame, target: str, run_time: datetime, *, close_missing: bool = False) -> None:
+    """Close a changed customer and open the new version at the same instant. Null ids are rejected.
+
+    Use ``close_missing`` if ``profiles`` holds every customer who still exists. The current rows of
+    all others are then closed too, which is the only way that a deletion reaches the dimension.
+    """
     spark = profiles.sparkSession
     staged = stage_profiles(profiles.filter(F.col("customer_id").isNotNull()))
     side_by_side(
         spark,
-        lambda: profile_dimension(spark, target).merge(staged, run_time),
-        lambda: rejected_profiles(spark, target).append(_without_id(profiles), position=to_micros(run_time)),
+        lambda: profile_dimension(spark, target).merge(staged, run_time, close_missing=close_missing),
+        lambda: rejected_profiles(spark, target).replace(_without_id(profiles), position=to_micros(run_time)),
     )
 
 
 def merge_with_surrogate_keys(contacts: DataFrame, target: str, run_time: datetime) -> None:
     """Close and insert contact versions, each with a key of its own that never changes or returns."""
-    dimension = contact_dimension(contacts.sparkSession, target)
     staged = stage_contacts(contacts).withColumn("ingestion_date", at(run_time))
-    dimension.create_from(staged, run_time)
-    dimension.merge(staged, run_time)
+    contact_dimension(contacts.sparkSession, target).merge(staged, run_time, create_from_batch=True)
 
 
 def merge_new_load(new_profiles: DataFrame, target: str, run_time: datetime) -> None:
@@ -90,11 +89,12 @@ def merge_new_load(new_profiles: DataFrame, target: str, run_time: datetime) ->
     judged = reusable(staged.join(newest.read(), "customer_id", "left"))
     stale = F.col("newest").isNotNull() & ~(F.col("regis_date") >= F.col("newest")).eqNullSafe(True)
     fresh = judged.filter(~stale)
-    rejects = judged.filter(stale).select(*new_profiles.columns, F.lit("stale").alias("reason"))
+    too_old = judged.filter(stale).select(*new_profiles.columns, F.lit("stale").alias("reason"))
+    rejects = too_old.unionByName(_without_id(new_profiles))
     side_by_side(
         spark,
         lambda: profile_dimension(spark, target).merge(fresh, run_time),
-        lambda: rejected_profiles(spark, target).append(rejects.unionByName(_without_id(new_profiles)), position=position),
+        lambda: rejected_profiles(spark, target).append(rejects, position=position),
         lambda: newest.merge(fresh.withColumn("newest", F.col("regis_date")), position),
     )
 
@@ -113,26 +113,33 @@ def correct_birthdates(profiles: DataFrame, target: str) -> DataFrame:
 
 
 def dim_customer_single_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the stored dimension after one ``single_merge`` of all profiles."""
+    """A copy of the stored dimension after one merge that closes changed customers and inserts unmatched ones."""
     target = _copy_stored_dimension(spark, data_dir)
     single_merge(load(spark, data_dir, "customer_profiles"), target, RUN_TIME)
     return profile_dimension(spark, target).read()
 
 
 def dim_customer_close_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the stored dimension after one ``close_and_insert`` of all profiles."""
+    """A copy of the stored dimension after one merge that closes and reopens changed customers at one instant."""
     target = _copy_stored_dimension(spark, data_dir)
     close_and_insert(load(spark, data_dir, "customer_profiles"), target, RUN_TIME)
     return profile_dimension(spark, target).read()
 
 
+def dim_customer_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the stored dimension after a merge that also closes the customers who are gone from silver."""
+    target = _copy_stored_dimension(spark, data_dir)
+    close_and_insert(load(spark, data_dir, "customer_profiles"), target, RUN_TIME, close_missing=True)
+    return profile_dimension(spark, target).read()
+
+
 def dim_customer_birthdate_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the stored dimension after ``correct_birthdates``."""
+    """A copy of the stored dimension with the birthdate, which the hash does not track, put right in all versions."""
     return correct_birthdates(load(spark, data_dir, "customer_profiles"), _copy_stored_dimension(spark, data_dir))
 
 
 def dim_customer_first_write_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension that is created from the first load and gets a ``single_merge`` after every load."""
+    """The dimension made from the first load and merged after each; a changed customer reopens one run later."""
     target = scratch_folder(spark, "dim-customer")
     profiles = load(spark, data_dir, "customer_profiles")
     for run_time in load_times(profiles):
@@ -141,7 +148,7 @@ def dim_customer_first_write_runs(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def dim_customer_surrogate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed dimension that gets a ``merge_with_surrogate_keys`` after every load of contacts."""
+    """The dimension of contacts after a merge per load, in which every version has its own surrogate key."""
     target = scratch_folder(spark, "dim-customer")
     contacts = load(spark, data_dir, "customer_contacts")
     for run_time in load_times(contacts):
@@ -150,7 +157,7 @@ def dim_customer_surrogate_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dim_customer_late_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension that is kept from each load's own rows by ``merge_new_load``."""
+    """The dimension kept from each load's own rows, where a late, older record cannot replace a newer one."""
     target = scratch_folder(spark, "dim-customer")
     profiles = load(spark, data_dir, "customer_profiles")
     for run_time in load_times(profiles):

@@ -22,7 +22,8 @@ NEW_YEAR_2025 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 def dated_contacts(contacts: DataFrame) -> DataFrame:
     """One record per customer and ``record_date``: the one loaded last."""
     key = ["customer_id", "record_date"]
-    return greatest_per_key(contacts.dropna(subset=key), key, ["loaded_at", *CONTACT_DETAILS]).select(*key, *CONTACT_DETAILS)
+    latest = greatest_per_key(contacts.dropna(subset=key), key, ["loaded_at", *CONTACT_DETAILS])
+    return latest.select(*key, *CONTACT_DETAILS)
 
 
 def contact_history(contacts: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
         .unpivot("customer_id", ["email", "customer_phone"], "kind", "value")
         .filter(F.col("value") != "")
     )
-    members = connected_components(shared_value_edges(links, "customer_id", ["kind", "value"])).toDF("customer_id", "cluster_id")
+    edges = shared_value_edges(links, "customer_id", ["kind", "value"])
+    members = connected_components(edges).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     linked = skew_join(members, sizes, ["cluster_id"]).unionByName(sizes.withColumn("customer_id", F.col("cluster_id")))
     return (

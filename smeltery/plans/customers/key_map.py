@@ -14,6 +14,7 @@ from smeltery.sources.table import Table
 
 
 def key_map(spark: SparkSession, target: str) -> Table:
+    """The stored map: each id's key, and the number of the load that added it."""
     return Table(spark, target, "customer_id string, customer_sk bigint, round_no int")
 
 

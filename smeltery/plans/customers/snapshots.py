@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.files import scratch_folder
-from smeltery.operators.changefeed import CHANGE_TYPE, DELETE, POSTIMAGE, PREIMAGE, VERSION, adds_row, diff, since
+from smeltery.operators.changefeed import (
+    CHANGE_TYPE,
+    DELETE,
+    POSTIMAGE,
+    PREIMAGE,
+    VERSION,
+    adds_row,
+    apply_feed,
+    diff,
+    since,
+)
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.scd import new_or_changed
 from smeltery.sources.datasets import load
@@ -17,6 +27,7 @@ CUSTOMER = "id bigint, name string, city string"
 
 
 def table_versions(snapshots: DataFrame) -> list[int]:
+    """The versions that there is a snapshot of, oldest first."""
     return sorted(row[0] for row in snapshots.select("table_version").distinct().collect())
 
 
@@ -35,6 +46,7 @@ def snapshot_changes(snapshots: DataFrame, versions: list[int]) -> DataFrame:
 
 
 def change_feed_table(spark: SparkSession, target: str) -> Table:
+    """The stored feed. It is partitioned by version, so a reader that starts late opens no older file."""
     return Table(spark, target, f"{CUSTOMER}, {CHANGE_TYPE} string, {VERSION} bigint", partition_by=VERSION)
 
 
@@ -77,6 +89,7 @@ def versions_from_feed(feed: DataFrame) -> DataFrame:
 
 
 def type1_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The latest known values of every customer, without history."""
     return KeyedTable(spark, target, f"{CUSTOMER}, first_version bigint, changed_version bigint", ["id"])
 
 
@@ -95,6 +108,16 @@ def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return since(change_feed_table(spark, target).read(), 0)
 
 
+def customer_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the oldest snapshot, brought up to date from the stored feed alone, deletes included."""
+    target = scratch_folder(spark, "customer-feed")
+    snapshots = load(spark, data_dir, "customer_snapshots")
+    record_changes(snapshots, target)
+    copied_version = min(table_versions(snapshots), default=0)
+    copy = keyed_rows(snapshots.filter(F.col("table_version") == copied_version)).drop("table_version")
+    return apply_feed(copy, since(change_feed_table(spark, target).read(), copied_version + 1), ["id"])
+
+
 def customer_history_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history that closes a customer who vanishes from a snapshot and reopens one who returns."""
     snapshots = load(spark, data_dir, "customer_snapshots")

@@ -44,6 +44,14 @@ SELECT {VERSION_COLUMNS}, true, {_RUN_TIME}, NULL
 FROM staged ANTI JOIN (SELECT * FROM after_closing WHERE is_current) USING (customer_id)
 WHERE customer_id IS NOT NULL"""
 
+DIM_CUSTOMER_SNAPSHOT_MERGE = f"""
+SELECT {VERSION_COLUMNS}, is_current AND NOT gone AS is_current, effective_from,
+       if(gone, {_RUN_TIME}, end_date) AS end_date
+FROM (
+    SELECT *, is_current AND (customer_id IN (SELECT customer_id FROM customer_profiles)) IS NOT TRUE AS gone
+    FROM ({DIM_CUSTOMER_CLOSE_INSERT})
+)"""
+
 
 def _staged_per_run(table: str, row_hash: str, precedence: str) -> str:
     """Null ids are inserted by every merge, and once more by the first write."""
@@ -61,7 +69,8 @@ unidentified AS (
 DIM_CUSTOMER_FIRST_WRITE_RUNS = f"""
 WITH RECURSIVE {_staged_per_run("customer_profiles", PROFILE_HASH, PROFILE_PRECEDENCE)},
 states (customer_id, run, current_hash, opened) AS (
-    SELECT customer_id, min(run), arg_min(row_hash, run), true FROM staged WHERE customer_id IS NOT NULL GROUP BY customer_id
+    SELECT customer_id, min(run), arg_min(row_hash, run), true
+    FROM staged WHERE customer_id IS NOT NULL GROUP BY customer_id
     UNION ALL
     SELECT s.customer_id, s.run, CASE WHEN coalesce(current_hash, s.row_hash) = s.row_hash THEN s.row_hash END,
            current_hash IS NULL
@@ -150,27 +159,33 @@ WITH offered AS (
     SELECT customer_id, 0 AS number FROM stored_dim_customer
     UNION ALL SELECT customer_id, dense_rank() OVER (ORDER BY loaded_at) FROM customer_profiles
 )
-SELECT customer_id, row_number() OVER (ORDER BY min(number), customer_id) AS customer_sk, min(number)::INTEGER AS round_no
+SELECT customer_id, row_number() OVER (ORDER BY min(number), customer_id) AS customer_sk,
+       min(number)::INTEGER AS round_no
 FROM offered WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 _DATED_CONTACTS = f"""
 dated AS (
-    SELECT *, {_CONTACT_HASH} AS row_hash FROM customer_contacts WHERE customer_id IS NOT NULL AND record_date IS NOT NULL
+    SELECT *, {_CONTACT_HASH} AS row_hash
+    FROM customer_contacts WHERE customer_id IS NOT NULL AND record_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id, record_date ORDER BY {_CONTACT_PRECEDENCE}) = 1
 )"""
 
 CUSTOMER_HISTORY_BACKFILL = f"""
 WITH {_DATED_CONTACTS},
 opened AS (
-    SELECT * FROM dated QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY record_date)
+    SELECT * FROM dated
+    QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY record_date)
 )
 SELECT customer_id, (row_number() OVER history)::INTEGER AS version_no, customer_name, customer_email, customer_phone,
-       row_hash, record_date AS effective_date, lead(record_date) OVER history AS end_date, end_date IS NULL AS is_current
+       row_hash, record_date AS effective_date, lead(record_date) OVER history AS end_date,
+       end_date IS NULL AS is_current
 FROM opened WINDOW history AS (PARTITION BY customer_id ORDER BY record_date)"""
 
 ORDERS_CUSTOMER_AS_OF = f"""
 WITH {_DATED_CONTACTS},
-spans AS (SELECT *, lead(record_date, 1, 'infinity') OVER (PARTITION BY customer_id ORDER BY record_date) AS until FROM dated)
+spans AS (
+    SELECT *, lead(record_date, 1, 'infinity') OVER (PARTITION BY customer_id ORDER BY record_date) AS until FROM dated
+)
 SELECT o.order_id, o.customer_id, o.order_date, record_date, customer_name, customer_email, customer_phone
 FROM shop_orders o
 LEFT JOIN spans s ON s.customer_id = o.customer_id AND s.record_date <= o.order_date AND o.order_date < s.until"""
@@ -184,7 +199,8 @@ FROM (
     UNION ALL SELECT 'current', * FROM stored_dim_customer WHERE is_current
 )
 WHERE customer_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY view_name, customer_id ORDER BY effective_from DESC, {_STORED_PRECEDENCE}) = 1"""
+QUALIFY row_number() OVER (PARTITION BY view_name, customer_id
+      ORDER BY effective_from DESC, {_STORED_PRECEDENCE}) = 1"""
 
 DIM_CUSTOMER_INTEGRITY_AUDIT = """
 WITH paired AS (
@@ -215,7 +231,8 @@ WITH starts AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id, effective_from ORDER BY {_STORED_PRECEDENCE}) = 1
 ),
 opened AS (
-    SELECT * FROM starts QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY effective_from)
+    SELECT * FROM starts
+    QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY effective_from)
 )
 SELECT {VERSION_COLUMNS}, lead(effective_from) OVER history IS NULL AS is_current, effective_from,
        lead(effective_from) OVER history AS end_date
@@ -250,7 +267,8 @@ FROM compared WHERE later IS NOT NULL AND (NOT stays OR differs_from_next)"""
 CUSTOMER_HISTORY_FROM_SNAPSHOTS = f"""
 WITH {_SNAPSHOTS},
 numbered AS (
-    SELECT *, count(*) FILTER (NOT was_there OR differs_from_last) OVER (PARTITION BY id ORDER BY table_version) AS stretch
+    SELECT *, count(*) FILTER (NOT was_there OR differs_from_last) OVER (PARTITION BY id
+          ORDER BY table_version) AS stretch
     FROM compared
 )
 SELECT id, name, city, min(table_version) OVER (PARTITION BY id, stretch) AS from_version, later AS to_version,
@@ -280,3 +298,16 @@ reached (origin, customer_id) AS (
 )
 SELECT customer_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY customer_id"""
+
+CUSTOMER_FEED_REPLICA = """
+SELECT id, name, city FROM customer_snapshots
+WHERE id IS NOT NULL AND table_version = (SELECT max(table_version) FROM customer_snapshots)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY name DESC, city DESC) = 1"""
+
+FACT_ORDER_CUSTOMER_KEYS = f"""
+SELECT o.*, coalesce(v.customer_sk, 0) AS customer_sk
+FROM shop_orders o
+LEFT JOIN (
+    SELECT *, row_number() OVER (ORDER BY customer_id, version_no) AS customer_sk FROM ({CUSTOMER_HISTORY_BACKFILL})
+) v ON v.customer_id = o.customer_id AND v.effective_date <= o.order_date
+   AND o.order_date < coalesce(v.end_date, 'infinity')"""

@@ -22,10 +22,12 @@ def profile_hash() -> Column:
 
 
 def tracked_contact_values() -> list[Column]:
+    """Name and email whatever their case and padding, and the phone as written."""
     return [folded("customer_name"), folded("customer_email"), F.col("customer_phone")]
 
 
 def contact_hash() -> Column:
+    """The change hash of the contact dimension, in which a null leaves no trace."""
     return null_skipping_hash(*tracked_contact_values())
 
 
@@ -36,6 +38,7 @@ def stage_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def stage_contacts(contacts: DataFrame) -> DataFrame:
+    """Each customer's newest contact record, by the time its details became valid."""
     latest = greatest_per_key(contacts, ["customer_id"], ["record_date", "loaded_at", *CONTACT_DETAILS])
     return latest.withColumn("row_hash", contact_hash())
 

@@ -37,5 +37,6 @@ def dim_customer_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The flag has two values, so sorting by it first costs the id only a factor of two.
     """
-    clustered = cluster(load(spark, data_dir, "stored_dim_customer"), ["is_current", "customer_id"], 16, stored_row_id())
+    dimension = load(spark, data_dir, "stored_dim_customer")
+    clustered = cluster(dimension, ["is_current", "customer_id"], 16, stored_row_id())
     return stored(clustered, "dim_customer").withColumn("file_no", file_number())

@@ -25,34 +25,43 @@ class Dimension:
         self.spec = spec
 
     def read(self) -> DataFrame:
+        """All versions; none if the dimension does not exist yet."""
         return self.table.read()
 
     def current(self) -> DataFrame:
+        """The open versions. The files of closed ones are not read."""
         return self.read().filter("is_current")
 
     def replace(self, rows: DataFrame) -> None:
+        """Replace all versions, closed ones included."""
         self.table.replace(self._clustered(rows))
 
-    def create_from(self, staged: DataFrame, run_time: datetime) -> None:
-        """Make the staged rows the first versions, unless the dimension exists."""
-        if not self.table.exists():
-            self.table.create(self._clustered(merge_type2(self.read(), staged, self.spec, run_time)))
-
     def merge(
         self,
         staged: DataFrame,
         run_time: datetime,
         *,
         position: int | None = None,
+        create_from_batch: bool = False,
         reopen: bool = True,
         close_missing: bool = False,
     ) -> None:
-        """Apply ``merge_type2``, once per ``position``, which by default is the run time."""
+        """Apply ``merge_type2``, once per ``position``, which by default is the run time.
+
+        A missing dimension is first created, empty or with ``create_from_batch`` from the staged rows.
+        """
         position = to_micros(run_time) if position is None else position
         if self.table.reached(position):
             return
-        rows = merge_type2(self.read(), reusable(staged), self.spec, run_time, reopen=reopen, close_missing=close_missing)
-        self.table.replace_partition("true", self._clustered(rows), position=position)
+        staged = reusable(staged)
+
+        def merged() -> DataFrame:
+            rows = merge_type2(self.read(), staged, self.spec, run_time, reopen=reopen, close_missing=close_missing)
+            return self._clustered(rows)
+
+        if not self.table.exists():
+            self.table.create(merged() if create_from_batch else None)
+        self.table.replace_partition("true", merged(), position=position)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return cluster(rows, ["is_current", self.spec.key])

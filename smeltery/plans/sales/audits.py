@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import greatest_per_key, key_conflicts
 from smeltery.operators.expectations import survives
 from smeltery.operators.frequent import frequent_values
+from smeltery.operators.profile import profile_columns
 from smeltery.plans.sales.model import DUPLICATE_PRECEDENCE, Bronze, join_dimensions, shop_tables
 from smeltery.plans.sales.rules import SILVER_RULES
 from smeltery.sources.datasets import load
@@ -83,8 +86,19 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_values(load(spark, data_dir, "shop_orders"), ["customer_id", "product_id"], HOT_SHARE)
 
 
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, padding, distinct values and skew of every bronze column, to choose keys and quality rules by."""
+    profiles = [
+        profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in shop_tables(spark, data_dir)._asdict().items()
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def _with_match_counts(bronze: Bronze) -> DataFrame:
     """Each order row with the numbers of rows it matches (null for none) and its highest price."""
     customers = bronze.customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
-    products = bronze.products.groupBy("product_id").agg(F.count("*").alias("product_rows"), F.max("price").alias("price"))
+    products = bronze.products.groupBy("product_id").agg(
+        F.count("*").alias("product_rows"), F.max("price").alias("price")
+    )
     return join_dimensions(bronze.orders, customers, products, "left")

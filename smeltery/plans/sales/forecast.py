@@ -30,7 +30,10 @@ def weekday_trend_forecast(daily: DataFrame, series: str, horizon_days: int = 14
     middles = [(days[0] + days[-1]) / 2 for days in weekdays]
     spread = sum(WEEK**2 * (len(days) ** 3 - len(days)) / 12 for days in weekdays)
     weekday = (F.col("day") - first) % WEEK
-    means = [F.sum(F.when(weekday == offset, F.col("revenue")).otherwise(0)) / len(days) for offset, days in enumerate(weekdays)]
+    means = [
+        F.sum(F.when(weekday == offset, F.col("revenue")).otherwise(0)) / len(days)
+        for offset, days in enumerate(weekdays)
+    ]
     fits = daily.groupBy(series).agg(
         (F.sum((F.col("day") - F.get(F.lit(middles), weekday)) * F.col("revenue")) / spread).alias("slope"),
         F.array(*means).alias("means"),
@@ -44,5 +47,6 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next two weeks of daily revenue per category, from the valid sales that do not look like fraud."""
     sales = weighted_sales(shop_tables(spark, data_dir), of_product=["category"])
     usual = sales.filter(survives(SILVER_RULES) & ~F.expr(FRAUD))
-    daily = usual.groupBy("category", day_number("order_date").alias("day")).agg(F.sum(weighted_value()).alias("revenue"))
+    days = usual.groupBy("category", day_number("order_date").alias("day"))
+    daily = days.agg(F.sum(weighted_value()).alias("revenue"))
     return weekday_trend_forecast(materialize(daily), "category")

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.files import make_folder, scratch_folder
 from smeltery.functions.times import utc_date
-from smeltery.plans.sales.model import Bronze, daily_revenue, flat_sales, total_value, weighted_sales, weighted_value
+from smeltery.operators.sizing import reusable
+from smeltery.plans.sales.model import Bronze, daily_revenue, flat_sales, join_dimensions, total_value, weighted_value
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import SCHEMAS, column_names, load
 from smeltery.sources.landing import read_csv
@@ -20,6 +21,7 @@ from smeltery.sources.table import Table, add_to_totals
 from smeltery.streaming.runner import cached, catch_up, for_each_batch
 
 FOLDERS = {folder: SCHEMAS[f"shop_{folder}"] for folder in Bronze._fields}
+ORDER_FIGURES = ("customer_id", "product_id", "quantity", "order_date")
 
 
 class SalesLayers:
@@ -38,6 +40,7 @@ class SalesLayers:
         self.gold = Table(spark, f"{root}/gold/daily_sales", "date date, year int, month int, revenue double")
 
     def load_bronze(self, landing: str, folder: str) -> None:
+        """Replace one bronze table by all the files in its folder."""
         self.bronze[folder].replace(read_csv(self.spark.read, f"{landing}/{folder}", FOLDERS[folder]))
 
     def refresh(self, landing: str) -> None:
@@ -64,22 +67,37 @@ class SalesLayers:
             side_by_side(self.spark, *appends)
         old = Bronze.by_name(lambda folder: self.bronze[folder].kept_at(batch_id))
         new = Bronze.by_name(lambda folder: self.bronze[folder].added_at(batch_id))
-        add_to_totals(self.gold, daily_revenue(added_sales(old, new), weighted_value()), ["date", "year", "month"], batch_id)
+        added = daily_revenue(added_sales(old, new), weighted_value())
+        add_to_totals(self.gold, added, ["date", "year", "month"], batch_id)
 
 
 def added_sales(old: Bronze, new: Bronze) -> DataFrame:
-    """The weighted sales that have a new order, else a new customer, else a new product.
+    """The sales that ``new`` rows add to ``old`` ones; each row stands for ``weight`` of them.
 
-    Old orders are only probed with the new dimension rows. So an order counts as soon as its
-    late customer or product lands, and no sale is joined twice.
+    So an order counts as soon as its late customer or product lands. Old orders are read once and
+    probed with the new ids alone. Only those that match meet the whole dimensions, and the sales
+    that they already had are taken off.
     """
-    customers, products = old.customers.unionByName(new.customers), old.products.unionByName(new.products)
-    parts = (
-        Bronze(new.orders, customers, products),
-        Bronze(old.orders, new.customers, products),
-        Bronze(old.orders, old.customers, new.products),
+
+    def marked(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+        return old_rows.withColumn("is_old", F.lit(1)).unionByName(new_rows.withColumn("is_old", F.lit(0)))
+
+    def new_ids(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(f"{side}_id").distinct().withColumn(f"new_{side}", F.lit(True))
+
+    def counts(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+        groups = rows.groupBy(f"{side}_id", *columns)
+        return groups.agg(F.count("*").alias(f"{side}s"), F.sum("is_old").alias(f"old_{side}s"))
+
+    probed = join_dimensions(old.orders, new_ids(new.customers, "customer"), new_ids(new.products, "product"), "left")
+    affected = probed.filter("new_customer OR new_product").select(*ORDER_FIGURES)
+    sales = join_dimensions(
+        marked(reusable(affected), new.orders.select(*ORDER_FIGURES)),
+        counts(marked(old.customers, new.customers), "customer"),
+        counts(marked(old.products, new.products), "product", "price"),
     )
-    return reduce(DataFrame.unionByName, map(weighted_sales, parts))
+    weight = F.expr("customers * products - is_old * old_customers * old_products")
+    return sales.withColumn("weight", weight).filter(F.col("weight") > 0)
 
 
 def land_archive(lines: DataFrame, landing: str, delivery: Column) -> Iterator[int]:
@@ -122,6 +140,6 @@ def daily_sales_incremental_refresh(spark: SparkSession, data_dir: str) -> DataF
 
     states = gold_at(0)
     for delivery in land_archive(lines, f"{root}/landing", quarter):
-        catch_up(layers.incremental_refresh(f"{root}/landing"))
+        catch_up(spark, layers.incremental_refresh(f"{root}/landing"))
         states = states.unionByName(gold_at(last_landing[delivery]))
     return states

@@ -28,6 +28,8 @@ DUPLICATE_PRECEDENCE = ("order_date", "quantity", "price")
 
 
 class Bronze(NamedTuple):
+    """The three unchecked tables that sales are made of."""
+
     orders: DataFrame
     customers: DataFrame
     products: DataFrame
@@ -39,6 +41,7 @@ class Bronze(NamedTuple):
 
 
 def shop_tables(spark: SparkSession, data_dir: str) -> Bronze:
+    """The bronze tables of the shop in a folder of input tables."""
     return Bronze.by_name(partial(load, spark, data_dir), "shop_")
 
 
@@ -83,10 +86,12 @@ def order_figures(bronze: Bronze) -> DataFrame:
 
 
 def total_value() -> Column:
+    """What a sale is worth; null if its quantity or price is."""
     return F.col("quantity") * F.col("price")
 
 
 def weighted_value() -> Column:
+    """What all the sales that a weighted row stands for are worth."""
     return total_value() * F.col("weight")
 
 

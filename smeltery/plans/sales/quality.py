@@ -64,12 +64,15 @@ class QualityLayers:
         self._record_metrics()
 
     def publish_silver(self, sales: DataFrame) -> None:
+        """Replace silver by the sales that meet its drop rules, counting the breaches of all its rules."""
         self._publish("silver", self.silver, sales)
 
     def publish_gold(self, sales: DataFrame) -> None:
+        """Replace gold by the sales with their totals, unless one breaks a critical rule."""
         self._publish("gold", self.gold, sales.withColumn("total_value", total_value()))
 
     def copy_fraud(self) -> None:
+        """Replace the fraud table by the suspect silver sales, which also stay in silver."""
         self.fraud.replace(self.silver.read().filter(self.fraud_condition))
 
     def _publish(self, layer: str, table: Table, rows: DataFrame) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +28,11 @@ QUANTILE_ACCURACY = 10_000
 def revenue_rollup(bronze: Bronze) -> DataFrame:
     """Sales, customers, units and revenue at each ``depth`` of year, month, category and city.
 
-    Sales are first summed per customer at the finest depth. The rollup, which copies its input
-    once per depth, then sees even the largest customer only once per month and category.
+    A distinct count inside a rollup would shuffle every customer once per depth. Instead a
+    customer's sums are sorted by the levels, and the customer counts in a group at their first
+    row in it. That makes the count a plain sum, and the rollup runs over totals alone.
     """
-    levels = ["year", "month", "category", "city"]
+    levels, measures = ["year", "month", "category", "city"], ["sale_rows", "units", "revenue"]
     date = utc_date("order_date")
     per_customer = (
         weighted_sales(bronze, of_customer=["city"], of_product=["category"])
@@ -39,15 +43,20 @@ def revenue_rollup(bronze: Bronze) -> DataFrame:
             F.sum(F.col("quantity") * F.col("weight")).alias("units"),
             F.sum(weighted_value()).alias("revenue"),
         )
+        .withColumn("previous", F.lag(F.struct(*levels)).over(Window.partitionBy("customer_id").orderBy(*levels)))
+    )
+    changes = [F.col("previous").isNull(), *[~F.col(level).eqNullSafe(F.col("previous")[level]) for level in levels]]
+    is_first = {f"first_at_{depth}": changed for depth, changed in enumerate(accumulate(changes, or_))}
+    finest = per_customer.groupBy(*levels).agg(
+        *[F.sum(name).alias(name) for name in measures],
+        *[F.count_if(condition).alias(name) for name, condition in is_first.items()],
     )
-    totals = per_customer.rollup(*levels).agg(
+    totals = finest.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("sale_rows").alias("sale_rows"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
+        *[F.sum(name).alias(name) for name in [*measures, *is_first]],
     )
-    return totals.select("depth", *levels, "sale_rows", "customers", "units", "revenue")
+    customers = F.get(F.array(*is_first), "depth").alias("customers")
+    return totals.select("depth", *levels, "sale_rows", customers, "units", "revenue")
 
 
 def best_sellers(bronze: Bronze, places: int = 5) -> DataFrame:

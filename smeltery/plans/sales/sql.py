@@ -1,5 +1,7 @@
 """What the sales queries return, in plain DuckDB SQL over the input tables. The tests compare the two."""
 
+from smeltery.sources.datasets import SCHEMAS, column_names
+
 CSV_CELLS = r"""
 csv_lines AS (
     SELECT *, list_transform(
@@ -77,14 +79,17 @@ FROM landed_orders"""
 DAILY_SALES_INCREMENTAL_REFRESH = f"""
 WITH {_LANDED},
 refreshes AS (
-    SELECT max(landed_at) AS refreshed_at FROM landing_lines GROUP BY date_trunc('quarter', landed_at AT TIME ZONE 'UTC')
+    SELECT max(landed_at) AS refreshed_at
+    FROM landing_lines GROUP BY date_trunc('quarter', landed_at AT TIME ZONE 'UTC')
 )
 SELECT refreshed_at, date, sum(total_value) AS revenue
 FROM refreshes JOIN landed_sales ON complete_at <= refreshed_at GROUP BY ALL"""
 
 CSV_SCHEMA_INFERENCE = rf"""
 WITH {CSV_CELLS},
-all_cells AS (SELECT folder, file_name, line_no, unnest(cells) AS cell, generate_subscripts(cells, 1) AS position FROM csv_lines),
+all_cells AS (
+    SELECT folder, file_name, line_no, unnest(cells) AS cell, generate_subscripts(cells, 1) AS position FROM csv_lines
+),
 types AS (
     SELECT folder, file_name, position, count(*) AS filled_cells,
            CASE WHEN bool_and(regexp_full_match(cell, '-?\d+') AND try_cast(cell AS INTEGER) IS NOT NULL) THEN 'int'
@@ -145,7 +150,9 @@ SELECT order_id, customer_id, product_id, price, quantity, order_date,
                       CASE WHEN order_date IS NULL THEN 'valid_date' END) AS failed_rules
 FROM sales WHERE NOT {VALID}"""
 
-SILVER_SALES_VALIDATE_FIRST = f"WITH {SALES} SELECT * FROM sales WHERE {VALID} QUALIFY order_id IS NULL OR {_IS_KEPT_COPY}"
+SILVER_SALES_VALIDATE_FIRST = f"""
+WITH {SALES}
+SELECT * FROM sales WHERE {VALID} QUALIFY order_id IS NULL OR {_IS_KEPT_COPY}"""
 
 GOLD_FAIL_GATE = f"""
 WITH {SALES},
@@ -163,7 +170,8 @@ FROM offers o ASOF LEFT JOIN (SELECT * FROM offers WHERE failed_rows = 0) good O
 
 ORDERS_ONE_PER_ID = """
 SELECT *, count(*) OVER (PARTITION BY order_id) AS copies FROM shop_orders
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC, quantity DESC, customer_id DESC, product_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY order_id
+      ORDER BY order_date DESC, quantity DESC, customer_id DESC, product_id DESC) = 1"""
 
 ORDER_ID_CONFLICTS = """
 SELECT order_id, count(*) AS copies, count(DISTINCT (customer_id, product_id, quantity, order_date)) AS variants,
@@ -177,7 +185,8 @@ _ORDER_STATUSES = """
 statuses AS (
     SELECT *,
            CASE WHEN customer_id IS NULL THEN 'missing'
-                WHEN customer_id IN (SELECT customer_id FROM shop_customers) THEN 'ok' ELSE 'unknown' END AS customer_status,
+                WHEN customer_id IN (SELECT customer_id FROM shop_customers) THEN 'ok'
+                ELSE 'unknown' END AS customer_status,
            CASE WHEN product_id IS NULL THEN 'missing'
                 WHEN product_id IN (SELECT product_id FROM shop_products) THEN 'ok' ELSE 'unknown' END AS product_status
     FROM shop_orders
@@ -212,7 +221,8 @@ sold AS (
            sum(quantity)::BIGINT AS units, sum(quantity * price) AS revenue
     FROM sales WHERE order_date IS NOT NULL AND quantity > 0 GROUP BY ALL
 )
-SELECT month, category, row_number() OVER (PARTITION BY month, category ORDER BY units DESC, product_id)::INTEGER AS place,
+SELECT month, category,
+       row_number() OVER (PARTITION BY month, category ORDER BY units DESC, product_id)::INTEGER AS place,
        product_id, units, revenue
 FROM sold QUALIFY place <= 5"""
 
@@ -245,3 +255,20 @@ centred AS (
 SELECT category, DATE '1970-01-01' + day::INTEGER AS date,
        level + x * regr_slope(y - level, x) FILTER (known) OVER (PARTITION BY category) AS forecast
 FROM centred QUALIFY NOT known"""
+
+
+def _column_profile(table: str, column: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows,
+       count(*) - count({column}) AS null_rows, count(*) FILTER ({column}::VARCHAR = '') AS empty_rows,
+       count(*) FILTER (regexp_matches({column}::VARCHAR, '^ | $')) AS padded_rows,
+       count(DISTINCT {column}) AS distinct_values,
+       (SELECT max(n) FROM (SELECT count({column}) AS n FROM shop_{table} GROUP BY {column})) AS top_value_rows
+FROM shop_{table} HAVING count(*) > 0"""
+
+
+BRONZE_COLUMN_PROFILE = "\nUNION ALL".join(
+    _column_profile(table, column)
+    for table in ("orders", "customers", "products")
+    for column in column_names(SCHEMAS[f"shop_{table}"])
+)

@@ -12,7 +12,7 @@ from smeltery.operators.expectations import Rule, layer_metrics
 from smeltery.operators.sizing import reusable
 from smeltery.operators.windows import SplitWindow, max_before
 from smeltery.sources.datasets import load
-from smeltery.sources.events import dead_letters, first_deliveries, shop_events
+from smeltery.sources.events import SHOP_FIELDS, dead_letters, first_deliveries, shop_events
 
 # What the shop promises about the events it sends.
 EVENT_RULES = (
@@ -72,6 +72,22 @@ def late_events(messages: DataFrame, tolerated: timedelta = TOLERATED_LAG) -> Da
     )
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Each event that came more than once: how often, over how many seconds, and whether its copies differ."""
+    content = F.struct(*[name for name in SHOP_FIELDS if name != "event_id"])
+    return (
+        shop_events(messages)
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("enqueued_at").alias("first_enqueued_at"),
+            seconds_between(F.min("enqueued_at"), F.max("enqueued_at")).alias("gap_seconds"),
+            (F.min(content) != F.max(content)).alias("copies_differ"),
+        )
+        .filter(F.col("deliveries") > 1)
+    )
+
+
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that hold no event, each with the first reason why."""
     unreadable = dead_letters(load(spark, data_dir, "topic_messages"))
@@ -81,7 +97,8 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and rule, the events checked and those that break it; redeliveries are not counted."""
     judged = ("msg_key", "event_time", "event_type", "session_id", "price", "quantity", "payment_method", "status")
-    events = first_deliveries(load(spark, data_dir, "topic_messages"), *judged).withColumn("date", utc_date("event_time"))
+    messages = load(spark, data_dir, "topic_messages")
+    events = first_deliveries(messages, *judged).withColumn("date", utc_date("event_time"))
     return layer_metrics(events, {"bronze": EVENT_RULES}, by=["date"]).select(
         "date", "rule", F.col("checked_rows").alias("checked_events"), F.col("failed_rows").alias("failed_events")
     )
@@ -97,5 +114,10 @@ def topic_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_events(load(spark, data_dir, "topic_messages"))
 
 
+def topic_redelivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redelivered events, whose gaps tell how long a deduplicating stream must remember an id."""
+    return redeliveries(load(spark, data_dir, "topic_messages"))
+
+
 def _value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0))

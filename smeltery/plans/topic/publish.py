@@ -30,5 +30,5 @@ def topic_publish_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_events(first_deliveries(load(spark, data_dir, "topic_messages")), target, batch=0)
     key, value = F.col("key").cast("string"), F.col("value").cast("string")
     messages = topic_folder(spark, target).read()
-    decoded = messages.select(key.alias("key_text"), value.alias("value_text"), from_wire(value, SHOP_EVENT).alias("event"))
+    decoded = messages.withColumns({"key_text": key, "value_text": value, "event": from_wire(value, SHOP_EVENT)})
     return decoded.select("key_text", "value_text", "event.*")

@@ -1,6 +1,6 @@
 """What the topic queries return, in plain DuckDB SQL over the input tables. The tests compare the two."""
 
-from smeltery.sources.events import SHOP_EVENT
+from smeltery.sources.events import SHOP_EVENT, SHOP_FIELDS
 
 _ISO_INSTANT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
 
@@ -12,7 +12,10 @@ def json_fields(schema: str) -> str:
         kind, text = f"json_type(body, '$.{name}')", f"json_extract_string(body, '$.{name}')"
         condition, value = {
             "string": (f"{kind} = 'VARCHAR'", text),
-            "timestamp": (f"regexp_full_match({text}, '{_ISO_INSTANT}')", f"try_cast({text} AS TIMESTAMP) AT TIME ZONE 'UTC'"),
+            "timestamp": (
+                f"regexp_full_match({text}, '{_ISO_INSTANT}')",
+                f"try_cast({text} AS TIMESTAMP) AT TIME ZONE 'UTC'",
+            ),
             "double": (f"{kind} IN ('DOUBLE', 'BIGINT', 'UBIGINT')", f"try_cast({text} AS DOUBLE)"),
             "int": (f"{kind} IN ('BIGINT', 'UBIGINT')", f"try_cast({text} AS INTEGER)"),
         }[data_type]
@@ -30,14 +33,16 @@ texts AS (SELECT *, try(decode(msg_value)) AS text FROM topic_messages),
 decoded AS (SELECT *, {json_fields(SHOP_EVENT)} FROM (SELECT *, {json_body("text")} AS body FROM texts)),
 delivered AS (SELECT * FROM decoded WHERE event_id IS NOT NULL AND event_time IS NOT NULL),
 first_delivered AS (
-    SELECT * FROM delivered QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY enqueued_at, partition_no, msg_offset) = 1
+    SELECT * FROM delivered
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY enqueued_at, partition_no, msg_offset) = 1
 )"""
 
 TOPIC_DEAD_LETTERS = f"""
 WITH {TOPIC_EVENTS}
 SELECT partition_no, msg_offset, enqueued_at,
        CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty' WHEN text IS NULL THEN 'not_utf8'
-            WHEN body IS NULL THEN 'not_object' WHEN event_id IS NULL THEN 'no_event_id' ELSE 'bad_event_time' END AS reason,
+            WHEN body IS NULL THEN 'not_object' WHEN event_id IS NULL THEN 'no_event_id'
+            ELSE 'bad_event_time' END AS reason,
        coalesce(octet_length(msg_value), 0)::INTEGER AS value_bytes
 FROM decoded WHERE event_id IS NULL OR event_time IS NULL"""
 
@@ -53,7 +58,8 @@ verdicts AS (
                    price >= 20 AND price <= 800, quantity IN (1, 2, 3), msg_key = encode(session_id)]) AS holds
     FROM first_delivered
 )
-SELECT date, rule, count(*) AS checked_events, count(*) FILTER (holds IS NOT TRUE) AS failed_events FROM verdicts GROUP BY ALL"""
+SELECT date, rule, count(*) AS checked_events, count(*) FILTER (holds IS NOT TRUE) AS failed_events
+FROM verdicts GROUP BY ALL"""
 
 TOPIC_PARTITION_LOAD = """
 WITH top_keys AS (
@@ -69,8 +75,16 @@ FROM topic_messages LEFT JOIN top_keys USING (partition_no) GROUP BY partition_n
 TOPIC_LATE_EVENTS = f"""
 WITH {TOPIC_EVENTS}
 SELECT partition_no, msg_offset, event_id, event_time,
-       max(event_time) OVER (PARTITION BY partition_no ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+       max(event_time) OVER (PARTITION BY partition_no ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING
+             AND 1 PRECEDING)
            AS newest_seen,
        (epoch_us(newest_seen) - epoch_us(event_time)) / 1e6 AS behind_seconds,
        (epoch_us(enqueued_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
 FROM delivered QUALIFY behind_seconds > 600"""
+
+TOPIC_REDELIVERY_GAPS = f"""
+WITH {TOPIC_EVENTS}
+SELECT event_id, count(*) AS deliveries, min(enqueued_at) AS first_enqueued_at,
+       (epoch_us(max(enqueued_at)) - epoch_us(min(enqueued_at))) / 1e6 AS gap_seconds,
+       count(DISTINCT ({", ".join(SHOP_FIELDS)})) > 1 AS copies_differ
+FROM delivered GROUP BY event_id HAVING count(*) > 1"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +14,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Streaming state that outgrows the heap has to live on disk.
-STATE_SETTINGS = {
+# These decide the form in which rows and state are stored, so writers apply them in any session.
+STORAGE_SETTINGS = {
+    # The default, INT96, has no min/max statistics, so time filters could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state that outgrows the heap has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,18 +26,21 @@ STATE_SETTINGS = {
 }
 
 DEFAULT_SETTINGS = {
-    **STATE_SETTINGS,
+    **STORAGE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which hides skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The default, INT96, has no min/max statistics, so time filters could skip no file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job that runs several times plans more stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = Lock()
+
 
 def build_session(name: str = "smeltery", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results are the same in any other session."""
@@ -40,16 +48,22 @@ def build_session(name: str = "smeltery", settings: Mapping[str, str] | None = N
 
 
 @contextmanager
-def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def storage_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STORAGE_SETTINGS`` that the session has not chosen itself, until the last such block ends."""
+    with _open_blocks_lock:
+        applied = [key for key in STORAGE_SETTINGS if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            spark.conf.set(key, STORAGE_SETTINGS[key])
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _open_blocks_lock:
+            for key in applied:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -21,7 +21,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32):
-        self.log = Table(spark, path, f"{schema}, _position bigint, _live boolean")
+        # The keys are stored with the schema, so that ``read_table`` needs only the path.
+        self.log = Table(spark, path, f"{schema}, _position bigint, _live boolean COMMENT '{','.join(keys)}'")
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -30,18 +31,28 @@ class KeyedTable:
         entries = self.log.read()
         if touching is not None:
             entries = skew_join(entries, touching.distinct(), touching.columns, "left_semi").select(*entries.columns)
-        return self._latest(entries).drop("_position", "_live")
+        return _latest(entries, self.keys).drop("_position", "_live")
 
     def merge(self, changes: DataFrame, position: int, deleted: Column | None = None) -> None:
         """Upsert ``changes``, or delete their keys where ``deleted`` holds. Given both, the upsert wins."""
         live = F.lit(True) if deleted is None else ~deleted.eqNullSafe(True)
         self.log.append(changes.withColumns({"_position": F.lit(position), "_live": live}), position=position)
         if len(self.log.head().folders) >= self.compact_after:
-            self.log.replace(cluster(self._latest(self.log.read()), self.keys[:1]))
+            self.log.replace(cluster(_latest(self.log.read(), self.keys), self.keys[:1]))
 
     def exchange(self, old: DataFrame, new: DataFrame, position: int) -> None:
         """Delete the rows ``old`` and put ``new`` in their place, in one commit."""
-        self.merge(new.unionByName(old.withColumn("_old", F.lit(True)), allowMissingColumns=True), position, F.col("_old"))
+        changes = new.unionByName(old.withColumn("_old", F.lit(True)), allowMissingColumns=True)
+        self.merge(changes, position, deleted=F.col("_old"))
 
-    def _latest(self, entries: DataFrame) -> DataFrame:
-        return greatest_per_key(entries, self.keys, ["_position", "_live"]).filter("_live")
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of any table that a job has written, keyed or not."""
+    rows = Table(spark, path).read()
+    if "_live" not in rows.columns:
+        return rows
+    return _latest(rows, rows.schema["_live"].metadata["comment"].split(",")).drop("_position", "_live")
+
+
+def _latest(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return greatest_per_key(entries, keys, ["_position", "_live"]).filter("_live")

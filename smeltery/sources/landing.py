@@ -44,7 +44,8 @@ def read_csv(reader: Reader, folder: str, schema: str) -> DataFrame:
 def read_lines(reader: Reader, folder: str) -> DataFrame:
     """Every line under ``folder`` that is not blank: ``file_name`` and ``line``."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
-    return lines.select(_file_name().alias("file_name"), F.col("value").alias("line")).filter(F.col("line").rlike(r"\S"))
+    filled = lines.filter(F.col("value").rlike(r"\S"))
+    return filled.select(_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def _file_name() -> Column:

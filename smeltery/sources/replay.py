@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery import files
+from smeltery.session import storage_settings
 
 DELIVERIES = 3
 LINES_PER_PIECE = 250_000
@@ -34,7 +35,8 @@ def replay_rows(rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES)
     spark = rows.sparkSession
     folder = files.scratch_folder(spark, "replay")
     numbered = rows.withColumn("delivery", delivery_number(rows, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{folder}/held")
+    with storage_settings(spark):
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/held")
     for delivery in _deliveries(spark, f"{folder}/held"):
         files.move(spark, f"{folder}/held/delivery={delivery}", f"{folder}/inbox/{delivery}")
         yield spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder}/inbox")

@@ -15,6 +15,7 @@ frame read earlier keeps its rows. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import files
+from smeltery.session import storage_settings
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -74,12 +78,15 @@ class Table:
         return self._head
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return self.head().number >= 0
 
     def reached(self, position: int) -> bool:
+        """Whether the table already has the write for ``position``, or for a later one."""
         return self.head().reached(position)
 
     def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the frame."""
         head = self.head()
         return self._scan(head, head.folders)
 
@@ -93,6 +100,11 @@ class Table:
         commit = self._first_to_reach(position)
         return self._scan(commit, [folder for folder in commit.folders if folder not in commit.added])
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, which may be deleted once nothing is running on the table."""
+        live = {folder.split("/")[0] for folder in self.head().folders}
+        return [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, "write=") if name not in live]
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table from ``rows``, or empty with its declared columns, unless it exists."""
         if self.exists():
@@ -103,6 +115,7 @@ class Table:
             self.append(rows)
 
     def append(self, rows: DataFrame, *, position: int | None = None) -> None:
+        """Add rows; the stored files stay as they are."""
         self._commit(rows, lambda folder: True, position)
 
     def replace(self, rows: DataFrame, *, position: int | None = None, gate: Callable[[], None] | None = None) -> None:
@@ -132,6 +145,7 @@ class Table:
     ) -> None:
         head = self.head()
         if head.reached(position):
+            log.info("%s already has position %s; nothing is written", self.path, position)
             return
         if self.schema:
             rows = rows.select(*self.schema.names).to(self.schema)
@@ -145,7 +159,8 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> list[str]:
         target = f"{self.path}/{folder}"
-        rows.write.save(target, self.file_format, partitionBy=partition_by)
+        with storage_settings(rows.sparkSession):
+            rows.write.save(target, self.file_format, partitionBy=partition_by)
         if not partition_by:
             return [folder]
         return [f"{folder}/{partition}" for partition in files.names_in(self.spark, target, f"{partition_by}=")]
@@ -161,6 +176,7 @@ class Table:
     def _publish(self, commit: Commit) -> None:
         files.publish_text(self.spark, self._note_path(commit.number), json.dumps(asdict(commit)))
         self._head = commit
+        log.info("%s is at commit %s, position %s", self.path, commit.number, commit.position)
 
     def _note(self, number: int) -> Commit:
         return Commit(**json.loads(files.read_text(self.spark, self._note_path(number))))
@@ -173,7 +189,7 @@ def add_to_totals(totals: Table, amounts: DataFrame, keys: Sequence[str], positi
     """Add ``amounts`` into a table of sums, whose every column but ``keys`` is one."""
     so_far = totals.read()
     sums = [F.sum(name).alias(name) for name in so_far.columns if name not in keys]
-    totals.replace(so_far.union(amounts.select(*so_far.columns)).groupBy(*keys).agg(*sums), position=position)
+    totals.replace(amounts.select(*so_far.columns).union(so_far).groupBy(*keys).agg(*sums), position=position)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

@@ -31,17 +31,23 @@ class CustomerHistory:
 
     def __init__(self, spark: SparkSession, root: str):
         self.records = Table(spark, f"{root}/records", SCHEMAS["customer_profiles"])
-        self.dimension = KeyedTable(spark, f"{root}/dim_customer", SCHEMAS["stored_dim_customer"], ["customer_id", "effective_from"])
+        version_key = ["customer_id", "effective_from"]
+        self.dimension = KeyedTable(spark, f"{root}/dim_customer", SCHEMAS["stored_dim_customer"], version_key)
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
+        """``profiles`` is a stream. A record without an id or a date has no place in history and is skipped."""
         return for_each_batch(profiles.dropna(subset=RECORD_KEY), self.records, self.merge)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch, and exchange its customers' versions for those that all their records now give."""
         self.records.append(batch, position=batch_id)
         touched = self.records.added_at(batch_id).select("customer_id")
         records = skew_join(self.records.read(), touched.distinct(), ["customer_id"], "left_semi")
         dated = greatest_per_key(records, RECORD_KEY, ["loaded_at", *PROFILE_DETAILS]).select(
-            "customer_id", *PROFILE_DETAILS, profile_hash().alias("row_hash"), utc_midnight("regis_date").alias("effective_from")
+            "customer_id",
+            *PROFILE_DETAILS,
+            profile_hash().alias("row_hash"),
+            utc_midnight("regis_date").alias("effective_from"),
         )
         self.dimension.exchange(self.dimension.read(touching=touched), build_history(dated, PROFILE_VERSIONS), batch_id)
 
@@ -50,5 +56,5 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after streaming all profiles in load order, late records spliced into their place."""
     job = CustomerHistory(spark, scratch_folder(spark, "customer-history"))
     for profiles in replay_rows(load(spark, data_dir, "customer_profiles"), F.unix_seconds("loaded_at")):
-        catch_up(job.writer(profiles))
+        catch_up(spark, job.writer(profiles))
     return job.dimension.read()

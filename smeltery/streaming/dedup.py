@@ -1,4 +1,4 @@
-"""Removing redeliveries from the topic stream, the first step of every job that counts its events."""
+"""Removing redeliveries from a stream, the first step of every job that counts its events."""
 
 from __future__ import annotations
 
@@ -18,13 +18,38 @@ from smeltery.sources.table import Table
 from smeltery.streaming.runner import BatchHandler, catch_up, for_each_batch
 
 
+def for_each_first_copy(
+    events: DataFrame, order: Sequence[str], table: Table, handle: BatchHandler, horizon: str | None = None
+) -> DataStreamWriter:
+    """``for_each_batch``, with each batch cut down to the first copy by ``order`` of each new ``event_id``.
+
+    ``dropDuplicates`` would keep any one copy within a batch, and send all copies of an id to one
+    task. Here Spark's state only counts each id's copies, which combine before the shuffle. An id
+    is new if the batch holds all its copies so far, and the earliest is picked from the batch.
+
+    By default ids are kept for good. A ``horizon`` such as ``"7 days"`` bounds the state: an id is
+    forgotten that long after the first column of ``order``, and a row that far behind is dropped.
+    """
+    if horizon is None:
+        tallies = events.groupBy("event_id").agg(F.count("*").alias("_copies_so_far"))
+    else:
+        recent = events.select("event_id", order[0]).withWatermark(order[0], horizon)
+        unseen = recent.dropDuplicatesWithinWatermark(["event_id"])
+        tallies = unseen.select("event_id", F.lit(1).alias("_copies_so_far"))
+
+    def pick_first(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.max("_copies_so_far") <= F.count_if(F.col("_copies_so_far").isNull())
+        earliest = least_per_key(batch, ["event_id"], ["_copies_so_far", *order], _is_new=is_new)
+        handle(earliest.filter("_is_new").select(*events.columns), batch_id)
+
+    return for_each_batch(events.unionByName(tallies, allowMissingColumns=True), table, pick_first, "update")
+
+
 class FirstDeliveries:
     """A silver ``table`` with the ``fields`` of each event's first message, if that meets ``condition``.
 
-    Spark's state remembers the event ids and nothing else, so a batch costs the same however long
-    the table has grown. By default they are kept for good. A ``horizon`` such as ``"7 days"``
-    bounds the state: ids are then forgotten that long after they were enqueued, and a message
-    enqueued that far behind the newest one is dropped.
+    The table is never read back, so a batch costs the same however long it has grown. See
+    ``for_each_first_copy`` for ``horizon``, which here counts from when a message was enqueued.
     """
 
     def __init__(
@@ -36,39 +61,27 @@ class FirstDeliveries:
         horizon: str | None = None,
     ):
         types = StructType.fromDDL(SHOP_EVENT)
-        self.table = Table(spark, path, f"{StructType([types[name] for name in fields]).toDDL()}, enqueued_at timestamp")
+        kept = StructType([types[name] for name in fields])
+        self.table = Table(spark, path, f"{kept.toDDL()}, enqueued_at timestamp")
         self.fields = fields
         self.condition = condition
         self.horizon = horizon
 
     def writer(self, messages: DataFrame, then: BatchHandler | None = None) -> DataStreamWriter:
         """Append each batch's first deliveries to the table, and pass them on from there to ``then``."""
-        events = shop_events(messages, *self.fields)
-        # Spark's deduplication keeps any one copy within a batch. So it only names the ids that
-        # are new, and their earliest copy is picked from the batch itself.
-        marked = events.withColumn("_names_new_id", F.lit(False)).unionByName(
-            self._new_ids(events).withColumn("_names_new_id", F.lit(True)), allowMissingColumns=True
-        )
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            earliest = least_per_key(batch, ["event_id"], ["_names_new_id", *DELIVERY_ORDER], _is_new=F.max("_names_new_id"))
-            self.table.append(earliest.filter("_is_new").filter(self.condition), position=batch_id)
+
+        def write(first_copies: DataFrame, batch_id: int) -> None:
+            self.table.append(first_copies.filter(self.condition), position=batch_id)
             if then:
                 then(self.table.added_at(batch_id), batch_id)
 
-        return for_each_batch(marked, self.table, write)
-
-    def _new_ids(self, events: DataFrame) -> DataFrame:
-        if self.horizon is None:
-            return events.select("event_id").dropDuplicates()
-        recent = events.select("event_id", "enqueued_at").withWatermark("enqueued_at", self.horizon)
-        return recent.dropDuplicatesWithinWatermark(["event_id"]).select("event_id")
+        return for_each_first_copy(shop_events(messages, *self.fields), DELIVERY_ORDER, self.table, write, self.horizon)
 
 
 def replay_topic(spark: SparkSession, data_dir: str, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Stream the stored topic through a job in the order it was enqueued, restarting after each delivery."""
     for messages in replay_rows(load(spark, data_dir, "topic_messages"), F.unix_seconds("enqueued_at")):
-        catch_up(writer(messages))
+        catch_up(spark, writer(messages))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

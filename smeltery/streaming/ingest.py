@@ -27,7 +27,8 @@ class TopicIngest:
         self.dead_letters = Table(spark, f"{root}/dead_letters", f"{SCHEMAS['topic_messages']}, reason string")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _sort_out(decode(messages, "msg_value", SHOP_EVENT), self.bronze, self.dead_letters)
+        """``messages`` is a stream of the topic."""
+        return _sort_out(messages, "msg_value", SHOP_EVENT, self.bronze, self.dead_letters)
 
 
 class CaptureIngest:
@@ -39,8 +40,9 @@ class CaptureIngest:
         self.quarantine = Table(spark, f"{root}/quarantine", "file_name string, line string, reason string")
 
     def writer(self, folder: str) -> DataStreamWriter:
-        decoded = decode(read_lines(self.spark.readStream, folder), "line", SCHEMAS["clickstream_events"])
-        return _sort_out(decoded, self.bronze, self.quarantine)
+        """The stream's checkpoint remembers which files of ``folder`` have been loaded."""
+        lines = read_lines(self.spark.readStream, folder)
+        return _sort_out(lines, "line", SCHEMAS["clickstream_events"], self.bronze, self.quarantine)
 
 
 def append_csv_files(folder: str, schema: str, bronze: Table) -> DataStreamWriter:
@@ -62,7 +64,7 @@ def clickstream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CaptureIngest(spark, root)
     placement = {"delivery": F.pmod(F.hash("file_name"), F.lit(DELIVERIES)), "folder": F.lit("captures")}
     for _ in replay_files(load(spark, data_dir, "clickstream_log").withColumns(placement), f"{root}/landing"):
-        catch_up(job.writer(f"{root}/landing/captures"))
+        catch_up(spark, job.writer(f"{root}/landing/captures"))
     return job.bronze.read()
 
 
@@ -72,13 +74,16 @@ def bronze_customers_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame
     bronze = SalesLayers(spark, root).bronze["customers"]
     lines = load(spark, data_dir, "landing_lines").filter(F.col("folder") == "customers")
     for _ in land_archive(lines, f"{root}/landing", delivery_number(lines, F.unix_seconds("landed_at"))):
-        catch_up(append_csv_files(f"{root}/landing/customers", FOLDERS["customers"], bronze))
+        catch_up(spark, append_csv_files(f"{root}/landing/customers", FOLDERS["customers"], bronze))
     return bronze.read().drop("malformed")
 
 
-def _sort_out(decoded: DataFrame, readable: Table, unreadable: Table) -> DataStreamWriter:
+def _sort_out(raw: DataFrame, payload: str, schema: str, readable: Table, unreadable: Table) -> DataStreamWriter:
+    """Decode each row once. The payload is kept only where it is unreadable, which halves what is cached."""
+    is_event = F.col("reason").isNull()
+    decoded = decode(raw, payload, schema).withColumn(payload, F.when(~is_event, F.col(payload)))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        is_event = F.col("reason").isNull()
         with cached(batch) as rows:
             side_by_side(
                 readable.spark,

@@ -8,13 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from smeltery.session import STATE_SETTINGS, settings_unless_set
+from smeltery.session import storage_settings
 from smeltery.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def for_each_batch(stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append"
+) -> DataStreamWriter:
     """A writer that passes each batch to ``handle``, which commits with the batch id as the position.
 
     After a crash Spark replays the last batch, and every table that already has it skips it. The
@@ -33,16 +35,18 @@ def for_each_batch(stream: DataFrame, table: Table, handle: BatchHandler, output
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for as long as it is being written to several tables."""
+    """Compute a batch once, and keep it for as long as it is being written to several tables."""
+    batch.persist()
     try:
-        yield batch.persist()
+        batch.count()
+        yield batch
     finally:
         batch.unpersist()
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start or resume a stream, process all that has arrived, and stop."""
-    with settings_unless_set(SparkSession.active(), STATE_SETTINGS):
+    with storage_settings(spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -42,7 +42,9 @@ class SalesRouter:
     def _write(self, sales: DataFrame, batch_id: int) -> None:
         valid = survives(SILVER_RULES)
         route = F.when(~valid, "dropped").when(F.expr(FRAUD), "fraud").otherwise("clean")
-        amounts = sales.withColumns({"date": utc_date("order_date"), "route": route, "sale_rows": F.lit(1), "revenue": total_value()})
+        amounts = sales.withColumns(
+            {"date": utc_date("order_date"), "route": route, "sale_rows": F.lit(1), "revenue": total_value()}
+        )
         side_by_side(
             self.spark,
             lambda: self.silver.append(sales.filter(valid), position=batch_id),
@@ -57,5 +59,5 @@ def stream_sales_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SalesRouter(spark, scratch_folder(spark, "sales-routes"))
     shop = shop_tables(spark, data_dir)
     for orders in replay_rows(shop.orders, stored_order()):
-        catch_up(job.writer(orders, shop.customers, shop.products))
+        catch_up(spark, job.writer(orders, shop.customers, shop.products))
     return job.totals.read()

@@ -37,11 +37,14 @@ class CartTracker:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.cart_events = Table(spark, f"{root}/cart_events", "session_id string, event_time timestamp, event_type string")
-        self.verdicts = Table(spark, f"{root}/carts", "session_id string, opened_at timestamp, closed_at timestamp, abandoned boolean")
+        event = "session_id string, event_time timestamp, event_type string"
+        verdict = "session_id string, opened_at timestamp, closed_at timestamp, abandoned boolean"
+        self.cart_events = Table(spark, f"{root}/cart_events", event)
+        self.verdicts = Table(spark, f"{root}/carts", verdict)
         self.clock = Table(spark, f"{root}/clock", "event_time timestamp")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        """``events`` is a stream of typed clickstream events."""
         return for_each_batch(events.select(*self.cart_events.schema.names), self.verdicts, self._take_in)
 
     def read(self) -> DataFrame:
@@ -53,23 +56,30 @@ class CartTracker:
         carts = least_per_key(verdicts, ["session_id"], ["opened_at", "unclosed", "closed_at", "abandoned"])
         deadline = shifted("opened_at", REACH)
         overdue = self.clock.read().agg(F.max("event_time")).scalar() > deadline
-        state = F.when(F.col("abandoned"), "abandoned").when(~F.col("abandoned"), "purchased").when(overdue, "timed_out")
+        abandoned = F.col("abandoned")
+        state = F.when(abandoned, "abandoned").when(~abandoned, "purchased").when(overdue, "timed_out")
         closed_at = F.coalesce("closed_at", F.when(overdue, deadline))
-        return carts.select("session_id", "opened_at", state.otherwise("open").alias("state"), closed_at.alias("closed_at"))
+        return carts.select(
+            "session_id", "opened_at", state.otherwise("open").alias("state"), closed_at.alias("closed_at")
+        )
 
     def _take_in(self, events: DataFrame, batch_id: int) -> None:
         newest = events.select("event_time").union(self.clock.read()).agg(F.max("event_time").alias("event_time"))
-        side_by_side(self.spark, lambda: self._judge(events, batch_id), lambda: self.clock.replace(newest, position=batch_id))
+        side_by_side(
+            self.spark, lambda: self._judge(events, batch_id), lambda: self.clock.replace(newest, position=batch_id)
+        )
 
     def _judge(self, events: DataFrame, batch_id: int) -> None:
         self.cart_events.append(events.filter(is_type("add_to_cart", "purchase", "cart_abandon")), position=batch_id)
         new = self.cart_events.added_at(batch_id)
-        nearby = reusable(_of_same_sessions(self.cart_events.read().filter(F.col("event_time").between(*_around(new))), new))
+        around_then = self.cart_events.read().filter(F.col("event_time").between(*_around(new)))
+        nearby = reusable(_of_same_sessions(around_then, new))
         opened = nearby.filter(is_type("add_to_cart")).groupBy("session_id").agg(F.min("event_time").alias("opened_at"))
         closes = ~is_type("add_to_cart") & F.col("event_time").between(F.col("opened_at"), shifted("opened_at", REACH))
         closing = F.struct(F.col("event_time").alias("closed_at"), is_type("cart_abandon").alias("abandoned"))
         carts = skew_join(nearby, opened, ["session_id"]).groupBy("session_id", "opened_at")
-        verdicts = carts.agg(F.min(F.when(closes, closing)).alias("closing")).select("session_id", "opened_at", "closing.*")
+        closings = carts.agg(F.min(F.when(closes, closing)).alias("closing"))
+        verdicts = closings.select("session_id", "opened_at", "closing.*")
         self.verdicts.append(verdicts, position=batch_id)
 
 
@@ -86,6 +96,7 @@ class CheckoutMatcher:
         self.matches = KeyedTable(spark, f"{root}/matches", schema, ["checkout_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """``messages`` is a stream of the topic."""
         return self.steps.writer(messages, self._match)
 
     def _match(self, new: DataFrame, batch_id: int) -> None:
@@ -114,6 +125,7 @@ class VisitCutter:
         self.visits = KeyedTable(spark, f"{root}/visits", schema, ["ended_at", "started_at", "session_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """``messages`` is a stream of the topic."""
         return self.events.writer(messages, self._extend)
 
     def _extend(self, new: DataFrame, batch_id: int) -> None:
@@ -134,7 +146,7 @@ def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart as purchased, abandoned, timed out or still open, after consuming the clickstream."""
     job = CartTracker(spark, scratch_folder(spark, "carts"))
     for events in replay_rows(load(spark, data_dir, "clickstream_events"), stored_order()):
-        catch_up(job.writer(events))
+        catch_up(spark, job.writer(events))
     return job.read()
 
 
@@ -154,7 +166,8 @@ def stream_session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _around(events: DataFrame) -> list[Column]:
     """The time span that ``events`` can affect, as constants that reach the scan."""
-    span = events.agg(F.unix_micros(shifted(F.min("event_time"), -REACH)), F.unix_micros(shifted(F.max("event_time"), REACH)))
+    start, end = shifted(F.min("event_time"), -REACH), shifted(F.max("event_time"), REACH)
+    span = events.agg(F.unix_micros(start), F.unix_micros(end))
     return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span.first()]
 
 

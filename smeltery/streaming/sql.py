@@ -8,7 +8,9 @@ from smeltery.plans.topic.sql import TOPIC_EVENTS, json_body, json_fields
 from smeltery.sources.datasets import SCHEMAS
 from smeltery.sources.events import SHOP_FIELDS
 
-TOPIC_INGEST_STREAM = f"WITH {TOPIC_EVENTS} SELECT partition_no, msg_offset, enqueued_at, {', '.join(SHOP_FIELDS)} FROM delivered"
+TOPIC_INGEST_STREAM = f"""
+WITH {TOPIC_EVENTS}
+SELECT partition_no, msg_offset, enqueued_at, {", ".join(SHOP_FIELDS)} FROM delivered"""
 
 STREAM_EVENT_DEDUP = f"WITH {TOPIC_EVENTS} SELECT {', '.join(SHOP_FIELDS)}, enqueued_at FROM first_delivered"
 
@@ -35,7 +37,8 @@ WITH {CLICKS}
 SELECT to_timestamp((floor(epoch(event_time) / 900) - back) * 900) AS window_start, product_category,
        count(*) FILTER (event_type = 'product_click') AS product_clicks,
        count(*) FILTER (event_type = 'add_to_cart') AS carts, count(*) FILTER (event_type = 'purchase') AS purchases
-FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM clicks WHERE event_type IN ('product_click', 'add_to_cart', 'purchase'))
+FROM (SELECT *, unnest([0, 1, 2, 3]) AS back
+      FROM clicks WHERE event_type IN ('product_click', 'add_to_cart', 'purchase'))
 GROUP BY ALL"""
 
 STREAM_DEPARTMENT_TOTALS = f"""
@@ -64,16 +67,19 @@ FROM judged"""
 
 STREAM_CHECKOUT_PAYMENT_MATCH = f"""
 WITH {TOPIC_EVENTS}
-SELECT c.event_id AS checkout_id, c.session_id, c.event_time AS checkout_at, p.event_id AS payment_id, p.event_time AS paid_at
+SELECT c.event_id AS checkout_id, c.session_id, c.event_time AS checkout_at, p.event_id AS payment_id,
+       p.event_time AS paid_at
 FROM (SELECT * FROM first_delivered WHERE event_type = 'checkout') c
 LEFT JOIN (SELECT * FROM first_delivered WHERE event_type = 'payment') p
-    ON p.session_id = c.session_id AND p.event_time >= c.event_time AND p.event_time <= c.event_time + INTERVAL 30 MINUTES
+    ON p.session_id = c.session_id AND p.event_time >= c.event_time
+    AND p.event_time <= c.event_time + INTERVAL 30 MINUTES
 QUALIFY row_number() OVER (PARTITION BY c.event_id ORDER BY p.event_time, p.event_id) = 1"""
 
 STREAM_SESSION_VISITS = f"""
 WITH {TOPIC_EVENTS},
 paced AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY session_id ORDER BY event_time) + INTERVAL 30 MINUTES AS resumes
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY session_id
+          ORDER BY event_time) + INTERVAL 30 MINUTES AS resumes
     FROM first_delivered WHERE session_id IS NOT NULL
 )
 SELECT session_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS event_count,
@@ -95,7 +101,8 @@ WITH dated AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id, regis_date ORDER BY {PROFILE_PRECEDENCE}) = 1
 ),
 opened AS (
-    SELECT * FROM dated QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY regis_date)
+    SELECT * FROM dated
+    QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY regis_date)
 )
 SELECT {VERSION_COLUMNS}, lead(effective_from) OVER history IS NULL AS is_current, effective_from,
        lead(effective_from) OVER history AS end_date

@@ -15,7 +15,7 @@ from smeltery.sources.datasets import load
 from smeltery.sources.keyed_table import KeyedTable
 from smeltery.sources.replay import replay_rows, stored_order
 from smeltery.sources.table import Table, add_to_totals
-from smeltery.streaming.dedup import FirstDeliveries, replay_topic
+from smeltery.streaming.dedup import FirstDeliveries, for_each_first_copy, replay_topic
 from smeltery.streaming.runner import catch_up, for_each_batch
 
 
@@ -24,38 +24,47 @@ class PaymentWindows:
 
     def __init__(self, spark: SparkSession, root: str):
         fields = ["event_id", "event_time", "event_type", "price", "quantity", "payment_method", "status"]
-        self.payments = FirstDeliveries(spark, f"{root}/payments", fields, "event_type = 'payment' AND status = 'confirmed'")
-        self.hourly = Table(spark, f"{root}/hourly", "window_start timestamp, payment_method string, payments bigint, revenue double")
+        confirmed = "event_type = 'payment' AND status = 'confirmed'"
+        schema = "window_start timestamp, payment_method string, payments bigint, revenue double"
+        self.payments = FirstDeliveries(spark, f"{root}/payments", fields, confirmed)
+        self.hourly = Table(spark, f"{root}/hourly", schema)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """``messages`` is a stream of the topic."""
         return self.payments.writer(messages, self._add)
 
     def _add(self, payments: DataFrame, batch_id: int) -> None:
-        amounts = payments.withColumns(
-            {"window_start": slot_start("event_time", HOUR), "payments": F.lit(1), "revenue": F.col("price") * F.col("quantity")}
+        amounts = payments.select(
+            slot_start("event_time", HOUR).alias("window_start"),
+            "payment_method",
+            F.lit(1).alias("payments"),
+            (F.col("price") * F.col("quantity")).alias("revenue"),
         )
         add_to_totals(self.hourly, amounts, ["window_start", "payment_method"], batch_id)
 
 
 class CategoryTrend:
-    """Clicks, carts and purchases per category in one-hour windows that start every quarter hour."""
+    """Clicks, carts and purchases per category in one-hour ``windows`` that start every quarter hour."""
 
     COUNTS = {"product_clicks": "product_click", "carts": "add_to_cart", "purchases": "purchase"}
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "window_start timestamp, product_category string, product_clicks bigint, carts bigint, purchases bigint"
-        self.windows = KeyedTable(spark, path, schema, ["window_start", "product_category"])
+        counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
+        self.windows = Table(spark, path, f"window_start timestamp, product_category string, {counts}")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        counts = (
-            events.filter(is_type(*self.COUNTS.values()))
-            .select("event_id", "event_time", "event_type", "product_category")
-            .dropDuplicates(["event_id"])
-            .groupBy(F.window("event_time", "60 minutes", "15 minutes"), "product_category")
-            .agg(*[F.count_if(is_type(event_type)).alias(name) for name, event_type in self.COUNTS.items()])
-            .withColumn("window_start", F.col("window.start"))
+        """``events`` is a stream of typed clickstream events."""
+        counted = events.filter(is_type(*self.COUNTS.values()))
+        narrow = counted.select("event_id", "event_time", "event_type", "product_category")
+        return for_each_first_copy(narrow, ["event_time"], self.windows, self._add)
+
+    def _add(self, events: DataFrame, batch_id: int) -> None:
+        amounts = events.select(
+            F.window("event_time", "60 minutes", "15 minutes")["start"].alias("window_start"),
+            "product_category",
+            *[is_type(event_type).cast("int").alias(name) for name, event_type in self.COUNTS.items()],
         )
-        return for_each_batch(counts, self.windows.log, self.windows.merge, output_mode="update")
+        add_to_totals(self.windows, amounts, ["window_start", "product_category"], batch_id)
 
 
 class DepartmentTotals:
@@ -69,6 +78,7 @@ class DepartmentTotals:
         self.totals = KeyedTable(spark, path, schema, ["hospital_id", "department"])
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
+        """``feed`` is a stream of the patient change feed."""
         sums = feed.groupBy(*self.totals.keys).agg(
             F.sum(weight()).alias("admissions"),
             F.sum(weight() * F.col("discharge_time").isNull().cast("int")).alias("open_stays"),
@@ -91,7 +101,7 @@ def stream_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows per product category, after consuming the clickstream."""
     job = CategoryTrend(spark, scratch_folder(spark, "category-trend"))
     for events in replay_rows(load(spark, data_dir, "clickstream_events"), stored_order()):
-        catch_up(job.writer(events))
+        catch_up(spark, job.writer(events))
     return job.windows.read()
 
 
@@ -99,5 +109,5 @@ def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of every department that still has admissions, after consuming the patient feed."""
     job = DepartmentTotals(spark, scratch_folder(spark, "department-totals"))
     for feed in replay_rows(load(spark, data_dir, "patient_feed"), F.col(VERSION)):
-        catch_up(job.writer(feed))
+        catch_up(spark, job.writer(feed))
     return job.totals.read()
