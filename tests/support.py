@@ -1,33 +1,84 @@
-"""Helpers for building small frames and comparing results."""
+"""Helpers for building small frames, comparing results and interrupting jobs."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from datetime import datetime, timezone
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from smeltery import files
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def records(frame: DataFrame) -> list[dict]:
+def frame(spark: SparkSession, schema: str, content: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A frame of tuples or dicts. Missing columns are null, and dates and UTC instants may be ISO text."""
+    fields = StructType.fromDDL(schema)
+    parsers = {"timestamp": utc, "date": date.fromisoformat}
+
+    def typed(row: Sequence | Mapping) -> dict:
+        cells = row if isinstance(row, Mapping) else dict(zip(fields.names, row))
+        return {
+            name: parsers.get(fields[name].dataType.typeName(), str)(cell) if isinstance(cell, str) else cell
+            for name, cell in cells.items()
+        }
+
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(typed, content)), to_arrow_schema(fields)), fields)
+
+
+@contextmanager
+def crash_before_commit(table_name: str, after_commits: int = 0) -> Iterator[None]:
+    """Expect the block to die once a table's files are written, just before they would become visible."""
+    publish, allowed = files.publish_text, iter(range(after_commits))
+
+    def publish_or_crash(spark: SparkSession, file: str, text: str) -> None:
+        if f"/{table_name}/_commits/" in file and next(allowed, None) is None:
+            raise RuntimeError("simulated crash")
+        publish(spark, file, text)
+
+    with patch.object(files, "publish_text", publish_or_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
+def records(result: DataFrame) -> list[dict]:
     """The rows as dicts, with instants in UTC whatever the time zone of the machine."""
-    return frame.toArrow().to_pylist()
+    table = result.toArrow()
+    in_utc = [f.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(in_utc)).to_pylist()
 
 
-def rows(frame: DataFrame, *columns: str) -> Counter:
+def rows(result: DataFrame, *columns: str) -> Counter:
     """The rows, or the named columns of them, as a multiset of tuples."""
-    return Counter(tuple(record.values()) for record in records(frame.select(*columns) if columns else frame))
+    return Counter(tuple(record.values()) for record in records(result.select(*columns) if columns else result))
+
+
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """Exactly these rows, in any order."""
+    assert rows(result) == Counter(expected)
+
+
+def by_key(result: DataFrame, key: str, value: str) -> dict:
+    """One column by another, which must be unique."""
+    pairs = [tuple(record.values()) for record in records(result.select(key, value))]
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
