@@ -23,6 +23,7 @@ from smeltery.plans.sales.model import Bronze
 from smeltery.plans.sales.quality import QualityLayers
 from smeltery.plans.topic.publish import PARTITIONS, publish_events
 from smeltery.sources.datasets import SCHEMAS
+from smeltery.sources.landing import read_parquet
 from smeltery.sources.table import Table
 from smeltery.streaming.customers import CustomerHistory
 from smeltery.streaming.dedup import FirstDeliveries
@@ -146,12 +147,14 @@ def ingest_clicks(spark: SparkSession, folder: str, root: str) -> None:
 def stream(spark: SparkSession, job: StreamJob, folder: str, root: str) -> None:
     """Run a streaming job over the Parquet files that have arrived in a folder since its last run."""
     start_job, dataset = STREAMS[job]
-    catch_up(spark, start_job(spark, root).writer(_arrivals(spark, folder, dataset)))
+    arrivals = read_parquet(spark.readStream, folder, SCHEMAS[dataset])
+    catch_up(spark, start_job(spark, root).writer(arrivals))
 
 
 def route_orders(spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, root: str) -> None:
     """Route the orders in a folder's new Parquet files to silver, fraud or quarantine, and update daily totals."""
-    catch_up(spark, SalesRouter(spark, root).writer(_arrivals(spark, folder, "shop_orders"), customers, products))
+    orders = read_parquet(spark.readStream, folder, SCHEMAS["shop_orders"])
+    catch_up(spark, SalesRouter(spark, root).writer(orders, customers, products))
 
 
 def optimize(spark: SparkSession, target: str, by: list[str]) -> None:
@@ -182,10 +185,6 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         result.show()
 
 
-def _arrivals(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[dataset]).option("recursiveFileLookup", True).parquet(folder)
-
-
 ALL = (
     sales_layers,
     quality_layers,

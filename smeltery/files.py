@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_block_cleanup: ContextVar[ExitStack | None] = ContextVar("block_cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends.
@@ -23,9 +28,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if cleanup := _block_cleanup.get():
+        cleanup.callback(file_system.cancelDeleteOnExit, path)
+        cleanup.callback(file_system.delete, path, True)
     return folder
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block or function as soon as it ends, so that they cannot pile up.
+
+    No frame that reads from them may be used afterwards.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_block_cleanup.reset, _block_cleanup.set(cleanup))
+        yield
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)

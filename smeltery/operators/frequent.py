@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MERGE_GROUPS = 64
+from smeltery.operators.sizing import for_sketching
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -20,16 +20,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     counters = math.ceil(16 / share)
     most_values = math.ceil(2 / share) + 1
-    values = rows.unpivot([], list(columns), "column_name", "value")
-    # Merging in two steps keeps one task from receiving a sketch from every input partition.
-    parts = values.withColumn("part", F.spark_partition_id() % MERGE_GROUPS).groupBy("column_name", "part")
     sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
-    sketches = parts.agg(F.count("*").alias("rows"), sketch.alias("sketch"))
-    merged = sketches.groupBy("column_name").agg(
-        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
-    )
     return (
-        merged.select("column_name", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})")), "total_rows")
+        for_sketching(rows.unpivot([], list(columns), "column_name", "value"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
+        .select("column_name", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})")), "total_rows")
         .toDF("column_name", "key_value", "estimated_rows", "total_rows")
         .filter(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")))
     )

@@ -34,6 +34,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than a shuffle has, without shuffling them.
+
+    One task merges a group's sketches from all others. This keeps their number from growing with the input.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def sample_of(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer."""
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)

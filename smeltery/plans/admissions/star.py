@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.functions.times import at
 from smeltery.operators.changefeed import VERSION, adds_row, last_entries, since
 from smeltery.operators.joins import skew_join
@@ -76,6 +76,7 @@ class AdmissionStar:
         for run in pending_runs(feed, self.facts, starting_version, versions_per_run):
             self.write(stage_run(feed, run), run)
 
+    @temporary_scratch()
     def write(self, staged: DataFrame, run: Run) -> None:
         """Load one run's staged admissions: first the dimensions, then the facts that look up their keys."""
         staged = reusable(staged)
@@ -91,6 +92,7 @@ class AdmissionStar:
         details = staged.select("patient_id", *PATIENT_DETAILS, patient_hash().alias("row_hash"))
         self.patients.merge(details, run.time, position=run.last_version)
 
+    @temporary_scratch()
     def add_departments(self, entries: DataFrame, run: Run) -> None:
         """Give a key to each pair of department and hospital that has none. Nulls make a pair too."""
         pairs = entries.groupBy(*DEPARTMENT_KEY).agg(F.min(VERSION).alias("first_version"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import utc_date
+from smeltery.operators.sizing import for_sketching
 from smeltery.plans.clickstream.events import EVENT_TYPES, is_type, session_steps
 from smeltery.sources.datasets import load
 from smeltery.sources.events import first_deliveries
@@ -26,7 +27,7 @@ def daily_sketches(events: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_LOG2_BUCKETS)
 
     sketches = [sketch(column).alias(name) for name, column in COUNTED_IDS.items()]
-    return events.groupBy(utc_date("event_time").alias("date")).agg(*sketches)
+    return for_sketching(events).groupBy(utc_date("event_time").alias("date")).agg(*sketches)
 
 
 def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:

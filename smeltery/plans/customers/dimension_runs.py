@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.functions.times import at, to_micros
 from smeltery.operators.scd import Type2, overwrite_attribute, preview_merge
 from smeltery.operators.sizing import materialize, reusable
@@ -76,6 +76,7 @@ def merge_with_surrogate_keys(contacts: DataFrame, target: str, run_time: dateti
     contact_dimension(contacts.sparkSession, target).merge(staged, run_time, create_from_batch=True)
 
 
+@temporary_scratch()
 def merge_new_load(new_profiles: DataFrame, target: str, run_time: datetime) -> None:
     """Merge just one load's records, and reject those dated before a record of an earlier load.
 

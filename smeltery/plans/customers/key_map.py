@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.functions.times import at
 from smeltery.operators.keys import new_members
 from smeltery.plans.customers.staging import load_times
@@ -18,6 +18,7 @@ def key_map(spark: SparkSession, target: str) -> Table:
     return Table(spark, target, "customer_id string, customer_sk bigint, round_no int")
 
 
+@temporary_scratch()
 def extend_key_map(customers: DataFrame, target: str, number: int) -> None:
     """Give the unknown non-null ids the next keys, in ascending order, and note the ``number`` of this load."""
     keys = key_map(customers.sparkSession, target)

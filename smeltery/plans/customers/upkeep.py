@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.history import audit_history, repair_history
 from smeltery.operators.layout import cluster, file_number, stored_row_id
 from smeltery.plans.customers.dimension_runs import PROFILE_VERSIONS, profile_dimension
@@ -13,6 +13,7 @@ from smeltery.sources.datasets import load
 from smeltery.sources.table import Table, stored
 
 
+@temporary_scratch()
 def repair_dimension(damaged: DataFrame, target: str) -> None:
     """Replace ``target`` by the repaired history, after saving the rows without an id in ``_null_keys``."""
     spark = damaged.sparkSession

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.files import temporary_scratch
 from smeltery.functions.times import to_micros
 from smeltery.operators.layout import cluster
 from smeltery.operators.scd import Type2, merge_type2
@@ -36,6 +37,7 @@ class Dimension:
         """Replace all versions, closed ones included."""
         self.table.replace(self._clustered(rows))
 
+    @temporary_scratch()
     def merge(
         self,
         staged: DataFrame,

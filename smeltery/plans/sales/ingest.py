@@ -138,8 +138,10 @@ def daily_sales_incremental_refresh(spark: SparkSession, data_dir: str) -> DataF
     def gold_at(micros: int) -> DataFrame:
         return layers.gold.read().select(F.timestamp_micros(F.lit(micros)).alias("refreshed_at"), "date", "revenue")
 
+    deliveries = land_archive(lines, f"{root}/landing", quarter)
+    refresh = layers.incremental_refresh(f"{root}/landing")
     states = gold_at(0)
-    for delivery in land_archive(lines, f"{root}/landing", quarter):
-        catch_up(spark, layers.incremental_refresh(f"{root}/landing"))
+    for delivery in deliveries:
+        catch_up(spark, refresh)
         states = states.unionByName(gold_at(last_landing[delivery]))
     return states

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import utc_date, utc_month
 from smeltery.operators.expectations import survives
+from smeltery.operators.sizing import for_sketching
 from smeltery.plans.sales.model import (
     Bronze,
     flat_sales,
@@ -95,7 +96,7 @@ def value_quantiles(sales: DataFrame) -> DataFrame:
     """Per category, the sale value at each of ``PER_MILLES``, off by at most one rank in ``QUANTILE_ACCURACY``."""
     quantiles = F.percentile_approx(total_value(), [per_mille / 1000 for per_mille in PER_MILLES], QUANTILE_ACCURACY)
     return (
-        sales.filter((F.col("price") > 0) & (F.col("quantity") > 0))
+        for_sketching(sales.filter((F.col("price") > 0) & (F.col("quantity") > 0)))
         .groupBy("category")
         .agg(F.count("*").alias("sale_rows"), F.map_from_arrays(F.lit(list(PER_MILLES)), quantiles).alias("values"))
         .select("category", "sale_rows", F.explode("values").alias("per_mille", "order_value"))

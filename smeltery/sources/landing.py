@@ -1,4 +1,4 @@
-"""Folders where CSV and JSON-lines files land, read once or as a stream of new files."""
+"""Folders where CSV, JSON-lines and Parquet files land, read once or as a stream of new files."""
 
 from __future__ import annotations
 
@@ -48,6 +48,11 @@ def read_lines(reader: Reader, folder: str) -> DataFrame:
     return filled.select(_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
+def read_parquet(reader: Reader, folder: str, schema: StructType | str) -> DataFrame:
+    """Every row of the Parquet files under ``folder``."""
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
 def _file_name() -> Column:
     """The name of a row's file. A large file may land in pieces inside a folder ``file_name=<name>``."""
     path = F.col("_metadata.file_path")

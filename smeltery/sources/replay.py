@@ -30,16 +30,16 @@ def delivery_number(rows: DataFrame, arrival: Column, deliveries: int = DELIVERI
     return sum(((arrival > bound).eqNullSafe(True).cast("int") for bound in bounds), F.lit(0))
 
 
-def replay_rows(rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Yield a stream of ``rows`` once per delivery, each time with one more delivery available."""
+def replay_rows(rows: DataFrame, arrival: Column, inbox: str, deliveries: int = DELIVERIES) -> Iterator[int]:
+    """Drop ``rows`` into ``inbox`` as Parquet files, yielding each delivery's number once it is there."""
     spark = rows.sparkSession
-    folder = files.scratch_folder(spark, "replay")
+    held = f"{files.scratch_folder(spark, 'replay')}/held"
     numbered = rows.withColumn("delivery", delivery_number(rows, arrival, deliveries))
     with storage_settings(spark):
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/held")
-    for delivery in _deliveries(spark, f"{folder}/held"):
-        files.move(spark, f"{folder}/held/delivery={delivery}", f"{folder}/inbox/{delivery}")
-        yield spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder}/inbox")
+        numbered.write.partitionBy("delivery").parquet(held)
+    for delivery in _deliveries(spark, held):
+        files.move(spark, f"{held}/delivery={delivery}", f"{inbox}/{delivery}")
+        yield delivery
 
 
 def replay_files(

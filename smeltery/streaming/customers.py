@@ -15,9 +15,8 @@ from smeltery.plans.customers.dimension_runs import PROFILE_VERSIONS
 from smeltery.plans.customers.staging import PROFILE_DETAILS, profile_hash
 from smeltery.sources.datasets import SCHEMAS, load
 from smeltery.sources.keyed_table import KeyedTable
-from smeltery.sources.replay import replay_rows
 from smeltery.sources.table import Table
-from smeltery.streaming.runner import catch_up, for_each_batch
+from smeltery.streaming.runner import for_each_batch, replay
 
 RECORD_KEY = ("customer_id", "regis_date")
 
@@ -55,6 +54,5 @@ class CustomerHistory:
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after streaming all profiles in load order, late records spliced into their place."""
     job = CustomerHistory(spark, scratch_folder(spark, "customer-history"))
-    for profiles in replay_rows(load(spark, data_dir, "customer_profiles"), F.unix_seconds("loaded_at")):
-        catch_up(spark, job.writer(profiles))
+    replay(load(spark, data_dir, "customer_profiles"), F.unix_seconds("loaded_at"), job.writer)
     return job.dimension.read()

@@ -13,9 +13,8 @@ from smeltery.files import scratch_folder
 from smeltery.operators.dedup import least_per_key
 from smeltery.sources.datasets import load
 from smeltery.sources.events import DELIVERY_ORDER, SHOP_EVENT, SHOP_FIELDS, shop_events
-from smeltery.sources.replay import replay_rows
 from smeltery.sources.table import Table
-from smeltery.streaming.runner import BatchHandler, catch_up, for_each_batch
+from smeltery.streaming.runner import BatchHandler, for_each_batch, replay
 
 
 def for_each_first_copy(
@@ -80,8 +79,7 @@ class FirstDeliveries:
 
 def replay_topic(spark: SparkSession, data_dir: str, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Stream the stored topic through a job in the order it was enqueued, restarting after each delivery."""
-    for messages in replay_rows(load(spark, data_dir, "topic_messages"), F.unix_seconds("enqueued_at")):
-        catch_up(spark, writer(messages))
+    replay(load(spark, data_dir, "topic_messages"), F.unix_seconds("enqueued_at"), writer)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.session import storage_settings
+from smeltery.sources.landing import read_parquet
+from smeltery.sources.replay import replay_rows
 from smeltery.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -23,6 +26,7 @@ def for_each_batch(
     checkpoint lies inside ``table``, so that neither can be lost or reset without the other.
     """
 
+    @temporary_scratch()
     def run(batch: DataFrame, batch_id: int) -> None:
         if table.reached(batch_id):
             # Stateful operators save their state only if the batch is computed.
@@ -52,3 +56,13 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@temporary_scratch()
+def replay(archive: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Stream stored rows through a job by their numeric ``arrival``, stopping and restarting between deliveries."""
+    spark = archive.sparkSession
+    inbox = scratch_folder(spark, "inbox")
+    writer = job(read_parquet(spark.readStream, inbox, archive.schema))
+    for _ in replay_rows(archive, arrival, inbox):
+        catch_up(spark, writer)

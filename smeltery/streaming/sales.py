@@ -12,9 +12,9 @@ from smeltery.operators.expectations import rejected, survives
 from smeltery.plans.sales.model import SALE, Bronze, flat_sales, shop_tables, total_value
 from smeltery.plans.sales.rules import FRAUD, SILVER_RULES
 from smeltery.session import side_by_side
-from smeltery.sources.replay import replay_rows, stored_order
+from smeltery.sources.replay import stored_order
 from smeltery.sources.table import Table, add_to_totals
-from smeltery.streaming.runner import cached, catch_up, for_each_batch
+from smeltery.streaming.runner import cached, for_each_batch, replay
 
 
 class SalesRouter:
@@ -58,6 +58,5 @@ def stream_sales_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue per day and route, after streaming all orders through the rules."""
     job = SalesRouter(spark, scratch_folder(spark, "sales-routes"))
     shop = shop_tables(spark, data_dir)
-    for orders in replay_rows(shop.orders, stored_order()):
-        catch_up(spark, job.writer(orders, shop.customers, shop.products))
+    replay(shop.orders, stored_order(), lambda orders: job.writer(orders, shop.customers, shop.products))
     return job.totals.read()

@@ -23,10 +23,10 @@ from smeltery.plans.clickstream.events import is_type
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import load
 from smeltery.sources.keyed_table import KeyedTable
-from smeltery.sources.replay import replay_rows, stored_order
+from smeltery.sources.replay import stored_order
 from smeltery.sources.table import Table
 from smeltery.streaming.dedup import FirstDeliveries, replay_topic
-from smeltery.streaming.runner import catch_up, for_each_batch
+from smeltery.streaming.runner import for_each_batch, replay
 
 REACH = timedelta(minutes=30)
 SESSION_FIELDS = ("event_id", "event_time", "event_type", "session_id")
@@ -40,7 +40,7 @@ class CartTracker:
         event = "session_id string, event_time timestamp, event_type string"
         verdict = "session_id string, opened_at timestamp, closed_at timestamp, abandoned boolean"
         self.cart_events = Table(spark, f"{root}/cart_events", event)
-        self.verdicts = Table(spark, f"{root}/carts", verdict)
+        self.verdicts = Table(spark, f"{root}/cart_verdicts", verdict)
         self.clock = Table(spark, f"{root}/clock", "event_time timestamp")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
@@ -145,8 +145,7 @@ class VisitCutter:
 def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart as purchased, abandoned, timed out or still open, after consuming the clickstream."""
     job = CartTracker(spark, scratch_folder(spark, "carts"))
-    for events in replay_rows(load(spark, data_dir, "clickstream_events"), stored_order()):
-        catch_up(spark, job.writer(events))
+    replay(load(spark, data_dir, "clickstream_events"), stored_order(), job.writer)
     return job.read()
 
 

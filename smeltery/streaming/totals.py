@@ -13,10 +13,10 @@ from smeltery.plans.admissions.feed import stay_seconds
 from smeltery.plans.clickstream.events import is_type
 from smeltery.sources.datasets import load
 from smeltery.sources.keyed_table import KeyedTable
-from smeltery.sources.replay import replay_rows, stored_order
+from smeltery.sources.replay import stored_order
 from smeltery.sources.table import Table, add_to_totals
 from smeltery.streaming.dedup import FirstDeliveries, for_each_first_copy, replay_topic
-from smeltery.streaming.runner import catch_up, for_each_batch
+from smeltery.streaming.runner import for_each_batch, replay
 
 
 class PaymentWindows:
@@ -100,14 +100,12 @@ def stream_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows per product category, after consuming the clickstream."""
     job = CategoryTrend(spark, scratch_folder(spark, "category-trend"))
-    for events in replay_rows(load(spark, data_dir, "clickstream_events"), stored_order()):
-        catch_up(spark, job.writer(events))
+    replay(load(spark, data_dir, "clickstream_events"), stored_order(), job.writer)
     return job.windows.read()
 
 
 def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of every department that still has admissions, after consuming the patient feed."""
     job = DepartmentTotals(spark, scratch_folder(spark, "department-totals"))
-    for feed in replay_rows(load(spark, data_dir, "patient_feed"), F.col(VERSION)):
-        catch_up(spark, job.writer(feed))
+    replay(load(spark, data_dir, "patient_feed"), F.col(VERSION), job.writer)
     return job.totals.read()

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.sizing import materialize, reusable
+from smeltery.session import side_by_side
 from smeltery.sources.keyed_table import KeyedTable
 from smeltery.sources.table import Table, add_to_totals
 from tests.support import assert_rows, crash_before_commit, frame
@@ -110,6 +111,15 @@ def test_lineage_is_cut_in_the_shared_folder_and_only_once(large):
     assert set(reusable(cut.distinct()).inputFiles()).isdisjoint(cut.inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark, "before")
+    with pytest.raises(KeyError), temporary_scratch():
+        inside = [scratch_folder(spark, "inside"), *side_by_side(spark, lambda: scratch_folder(spark, "thread"))]
+        raise KeyError
+    after = scratch_folder(spark, "after")
+    assert [Path(folder).exists() for folder in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     on_cluster = Mock()
     on_cluster.conf.get.return_value = on_cluster.sparkContext.getCheckpointDir.return_value = None

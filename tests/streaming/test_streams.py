@@ -114,7 +114,7 @@ def test_late_events_overturn_cart_verdicts(consume):
     ]
     late = [click("rescued", 40, "purchase"), click("tied", 20, "purchase"), click("moved", 0, "add_to_cart")]
     assert_rows(
-        consume(CartTracker, "clickstream_events", [on_time, late], "carts").read(),
+        consume(CartTracker, "clickstream_events", [on_time, late], "cart_verdicts").read(),
         [
             ("rescued", minute(10), "purchased", minute(40)),
             ("idle", minute(10), "timed_out", minute(40)),
