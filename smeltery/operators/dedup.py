@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.joins import skew_join
+from smeltery.operators.sizing import reusable
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Each key's greatest row by ``order``, then by its other columns; null is a key and sorts lowest.
@@ -27,7 +30,11 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
 
 
 def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once: their ``copies``, distinct ``variants`` and ``differing_columns``."""
+    """The non-null keys that repeat: their ``copies``, distinct ``variants`` and ``differing_columns``.
+
+    The keys are counted alone first, so whole rows are shuffled only for the few that repeat.
+    """
+    repeated = reusable(rows.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys))
     values = [name for name in rows.columns if name not in keys]
     variants = F.count("*")
 
@@ -35,7 +42,8 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, variants - 1)
 
     return (
-        rows.groupBy(*rows.columns)
+        skew_join(rows, repeated, keys, "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(
@@ -43,7 +51,6 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             variants.alias("variants"),
             F.concat_ws(",", *[F.when(differs(name), name) for name in values]).alias("differing_columns"),
         )
-        .filter(F.col("copies") > 1)
     )
 
 

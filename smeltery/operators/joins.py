@@ -19,17 +19,18 @@ _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
 ) -> DataFrame:
-    """``left.join(right, keys, how)`` with the hot keys of ``left`` salted.
+    """``left.join(right, keys, how)``, by broadcast if ``right`` is small, else with the hot keys of ``left`` salted.
 
     A hot key's left rows are spread over several tasks, in proportion to its size, and only its
-    own right rows are copied to each. A null key can be hot too. When either side is small this
-    is the plain join, and Spark decides about broadcasting. ``like`` is a cheaper frame with the
-    key spread of ``left``, to sample in its place.
+    own right rows are copied to each. A null key can be hot too. ``like`` is a cheaper frame with
+    the key spread of ``left``, to sample in its place.
     """
     if how not in _LEFT_PRESERVING:
         raise ValueError(f"salting would repeat the unmatched right rows of a {how} join")
+    if is_small(right):
+        return left.join(F.broadcast(right), list(keys), how)
     measured = left if like is None else like
-    hot = {} if is_small(right) or is_small(measured) else _hot_hashes_by_salts(measured, keys)
+    hot = {} if is_small(measured) else _hot_hashes_by_salts(measured, keys)
     if not hot:
         return left.join(right, list(keys), how)
 

@@ -4,34 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
+
+from smeltery.functions.sketches import distinct_sketch
+from smeltery.operators.sizing import for_sketching
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per ``column_name``: its null, empty and space-padded rows, distinct values and most frequent value's rows.
+    """Per ``column_name``: its null, empty and space-padded rows, its range if numeric, and its distinct values.
 
-    All columns take one scan. Equal values are counted before the shuffle, and the counts are exact.
+    All columns take one scan, and no row is shuffled. Only ``approx_distinct`` is an estimate. An
+    empty table has no profile.
     """
-    texts = [
-        (F.unix_micros(name) if data_type == "timestamp" else F.col(name)).cast("string").alias(name)
-        for name, data_type in rows.dtypes
-    ]
-    value = F.col("value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count")).otherwise(0)
-
-    return (
-        rows.select(*texts)
-        .unpivot([], rows.columns, "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("total_rows"),
-            F.sum(rows_where(value.isNull())).alias("null_rows"),
-            F.sum(rows_where(value == "")).alias("empty_rows"),
-            F.sum(rows_where(value != F.trim(value))).alias("padded_rows"),
-            F.count(value).alias("distinct_values"),
-            F.max(rows_where(value.isNotNull())).alias("top_value_rows"),
+
+    def profile(field: StructField) -> Column:
+        text = F.col(field.name) if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
+        number = F.col(field.name) if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("total_rows"),
+            F.count_if(F.isnull(field.name)).alias("null_rows"),
+            F.count_if(text == "").alias("empty_rows"),
+            F.count_if(text != F.trim(text)).alias("padded_rows"),
+            F.min(number).cast("double").alias("lowest"),
+            F.max(number).cast("double").alias("highest"),
+            F.hll_sketch_estimate(distinct_sketch(field.name)).alias("approx_distinct"),
         )
-    )
+
+    profiles = for_sketching(rows).agg(F.array(*map(profile, rows.schema)).alias("columns"))
+    return profiles.select(F.inline("columns")).filter(F.col("total_rows") > 0)

@@ -57,7 +57,7 @@ def step_violations(events: DataFrame) -> DataFrame:
 
 
 def summarize_sessions(events: DataFrame, *entry_columns: str) -> DataFrame:
-    """One row per session: its first event's ``entry_columns``, span, size, outcome, revenue and ``has_cart``."""
+    """One row per session: its first event's ``entry_columns``, span, size, outcome and revenue."""
     outcome = (
         F.when(F.bool_or(is_type("purchase")), "purchased")
         .when(F.bool_or(is_type("add_to_cart", "checkout_start", "cart_abandon")), "abandoned")
@@ -73,23 +73,38 @@ def summarize_sessions(events: DataFrame, *entry_columns: str) -> DataFrame:
             F.count("*").alias("event_count"),
             outcome.alias("outcome"),
             F.coalesce(F.sum(F.when(is_type("purchase"), F.col("total_value"))), F.lit(0.0)).alias("revenue"),
-            F.bool_or(is_type("add_to_cart")).alias("has_cart"),
         )
     )
 
 
 def conversion_cube(events: DataFrame, *entry_columns: str) -> DataFrame:
-    """Conversion for every subset of the entry columns; ``rolled_up`` has a bit for each one left out."""
-    buyers = F.count_if(F.col("outcome") == "purchased")
-    cube = summarize_sessions(events, *entry_columns).cube(*entry_columns)
-    return cube.agg(
+    """Conversion for every subset of the entry columns; ``rolled_up`` has a bit for each one left out.
+
+    Only revenue is affected by redeliveries. So only purchases are shuffled under their own id,
+    and all other events of a session are combined beforehand.
+    """
+    purchase = is_type("purchase")
+    parts = events.groupBy("session_id", F.when(purchase, F.col("event_id")).alias("purchase_id")).agg(
+        first_event(*entry_columns).alias("entry"),
+        F.bool_or(is_type("add_to_cart")).alias("has_cart"),
+        F.max(F.when(purchase, F.col("total_value"))).alias("revenue"),
+    )
+    sessions = parts.groupBy("session_id").agg(
+        *[F.min("entry")[name].alias(name) for name in entry_columns],
+        F.bool_or("has_cart").alias("has_cart"),
+        F.count("purchase_id").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+    buyers = F.count_if(F.col("purchases") > 0)
+    totals = sessions.cube(*entry_columns).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.count("*").alias("sessions"),
         F.count_if("has_cart").alias("carts"),
         buyers.alias("buyers"),
         (buyers / F.count("*")).alias("conversion"),
         F.sum("revenue").alias("revenue"),
-    ).select("rolled_up", *entry_columns, "sessions", "carts", "buyers", "conversion", "revenue")
+    )
+    return totals.select("rolled_up", *entry_columns, "sessions", "carts", "buyers", "conversion", "revenue")
 
 
 def cart_recoveries(events: DataFrame, period: timedelta = RECOVERY_PERIOD) -> DataFrame:
@@ -115,7 +130,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table: who came from where, for how long, and whether they purchased, abandoned or browsed."""
     sessions = summarize_sessions(load(spark, data_dir, "clickstream_events"), "user_id", "traffic_source")
-    return stored(sessions.drop("has_cart"), "sessions")
+    return stored(sessions, "sessions")
 
 
 def session_step_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.sketches import distinct_sketch
 from smeltery.functions.times import utc_date
 from smeltery.operators.sizing import for_sketching
 from smeltery.plans.clickstream.events import EVENT_TYPES, is_type, session_steps
@@ -16,17 +17,11 @@ from smeltery.sources.table import stored
 TOPIC_SYNONYMS = {"product_view": "product_click", "checkout": "checkout_start", "payment": "purchase"}
 
 COUNTED_IDS = {"users": "user_id", "sessions": "session_id"}
-SKETCH_LOG2_BUCKETS = 14
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
-    """Per UTC day, HyperLogLog sketches of its users and sessions: 16 KB each, with a standard error of 0.8%."""
-
-    def sketch(column: str) -> Column:
-        # The sketch would skip an empty id, but not its hash.
-        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_LOG2_BUCKETS)
-
-    sketches = [sketch(column).alias(name) for name, column in COUNTED_IDS.items()]
+    """Per UTC day, a sketch of its users and one of its sessions."""
+    sketches = [distinct_sketch(column).alias(name) for name, column in COUNTED_IDS.items()]
     return for_sketching(events).groupBy(utc_date("event_time").alias("date")).agg(*sketches)
 
 

@@ -68,7 +68,7 @@ def orders_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that repeat, telling harmless copies from versions that disagree."""
-    return key_conflicts(load(spark, data_dir, "shop_orders").filter(F.col("order_id").isNotNull()), ["order_id"])
+    return key_conflicts(load(spark, data_dir, "shop_orders"), ["order_id"])
 
 
 def orders_without_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, padding, distinct values and skew of every bronze column, to choose keys and quality rules by."""
+    """Nulls, padding, range and distinct values of every bronze column, to choose keys and quality rules by."""
     profiles = [
         profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in shop_tables(spark, data_dir)._asdict().items()

@@ -1,7 +1,5 @@
 """What the sales queries return, in plain DuckDB SQL over the input tables. The tests compare the two."""
 
-from smeltery.sources.datasets import SCHEMAS, column_names
-
 CSV_CELLS = r"""
 csv_lines AS (
     SELECT *, list_transform(
@@ -255,20 +253,3 @@ centred AS (
 SELECT category, DATE '1970-01-01' + day::INTEGER AS date,
        level + x * regr_slope(y - level, x) FILTER (known) OVER (PARTITION BY category) AS forecast
 FROM centred QUALIFY NOT known"""
-
-
-def _column_profile(table: str, column: str) -> str:
-    return f"""
-SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows,
-       count(*) - count({column}) AS null_rows, count(*) FILTER ({column}::VARCHAR = '') AS empty_rows,
-       count(*) FILTER (regexp_matches({column}::VARCHAR, '^ | $')) AS padded_rows,
-       count(DISTINCT {column}) AS distinct_values,
-       (SELECT max(n) FROM (SELECT count({column}) AS n FROM shop_{table} GROUP BY {column})) AS top_value_rows
-FROM shop_{table} HAVING count(*) > 0"""
-
-
-BRONZE_COLUMN_PROFILE = "\nUNION ALL".join(
-    _column_profile(table, column)
-    for table in ("orders", "customers", "products")
-    for column in column_names(SCHEMAS[f"shop_{table}"])
-)

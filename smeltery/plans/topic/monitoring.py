@@ -74,7 +74,8 @@ def late_events(messages: DataFrame, tolerated: timedelta = TOLERATED_LAG) -> Da
 
 def redeliveries(messages: DataFrame) -> DataFrame:
     """Each event that came more than once: how often, over how many seconds, and whether its copies differ."""
-    content = F.struct(*[name for name in SHOP_FIELDS if name != "event_id"])
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(*SHOP_FIELDS, *map(F.isnull, SHOP_FIELDS))
     return (
         shop_events(messages)
         .groupBy("event_id")

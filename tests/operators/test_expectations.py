@@ -51,8 +51,14 @@ def test_an_unknown_action_is_refused():
         Rule("positive", "amount > 0", "warn")
 
 
-def test_profile(large):
-    # These two instants have the same local time in the session's zone.
-    content = [("a", "2026-11-01 04:00"), ("a", "2026-11-01 05:00"), (" a", None), ("", None), (None, None)]
-    profile = profile_columns(frame(large, "text string, time timestamp, unused int", content))
-    assert_rows(profile, [("text", 5, 1, 1, 1, 3, 2), ("time", 5, 3, 0, 0, 2, 1), ("unused", 5, 5, 0, 0, 0, 0)])
+def test_profile(spark):
+    content = [("a", "2026-01-01", -1), ("a", "2026-01-02", 7), (" a", None, 7), ("",), ()]
+    assert_rows(
+        profile_columns(frame(spark, "text string, time timestamp, number int, unused int", content)),
+        [
+            ("text", 5, 1, 1, 1, None, None, 3),
+            ("time", 5, 3, 0, 0, None, None, 2),
+            ("number", 5, 2, 0, 0, -1, 7, 2),
+            ("unused", 5, 5, 0, 0, None, None, 0),
+        ],
+    )

@@ -15,7 +15,7 @@ def test_salting_changes_no_row(large, how):
     left = frame(large, "key bigint, a int", [([1, 99, None, n % 50][n % 4], n) for n in range(1200)])
     right = frame(large, "key int, b int", [(1, 1), (1, 2), (None, 3), *[(key, 4) for key in range(30)]])
     salted = skew_join(left, right, ["key"], how)
-    assert "_salt" in plan_of(salted)
+    assert "_salt" in plan_of(salted) and "Broadcast" not in plan_of(salted)
     assert rows(salted) == rows(left.join(right, "key", how))
 
 
@@ -28,7 +28,7 @@ def test_a_hot_key_is_spread_over_tasks(large):
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 90_000 / 4
 
 
-def test_a_small_side_is_joined_plainly(spark):
+def test_a_small_side_is_broadcast(spark):
     joined = skew_join(spark.range(10**9), spark.range(10), ["id"])
     assert "BroadcastHashJoin" in plan_of(joined) and "_salt" not in plan_of(joined)
 

@@ -9,7 +9,7 @@ import pytest
 
 from smeltery.operators.expectations import ExpectationFailed
 from smeltery.plans.sales.anomalies import order_anomaly_scores, score_orders
-from smeltery.plans.sales.audits import approx_hot_keys, reconcile
+from smeltery.plans.sales.audits import approx_hot_keys, bronze_column_profile, reconcile
 from smeltery.plans.sales.forecast import weekday_trend_forecast
 from smeltery.plans.sales.ingest import SalesLayers
 from smeltery.plans.sales.model import Bronze, daily_revenue, flat_sales, shop_tables, weighted_sales, weighted_value
@@ -168,3 +168,16 @@ def test_hot_keys_against_exact_counts(request, spark, tables):
     assert {key for key, count in exact.items() if key[1] is not None and count >= len(orders) / 100} <= set(found)
     for key, (estimate, total) in found.items():
         assert total == len(orders) and exact[key] >= total / 200 and abs(estimate - exact[key]) <= total / 400
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_the_column_profile_against_exact_counts(request, spark, tables):
+    data_dir, expected = request.getfixturevalue(tables), {}
+    for name, table in shop_tables(spark, data_dir)._asdict().items():
+        for column, values in table.toArrow().to_pydict().items():
+            numbers = [float(value) for value in values if isinstance(value, int | float)]
+            padded = sum(isinstance(value, str) and value != value.strip(" ") for value in values)
+            counts = (len(values), values.count(None), values.count(""), padded)
+            distinct = pytest.approx(len(set(values) - {None}), rel=0.03)
+            expected[name, column] = (*counts, min(numbers, default=None), max(numbers, default=None), distinct)
+    assert {row[:2]: row[2:] for row in rows(bronze_column_profile(spark, data_dir))} == expected

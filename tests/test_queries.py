@@ -41,7 +41,6 @@ SQL = {
     audits.orders_one_per_id: sales_sql.ORDERS_ONE_PER_ID,
     audits.order_id_conflicts: sales_sql.ORDER_ID_CONFLICTS,
     audits.orders_without_dimension: sales_sql.ORDERS_WITHOUT_DIMENSION,
-    audits.bronze_column_profile: sales_sql.BRONZE_COLUMN_PROFILE,
     audits.sales_layer_reconciliation: sales_sql.SALES_LAYER_RECONCILIATION,
     forecast.daily_revenue_forecast: sales_sql.DAILY_REVENUE_FORECAST,
     ingest.sales_layers_from_csv: sales_sql.SALES_LAYERS_FROM_CSV,
@@ -128,6 +127,7 @@ SQL = {
 WITHOUT_SQL = (
     anomalies.order_anomaly_scores,
     audits.approx_hot_keys,
+    audits.bronze_column_profile,
     clustering.orders_cluster_by_customer,
     clustering.orders_cluster_by_product_and_date,
     reports.approx_order_value_quantiles,
