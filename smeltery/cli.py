@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cache
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     command, settings = options.pop("command"), dict(options.pop("conf"))
-    types = get_type_hints(command)
-    if "spark" in types:
-        spark = build_session(f"smeltery {command.__name__}", settings)
-        options.update({name: open_table(spark, value) for name, value in options.items() if types[name] is DataFrame})
-        options["spark"] = spark
+    session = cache(lambda: build_session(f"smeltery {command.__name__}", settings))
+    for name, kind in get_type_hints(command).items():
+        if kind is SparkSession:
+            options[name] = session()
+        elif kind is DataFrame:
+            options[name] = open_table(session(), options[name])
     command(**options)
 
 
@@ -69,9 +71,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     types = get_type_hints(command)
     for name, parameter in inspect.signature(command).parameters.items():
-        if name == "spark":
-            continue
         kind = types[name]
+        if kind is SparkSession:
+            continue
         details = {"choices": get_args(kind)} if get_origin(kind) is Literal else _OPTIONS_BY_TYPE.get(kind, {})
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         parser.add_argument("--" + name.replace("_", "-"), **details, **presence)

@@ -79,9 +79,7 @@ def quality_layers(
     QualityLayers(spark, root).refresh(Bronze(orders, customers, products))
 
 
-def merge_customers(
-    spark: SparkSession, source: DataFrame, target: str, run_time: datetime, mode: MergeMode = "close-insert"
-) -> None:
+def merge_customers(source: DataFrame, target: str, run_time: datetime, mode: MergeMode = "close-insert") -> None:
     """Merge silver customer records into a type-2 dimension, which is created if it is missing.
 
     close-insert    close a changed customer and open the new version at once (the default)
@@ -96,12 +94,12 @@ def merge_customers(
     MERGES[mode](source, target, run_time)
 
 
-def repair_customers(spark: SparkSession, source: DataFrame, target: str) -> None:
+def repair_customers(source: DataFrame, target: str) -> None:
     """Rewrite a damaged customer dimension as unbroken history. The source may be the target itself."""
     upkeep.repair_dimension(source, target)
 
 
-def record_changes(spark: SparkSession, source: DataFrame, target: str) -> None:
+def record_changes(source: DataFrame, target: str) -> None:
     """Add the differences between successive customer snapshots to a stored change feed."""
     snapshots.record_changes(source, target)
 
@@ -129,12 +127,12 @@ def merge_admissions(spark: SparkSession, feed: DataFrame, root: str, versions_p
     AdmissionFacts(spark, root).merge(feed, versions_per_run)
 
 
-def publish(spark: SparkSession, source: DataFrame, target: str, batch: int, partitions: int = PARTITIONS) -> None:
+def publish(source: DataFrame, target: str, batch: int, partitions: int = PARTITIONS) -> None:
     """Publish a numbered batch of shop events as JSON messages keyed by session."""
     publish_events(source, target, batch, partitions)
 
 
-def export_clicks(spark: SparkSession, source: DataFrame, target: str) -> None:
+def export_clicks(source: DataFrame, target: str) -> None:
     """Replace a JSON-lines export by the given clickstream events, and print the folder of the new files."""
     print(export_events(source, target))
 

@@ -40,13 +40,17 @@ def parse_iso_instant(text: Column) -> Column:
 
 def fitting_types(cell: Column) -> Column:
     """The ``INFERRED_TYPES`` that hold the untrimmed cell, as a bit set to combine with ``bit_and``."""
-    number = F.when(_spelled(cell, f"-?{_DIGITS}"), cell.try_cast("bigint"))
-    integer_types = F.when(number.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+    number = cell.try_cast("bigint")
+    of_digits = (
+        F.when(number.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(number.isNotNull(), _bits("bigint", "double"))
+        .otherwise(_bits("double"))
+    )
+    of_instant = F.when(cell.contains(":"), _bits("timestamp")).otherwise(_bits("date", "timestamp"))
     return (
-        F.when(number.isNotNull(), integer_types.otherwise(_bits("bigint", "double")))
+        F.when(_spelled(cell, f"-?{_DIGITS}"), of_digits)
+        .when(_timestamp(cell).isNotNull(), of_instant)
         .when(_spelled(cell, f"-?{_DECIMAL}"), _bits("double"))
-        .when(_date(cell).isNotNull(), _bits("date", "timestamp"))
-        .when(_timestamp(cell).isNotNull(), _bits("timestamp"))
         .otherwise(0)
     )
 

@@ -40,12 +40,15 @@ def since(feed: DataFrame, starting_version: int) -> DataFrame:
 
 
 def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The entries that turn ``old`` into ``new``. Both have one row per key; null equals only null."""
+    """The entries that turn ``old`` into ``new``. Null equals only null, and a repeated key's greatest row counts.
+
+    Both sides meet in one aggregate, which unlike a join combines repeats before its shuffle.
+    """
     values = [name for name in new.columns if name not in keys]
     before, after = F.col("_before"), F.col("_after")
 
     def images(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("_key"), F.struct(*values).alias(name))
+        return rows.select(*keys, F.struct(*values).alias(name))
 
     def entry(image: Column, kind: Column) -> Column:
         return F.struct(image.alias("_image"), kind.alias(CHANGE_TYPE))
@@ -56,11 +59,13 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return (
         images(old, "_before")
-        .join(images(new, "_after"), "_key", "full")
+        .unionByName(images(new, "_after"), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max(before).alias("_before"), F.max(after).alias("_after"))
         .filter(~before.eqNullSafe(after))
-        .select("_key", F.inline(entries))
+        .select(*keys, F.inline(entries))
         .filter(F.col("_image").isNotNull())
-        .select("_key.*", "_image.*", CHANGE_TYPE)
+        .select(*keys, "_image.*", CHANGE_TYPE)
         .select(*new.columns, CHANGE_TYPE)
     )
 

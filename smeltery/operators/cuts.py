@@ -53,7 +53,8 @@ class Cuts:
         This is a binary search with one projection per step, each of which finds one bit of the
         rank. Unlike a loop in a lambda function, that stays inside whole-stage code generation.
         """
-        ranked = rows.withColumns({"_point": point, name: F.lit(0)})
+        # Without this cast, every step would cast the point anew wherever a field cannot be null.
+        ranked = rows.withColumns({"_point": point.cast(self.point_type), name: F.lit(0)})
         for bit in reversed(range(len(self).bit_length())):
             deciding = Cuts(self.points[2**bit - 1 :: 2 ** (bit + 1)], self.point_type).as_array()
             passed = F.when(F.get(deciding, name) <= F.col("_point"), 1).otherwise(0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import MICROSECOND
-from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, slice_sample
+from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, reusable, slice_sample
 from smeltery.operators.windows import SplitWindow, first_after, last_before
 
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
@@ -57,10 +57,11 @@ def as_of_join(
 
     That is the latest record at or before the row, or with ``forward`` the earliest at or after
     it. ``strict`` rules out the same instant, and ``within`` a record further away than that. Null
-    keys and times match nothing. ``records`` must have at most one row per key and time.
+    keys and times match nothing. Records with the same key and time must be exact copies.
 
     Both sides are sorted into one timeline, so no pairs are formed however busy a key is.
     """
+    rows, records = reusable(rows), reusable(records)
     added = [name for name in records.columns if name not in keys]
     records_first = forward == strict
     timeline = rows.withColumns(

@@ -83,7 +83,7 @@ def sum_after(value: Column) -> Scan:
 class SplitWindow:
     """Rows grouped by ``keys`` (none: one group) and sorted by ``order``, nulls first.
 
-    A row that has a value must differ in ``order`` from the other rows of its key.
+    Rows of a key that are equal in ``order`` follow each other in no particular order.
     """
 
     keys: Sequence[str]

@@ -75,9 +75,9 @@ def midnight_census(admissions: DataFrame, first_day: int, last_day: int) -> Dat
 
 def readmissions(admissions: DataFrame) -> DataFrame:
     """Each finished stay with the patient's first admission after its discharge, and whether that came soon."""
-    stays = reusable(admissions.select(*ADMISSION_KEY, "discharge_time").dropna(subset=ADMISSION_KEY))
-    finished = stays.filter(F.col("discharge_time") >= F.col("admission_time")).distinct()
-    starts = stays.select("patient_id", F.col("admission_time").alias("next_admission_time")).distinct()
+    stays = reusable(admissions.select(*ADMISSION_KEY, "discharge_time").dropna(subset=ADMISSION_KEY).distinct())
+    finished = stays.filter(F.col("discharge_time") >= F.col("admission_time"))
+    starts = stays.select("patient_id", F.col("admission_time").alias("next_admission_time"))
     followed = as_of_join(
         finished, starts, ["patient_id"], "discharge_time", "next_admission_time", forward=True, strict=True
     )

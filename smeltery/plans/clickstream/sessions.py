@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import as_of_join
-from smeltery.operators.sizing import reusable
 from smeltery.plans.clickstream.events import EVENT_TYPES, FUNNEL, first_event, is_type, session_steps
 from smeltery.sources.datasets import load
 from smeltery.sources.table import stored
@@ -111,15 +110,13 @@ def cart_recoveries(events: DataFrame, period: timedelta = RECOVERY_PERIOD) -> D
     """Each abandoned cart with its user's first purchase of that product in the ``period`` after it."""
     key = ["user_id", "product_id"]
     abandons = events.filter(is_type("cart_abandon")).withColumnRenamed("event_time", "abandoned_at")
-    carts = reusable(abandons.select("event_id", *key, "total_value", "abandoned_at").distinct())
+    carts = abandons.select("event_id", *key, "total_value", "abandoned_at").distinct()
     purchases = (
         events.filter(is_type("purchase") & (F.col("user_id") != "") & (F.col("product_id") != ""))
         .groupBy(*key, F.col("event_time").alias("recovered_at"))
         .agg(F.min("event_id").alias("purchase_event_id"))
     )
-    return as_of_join(
-        carts, reusable(purchases), key, "abandoned_at", "recovered_at", forward=True, strict=True, within=period
-    )
+    return as_of_join(carts, purchases, key, "abandoned_at", "recovered_at", forward=True, strict=True, within=period)
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

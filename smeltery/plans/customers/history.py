@@ -11,7 +11,6 @@ from smeltery.functions.times import at
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.history import build_history
 from smeltery.operators.joins import as_of_join
-from smeltery.operators.sizing import reusable
 from smeltery.plans.customers.dimension_runs import CONTACT_VERSIONS, PROFILE_VERSIONS
 from smeltery.plans.customers.staging import CONTACT_DETAILS, PROFILE_DETAILS, contact_hash
 from smeltery.sources.datasets import load
@@ -56,5 +55,5 @@ def dim_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the contact details that were valid when it was placed."""
     orders = load(spark, data_dir, "shop_orders").select("order_id", "customer_id", "order_date")
-    records = reusable(dated_contacts(load(spark, data_dir, "customer_contacts")))
+    records = dated_contacts(load(spark, data_dir, "customer_contacts"))
     return as_of_join(orders, records, ["customer_id"], "order_date", "record_date")

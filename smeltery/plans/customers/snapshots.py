@@ -37,8 +37,8 @@ def keyed_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(snapshots: DataFrame, versions: list[int]) -> DataFrame:
-    """The change feed that leads from an empty table through ``versions``, all compared in one join."""
-    new = keyed_rows(snapshots).withColumnRenamed("table_version", VERSION)
+    """The change feed that leads from an empty table through ``versions``, all compared in one shuffle."""
+    new = snapshots.dropna(subset=["id"]).withColumnRenamed("table_version", VERSION)
     ladder = F.lit(versions).cast("array<bigint>")
     next_version = F.get(ladder, F.array_position(ladder, F.col(VERSION)).cast("int"))
     old = new.withColumn(VERSION, next_version).dropna(subset=[VERSION])

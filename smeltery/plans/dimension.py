@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from smeltery.operators.scd import Type2, merge_type2
 from smeltery.operators.sizing import reusable
 from smeltery.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Dimension:
     """Every write is one commit, clustered by the current flag and the key.
@@ -54,6 +57,7 @@ class Dimension:
         """
         position = to_micros(run_time) if position is None else position
         if self.table.reached(position):
+            log.info("%s already has the run at %s or a later one; nothing is merged", self.table.path, run_time)
             return
         staged = reusable(staged)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery import files
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.joins import skew_join
 from smeltery.operators.layout import cluster
@@ -21,8 +23,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32):
-        # The keys are stored with the schema, so that ``read_table`` needs only the path.
-        self.log = Table(spark, path, f"{schema}, _position bigint, _live boolean COMMENT '{','.join(keys)}'")
+        self.log = Table(spark, path, f"{schema}, _position bigint, _live boolean")
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -35,23 +36,29 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, position: int, deleted: Column | None = None) -> None:
         """Upsert ``changes``, or delete their keys where ``deleted`` holds. Given both, the upsert wins."""
+        if not files.exists(self.log.spark, _keys_file(self.log.path)):
+            files.publish_text(self.log.spark, _keys_file(self.log.path), json.dumps(self.keys))
         live = F.lit(True) if deleted is None else ~deleted.eqNullSafe(True)
         self.log.append(changes.withColumns({"_position": F.lit(position), "_live": live}), position=position)
         if len(self.log.head().folders) >= self.compact_after:
             self.log.replace(cluster(_latest(self.log.read(), self.keys), self.keys[:1]))
 
     def exchange(self, old: DataFrame, new: DataFrame, position: int) -> None:
-        """Delete the rows ``old`` and put ``new`` in their place, in one commit."""
-        changes = new.unionByName(old.withColumn("_old", F.lit(True)), allowMissingColumns=True)
+        """Delete the keys of ``old`` and put ``new`` in their place, in one commit."""
+        changes = new.unionByName(old.select(*self.keys, F.lit(True).alias("_old")), allowMissingColumns=True)
         self.merge(changes, position, deleted=F.col("_old"))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of any table that a job has written, keyed or not."""
     rows = Table(spark, path).read()
-    if "_live" not in rows.columns:
+    if not files.exists(spark, _keys_file(path)):
         return rows
-    return _latest(rows, rows.schema["_live"].metadata["comment"].split(",")).drop("_position", "_live")
+    return _latest(rows, json.loads(files.read_text(spark, _keys_file(path)))).drop("_position", "_live")
+
+
+def _keys_file(path: str) -> str:
+    return f"{path}/_keys.json"
 
 
 def _latest(entries: DataFrame, keys: Sequence[str]) -> DataFrame:

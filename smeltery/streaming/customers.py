@@ -11,6 +11,7 @@ from smeltery.functions.times import utc_midnight
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.history import build_history
 from smeltery.operators.joins import skew_join
+from smeltery.operators.sizing import reusable
 from smeltery.plans.customers.dimension_runs import PROFILE_VERSIONS
 from smeltery.plans.customers.staging import PROFILE_DETAILS, profile_hash
 from smeltery.sources.datasets import SCHEMAS, load
@@ -48,7 +49,9 @@ class CustomerHistory:
             profile_hash().alias("row_hash"),
             utc_midnight("regis_date").alias("effective_from"),
         )
-        self.dimension.exchange(self.dimension.read(touching=touched), build_history(dated, PROFILE_VERSIONS), batch_id)
+        # Every stored version starts at one of these records, so the dimension need not be read.
+        starts = reusable(dated)
+        self.dimension.exchange(starts, build_history(starts, PROFILE_VERSIONS), batch_id)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ SESSION_FIELDS = ("event_id", "event_time", "event_type", "session_id")
 class CartTracker:
     """Each session's first cart, until it is purchased, abandoned or has had neither for ``REACH``."""
 
+    COLUMNS = ("session_id", "event_time", "event_type")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         event = "session_id string, event_time timestamp, event_type string"
@@ -45,7 +47,7 @@ class CartTracker:
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """``events`` is a stream of typed clickstream events."""
-        return for_each_batch(events.select(*self.cart_events.schema.names), self.verdicts, self._take_in)
+        return for_each_batch(events.select(*self.COLUMNS), self.verdicts, self._take_in)
 
     def read(self) -> DataFrame:
         """Each cart's ``state``. Time-outs follow from the stream's clock, so they need no write.
@@ -145,7 +147,7 @@ class VisitCutter:
 def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart as purchased, abandoned, timed out or still open, after consuming the clickstream."""
     job = CartTracker(spark, scratch_folder(spark, "carts"))
-    replay(load(spark, data_dir, "clickstream_events"), stored_order(), job.writer)
+    replay(load(spark, data_dir, "clickstream_events").select(*job.COLUMNS), stored_order(), job.writer)
     return job.read()
 
 

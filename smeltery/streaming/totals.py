@@ -46,6 +46,7 @@ class PaymentWindows:
 class CategoryTrend:
     """Clicks, carts and purchases per category in one-hour ``windows`` that start every quarter hour."""
 
+    COLUMNS = ("event_id", "event_time", "event_type", "product_category")
     COUNTS = {"product_clicks": "product_click", "carts": "add_to_cart", "purchases": "purchase"}
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,9 +55,8 @@ class CategoryTrend:
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """``events`` is a stream of typed clickstream events."""
-        counted = events.filter(is_type(*self.COUNTS.values()))
-        narrow = counted.select("event_id", "event_time", "event_type", "product_category")
-        return for_each_first_copy(narrow, ["event_time"], self.windows, self._add)
+        counted = events.select(*self.COLUMNS).filter(is_type(*self.COUNTS.values()))
+        return for_each_first_copy(counted, ["event_time"], self.windows, self._add)
 
     def _add(self, events: DataFrame, batch_id: int) -> None:
         amounts = events.select(
@@ -100,7 +100,7 @@ def stream_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows per product category, after consuming the clickstream."""
     job = CategoryTrend(spark, scratch_folder(spark, "category-trend"))
-    replay(load(spark, data_dir, "clickstream_events"), stored_order(), job.writer)
+    replay(load(spark, data_dir, "clickstream_events").select(*job.COLUMNS), stored_order(), job.writer)
     return job.windows.read()
 
 

@@ -26,7 +26,7 @@ FEED = f"{TABLE}, _change_type string, _commit_version bigint"
 
 def test_kinds_of_entry(spark):
     old = frame(spark, TABLE, [(1, "a", None), (2, "b", None), (3, None, None)])
-    new = frame(spark, TABLE, [(1, "a", None), (2, "b", ""), (4, None, None)])
+    new = frame(spark, TABLE, [(1, "a", None), (1, None, "x"), (2, "b", ""), (4, None, None)])
     entries = [(2, "b", None, PREIMAGE), (2, "b", "", POSTIMAGE), (3, None, None, DELETE), (4, None, None, INSERT)]
     assert_rows(diff(old, new, ["id"]), entries)
 
