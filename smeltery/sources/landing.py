@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from smeltery.functions.cells import parse_cell
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
+# A stream takes a backlog of text files in batches that a cluster can cache. Other readers ignore the limit.
+TEXT_FILES = {"recursiveFileLookup": True, "maxBytesPerTrigger": "512g"}
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -28,7 +30,7 @@ def read_csv(reader: Reader, folder: str, schema: str) -> DataFrame:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     cells = (
         reader.schema(", ".join(f"`{name}` string" for name in [*types, "_ragged_line"]))
-        .options(header=True, recursiveFileLookup=True, columnNameOfCorruptRecord="_ragged_line", **CSV_DIALECT)
+        .options(header=True, columnNameOfCorruptRecord="_ragged_line", **CSV_DIALECT, **TEXT_FILES)
         .csv(folder)
     )
     parsed = cells.select(
@@ -43,7 +45,7 @@ def read_csv(reader: Reader, folder: str, schema: str) -> DataFrame:
 
 def read_lines(reader: Reader, folder: str) -> DataFrame:
     """Every line under ``folder`` that is not blank: ``file_name`` and ``line``."""
-    lines = reader.option("recursiveFileLookup", True).text(folder)
+    lines = reader.options(**TEXT_FILES).text(folder)
     filled = lines.filter(F.col("value").rlike(r"\S"))
     return filled.select(_file_name().alias("file_name"), F.col("value").alias("line"))
 

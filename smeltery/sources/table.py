@@ -126,8 +126,11 @@ class Table:
         """Drop one partition and add ``rows``, which may belong to any, in one commit."""
         self._commit(rows, lambda folder: not folder.endswith(f"={value}"), position)
 
+    def _schema_at(self, commit: Commit) -> StructType | None:
+        return self.schema or (commit.schema and StructType.fromJson(commit.schema))
+
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        schema = self.schema or (commit.schema and StructType.fromJson(commit.schema))
+        schema = self._schema_at(commit)
         if not schema:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if not folders:
@@ -147,15 +150,16 @@ class Table:
         if head.reached(position):
             log.info("%s already has position %s; nothing is written", self.path, position)
             return
-        if self.schema:
-            rows = rows.select(*self.schema.names).to(self.schema)
+        kept = list(filter(keeps, head.folders))
+        schema = self._schema_at(head) if kept else self.schema
+        if schema:
+            rows = rows.select(*schema.names).to(schema.toNullable())
         number, partition_by = head.number + 1, self.partition_by or head.partition_by
         added = self._write(rows, f"write={number}-{uuid.uuid4().hex[:8]}", partition_by)
         if gate:
             gate()
-        folders = [*filter(keeps, head.folders), *added]
         position = head.position if position is None else position
-        self._publish(Commit(number, folders, added, rows.schema.jsonValue(), partition_by, position))
+        self._publish(Commit(number, [*kept, *added], added, rows.schema.jsonValue(), partition_by, position))
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> list[str]:
         target = f"{self.path}/{folder}"

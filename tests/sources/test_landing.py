@@ -33,7 +33,7 @@ def test_blank_lines_are_skipped(spark, tmp_path):
 
 
 def test_a_long_file_lands_in_pieces_without_losing_a_line(spark, tmp_path):
-    name = "_2026/a b=c:%20.csv"
+    name = "_2026/a b=c:%20 é李.csv"
     content = [(0, "shop", name, number, line) for number, line in enumerate(["id,name,price", *LINES], 1)]
     archive = frame(spark, "delivery int, folder string, file_name string, line_no bigint, line string", content[::-1])
     assert list(replay_files(archive, str(tmp_path), F.lit("id,name,price"), lines_per_piece=2)) == [0]

@@ -46,6 +46,15 @@ def test_a_table_can_be_replaced_from_itself_while_old_readers_go_on(spark, tabl
     assert_rows(before, numbers(0, 1))
 
 
+def test_appended_rows_must_have_the_stored_columns(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1))
+    table.append(frame(spark, "note string, id int", [("unused", None)]))
+    with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
+        table.append(spark.range(1).toDF("other"))
+    assert_rows(table.read(), numbers(0, None))
+
+
 def test_a_repeated_position_is_skipped(spark, table):
     for position in (0, 0, 1, 2, 1):
         Table(spark, table.path).append(spark.range(position, position + 1), position=position)
