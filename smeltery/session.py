@@ -32,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the smaller side is this small, a join need not sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark averages shuffle block sizes, which hides skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A job that runs several times plans more stages than the default of 100 keeps compiled.

@@ -14,7 +14,7 @@ from smeltery.functions.cells import parse_cell
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
 # A stream takes a backlog of text files in batches that a cluster can cache. Other readers ignore the limit.
-TEXT_FILES = {"recursiveFileLookup": True, "maxBytesPerTrigger": "512g"}
+TEXT_FILES = {"recursiveFileLookup": True, "maxBytesPerTrigger": 512 * 2**30}
 
 Reader = DataFrameReader | DataStreamReader
 

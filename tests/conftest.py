@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from smeltery.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.tied_tables import write_tied_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -58,6 +59,11 @@ def odd_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(f"{data_root}/sf0.001", tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def tied_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tied_tables(f"{data_root}/sf0.001", tmp_path_factory.mktemp("tied"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_tables(f"{data_root}/sf0.001", tmp_path_factory.mktemp("empty"))

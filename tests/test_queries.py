@@ -1,4 +1,4 @@
-"""Every ready-made query against its SQL: on the sample tables, on odd ones and on empty ones."""
+"""Every ready-made query against its SQL: on the sample tables, and on odd, tied and empty ones."""
 
 from __future__ import annotations
 
@@ -140,7 +140,12 @@ WITHOUT_SQL = (
     traffic.approx_distinct_visitors,
 )
 
-SETUPS = {"sample": ("spark", "sample_dir"), "odd": ("large", "odd_dir"), "empty": ("large", "empty_dir")}
+SETUPS = {
+    "sample": ("spark", "sample_dir"),
+    "odd": ("large", "odd_dir"),
+    "tied": ("spark", "tied_dir"),
+    "empty": ("large", "empty_dir"),
+}
 CASES = [(setup, query) for setup in SETUPS for query in SQL] + [("empty", query) for query in WITHOUT_SQL]
 
 
