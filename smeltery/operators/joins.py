@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import MICROSECOND
-from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, reusable, slice_sample
+from smeltery.operators.sizing import SAMPLES_PER_SLICE, fits_broadcast, is_small, reusable, slice_sample
 from smeltery.operators.windows import SplitWindow, first_after, last_before
 
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
@@ -27,7 +27,7 @@ def skew_join(
     """
     if how not in _LEFT_PRESERVING:
         raise ValueError(f"salting would repeat the unmatched right rows of a {how} join")
-    if is_small(right):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
     measured = left if like is None else like
     hot = {} if is_small(measured) else _hot_hashes_by_salts(measured, keys)

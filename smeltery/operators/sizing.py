@@ -7,6 +7,7 @@ partitions alone, never on the data. A sample only steers where rows go; it neve
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.files import scratch_folder
@@ -23,9 +24,13 @@ def is_small(rows: DataFrame) -> bool:
     No key of such a frame can overload a task, so measuring it would cost more than it saves.
     This looks at file sizes only and starts no job.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())) <= limit
+    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size())) <= _broadcast_limit(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame ``is_small``, or Spark's estimate of just the columns it uses is within the same limit."""
+    return is_small(rows) or _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -66,6 +71,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) or _only_reads_files(rows) else materialize(rows)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _only_reads_files(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter"):

@@ -33,8 +33,8 @@ def read_csv(reader: Reader, folder: str, schema: str) -> DataFrame:
         .options(header=True, columnNameOfCorruptRecord="_ragged_line", **CSV_DIALECT, **TEXT_FILES)
         .csv(folder)
     )
-    parsed = cells.select(
-        _file_name().alias("file_name"),
+    parsed = _with_file_name(cells).select(
+        "file_name",
         F.struct(*cells.columns).alias("_cells"),
         *[parse_cell(F.col(name), data_type).alias(name) for name, data_type in types.items()],
     )
@@ -47,7 +47,7 @@ def read_lines(reader: Reader, folder: str) -> DataFrame:
     """Every line under ``folder`` that is not blank: ``file_name`` and ``line``."""
     lines = reader.options(**TEXT_FILES).text(folder)
     filled = lines.filter(F.col("value").rlike(r"\S"))
-    return filled.select(_file_name().alias("file_name"), F.col("value").alias("line"))
+    return _with_file_name(filled).select("file_name", F.col("value").alias("line"))
 
 
 def read_parquet(reader: Reader, folder: str, schema: StructType | str) -> DataFrame:
@@ -55,15 +55,20 @@ def read_parquet(reader: Reader, folder: str, schema: StructType | str) -> DataF
     return reader.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def _file_name() -> Column:
-    """The name of a row's file. A large file may land in pieces inside a folder ``file_name=<name>``."""
-    path = F.col("_metadata.file_path")
-    pieces_of = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+def _with_file_name(rows: DataFrame) -> DataFrame:
+    """Add the name of a row's file. A large file may land in pieces, as ``file_name=<name>/<piece>/<any file>``."""
+    path_end, name = F.col("_path_end"), F.col("file_name")
+    is_piece = path_end.startswith("file_name=")
+    pieces_of = F.substring_index(F.substring_index(path_end, "/", 1), "=", -1)
     # Paths are URIs, and Spark escapes a partition value once more inside them.
-    return F.when(path.contains("/file_name="), _unescape(_unescape(pieces_of))).otherwise(
-        _unescape(F.col("_metadata.file_name"))
+    unescaped = _unescape(F.when(is_piece, _unescape(name)).otherwise(name))
+    return (
+        rows.withColumn("_path_end", F.substring_index("_metadata.file_path", "/", -3))
+        .withColumn("file_name", F.when(is_piece, pieces_of).otherwise(F.col("_metadata.file_name")))
+        .withColumn("file_name", F.when(name.contains("%"), unescaped).otherwise(name))
+        .drop("_path_end")
     )
 
 
 def _unescape(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
