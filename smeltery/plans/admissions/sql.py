@@ -29,8 +29,8 @@ entries AS (
 ),
 staged AS (
     SELECT *, {_PATIENT_HASH} AS row_hash FROM entries WHERE {ADDS} AND patient_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY start_version, patient_id
-          ORDER BY admission_time DESC, {_LAST_ENTRY_FIRST}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY start_version, patient_id ORDER BY admission_time DESC, {_LAST_ENTRY_FIRST}) = 1
 ),
 opened AS (
     SELECT * FROM staged
@@ -58,8 +58,8 @@ ASOF JOIN (SELECT patient_id, start_version, surrogate_key AS patient_sk, run_ti
 
 DIM_DEPARTMENT_UPSERT = f"""
 WITH {_RUNS}
-SELECT row_number() OVER (ORDER BY min(start_version), department NULLS FIRST,
-      hospital_id NULLS FIRST) AS department_sk,
+SELECT row_number() OVER (ORDER BY min(start_version), department NULLS FIRST, hospital_id NULLS FIRST)
+           AS department_sk,
        department, hospital_id, min(_commit_version) AS first_version
 FROM entries WHERE {ADDS} GROUP BY department, hospital_id"""
 

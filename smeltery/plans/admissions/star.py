@@ -22,6 +22,7 @@ from smeltery.plans.admissions.feed import (
     STARTING_VERSION,
     VERSIONS_PER_RUN,
     Run,
+    next_version,
     patient_hash,
     pending_runs,
     stay_hours,
@@ -62,12 +63,13 @@ class AdmissionStar:
         """Load each patient's latest admission since ``starting_version`` in a single run.
 
         Entries of every kind count, so a deleted admission can be a patient's latest; its fact
-        says so in ``_change_type``. Without a new version in the feed nothing is written.
+        says so in ``_change_type``. Versions that an earlier run has loaded are not read again.
         """
-        entries = since(feed, starting_version)
+        first_version = max(starting_version, next_version(self.facts))
+        entries = since(feed, first_version)
         last_version = entries.agg(F.max(VERSION)).first()[0]
-        if last_version is not None and not self.facts.reached(last_version):
-            self.write(latest_admissions(entries), Run(starting_version, last_version, run_time))
+        if last_version is not None:
+            self.write(latest_admissions(entries), Run(first_version, last_version, run_time))
 
     def resume(
         self, feed: DataFrame, starting_version: int = STARTING_VERSION, versions_per_run: int = VERSIONS_PER_RUN

@@ -28,13 +28,13 @@ CLICKSTREAM_SILVER_CLEAN = f"""
 WITH {CLICKS},
 offered AS (
     SELECT *, CASE WHEN coalesce(product_id, '') = ''
-    AND event_type IN ('add_to_cart', 'checkout_start', 'purchase', 'cart_abandon')
+                    AND event_type IN ('add_to_cart', 'checkout_start', 'purchase', 'cart_abandon')
                    THEN last_value(CASE WHEN event_type = 'product_click' THEN nullif(product_id, '') END IGNORE NULLS)
                         OVER ({_IN_SESSION}) END AS filler
     FROM clicks
 )
-SELECT * EXCLUDE (filler) REPLACE (coalesce(nullif(product_id, ''), filler) AS product_id,
-      round(price * quantity, 2) AS total_value),
+SELECT * EXCLUDE (filler)
+         REPLACE (coalesce(nullif(product_id, ''), filler) AS product_id, round(price * quantity, 2) AS total_value),
        filler IS NOT NULL AS product_filled
 FROM offered"""
 
@@ -42,8 +42,8 @@ SESSION_FUNNEL = """
 WITH seen AS (SELECT list(DISTINCT event_type) AS types FROM clickstream_events GROUP BY session_id),
 steps AS (
     SELECT *, list(step) OVER (ORDER BY step_no) AS needed
-    FROM (VALUES (1, 'page_view'), (2, 'product_click'), (3, 'add_to_cart'), (4, 'checkout_start'),
-          (5, 'purchase')) s (step_no, step)
+    FROM (VALUES (1, 'page_view'), (2, 'product_click'), (3, 'add_to_cart'), (4, 'checkout_start'), (5, 'purchase'))
+        s (step_no, step)
 ),
 counts AS (SELECT step_no, step, (SELECT count(*) FROM seen WHERE list_has_all(types, needed)) AS sessions FROM steps)
 SELECT *, sessions / nullif(lag(sessions) OVER (ORDER BY step_no), 0) AS share_of_previous,
@@ -87,7 +87,7 @@ SELECT own.session_id, step, required_step, own.first_at AS step_at, needed.firs
 FROM firsts own
 JOIN (VALUES ('product_click', 'page_view'), ('add_to_cart', 'product_click'), ('checkout_start', 'add_to_cart'),
              ('cart_abandon', 'add_to_cart'), ('purchase', 'checkout_start')) rules (step, required_step)
-                   ON step = own.event_type
+    ON step = own.event_type
 LEFT JOIN firsts needed ON needed.session_id = own.session_id AND needed.event_type = required_step
 WHERE needed.first_at IS NULL OR needed.first_at > own.first_at"""
 

@@ -199,8 +199,8 @@ FROM (
     UNION ALL SELECT 'current', * FROM stored_dim_customer WHERE is_current
 )
 WHERE customer_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY view_name, customer_id
-      ORDER BY effective_from DESC, {_STORED_PRECEDENCE}) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY view_name, customer_id ORDER BY effective_from DESC, {_STORED_PRECEDENCE}) = 1"""
 
 DIM_CUSTOMER_INTEGRITY_AUDIT = """
 WITH paired AS (
@@ -267,8 +267,8 @@ FROM compared WHERE later IS NOT NULL AND (NOT stays OR differs_from_next)"""
 CUSTOMER_HISTORY_FROM_SNAPSHOTS = f"""
 WITH {_SNAPSHOTS},
 numbered AS (
-    SELECT *, count(*) FILTER (NOT was_there OR differs_from_last) OVER (PARTITION BY id
-          ORDER BY table_version) AS stretch
+    SELECT *,
+           count(*) FILTER (NOT was_there OR differs_from_last) OVER (PARTITION BY id ORDER BY table_version) AS stretch
     FROM compared
 )
 SELECT id, name, city, min(table_version) OVER (PARTITION BY id, stretch) AS from_version, later AS to_version,

@@ -45,12 +45,14 @@ class SalesLayers:
 
     def refresh(self, landing: str) -> None:
         """Rebuild each layer from the one below it."""
+        self._require_mode(incremental=False)
         side_by_side(self.spark, *[partial(self.load_bronze, landing, folder) for folder in FOLDERS])
         self.silver.replace(flat_sales(Bronze.by_name(lambda folder: self.bronze[folder].read())))
         self.gold.replace(daily_revenue(self.silver.read(), total_value()))
 
     def incremental_refresh(self, landing: str) -> DataStreamWriter:
         """A stream that appends newly landed files to bronze and adds the sales they complete to gold."""
+        self._require_mode(incremental=True)
         streams = [
             read_csv(self.spark.readStream, f"{landing}/{folder}", schema).withColumn("folder", F.lit(folder))
             for folder, schema in FOLDERS.items()
@@ -58,6 +60,12 @@ class SalesLayers:
         landed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
         return for_each_batch(landed, self.gold, self._take_in)
 
+    def _require_mode(self, incremental: bool) -> None:
+        """A rebuild takes in files that the stream does not know of, and would later count again."""
+        for table in self.bronze.values():
+            if table.exists() and table.reached(0) != incremental:
+                raise ValueError(f"{table.path} is kept by {'full' if incremental else 'incremental'} refreshes")
+
     def _take_in(self, landed: DataFrame, batch_id: int) -> None:
         with cached(landed) as rows:
             appends = [

@@ -52,7 +52,7 @@ class QualityLayers:
         """Rebuild all layers, or raise ``ExpectationFailed`` and leave the failing one as it was.
 
         Duplicates are removed before the rules apply, so an order whose latest copy is invalid is
-        lost; ``validated_sales`` does it the other way round. The counts are recorded either way.
+        lost; ``validated_sales`` validates first instead. The counts are recorded even if the run fails.
         """
         self.inspections.clear()
         try:

@@ -168,8 +168,8 @@ FROM offers o ASOF LEFT JOIN (SELECT * FROM offers WHERE failed_rows = 0) good O
 
 ORDERS_ONE_PER_ID = """
 SELECT *, count(*) OVER (PARTITION BY order_id) AS copies FROM shop_orders
-QUALIFY row_number() OVER (PARTITION BY order_id
-      ORDER BY order_date DESC, quantity DESC, customer_id DESC, product_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY order_date DESC, quantity DESC, customer_id DESC, product_id DESC) = 1"""
 
 ORDER_ID_CONFLICTS = """
 SELECT order_id, count(*) AS copies, count(DISTINCT (customer_id, product_id, quantity, order_date)) AS variants,

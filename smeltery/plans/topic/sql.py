@@ -75,9 +75,8 @@ FROM topic_messages LEFT JOIN top_keys USING (partition_no) GROUP BY partition_n
 TOPIC_LATE_EVENTS = f"""
 WITH {TOPIC_EVENTS}
 SELECT partition_no, msg_offset, event_id, event_time,
-       max(event_time) OVER (PARTITION BY partition_no ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING
-             AND 1 PRECEDING)
-           AS newest_seen,
+       max(event_time) OVER (PARTITION BY partition_no ORDER BY msg_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen,
        (epoch_us(newest_seen) - epoch_us(event_time)) / 1e6 AS behind_seconds,
        (epoch_us(enqueued_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
 FROM delivered QUALIFY behind_seconds > 600"""

@@ -28,6 +28,8 @@ def for_each_batch(
 
     @temporary_scratch()
     def run(batch: DataFrame, batch_id: int) -> None:
+        if table.reached(batch_id + 1):
+            raise ValueError(f"{table.path} is ahead of its checkpoint, so new batches would be skipped")
         if table.reached(batch_id):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()

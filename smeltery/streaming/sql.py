@@ -78,8 +78,9 @@ QUALIFY row_number() OVER (PARTITION BY c.event_id ORDER BY p.event_time, p.even
 STREAM_SESSION_VISITS = f"""
 WITH {TOPIC_EVENTS},
 paced AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY session_id
-          ORDER BY event_time) + INTERVAL 30 MINUTES AS resumes
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY session_id ORDER BY event_time) + INTERVAL 30 MINUTES
+               AS resumes
     FROM first_delivered WHERE session_id IS NOT NULL
 )
 SELECT session_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS event_count,

@@ -63,6 +63,13 @@ def test_a_second_load_of_the_same_feed_appends_no_fact(spark, feed, tmp_path):
     assert by_key(star.facts.read(), "patient_id", "_change_type") == {1: INSERT, 2: DELETE, None: INSERT}
 
 
+def test_a_load_of_a_grown_feed_appends_only_what_is_new(spark, feed, tmp_path):
+    star = AdmissionStar(spark, str(tmp_path))
+    star.load(feed.filter("_commit_version <= 1"), 0, utc("2026-03-01"))
+    star.load(feed, 0, utc("2026-03-02"))
+    assert_rows(star.facts.read().select("patient_id", "_commit_version"), [(None, 0), (1, 1), (2, 1), (1, 2)])
+
+
 @pytest.mark.parametrize("versions_per_run", [1, 20])
 def test_merged_facts_do_not_depend_on_the_runs(spark, feed, tmp_path, versions_per_run):
     tables = AdmissionFacts(spark, str(tmp_path))

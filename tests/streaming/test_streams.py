@@ -4,6 +4,7 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from smeltery.sources.datasets import SCHEMAS
 from smeltery.streaming.customers import CustomerHistory
@@ -77,6 +78,17 @@ def test_no_capture_file_is_loaded_twice(spark, tmp_path):
     assert_rows(job.quarantine.read(), [(name, "starting up", "not_object") for name in "ab"])
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_skip_batches(spark, tmp_path):
+    folder = tmp_path / "captures"
+    folder.mkdir()
+    job = CaptureIngest(spark, f"{tmp_path}/job")
+    for name in ("a", "b"):
+        (folder / name).write_bytes(message(0, name)[-1])
+        catch_up(spark, job.writer(str(folder)))
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        catch_up(spark, job.writer(str(folder)).option("checkpointLocation", f"{tmp_path}/fresh"))
+
+
 @pytest.mark.parametrize("horizon", [None, "30 days"])
 def test_only_the_first_delivery_reaches_silver(consume, horizon):
     batches = [

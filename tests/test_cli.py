@@ -48,12 +48,14 @@ def test_query(run, written, data):
     assert_same_table(written("result").toArrow(), run_sql(data, GOLD_DAILY_SALES))
 
 
-@pytest.mark.parametrize("flag", ["", "--incremental"])
-def test_sales_layers(run, written, tmp_path, flag):
+@pytest.mark.parametrize(("flag", "other_flag"), [("", "--incremental"), ("--incremental", "")])
+def test_sales_layers_stay_in_one_mode(run, written, tmp_path, flag, other_flag):
     for folder, line in {"orders": "1,1,1,3,2026-01-05", "customers": "1,Ana,Faro", "products": "1,Pen,home,2"}.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "1.csv").write_text(f"header\n{line}\n")
     run("sales-layers --landing {out} --root {out}/layers " + flag)
+    with pytest.raises(ValueError, match="is kept by"):
+        run("sales-layers --landing {out} --root {out}/layers " + other_flag)
     assert_rows(written("layers/gold/daily_sales").drop("date"), [(2026, 1, 6)])
 
 
@@ -74,13 +76,14 @@ def test_merge_customers(run, written, mode):
 
 
 def test_repairing_in_place_and_optimizing_keep_the_rows(run, written, data, capsys):
-    run("repair-customers --source {data}/stored_dim_customer.parquet --target {out}/dim")
+    for _ in range(2):
+        run("repair-customers --source {data}/stored_dim_customer.parquet --target {out}/dim")
     run("repair-customers --source {out}/dim --target {out}/dim")
     run("optimize --target {out}/dim --by customer_id effective_from")
     assert_same_table(written("dim").toArrow(), run_sql(data, DIM_CUSTOMER_HISTORY_REPAIR))
     null_keys = run_sql(data, "SELECT * FROM stored_dim_customer WHERE customer_id IS NULL")
     assert_same_table(written("dim/_null_keys").toArrow(), null_keys)
-    assert capsys.readouterr().out.count("/dim/write=") == 2
+    assert capsys.readouterr().out.count("/dim/write=") == 3
 
 
 def test_record_changes(run, written, data):
