@@ -16,6 +16,7 @@ from smeltery.session import storage_settings
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 25
+BYTES_PER_PARTITION = 32 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -24,8 +25,7 @@ def is_small(rows: DataFrame) -> bool:
     No key of such a frame can overload a task, so measuring it would cost more than it saves.
     This looks at file sizes only and starts no job.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size())) <= _broadcast_limit(rows)
+    return _input_bytes(rows) <= _broadcast_limit(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,6 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if a frame cannot fill them, but still one for each core."""
+    spark = rows.sparkSession
+    useful = max(_input_bytes(rows) // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(useful, shuffle_partitions(spark))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """The rows in no more tasks than a shuffle has, without shuffling them.
 
@@ -75,6 +82,11 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
+
+
 def _estimated_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

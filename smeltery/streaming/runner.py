@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.files import scratch_folder, temporary_scratch
+from smeltery.operators.sizing import partitions_for
 from smeltery.session import storage_settings
 from smeltery.sources.landing import read_parquet
 from smeltery.sources.replay import replay_rows
@@ -16,6 +18,9 @@ from smeltery.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = Lock()
+
 
 def for_each_batch(
     stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append"
@@ -50,10 +55,19 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start or resume a stream, process all that has arrived, and stop."""
-    with storage_settings(spark):
-        query = writer.trigger(availableNow=True).start()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
+    """Start or resume a stream, process all that has arrived, and stop.
+
+    Its first start fixes the ``partitions`` of its state for good, by default at the session's
+    shuffle partitions. Each is a database of its own, and Spark never merges small ones.
+    """
+    with _starting, storage_settings(spark):
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
     try:
         query.awaitTermination()
     finally:
@@ -67,4 +81,4 @@ def replay(archive: DataFrame, arrival: Column, job: Callable[[DataFrame], DataS
     inbox = scratch_folder(spark, "inbox")
     writer = job(read_parquet(spark.readStream, inbox, archive.schema))
     for _ in replay_rows(archive, arrival, inbox):
-        catch_up(spark, writer)
+        catch_up(spark, writer, partitions_for(archive))

@@ -6,11 +6,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from smeltery.sources.datasets import SCHEMAS
+from smeltery.sources.datasets import SCHEMAS, load
 from smeltery.streaming.customers import CustomerHistory
 from smeltery.streaming.dedup import FirstDeliveries
 from smeltery.streaming.ingest import CaptureIngest, TopicIngest
-from smeltery.streaming.runner import catch_up
+from smeltery.streaming.runner import catch_up, replay
 from smeltery.streaming.sales import SalesRouter
 from smeltery.streaming.sessions import CartTracker, CheckoutMatcher, VisitCutter
 from smeltery.streaming.totals import CategoryTrend, DepartmentTotals, PaymentWindows
@@ -192,3 +192,12 @@ def test_each_sale_is_routed_once(spark, consume):
     assert_rows(job.fraud.read().select("quantity"), [(101,)])
     assert by_key(job.quarantine.read(), "quantity", "failed_rules") == {0: "valid_quantity"}
     assert_rows(job.totals.read().drop("date"), [("clean", 2, 202), ("fraud", 1, 202), ("dropped", 1, 0)])
+
+
+def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tied_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    settings, feed = session.conf.getAll, load(session, tied_dir, "patient_feed")
+    replay(feed, feed["_commit_version"], DepartmentTotals(session, str(tmp_path)).writer)
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == settings
