@@ -3,42 +3,53 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import MICROSECOND
-from smeltery.operators.sizing import SAMPLES_PER_SLICE, fits_broadcast, is_small, reusable, slice_sample
+from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, reusable, slice_sample, will_broadcast
 from smeltery.operators.windows import SplitWindow, first_after, last_before
 
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``left.join(right, keys, how)``, by broadcast if ``right`` is small, else with the hot keys of ``left`` salted.
+    """``left.join(right, keys, how)``, with the hot keys of ``left`` salted unless Spark will broadcast ``right``.
 
     A hot key's left rows are spread over several tasks, in proportion to its size, and only its
     own right rows are copied to each. A null key can be hot too. ``like`` is a cheaper frame with
     the key spread of ``left``, to sample in its place.
+
+    The salt is a hash of the row's ``spread_by`` columns, by default all, so a retried task deals
+    rows alike and filters still reach the scan. Rows equal in all of them are left to Spark's own
+    splitting of skewed partitions.
     """
     if how not in _LEFT_PRESERVING:
         raise ValueError(f"salting would repeat the unmatched right rows of a {how} join")
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys), how)
     measured = left if like is None else like
-    hot = {} if is_small(measured) else _hot_hashes_by_salts(measured, keys)
+    hot = {} if will_broadcast(right) or is_small(measured) else _hot_hashes_by_salts(measured, keys)
     if not hot:
         return left.join(right, list(keys), how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
-    salts = F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()], F.lit(1))
-    # Unlike a random number, a row's partition is the same when a lost task runs again.
-    spread = left.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    row_hash = F.xxhash64(*(spread_by or [f"`{name}`" for name, data_type in left.dtypes if "map<" not in data_type]))
+
+    def if_hot(value: Callable[[int], Column | int]) -> Column:
+        return F.coalesce(*[F.when(key_hash.isin(hashes), value(salts)) for salts, hashes in hot.items()], F.lit(0))
+
+    spread = left.withColumn("_salt", if_hot(lambda salts: F.pmod(row_hash, F.lit(salts)).cast("int")))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), if_hot(lambda salts: salts - 1))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,30 +7,39 @@ partitions alone, never on the data. A sample only steers where rows go; it neve
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.files import scratch_folder
-from smeltery.session import storage_settings
+from smeltery.session import STORAGE_SETTINGS, storage_settings
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 25
 BYTES_PER_PARTITION = 32 * 2**20
+DECODED_BYTES_PER_TASK = 64 * 2**20
+
+# Once a frame is stored, the shuffle files that led to it only take up disk.
+_MATERIALIZE_SETTINGS = {**STORAGE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether one task could hold all that a frame reads, so that none of its keys can overload one.
 
-    No key of such a frame can overload a task, so measuring it would cost more than it saves.
-    This looks at file sizes only and starts no job.
+    The files must be within ``spark.sql.autoBroadcastJoinThreshold``. Since a few megabytes can
+    expand to gigabytes, such files are then read once to see that their rows fit a partition too.
     """
-    return _input_bytes(rows) <= _broadcast_limit(rows)
+    if _input_bytes(rows) > _broadcast_limit(rows):
+        return False
+    return sum(_decoded_bytes(rows.sparkSession, leaf) for leaf in _leaves(rows)) <= DECODED_BYTES_PER_TASK
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame ``is_small``, or Spark's estimate of just the columns it uses is within the same limit."""
-    return is_small(rows) or _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of a frame lets it broadcast that side of a join."""
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,7 +77,7 @@ def slice_sample(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the frame to the shared folder, where it outlives any executor."""
     path = f"{scratch_folder(rows.sparkSession, 'frame')}/rows"
-    with storage_settings(rows.sparkSession):
+    with storage_settings(rows.sparkSession, _MATERIALIZE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -82,9 +91,38 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def _leaves(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    return sum(map(_estimated_bytes, _leaves(rows)))
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """One input of a plan. Scans of the same files are equal, so that they are measured once."""
+
+    identity: tuple
+    rows: DataFrame = field(compare=False)
+
+
+def _decoded_bytes(spark: SparkSession, leaf: JavaObject) -> int:
+    if leaf.nodeName() in ("LocalRelation", "Range", "OneRowRelation"):
+        return _estimated_bytes(leaf)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, leaf)
+    rows = DataFrame(dataset, spark)
+    return _measure(_Scan((frozenset(rows.inputFiles()) or rows.semanticHash(), _estimated_bytes(leaf)), rows))
+
+
+@lru_cache(maxsize=256)
+def _measure(scan: _Scan) -> int:
+    widths = [str(8 * len(scan.rows.columns))]
+    for name, data_type in scan.rows.dtypes:
+        if data_type in ("string", "binary") or "<" in data_type:
+            widths.append(f"nvl(octet_length(string(`{name.replace('`', '``')}`)), 0)")
+    return scan.rows.coalesce(1).selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()[0][0]
 
 
 def _estimated_bytes(plan: JavaObject) -> int:

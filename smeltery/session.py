@@ -51,12 +51,12 @@ def build_session(name: str = "smeltery", settings: Mapping[str, str] | None = N
 
 
 @contextmanager
-def storage_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STORAGE_SETTINGS`` that the session has not chosen itself, until the last such block ends."""
+def storage_settings(spark: SparkSession, settings: Mapping[str, str] = STORAGE_SETTINGS) -> Iterator[None]:
+    """Apply those ``settings`` that the session has not chosen itself, until the last such block ends."""
     with _open_blocks_lock:
-        applied = [key for key in STORAGE_SETTINGS if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        applied = [key for key in settings if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
         for key in applied:
-            spark.conf.set(key, STORAGE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
             _open_blocks[spark, key] += 1
     try:
         yield
