@@ -109,3 +109,8 @@ class Words:
         data = self.data.tobytes()
         spans = zip(self.starts[which].tolist(), self.ends[which].tolist())
         return [data[start:end].decode(errors="replace") for start, end in spans]
+
+    def code_points(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How many code points of each of these texts lie before the matching place in ``data``."""
+        continuations, starts = np.flatnonzero(self.data & 0xC0 == 0x80), self.text_starts[texts]
+        return places - starts - (np.searchsorted(continuations, places) - np.searchsorted(continuations, starts))
