@@ -8,9 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import lowest_connected
 from smeltery.operators.components import connected_components
+from smeltery.operators.joins import skew_join
 from smeltery.operators.sizing import materialize
 
 LINKS_PER_TASK = 500_000
@@ -21,11 +23,20 @@ def link_groups(links: DataFrame) -> DataFrame:
 
     Each task first reduces a bounded share of the links to stars, which spares most of the passes.
     """
-    links = materialize(links.toDF("left", "right").dropna())
+    links = materialize(links.toDF("left", "right").filter(F.col("left") != F.col("right")))
     tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
     return connected_components(links.repartition(tasks).mapInArrow(_stars, "left bigint, right bigint"))
 
 
+def lowest_ids(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each node with the ``lowest_id`` in its group, given nodes with an id each and their ``link_groups``."""
+    node, own_id = nodes.columns
+    grouped = nodes.join(groups.toDF(node, "group"), node, "left")
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", node)))
+    lowest = grouped.groupBy("group").agg(F.min(own_id).alias("lowest_id"))
+    return skew_join(grouped, lowest, ["group"]).select(node, "lowest_id")
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if links := [np.stack([batch["left"], batch["right"]]) for batch in batches]:
         nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)

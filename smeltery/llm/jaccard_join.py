@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import document_key
-from smeltery.llm.groups import link_groups
+from smeltery.llm.groups import link_groups, lowest_ids
 from smeltery.llm.shingles import shingle
 from smeltery.operators.joins import skew_join
 from smeltery.operators.sizing import materialize
@@ -52,13 +52,11 @@ def similar_groups(
     least_overlap = math.ceil(share / (1 - share)) if share < 1 else subset_size
     groups = _connect(sets, share, min(subset_size, least_overlap), boundary)
 
-    firsts = members.groupBy("set_id").agg(F.min("key.doc_id").alias("first")).join(groups, "set_id", "left")
-    firsts = materialize(firsts.withColumn("group", F.coalesce("group", "set_id")))
-    names = skew_join(firsts, firsts.groupBy("group").agg(F.min("first").alias("name")), ["group"])
-    return skew_join(members, names.select("set_id", "name"), ["set_id"]).select(
+    names = lowest_ids(members.groupBy("set_id").agg(F.min("key.doc_id").alias("doc_id")), groups)
+    return skew_join(members, names, ["set_id"]).select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("name")).otherwise(F.col("key.doc_id")).alias("component_id"),
+        F.when(F.col("size") > 0, F.col("lowest_id")).otherwise(F.col("key.doc_id")).alias("component_id"),
         "key.text_hash",
     )
 

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.class_lm import ClassModel
-from smeltery.llm.corpus import fold, load
+from smeltery.llm.corpus import fold, load, texts_of
+from smeltery.llm.credentials import PATTERNS, with_secrets
+from smeltery.llm.decontamination import benchmark_matches
 from smeltery.llm.jaccard_join import similar_groups
 from smeltery.llm.packing import pack
 from smeltery.llm.quality import fit_quality
 from smeltery.llm.scoring import text_score
 from smeltery.llm.tokens import token_pieces
 from smeltery.llm.toxicity import fit_toxicity
+from smeltery.llm.vector_dedup import near_duplicate_vectors
 
 CLASSIFIER_TEST_FOLD = 0
 LANGUAGE_MODEL_TEST_FOLD = 1
@@ -32,11 +35,34 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that occur in documents with at most a fifth of their words edited, and where."""
+    return benchmark_matches(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: 5-word shingles, Jaccard similarity 0.8 or more."""
     return similar_groups(load(spark, data_dir, "documents")).drop("text_hash")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, with counts and a digest of those that need no partner."""
+    telling = [pattern.kind for pattern in PATTERNS if not pattern.weak]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return with_secrets(texts_of(load(spark, data_dir, "documents"))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in telling],
+        F.sha2(listed(of_kinds(*telling)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a recurrent network trained on the labels of the training folds."""
     docs = load(spark, data_dir, "documents")
@@ -48,6 +74,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(load(spark, data_dir, "documents"), learnt_quality(spark, data_dir), LEAST_QUALITY)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and its group, among those of its label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens."""
     return packing_manifest(load(spark, data_dir, "documents"))
