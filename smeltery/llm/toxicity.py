@@ -15,19 +15,20 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from smeltery.llm.arrays import bounds_of, owners, ranges, reduce_rows
+from smeltery.llm.arrays import bounds_of, owners, ranges, reduce_rows, runs
 from smeltery.llm.corpus import labelled_sample
 from smeltery.llm.recurrent import Adam, Pass, Weights, sigmoid
+from smeltery.llm.shingles import shingle_sets
 from smeltery.llm.words import Words
 
 WINDOW = 32
 STRIDE = 28
 VECTOR = 8
-GRAM_BITS = 15
+GRAM_BITS = 17
 MAX_VOCABULARY = 2**16
 LEAST_DOCUMENTS = 2
 BLOCK_WINDOWS = 256
-BATCH_WINDOWS = 96
+BATCH_WINDOWS = 64
 NETWORK_RATE = 0.02
 VECTOR_RATE = 1.0
 
@@ -46,7 +47,7 @@ class Reading:
         examples = np.empty(len(self.hashes), np.int64)
         examples[self.codes] = np.arange(len(self.codes))
         self.grams, self.gram_counts = _character_grams(words.data, words.starts[examples], words.ends[examples])
-        self.gram_starts = bounds_of(self.gram_counts)[:-1]
+        self._gram_starts = bounds_of(self.gram_counts)[:-1]
 
         overhang = np.maximum(words.counts - WINDOW, 0)
         self.window_counts = 1 - (-overhang // STRIDE)
@@ -56,6 +57,9 @@ class Reading:
         self.windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts]
         self.windows[np.arange(WINDOW) >= words.counts[text, None]] = -1
 
+    def grams_of(self, codes: np.ndarray) -> np.ndarray:
+        return self.grams[ranges(self._gram_starts[codes], self.gram_counts[codes])]
+
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
@@ -75,7 +79,7 @@ class ToxicityNetwork:
     def window_logits(self, reading: Reading) -> np.ndarray:
         vectors = self.vectors(self.vocabulary.get_indexer(reading.hashes), reading.grams, reading.gram_counts)
         blocks = np.split(reading.windows, range(BLOCK_WINDOWS, len(reading.windows), BLOCK_WINDOWS))
-        return np.concatenate([Pass(self.weights, vectors.take(block.T, 0).mT, block.T >= 0).logits for block in blocks])
+        return np.concatenate([Pass(self.weights, vectors.take(part.T, 0).mT, part.T >= 0).logits for part in blocks])
 
     def vectors(self, entries: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray) -> np.ndarray:
         """The inputs for words with these vocabulary ``entries`` and grams, and a last row of zeros for filling."""
@@ -92,8 +96,8 @@ def fit_toxicity(
     label: str = "toxic",
     *,
     hidden: int = 12,
-    searches: int = 4,
-    steps: int = 150,
+    searches: int = 3,
+    steps: int = 80,
     max_labelled: int = 6000,
     max_bytes: int = 8 * 2**20,
     seed: int = 0,
@@ -109,15 +113,18 @@ def fit_toxicity(
 
 def train(texts: pa.Array, labels: np.ndarray, hidden: int, searches: int, steps: int, seed: int) -> ToxicityNetwork:
     random = np.random.default_rng(seed)
-    reading = Reading(texts)
-    documents, association = _word_statistics(reading, labels)
+    original = _without_copies(texts, labels)
+    reading, labels = Reading(texts.filter(original)), labels[original]
+    text, word = _distinct_pairs(owners(reading.word_counts), reading.codes)
+    association = _association(word, labels[text], len(reading.hashes))
+    documents = np.bincount(word)
     known = np.argsort(-documents, kind="stable")[: min(np.sum(documents >= LEAST_DOCUMENTS), MAX_VOCABULARY)]
-    word_vectors = np.zeros((len(known) + 1, VECTOR), np.float32)
-    word_vectors[:-1, 0] = association[known]
-    gram_vectors = np.zeros((2**GRAM_BITS, VECTOR), np.float32)
+    text, gram = _distinct_pairs(np.repeat(text, reading.gram_counts[word]), reading.grams_of(word))
+    word_vectors, gram_vectors = (np.zeros((rows, VECTOR), np.float32) for rows in (len(known) + 1, 2**GRAM_BITS))
+    word_vectors[:-1, 0], gram_vectors[:, 0] = association[known], _association(gram, labels[text], 2**GRAM_BITS)
     weights = Weights.initial(2 * VECTOR, hidden, random)
-    network = ToxicityNetwork(pd.Index(reading.hashes[known]), word_vectors, gram_vectors, weights)
     weights.output_bias[:] = -1
+    network = ToxicityNetwork(pd.Index(reading.hashes[known]), word_vectors, gram_vectors, weights)
     if not len(reading.hashes):
         return network
 
@@ -144,20 +151,29 @@ def _character_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return fours * np.uint32(0x9E3779B1) >> 32 - GRAM_BITS, counts
 
 
-def _word_statistics(reading: Reading, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In how many documents each word occurs, and how surely it marks the toxic ones.
+def _without_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Which texts share neither their least nor their greatest trigram hash with an earlier one of their label.
+
+    The many copies of one toxic text would otherwise make all its rare words look toxic.
+    """
+    trigrams, sizes, _ = shingle_sets(texts, 3)
+    extremes = (reduce_rows(extreme, trigrams, sizes) for extreme in (np.minimum, np.maximum))
+    return ~np.any([pd.Series(hashes ^ labels).duplicated() for hashes in extremes], axis=0)
+
+
+def _distinct_pairs(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(texts << 32 | features)
+    return np.divmod(pairs[runs(pairs)[0]], 2**32)
+
+
+def _association(features: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """How surely each word or gram marks toxic documents: its log odds ratio less the standard error, at least 0.
 
-    The second is the log odds ratio less its standard error, and at least 0. It starts off the
-    word vectors, and guides the first search for windows.
+    This starts off their vectors, and guides the first search for windows.
     """
-    distinct = max(len(reading.hashes), 1)
-    text, word = np.divmod(pd.unique(owners(reading.word_counts) * distinct + reading.codes), distinct)
-    documents = np.bincount(word, minlength=len(reading.hashes))
-    toxic = np.bincount(word, labels[text], len(reading.hashes))
-    share = (toxic.sum() + 1) / (documents.sum() + 2)
-    toxic, clean = toxic + share, documents - toxic + 1 - share
-    log_odds = np.log(toxic / clean * (1 - share) / share)
-    return documents, np.maximum(log_odds - np.sqrt(1 / toxic + 1 / clean), 0)
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    toxic, clean = np.bincount(features, labels, size) + share, np.bincount(features, 1 - labels, size) + 1 - share
+    return np.maximum(np.log(toxic / clean * (1 - share) / share) - np.sqrt(1 / toxic + 1 / clean), 0)
 
 
 def _update(
@@ -169,7 +185,7 @@ def _update(
     local = np.full(present.shape, -1)
     local[present] = places
     entries, gram_counts = network.vocabulary.get_indexer(reading.hashes[words]), reading.gram_counts[words]
-    grams = reading.grams[ranges(reading.gram_starts[words], gram_counts)]
+    grams = reading.grams_of(words)
 
     run = Pass(network.weights, network.vectors(entries, grams, gram_counts)[local].mT, present, for_training=True)
     by_weights, by_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))
