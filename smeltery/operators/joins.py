@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.names import quoted
 from smeltery.functions.times import MICROSECOND
 from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, reusable, slice_sample, will_broadcast
 from smeltery.operators.windows import SplitWindow, first_after, last_before
@@ -43,7 +44,7 @@ def skew_join(
         return left.join(right, list(keys), how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
-    row_hash = F.xxhash64(*(spread_by or [f"`{name}`" for name, data_type in left.dtypes if "map<" not in data_type]))
+    row_hash = F.xxhash64(*(spread_by or [quoted(name) for name, data_type in left.dtypes if "map<" not in data_type]))
 
     def if_hot(value: Callable[[int], Column | int]) -> Column:
         return F.coalesce(*[F.when(key_hash.isin(hashes), value(salts)) for salts, hashes in hot.items()], F.lit(0))
@@ -53,6 +54,13 @@ def skew_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of ``others`` in the columns of those. Null equals null."""
+    compared = F.struct(*others.columns)
+    unwanted = others.select(compared.alias("_compared")).distinct()
+    return skew_join(rows.withColumn("_compared", compared), unwanted, ["_compared"], "left_anti").drop("_compared")
+
+
 def as_of_join(
     rows: DataFrame,
     records: DataFrame,

@@ -14,6 +14,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.files import scratch_folder
+from smeltery.functions.names import quoted
 from smeltery.session import STORAGE_SETTINGS, storage_settings
 
 SLICES_PER_PARTITION = 4
@@ -26,13 +27,18 @@ DECODED_BYTES_PER_TASK = 64 * 2**20
 _MATERIALIZE_SETTINGS = {**STORAGE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a frame reads. This starts no job."""
+    return sum(map(_estimated_bytes, _leaves(rows)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task could hold all that a frame reads, so that none of its keys can overload one.
 
     The files must be within ``spark.sql.autoBroadcastJoinThreshold``. Since a few megabytes can
     expand to gigabytes, such files are then read once to see that their rows fit a partition too.
     """
-    if _input_bytes(rows) > _broadcast_limit(rows):
+    if input_bytes(rows) > _broadcast_limit(rows):
         return False
     return sum(_decoded_bytes(rows.sparkSession, leaf) for leaf in _leaves(rows)) <= DECODED_BYTES_PER_TASK
 
@@ -51,7 +57,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer if a frame cannot fill them, but still one for each core."""
     spark = rows.sparkSession
-    useful = max(_input_bytes(rows) // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    useful = max(input_bytes(rows) // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
     return min(useful, shuffle_partitions(spark))
 
 
@@ -96,10 +102,6 @@ def _leaves(rows: DataFrame) -> list[JavaObject]:
     return [leaves.apply(index) for index in range(leaves.size())]
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    return sum(map(_estimated_bytes, _leaves(rows)))
-
-
 @dataclass(frozen=True)
 class _Scan:
     """One input of a plan. Scans of the same files are equal, so that they are measured once."""
@@ -121,7 +123,7 @@ def _measure(scan: _Scan) -> int:
     widths = [str(8 * len(scan.rows.columns))]
     for name, data_type in scan.rows.dtypes:
         if data_type in ("string", "binary") or "<" in data_type:
-            widths.append(f"nvl(octet_length(string(`{name.replace('`', '``')}`)), 0)")
+            widths.append(f"nvl(octet_length(string({quoted(name)})), 0)")
     return scan.rows.coalesce(1).selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()[0][0]
 
 
