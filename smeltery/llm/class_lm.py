@@ -145,9 +145,14 @@ class ClassModel:
         """The class of each word, seen or not."""
         return self.classes[Tokens.of(pa.array([" ".join(words)])).units(self.frequent)][:-1].tolist()
 
+    @property
+    def end_class(self) -> int:
+        return int(self.classes[_end_unit(self.frequent)])
+
     def _head_scores(self, docs: DataFrame) -> DataFrame:
         """Each text's sums, as if the ``rare`` tokens, those outside the head, had never been seen."""
         log_classes = np.log10(self.transitions / self.class_totals)
+        start = self.end_class
         shipped = docs.sparkSession.sparkContext.broadcast((self.head, self.frequent, self.classes, log_classes))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +160,7 @@ class ClassModel:
             for chunk in chunks(batches):
                 tokens = Tokens.of(chunk["text"])
                 counts = head.reindex(tokens.hashes, fill_value=0).to_numpy()
-                cells = tokens.grams(classes[tokens.units(frequent)], classes[_end_unit(frequent)], table.shape)
+                cells = tokens.grams(classes[tokens.units(frequent)], start, table.shape)
                 in_head = reduce_rows(np.add, np.sign(counts), tokens.counts)
                 yield pa.record_batch(
                     {

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.names import quoted
 from smeltery.llm.corpus import document_key
 from smeltery.operators.sizing import materialize
 
@@ -67,7 +68,7 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     span = F.struct("start", "rank", "end", "kind", "role", "scope", "partners")
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("rank"))
     spans = _reported(materialize(_candidates(docs)), reach).groupBy("key").agg(in_order.alias("secrets"))
-    kept = F.struct(*[f"`{name}`" for name in docs.drop("secrets").columns])
+    kept = F.struct(*map(quoted, docs.drop("secrets").columns))
     rows = docs.select(document_key().alias("key"), kept.alias("row"))
     return rows.join(spans, "key", "left").select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
@@ -178,7 +179,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     def cut_gaps(wide: Column) -> Column:
         def cut(gap: Column) -> Column:
             part = F.substring(wide, (4 * gap["begin"] + 1).cast("int"), (4 * (gap["stop"] - gap["begin"])).cast("int"))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+            # The decoder swallows one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), part), "UTF-32")
 
         return F.transform(gaps, cut)
 

@@ -68,5 +68,5 @@ def _attributes(markup: str) -> dict[str, str]:
 def _plain(text: str) -> str:
     """Character references resolved, and white space collapsed."""
     if "&" in text:
-        text = unescape(_OVERLONG_NUMBER.sub("�", text))
+        text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
     return " ".join(text.split())

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.names import quoted
 from smeltery.llm.bins import best_fit_decreasing, fewest_bins
 from smeltery.operators.keys import with_next_keys
 from smeltery.operators.sizing import materialize
@@ -33,7 +34,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, *, partition_pieces: int = 50_
     Other columns are carried along, and repeated rows are placed separately. A row whose length is
     null or not from 1 to ``capacity`` gets no place: its five columns are null.
     """
-    carried = F.struct(*[f"`{name}`" for name in pieces.drop(*PLACEMENT).columns]).alias("carried")
+    carried = F.struct(*map(quoted, pieces.drop(*PLACEMENT).columns)).alias("carried")
     stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), "length", carried))
     sized = stored.select("row_id", "length").filter(F.col("length").between(1, capacity))
     partitions = max(math.ceil(sized.count() / partition_pieces), 1)

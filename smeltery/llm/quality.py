@@ -36,6 +36,9 @@ class NeighbourVote:
     labels: np.ndarray
     neighbours: int
 
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        return _unit_rows(_term_weights(texts) @ self.projection)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The share of label 1 among each text's nearest neighbours, weighted by their cosine similarity.
 
@@ -45,7 +48,7 @@ class NeighbourVote:
         scores = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
         if not len(self.labels):
             return scores
-        latent = _unit_rows(_term_weights(texts) @ self.projection)
+        latent = self.embed(texts)
         last = max(len(self.labels) - self.neighbours, 0)
         for start in range(0, len(texts), BLOCK_DOCUMENTS):
             cosines = latent[start : start + BLOCK_DOCUMENTS] @ self.vectors.T

@@ -31,6 +31,7 @@ BLOCK_WINDOWS = 256
 BATCH_WINDOWS = 64
 NETWORK_RATE = 0.02
 VECTOR_RATE = 1.0
+WORD_DROPOUT = 0.15
 
 
 class Reading:
@@ -136,7 +137,7 @@ def train(texts: pa.Array, labels: np.ndarray, hidden: int, searches: int, steps
         for step in range(steps):
             batch = random.integers(len(labels), size=BATCH_WINDOWS)
             pace = 1 - (search * steps + step) / (searches * steps)
-            _update(network, optimizer, reading, worst[batch], labels[batch], pace)
+            _update(network, optimizer, reading, worst[batch], labels[batch], pace, random)
     return network
 
 
@@ -177,15 +178,25 @@ def _association(features: np.ndarray, labels: np.ndarray, size: int) -> np.ndar
 
 
 def _update(
-    network: ToxicityNetwork, optimizer: Adam, reading: Reading, windows: np.ndarray, labels: np.ndarray, pace: float
+    network: ToxicityNetwork,
+    optimizer: Adam,
+    reading: Reading,
+    windows: np.ndarray,
+    labels: np.ndarray,
+    pace: float,
+    random: np.random.Generator,
 ) -> None:
-    """One step against the logistic loss. The vectors take plain gradient steps, so rare words move little."""
+    """One step against the logistic loss. The vectors take plain gradient steps, so rare words move little.
+
+    Some words pass for unknown, which teaches the network to judge by their characters too.
+    """
     present = windows.T >= 0
     words, places = np.unique(windows.T[present], return_inverse=True)
     local = np.full(present.shape, -1)
     local[present] = places
     entries, gram_counts = network.vocabulary.get_indexer(reading.hashes[words]), reading.gram_counts[words]
     grams = reading.grams_of(words)
+    entries[random.random(len(entries)) < WORD_DROPOUT] = -1
 
     run = Pass(network.weights, network.vectors(entries, grams, gram_counts)[local].mT, present, for_training=True)
     by_weights, by_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.names import quoted
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.joins import as_of_join, skew_join
 from smeltery.operators.sizing import materialize
@@ -27,7 +28,7 @@ _ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """From ``valid_from`` until ``valid_to`` (exclusive, null if open), a list has this ``action`` for this ``pattern``.
+    """Each list's ``action`` for a ``pattern``, from ``valid_from`` until ``valid_to`` (exclusive, null if open).
 
     An entry holds until it expires or the list's next entry for that pattern replaces it. Of equal
     entries the one that expires last counts. Entries without a date, a host or a known action are
@@ -46,7 +47,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("expires_at").isNull().alias("endless"),
         "expires_at",
     )
-    changes = materialize(greatest_per_key(usable, [*_ENTRY_KEY, "valid_from"], ["precedence", "endless", "expires_at"]))
+    precedence = ["precedence", "endless", "expires_at"]
+    changes = materialize(greatest_per_key(usable, [*_ENTRY_KEY, "valid_from"], precedence))
     window = SplitWindow.fit(changes, _ENTRY_KEY, ["valid_from"])
     return (
         window.scan(changes, replaced_at=first_after(F.col("valid_from")))
@@ -78,7 +80,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(*visits.columns)
         .agg(decisive.alias("entry"), F.count("*").alias("active_entries"))
     )
-    kept = F.struct(*[f"`{name}`" for name in captures.drop(*VERDICT).columns]).alias("row")
+    kept = F.struct(*map(quoted, captures.drop(*VERDICT).columns)).alias("row")
     return skew_join(captures.select(*visits.columns, kept), verdicts, visits.columns, "left").select(
         "row.*",
         F.coalesce("entry.blocked", F.lit(False)).alias("blocked"),

@@ -139,9 +139,7 @@ def _undecided(blocks: DataFrame, pairs: DataFrame) -> GroupedData:
 
 def _reached_by_roots(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
     """What ``_reached`` would say of pairs of blocks in which all points link."""
-    ways = F.array(
-        F.struct("block", F.col("other.weight").alias("weight")), F.struct(F.col("other.block").alias("block"), "weight")
-    )
+    ways = F.expr("array((block, other.weight AS weight), (other.block AS block, weight))")
     gains = pairs.select(*_SPACE, F.inline(F.array_distinct(ways))).groupBy(*_BLOCK).agg(F.sum("weight").alias("gain"))
     centres = blocks.groupBy(*_BLOCK).agg(F.min("point").alias("centre"))
     to_centres = blocks.join(gains.join(centres, _BLOCK), _BLOCK).select("point", "gain", "centre")
@@ -202,8 +200,8 @@ def _listed(pair: pa.Table, threshold: float) -> pa.Table:
         sizes = left.tree.sizes[ones] * right.tree.sizes[others]
         ones, others = ones[owners(sizes)], others[owners(sizes)]
         row, column = np.divmod(ranges(0, sizes), right.tree.sizes[others])
-        found.append((left.tree.order[left.tree.starts[ones] + row], right.tree.order[right.tree.starts[others] + column]))
-    ones, others = map(np.concatenate, zip(*found))
+        found.append((left.tree.starts[ones] + row, right.tree.starts[others] + column))
+    ones, others = (block.tree.order[np.concatenate(places)] for block, places in zip((left, right), zip(*found)))
     if left is right:
         ones, others = ones[ones < others], others[ones < others]
     linked, row = np.unique(ones, return_inverse=True)
