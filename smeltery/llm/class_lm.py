@@ -45,7 +45,8 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
         words = Words.lowered(texts)
-        pools = (words.data[words.ends - 2].astype(np.int32) * 256 + words.data[words.ends - 1]) % POOLS
+        last, before = (words.data[np.maximum(words.ends - back, words.starts)].astype(np.int32) for back in (1, 2))
+        pools = (before * 256 + last) % POOLS
         ends = words.bounds[1:]
         return cls(np.insert(words.hashes(), ends, _END), np.insert(pools, ends, 0), words.counts + 1)
 

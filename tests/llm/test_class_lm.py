@@ -45,6 +45,7 @@ def test_words_that_play_the_same_part_share_a_class_and_order_matters(spark):
 def test_scores_follow_from_all_counts_even_beyond_the_broadcast_head(large):
     chance = random.Random(1)
     training = with_odd_rows(prose(chance, chance.randrange(200)) for _ in range(60))
+    training.append((800, "q q\nq\tq\rq"))
     scored = [*training, (900, prose(chance, 50) + " unseen"), (901, "ka " * 800_000)]
     model = ClassModel.fit(documents(large, training), class_count=5, frequent_words=20, head_words=30, prior_weight=9)
 
