@@ -11,9 +11,8 @@ texts AS (
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM texts WHERE len(words) > 0)
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 members AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),

@@ -119,5 +119,6 @@ def test_without_labels_nothing_is_rejected(spark, fit):
 def test_the_training_sample_is_bounded(spark):
     docs = documents(spark, [(number, "x" * number) for number in range(100)])
     labels = frame(spark, LABELS, [(number, int(number < 5)) for number in range(100)])
-    assert sorted(labelled_sample(docs, labels, "mark", 20, 10**6, balanced=True)["label"].to_pylist()) == [0] * 10 + [1] * 5
+    balanced = labelled_sample(docs, labels, "mark", 20, 10**6, balanced=True)
+    assert sorted(balanced["label"].to_pylist()) == [0] * 10 + [1] * 5
     assert labelled_sample(docs, labels, "mark", 100, 10)["doc_id"].to_pylist() == [0, 1, 2, 3, 4]

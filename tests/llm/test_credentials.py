@@ -31,7 +31,7 @@ def telling_spans(text):
 
 def test_telling_spans_are_the_leftmost_matches_that_are_long_enough(large):
     chance = random.Random(0)
-    scraps = ["token", "API_Key", "passwd", "ſecret", "=", ": ", "'", " ", "\n\n", "é\U0001f600", "abc", ACCESS[:12], HEX[:12]]
+    scraps = ["token", "API_Key", "passwd", "ſecret", *"=:' ", "\n\n", "é\U0001f600", "abc", ACCESS[:12], HEX[:12]]
     content = with_odd_rows("".join(chance.choices(scraps, k=60)) for _ in range(300))
     content.append((999, f"\U0001f600 token={HEX}\n" * 20_000))
     scanned = with_secrets(documents(large, content))

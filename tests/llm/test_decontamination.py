@@ -68,7 +68,8 @@ def test_edited_items_are_found_and_their_documents_dropped(spark, max_index_byt
 def test_a_match_at_the_end_of_a_long_text_is_placed_by_code_points(spark):
     text = "Ⱥİ \U0001f600 " * 300_000 + "WHAT, then,\nis the Café's name?"
     benchmark = frame(spark, ITEMS, [(7, "What is the café's name")])
-    assert_rows(benchmark_matches(documents(spark, [(1, text)]), benchmark), [(1, 7, 6, 1, len(text) - 19, len(text) - 1)])
+    matches = benchmark_matches(documents(spark, [(1, text)]), benchmark)
+    assert_rows(matches, [(1, 7, 6, 1, len(text) - 19, len(text) - 1)])
 
 
 def test_either_table_may_be_empty(spark):

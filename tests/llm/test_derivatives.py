@@ -33,7 +33,8 @@ def sha1(content):
 
 def record(number, block, *fields, kind="response"):
     own = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:test:{number}>", f"WARC-Target-URI: http://x.test/{number}"]
-    return "\r\n".join(["WARC/1.0", *own, "WARC-Date: 2026-01-01T00:00:00Z", *fields, f"Content-Length: {len(block)}"]), block
+    lines = ["WARC/1.0", *own, "WARC-Date: 2026-01-01T00:00:00Z", *fields, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines), block
 
 
 def test_a_page_gives_its_text_and_links():
@@ -76,7 +77,10 @@ def test_some_payloads_have_no_text(field):
 
 
 @settings(deadline=None, database=None)
-@given(st.sampled_from(["utf-7", "utf-16", "idna", "unicode_escape", "x"]), st.binary() | st.text("<>/a=&#;'!-").map(str.encode))
+@given(
+    st.sampled_from(["utf-7", "utf-16", "idna", "unicode_escape", "x"]),
+    st.binary() | st.text("<>/a=&#;'!-").map(str.encode),
+)
 def test_no_payload_stops_the_job(charset, payload):
     block = http(payload, f"Content-Type: text/html; charset={charset}", "Transfer-Encoding: chunked")
     assert [row[0] for row in derived_records(*record(1, block))] == ["metadata", "conversion"]
@@ -133,4 +137,5 @@ def test_a_damaged_archive_keeps_its_good_records_and_says_so(spark, tmp_path):
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
     found = read_warc(spark, str(tmp_path))
-    assert rows(found.select(header_field("warc-type"), found.problem.isNull())) == {("response", True): 3, (None, False): 3}
+    kinds = found.select(header_field("warc-type"), found.problem.isNull())
+    assert rows(kinds) == {("response", True): 3, (None, False): 3}

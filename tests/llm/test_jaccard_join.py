@@ -66,7 +66,8 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark
 def test_sets_are_light_if_they_share_single_shingles_and_heavy_if_they_share_many(spark):
     one_in_common = [([0, 2 * n + 1, 2 * n + 2],) for n in range(200)]
     most_in_common = [([-n for n in range(1, 20)] + [1000 + number],) for number in range(200)]
-    assert cheapest_boundary(frame(spark, "signature array<bigint>, set_id int", one_in_common + most_in_common), 2) == 3
+    signatures = frame(spark, "signature array<bigint>, set_id int", one_in_common + most_in_common)
+    assert cheapest_boundary(signatures, 2) == 3
 
 
 def test_one_whole_row_of_each_group_stays(spark):

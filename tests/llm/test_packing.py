@@ -83,13 +83,14 @@ def test_the_sequences_hold_every_token_of_every_document(spark):
     found = [(*row[:3], stored[row[3]][row[4] : row[4] + row[5]].tolist()) for row in placed]
     plain = Tokenizer.from_file(tokenizer_file())
     whole = [(doc_id, plain.encode(text or "", add_special_tokens=False).ids + [1]) for doc_id, text in content]
-    expected = [(key, start // 64, start, ids[start : start + 64]) for key, ids in whole for start in range(0, len(ids), 64)]
+    expected = [(key, at // 64, at, ids[at : at + 64]) for key, ids in whole for at in range(0, len(ids), 64)]
     assert sorted(found, key=str) == sorted(expected, key=str) and max(map(len, stored.values())) == 64
 
 
 def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):
     lengths = np.random.default_rng(0).integers(15, 70, 1500)
-    pieces = frame(spark, "length bigint, row_id string, offset string", [(n, "extra", "extra") for n in lengths.tolist()])
+    content = [(length, "extra", "extra") for length in lengths.tolist()]
+    pieces = frame(spark, "length bigint, row_id string, offset string", content)
     used = {}
     for exchanges in (0, 2):
         packed = pack(pieces, 100, partition_pieces=60, exchanges=exchanges)
@@ -99,7 +100,8 @@ def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):
     certified = rows(certificates(packed))
     assert sum(count for _, count, _ in certified) == used[2] < used[0]
     for partition, count, bound in certified:
-        assert count >= bound == fewest_bins(np.array([row[1] for row in members.elements() if row[0] == partition]), 100)
+        own = [row[1] for row in members.elements() if row[0] == partition]
+        assert count >= bound == fewest_bins(np.array(own), 100)
 
 
 def test_impossible_lengths_get_no_place_and_nothing_packs_into_nothing(spark):

@@ -61,7 +61,8 @@ def test_secret_spans(spark, sample_dir):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     good = "SELECT DISTINCT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 3000"
-    unremarkable = "NOT regexp_matches(g.text, '[:=0-9]') AND NOT EXISTS (FROM benchmark b WHERE contains(g.text, b.text))"
+    quotes = "EXISTS (FROM benchmark b WHERE contains(g.text, b.text))"
+    unremarkable = f"NOT regexp_matches(g.text, '[:=0-9]') AND NOT {quotes}"
     texts = run_sql(sample_dir, f"SELECT * FROM ({good}) g WHERE {unremarkable} ORDER BY md5(text)")[0].to_pylist()
     item = load(spark, sample_dir, "benchmark").first()["text"]
     # The junk and the password are made up.

@@ -64,7 +64,8 @@ def test_every_capture_meets_the_entries_of_its_time(large):
     captures += [("http://w.x.test/a/1", day(12))] * 400
 
     def verdict(url, time):
-        known = sorted((e for e in log if time and e[3] <= time), key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or day(99)))
+        known = [entry for entry in log if time and entry[3] <= time]
+        known.sort(key=lambda entry: (entry[3], ACTIONS.index(entry[2]), entry[4] or day(99)))
         active = [
             (pattern.count("."), pattern.count("/"), action == "block", name, pattern, dated_at)
             for name, pattern, action, dated_at, expires_at in {entry[:2]: entry for entry in known}.values()

@@ -57,7 +57,7 @@ def test_links_and_groups_are_exact(request, session, block_points):
     components = lowest_linked(ids, zip(*np.nonzero(links)))
     expected = [(*row, row[0] is not None and row[0] == row[2]) for row in zip(ids, links.sum(axis=1) - 1, components)]
 
-    loners = [None, [], [0.0] * 6, [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2 + [vectors[0, :5].tolist()]
+    loners = [None, [], [0.0] * 6, [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2 + [vectors[0, :5].tolist()]
     odd = [(-n, vector, 0) for n, vector in enumerate(loners, 3)] + [(-n, [1.0], None) for n in (1, 2)]
     content = [*zip(ids, vectors.tolist(), labels.tolist()), *odd]
     found = near_duplicate_vectors(frame(request.getfixturevalue(session), EMBEDDINGS, content), 0.93, block_points)

@@ -30,7 +30,8 @@ def test_normalized_words_know_their_code_points(texts):
     words = Words.normalized(pa.array(texts, pa.string()))
     text = np.repeat(np.arange(len(texts)), words.counts)
     spans = zip(words.code_points(text, words.starts), words.code_points(text, words.ends))
-    assert list(spans) == [word.span() for one in texts for word in re.finditer("[A-Za-z0-9\x80-\U0010ffff]+", one or "")]
+    word = re.compile("[A-Za-z0-9\x80-\U0010ffff]+")
+    assert list(spans) == [match.span() for one in texts for match in word.finditer(one or "")]
 
 
 def test_long_words_that_differ_anywhere_hash_apart():
