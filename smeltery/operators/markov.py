@@ -1,79 +1,96 @@
-"""Absorption in Markov chains whose transitions Spark has already counted."""
+"""Absorption in Markov chains whose transitions Spark has already counted.
+
+The linear system is solved exactly by eliminating states: a step into an eliminated state is
+replaced by the steps on which walks leave it again. Every pass removes a block of a chain's least
+connected states, inverted in one task, and each further state that is less connected than all its
+neighbours. The number of passes therefore depends on the states alone, never on how long walks circle.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import skew_join
 from smeltery.operators.sizing import materialize
 
-MAX_STATES_IN_TASK = 1000
-TOLERANCE = 1e-12
+BLOCK_STATES = 1000
+
+_STATE = ["chain", "state"]
+_NEXT = ["chain", "next_state"]
 
 
-def reach_probability(transitions: DataFrame, chain: str, goal: str, max_states: int = MAX_STATES_IN_TASK) -> DataFrame:
+def reach_probability(transitions: DataFrame, chain: str, goal: str, block_states: int = BLOCK_STATES) -> DataFrame:
     """For each ``chain`` and ``state``: its ``visits`` and the ``probability`` of ever reaching ``goal``.
 
     ``transitions`` counts finished walks. It has the text columns ``chain``, ``state`` and
-    ``next_state`` (null where a walk ends) and a ``count``, one row per combination. A chain of up
-    to ``max_states`` states is solved as one small linear system; a larger one by repeated joins.
+    ``next_state`` (null where a walk ends) and a ``count``, one row per combination.
     """
-    # Wrapped in a struct, a null chain is a join key like any other.
-    counts = materialize(transitions.select(F.struct(chain).alias("_chain"), "state", "next_state", "count"))
-    sizes = counts.groupBy("_chain").agg(F.count_distinct("state").alias("states"))
-    large = sizes.filter(F.col("states") > max_states)
-    if large.isEmpty():
-        return _solve_in_tasks(counts, chain, goal)
-    return _solve_in_tasks(skew_join(counts, large, ["_chain"], "left_anti"), chain, goal).unionByName(
-        _solve_by_joins(skew_join(counts, large, ["_chain"], "left_semi"), goal)
-    )
+    # Wrapped in an array, a null chain is a join key like any other.
+    counts = materialize(transitions.select(F.array(chain).alias("chain"), "state", "next_state", "count"))
+    visits = counts.groupBy(*_STATE).agg(F.sum("count").alias("visits"))
+    shares = skew_join(counts.filter(F.col("state") != goal), visits, _STATE)
+    steps = materialize(shares.select(*_STATE, "next_state", (F.col("count") / F.col("visits")).alias("share")))
+    eliminated = []
+    while not steps.isEmpty():
+        eliminated.append(materialize(_exits(steps, block_states)))
+        steps = materialize(_bypassing(steps, eliminated[-1]))
 
+    known = visits.filter(F.col("state") == goal).select(*_STATE, F.lit(1.0).alias("probability"))
+    for exits in reversed(eliminated):
+        onward = skew_join(exits, known.withColumnRenamed("state", "next_state"), _NEXT)
+        known = materialize(known.union(onward.groupBy(*_STATE).agg(F.sum(F.col("share") * F.col("probability")))))
+    probability = F.least(F.zeroifnull("probability"), F.lit(1.0)).alias("probability")
+    return visits.join(known, _STATE, "left").select(F.col("chain")[0].alias(chain), "state", "visits", probability)
 
-def _solve_in_tasks(counts: DataFrame, chain: str, goal: str) -> DataFrame:
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        source, states = pd.factorize(rows["state"])
-        target = states.get_indexer(rows["next_state"])
-        visits = rows["count"].groupby(source).sum().to_numpy()
-        share = rows["count"].to_numpy() / visits[source]
-        source, target, share = source[target >= 0], target[target >= 0], share[target >= 0]
-
-        # Without the states that cannot reach the goal, the system has exactly one solution.
-        is_goal = np.asarray(states == goal)
-        reaches = is_goal.copy()
-        while (found := reaches[target] & ~reaches[source]).any():
-            reaches[source[found]] = True
-        place = np.cumsum(reaches) - 1
-        moves = reaches[target] & ~is_goal[source]
-        system = np.eye(reaches.sum())
-        system[place[source[moves]], place[target[moves]]] -= share[moves]
-
-        probability = np.zeros(len(states))
-        probability[reaches] = np.linalg.solve(system, is_goal[reaches].astype(float)).clip(0, 1)
-        probability[is_goal] = 1
-        return pd.DataFrame({chain: rows[chain].iloc[0], "state": states, "visits": visits, "probability": probability})
-
-    chains = counts.select("_chain.*", "state", "next_state", "count").groupBy(chain)
-    return chains.applyInPandas(solve, f"{chain} string, state string, visits bigint, probability double")
-
-
-def _solve_by_joins(counts: DataFrame, goal: str) -> DataFrame:
-    """Follow all walks one step further per pass. Those still ``under_way`` bound the remaining error."""
-    is_goal = F.col("state") == goal
-    # Staying in a state only delays a walk, so those steps are left out.
-    leaving = F.when(~F.col("state").eqNullSafe(F.col("next_state")), F.col("count"))
-    states = counts.groupBy("_chain", "state").agg(
-        is_goal.cast("double").alias("probability"), (~is_goal).cast("double").alias("under_way")
+
+def _exits(steps: DataFrame, block_states: int) -> DataFrame:
+    """For the states of one pass, where walks from them end or first meet a state that stays."""
+    ends = steps.select("chain", F.posexplode(F.array("state", "next_state")).alias("end", "state"))
+    degrees = ends.groupBy(*_STATE).agg(F.count("*").alias("degree"), F.min("end").alias("end")).filter("end = 0")
+    ranks = materialize(degrees.select(*_STATE, F.struct("degree", F.xxhash64("state"), "state").alias("rank")))
+    place = F.row_number().over(Window.partitionBy("chain").orderBy("rank"))
+    block = ranks.withColumn("place", place).filter(F.col("place") <= block_states).select(*_STATE)
+
+    neighbours = skew_join(skew_join(steps, ranks, _STATE), ranks.toDF(*_NEXT, "next_rank"), _NEXT, like=steps)
+    outranked = neighbours.filter("state != next_state").select("chain", F.greatest("rank", "next_rank")["state"])
+    lone = ranks.join(block.union(outranked).distinct(), _STATE, "left_anti")
+    looping = lone.join(steps.filter("state = next_state"), _STATE, "left")
+    inside = skew_join(skew_join(steps, block, _STATE), block.toDF(*_NEXT), _NEXT, like=steps)
+    stays = materialize(
+        inside.unionByName(block.withColumns({"next_state": F.col("state"), "share": F.lit(0.0)}))
+        .groupBy("chain")
+        .applyInPandas(_expected_stays, "chain array<string>, state string, via string, stays double")
+        .union(looping.select(*_STATE, "state", 1 / (1 - F.zeroifnull("share"))))
     )
-    one_step_further = [
-        F.when(is_goal, at_goal).otherwise(F.sum(leaving * F.zeroifnull(name)) / F.sum(leaving)).alias(name)
-        for name, at_goal in {"probability": 1.0, "under_way": 0.0}.items()
-    ]
-    while True:
-        ahead = states.select("_chain", F.col("state").alias("next_state"), "probability", "under_way")
-        steps = skew_join(counts, ahead, ["_chain", "next_state"], "left")
-        states = materialize(steps.groupBy("_chain", "state").agg(F.sum("count").alias("visits"), *one_step_further))
-        if states.filter(F.col("under_way") > TOLERANCE).isEmpty():
-            return states.select("_chain.*", "state", "visits", "probability")
+    leaving = skew_join(steps, stays.select(*_STATE).distinct().toDF(*_NEXT), _NEXT, "left_anti")
+    ways_out = skew_join(leaving.withColumnRenamed("state", "via"), stays, ["chain", "via"])
+    return ways_out.groupBy(*_STATE, "next_state").agg(F.sum(F.col("stays") * F.col("share")).alias("share"))
+
+
+def _expected_stays(steps: pd.DataFrame) -> pd.DataFrame:
+    """How often a walk from each state of a block passes each before it leaves the block.
+
+    This is the sum of all powers of the block's matrix, whose number doubles with each squaring.
+    Nothing is subtracted, so what cannot be reached stays exactly 0.
+    """
+    source, states = pd.factorize(steps["state"])
+    stays, power = np.eye(len(states)), np.zeros((len(states), len(states)))
+    np.add.at(power, (source, states.get_indexer(steps["next_state"])), steps["share"].to_numpy())
+    for _ in range(64):
+        if not power.any():
+            break
+        stays, power = stays + power @ stays, power @ power
+    start, via = np.nonzero(stays)
+    chains = [steps["chain"].iloc[0]] * len(start)
+    return pd.DataFrame({"chain": chains, "state": states[start], "via": states[via], "stays": stays[start, via]})
+
+
+def _bypassing(steps: DataFrame, exits: DataFrame) -> DataFrame:
+    """The steps of the states that stay, led past those that have ``exits``."""
+    staying = skew_join(steps, exits.select(*_STATE).distinct(), _STATE, "left_anti")
+    led = skew_join(staying, exits.toDF(*_NEXT, "exit", "exit_share"), _NEXT, "left", like=steps)
+    target = F.when(F.col("exit_share").isNull(), F.col("next_state")).otherwise(F.col("exit")).alias("next_state")
+    return led.groupBy(*_STATE, target).agg(F.sum(F.col("share") * F.coalesce("exit_share", F.lit(1.0))).alias("share"))

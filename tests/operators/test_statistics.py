@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 
+from smeltery.operators import markov
 from smeltery.operators.frequent import frequent_values
 from smeltery.operators.markov import reach_probability
 from smeltery.operators.medians import exact_median
@@ -43,8 +45,8 @@ def chances_by_iteration(counts):
     return {state: (visits[state], pytest.approx(chance, rel=1e-9, abs=0)) for state, chance in chances.items()}
 
 
-@pytest.mark.parametrize("max_states", [1000, 3])
-def test_reach_probability_in_tasks_and_by_joins(spark, max_states):
+@pytest.mark.parametrize("block_states", [1000, 2])
+def test_reach_probability_in_blocks_of_any_size(spark, block_states):
     walks = {
         None: [["a", "a", "b", "goal", "c"], ["a", "b", "a"], ["trap"] * 50, *[["a"], ["b", "goal"], ["b"]] * 100],
         "cycle": [["a", "b"] * 20 + ["goal"], ["b"]],
@@ -53,6 +55,18 @@ def test_reach_probability_in_tasks_and_by_joins(spark, max_states):
     counts = {chain: Counter(s for walk in walks[chain] for s in pairwise([*walk, None])) for chain in walks}
     content = [(chain, *step, count) for chain in counts for step, count in counts[chain].items()]
     transitions = frame(spark, "chain string, state string, next_state string, count bigint", content)
-    solved = rows(reach_probability(transitions, "chain", "goal", max_states))
+    solved = rows(reach_probability(transitions, "chain", "goal", block_states))
     for chain in walks:
         assert {row[1]: row[2:] for row in solved if row[0] == chain} == chances_by_iteration(counts[chain])
+
+
+def test_thousands_of_states_and_a_long_cycle_take_few_passes(spark):
+    walks = [["a", "b"] * 500 + [f"good {n}" for n in range(1500)] + ["goal"], ["b", *map(str, range(1500))]]
+    counts = Counter(step for walk in walks for step in pairwise([*walk, None]))
+    content = [("only", *step, count) for step, count in counts.items()]
+    transitions = frame(spark, "chain string, state string, next_state string, count bigint", content)
+    with patch.object(markov, "_exits", wraps=markov._exits) as passes:
+        chances = by_key(reach_probability(transitions, "chain", "goal"), "state", "probability")
+    expected = {state: 0.5 if state in "ab" else int(state[0] == "g") for state, _ in counts}
+    assert chances == pytest.approx(expected, rel=1e-9)
+    assert passes.call_count <= 3
