@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery import commands
 from smeltery.catalog import summary
 from smeltery.session import build_session
-from smeltery.sources.keyed_table import read_table
 from smeltery.sources.table import Table
 
 _OPTIONS_BY_TYPE = {
@@ -47,7 +46,7 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     if "/" not in location:
         return spark.read.table(location)
     table = Table(spark, location)
-    return read_table(spark, location) if table.exists() or table.obsolete_folders() else spark.read.parquet(location)
+    return table.read() if table.exists() or table.obsolete_folders() else spark.read.parquet(location)
 
 
 def _parser() -> argparse.ArgumentParser:

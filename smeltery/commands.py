@@ -17,13 +17,18 @@ from smeltery.plans.admissions.fact_merge import AdmissionFacts
 from smeltery.plans.admissions.feed import STARTING_VERSION, VERSIONS_PER_RUN
 from smeltery.plans.admissions.star import AdmissionStar
 from smeltery.plans.clickstream.silver import export_events
-from smeltery.plans.customers import dimension_runs, snapshots, upkeep
+from smeltery.plans.customers import dimension_runs, erasure, snapshots, upkeep
+from smeltery.plans.customers.inferred_members import InferredMembers
+from smeltery.plans.sales.city_refresh import CitySales
+from smeltery.plans.sales.header_loads import EvolvingBronze, load_inferred
 from smeltery.plans.sales.ingest import SalesLayers
 from smeltery.plans.sales.model import Bronze
+from smeltery.plans.sales.named_layers import BRONZE, GOLD, SILVER, refresh_named_layers
 from smeltery.plans.sales.quality import QualityLayers
 from smeltery.plans.topic.publish import PARTITIONS, publish_events
 from smeltery.sources.datasets import SCHEMAS
 from smeltery.sources.landing import read_parquet
+from smeltery.sources.named_tables import NamedTables
 from smeltery.sources.table import Table
 from smeltery.streaming.customers import CustomerHistory
 from smeltery.streaming.dedup import FirstDeliveries
@@ -69,6 +74,40 @@ def sales_layers(spark: SparkSession, landing: str, root: str, incremental: bool
         layers.refresh(landing)
 
 
+def named_layers(
+    spark: SparkSession, root: str, bronze: list[str] = BRONZE, silver: str = SILVER, gold: str = GOLD
+) -> None:
+    """Rebuild the catalog tables SILVER and GOLD from the catalog's orders, customers and products.
+
+    BRONZE names those three in that order. The new files are written under ROOT.
+    """
+    refresh_named_layers(NamedTables(spark, root), bronze, silver, gold)
+
+
+def name_table(spark: SparkSession, source: DataFrame, name: str, root: str) -> None:
+    """Publish a copy of any table's rows under a NAME that SQL can read. The copy is written under ROOT."""
+    NamedTables(spark, root).replace(name, source)
+
+
+def load_csv(spark: SparkSession, landing: str, root: str) -> None:
+    """Replace a bronze table for each folder of CSV files, with names from the headers and types from the values."""
+    load_inferred(spark, landing, root)
+
+
+def evolve_csv(spark: SparkSession, folder: str, target: str, columns: str, renames: list[str] = ()) -> None:
+    """Append a folder's new CSV files by their headers. A name that is not among COLUMNS adds a text column.
+
+    COLUMNS is a list such as "order_id bigint, quantity int". Each of RENAMES is OLD=NEW.
+    """
+    job = EvolvingBronze(spark, target, columns, dict(rename.split("=", 1) for rename in renames))
+    catch_up(spark, job.writer(folder))
+
+
+def city_sales(spark: SparkSession, feed: str, orders: DataFrame, products: DataFrame, root: str) -> None:
+    """Update silver sales and revenue per city from the new versions of a FEED that record-changes keeps."""
+    CitySales(spark, root).catch_up(snapshots.change_feed_table(spark, feed), orders, products)
+
+
 def quality_layers(
     spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame, root: str
 ) -> None:
@@ -89,7 +128,8 @@ def merge_customers(source: DataFrame, target: str, run_time: datetime, mode: Me
     first-write     single-merge, but a missing dimension is first written from the source
     surrogate-keys  for contact records: close and insert, with a key for every version
 
-    A run time that is not after the last one changes nothing.
+    A run time that is not after the last one changes nothing. A target refuses a change of mode,
+    except between close-insert and snapshot or between single-merge and first-write.
     """
     MERGES[mode](source, target, run_time)
 
@@ -99,6 +139,20 @@ def repair_customers(source: DataFrame, target: str) -> None:
     upkeep.repair_dimension(source, target)
 
 
+def infer_customers(spark: SparkSession, landing: str, root: str, run_time: datetime) -> None:
+    """Load new customer and order files into a dimension and facts, with placeholders for customers yet to land."""
+    catch_up(spark, InferredMembers(spark, root).writer(landing, run_time))
+
+
+def erase_customers(spark: SparkSession, feed: str, root: str) -> None:
+    """Erase the customers that a FEED has deleted from it and from the snapshots, versions, rejects and facts in ROOT.
+
+    Prints the superseded folders that may still hold their details. Delete these to complete the erasure.
+    """
+    stores = erasure.customer_stores(spark, root).values()
+    print(*erasure.erase_deleted(snapshots.change_feed_table(spark, feed), stores), sep="\n")
+
+
 def record_changes(source: DataFrame, target: str) -> None:
     """Add the differences between successive customer snapshots to a stored change feed."""
     snapshots.record_changes(source, target)
@@ -161,7 +215,7 @@ def optimize(spark: SparkSession, target: str, by: list[str]) -> None:
     Nothing is deleted. Do not run this while a job writes to the table.
     """
     table = Table(spark, target)
-    table.replace(z_order(table.read(), by))
+    table.rearrange(lambda rows: z_order(rows, by))
     print(*table.obsolete_folders(), sep="\n")
 
 
@@ -185,9 +239,16 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 ALL = (
     sales_layers,
+    named_layers,
+    name_table,
+    load_csv,
+    evolve_csv,
+    city_sales,
     quality_layers,
     merge_customers,
     repair_customers,
+    infer_customers,
+    erase_customers,
     record_changes,
     load_star,
     resume_star,

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import SparkSession
 
 _block_cleanup: ContextVar[ExitStack | None] = ContextVar("block_cleanup", default=None)
+_own_folders: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,6 +46,27 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
+def new_folder(parent: str, prefix: str) -> str:
+    """A path that nothing else uses, for a folder that this process is about to write."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex[:8]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a ``new_folder`` of this process, or one of its partitions. Any other path is left alone."""
+    if _own_folders.isdisjoint({folder, folder.rpartition("/")[0]}):
+        return False
+    file_system, path = _resolve(spark, folder)
+    return file_system.delete(path, True)
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)

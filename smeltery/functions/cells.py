@@ -23,7 +23,7 @@ def parse_cell(cell: Column, data_type: str) -> Column:
         return cell
     value = F.trim(cell)
     if data_type in ("int", "bigint"):
-        return value.try_cast(data_type)
+        return F.when(_spelled(value, f"[+-]?{_DIGITS}"), value.try_cast(data_type))
     if data_type == "double":
         return F.when(_spelled(value, f"[+-]?{_DECIMAL}"), value.try_cast("double"))
     if data_type == "date":

@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOG2_BUCKETS = 14
+TASKS_PER_SHARD = 1024
+
+
+def shard() -> Column:
+    """A further group key for the first of two merges, so that no task has to merge the sketches of a whole scan."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_SHARD).alias("_shard")
 
 
 def distinct_sketch(column: str) -> Column:

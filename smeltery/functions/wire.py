@@ -22,6 +22,8 @@ _ORDINARY_VALUES = {
     "bigint": _SHORT_INTEGER,
     "double": _SHORT_INTEGER + r"(?:\.\d{1,20})?",
 }
+# Spark's parser refuses a number of over 1,000 characters. Outside strings, digits that no double can use are cut.
+_SURPLUS_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d{320})\d+'
 
 
 def to_wire(fields: Sequence[str]) -> Column:
@@ -59,7 +61,8 @@ def _checked_object(text: Column, types: Mapping[str, str]) -> Column:
     """
     members = ", ".join(f"`{name}`: variant" for name in [*types, "_seal"])
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    shortened = F.when(F.octet_length(text) > 1000, F.regexp_replace(text, _SURPLUS_DIGITS, "$1$2")).otherwise(text)
+    sealed = F.concat(F.lit("["), shortened, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     pair = F.from_json(sealed, f"array<struct<{members}>>", _STANDARD_JSON)
 
     def typed(elements: Column) -> Column:

@@ -5,7 +5,7 @@
     def silver_sales():
         return spark.readStream.table("bronze.sales")
 
-The rules become part of the returned plan and start no job. Their counts reach Spark's query
+The rules become part of the returned plan. Their counts reach Spark's query
 listeners as observed metrics, under the function's name. A ``fail`` rule stops the query at the
 first row that breaks it, so whether earlier rows become visible is up to the sink.
 """
@@ -18,7 +18,8 @@ from functools import wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.expectations import Action, Rule, survives
+from smeltery.functions.names import quoted
+from smeltery.operators.expectations import Action, Rule, Unique, prepared, survives
 
 Definition = Callable[..., DataFrame]
 
@@ -38,6 +39,13 @@ def expect_or_fail(name: str, condition: str) -> Callable[[Definition], Definiti
     return _declare(Rule(name, condition, Action.FAIL))
 
 
+def expect_unique(
+    name: str, keys: Sequence[str], action: Action = Action.MONITOR, prefer: Sequence[str] = ()
+) -> Callable[[Definition], Definition]:
+    """Declare a ``Unique`` rule. It compares rows with each other, so it takes a shuffle and cannot judge a stream."""
+    return _declare(Unique(name, keys, action, prefer))
+
+
 def with_rules(rows: DataFrame, rules: Sequence[Rule], dataset: str) -> DataFrame:
     """The rows under ``rules``, observed as ``dataset``: ``checked_rows``, and the failed rows by rule name."""
     failures = [
@@ -46,8 +54,8 @@ def with_rules(rows: DataFrame, rules: Sequence[Rule], dataset: str) -> DataFram
         if rule.action is Action.FAIL
     ]
     counts = [F.count_if(~rule.holds()).alias(rule.name) for rule in rules]
-    observed = rows.observe(dataset, F.count("*").alias("checked_rows"), *counts)
-    return observed.filter(F.coalesce(*failures, survives(rules)))
+    observed = prepared(rows, rules).observe(dataset, F.count("*").alias("checked_rows"), *counts)
+    return observed.filter(F.coalesce(*failures, survives(rules))).select(*map(quoted, rows.columns))
 
 
 def _declare(rule: Rule) -> Callable[[Definition], Definition]:

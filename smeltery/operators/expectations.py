@@ -1,4 +1,4 @@
-"""Data-quality rules: named SQL conditions that rows are expected to meet.
+"""Data-quality rules: named SQL conditions that rows are expected to meet, and keys expected to be unique.
 
 A row breaks a rule when the condition is false or null. All rules of a table judge the same rows,
 before any is dropped, so one row can count under several.
@@ -15,6 +15,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from smeltery.functions.names import quoted
+from smeltery.operators.sizing import reusable
+from smeltery.operators.windows import SplitWindow, first_after
+
 
 class Action(str, Enum):
     """What becomes of a row that breaks a rule: it is only counted, it is left out, or it stops the run."""
@@ -39,6 +43,26 @@ class Rule:
         """The condition, false where it is null."""
         return F.expr(self.condition).eqNullSafe(True)
 
+    def prepare(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Add what ``holds`` needs to know of the other rows, or of those ``among`` them. A condition needs nothing."""
+        return rows
+
+
+class Unique(Rule):
+    """Of the rows with the same ``keys`` only the greatest by ``prefer`` meets this rule, and none with a null key."""
+
+    def __init__(self, name: str, keys: Sequence[str], action: Action = Action.MONITOR, prefer: Sequence[str] = ()):
+        super().__init__(name, quoted(f"_meets_{name}"), action)
+        self.keys, self.prefer = keys, prefer
+
+    def prepare(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        competes = reduce(and_, map(F.isnotnull, self.keys), F.lit(True) if among is None else among)
+        # The partition number lets even exact copies of a row be cut into slices.
+        spread = reusable(rows).withColumn("_copy", F.spark_partition_id())
+        window = SplitWindow.fit(spread, self.keys, [*self.prefer, "_copy"])
+        judged = window.scan(spread, _beaten=first_after(F.when(competes, True)))
+        return judged.withColumn(f"_meets_{self.name}", competes & F.isnull("_beaten")).drop("_copy", "_beaten")
+
 
 class ExpectationFailed(Exception):
     """Rows broke a rule whose action is ``fail``."""
@@ -61,7 +85,8 @@ class Inspection:
         self.rules = rules
         self._observation = Observation()
         counts = [F.count_if(~rule.holds()).alias(f"failed_{number}") for number, rule in enumerate(rules)]
-        self.rows = rows.observe(self._observation, F.count("*").alias("checked"), *counts).filter(survives(rules))
+        observed = prepared(rows, rules).observe(self._observation, F.count("*").alias("checked"), *counts)
+        self.rows = observed.filter(survives(rules)).select(*map(quoted, rows.columns))
 
     @property
     def checked_rows(self) -> int:
@@ -86,6 +111,11 @@ class Inspection:
         return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(_metric_lines(lines)))
 
 
+def prepared(rows: DataFrame, rules: Sequence[Rule], among: Column | None = None) -> DataFrame:
+    """The rows, ready for the column functions below to judge them by rules of any kind."""
+    return reduce(lambda ready, rule: rule.prepare(ready, among), rules, rows)
+
+
 def all_hold(rules: Sequence[Rule]) -> Column:
     """Whether a row meets all the rules, whatever their actions."""
     return reduce(and_, [rule.holds() for rule in rules], F.lit(True))
@@ -104,7 +134,8 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
 def rejected(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that the ``drop`` rules leave out, with every reason in ``failed_rules``."""
     reasons = broken_rules([rule for rule in rules if rule.action is Action.DROP])
-    return rows.filter(~survives(rules)).withColumn("failed_rules", F.array_join(reasons, ","))
+    failing = prepared(rows, rules).filter(~survives(rules))
+    return failing.select(*map(quoted, rows.columns), F.array_join(reasons, ",").alias("failed_rules"))
 
 
 def layer_metrics(rows: DataFrame, layers: Mapping[str, Sequence[Rule]], by: Sequence[str] = ()) -> DataFrame:
@@ -115,6 +146,7 @@ def layer_metrics(rows: DataFrame, layers: Mapping[str, Sequence[Rule]], by: Seq
     lines = []
     arrives = F.lit(True)
     for layer, rules in layers.items():
+        rows = prepared(rows, rules, arrives)
         lines += [_metric(layer, rule, F.count_if(arrives), F.count_if(arrives & ~rule.holds())) for rule in rules]
         arrives &= survives(rules)
     return rows.groupBy(*by).agg(_metric_lines(lines).alias("_lines")).select(*by, F.inline("_lines"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.sizing import for_sketching
+from smeltery.functions.sketches import shard
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -22,9 +22,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     most_values = math.ceil(2 / share) + 1
     sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
     return (
-        for_sketching(rows.unpivot([], list(columns), "column_name", "value"))
+        rows.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", shard())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
         .select("column_name", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})")), "total_rows")
         .toDF("column_name", "key_value", "estimated_rows", "total_rows")
         .filter(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")))

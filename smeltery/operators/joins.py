@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.names import quoted
 from smeltery.functions.times import MICROSECOND
-from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, reusable, slice_sample, will_broadcast
+from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, reusable, slice_sample, stored_place, will_broadcast
 from smeltery.operators.windows import SplitWindow, first_after, last_before
 
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
@@ -32,9 +32,9 @@ def skew_join(
     own right rows are copied to each. A null key can be hot too. ``like`` is a cheaper frame with
     the key spread of ``left``, to sample in its place.
 
-    The salt is a hash of the row's ``spread_by`` columns, by default all, so a retried task deals
-    rows alike and filters still reach the scan. Rows equal in all of them are left to Spark's own
-    splitting of skewed partitions.
+    The salt is a hash of the ``spread_by`` columns; by default of a stored row's place in its file,
+    or else of all its values. A retried task so deals rows alike, and filters still reach the scan.
+    Rows that are equal in what is hashed are left to Spark's own splitting of skewed partitions.
     """
     if how not in _LEFT_PRESERVING:
         raise ValueError(f"salting would repeat the unmatched right rows of a {how} join")
@@ -44,7 +44,7 @@ def skew_join(
         return left.join(right, list(keys), how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
-    row_hash = F.xxhash64(*(spread_by or [quoted(name) for name, data_type in left.dtypes if "map<" not in data_type]))
+    row_hash = F.xxhash64(*(spread_by or _telling_apart(left)))
 
     def if_hot(value: Callable[[int], Column | int]) -> Column:
         return F.coalesce(*[F.when(key_hash.isin(hashes), value(salts)) for salts, hashes in hot.items()], F.lit(0))
@@ -105,6 +105,11 @@ def _in_reach(row_time: Column, record_time: Column, within: timedelta | None) -
     return F.abs(F.unix_micros(record_time) - F.unix_micros(row_time)) <= within // MICROSECOND
 
 
+def _telling_apart(rows: DataFrame) -> list[Column | str]:
+    place = stored_place(rows)
+    return [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type] if place is None else [place]
+
+
 def _hot_hashes_by_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """The hashes of the hot keys, at most one per slice, under their slices rounded up to a power of two."""
     sampled = slice_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()

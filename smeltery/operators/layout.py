@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from smeltery.operators.sizing import SAMPLES_PER_SLICE, sample_of, shuffle_part
 
 CELLS_PER_FILE = 16
 MAX_RANK_BITS = 12
+ID_RANGES = 32
 
 
 def stored_row_id() -> Column:
@@ -64,3 +67,14 @@ def z_order(
 def file_number() -> Column:
     """For rows read back from one write, the number of their file."""
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+
+
+def near_any(ids: DataFrame) -> Column:
+    """A filter that every whole number in a one-column frame passes, made of ranges that a scan can skip files by."""
+    (name,) = ids.columns
+    lowest, highest = ids.agg(F.min(name), F.max(name)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(F.col(name).cast("bigint"), ((highest - lowest) // ID_RANGES).bit_length())
+    ranges = ids.dropna().groupBy(stretch).agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, [F.col(name).between(low, high) for _, low, high in ranges])

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from smeltery.functions.sketches import distinct_sketch
-from smeltery.operators.sizing import for_sketching
+from smeltery.functions.sketches import distinct_sketch, shard
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -28,8 +27,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.count_if(text != F.trim(text)).alias("padded_rows"),
             F.min(number).cast("double").alias("lowest"),
             F.max(number).cast("double").alias("highest"),
-            F.hll_sketch_estimate(distinct_sketch(field.name)).alias("approx_distinct"),
+            distinct_sketch(field.name).alias("sketch"),
         )
 
-    profiles = for_sketching(rows).agg(F.array(*map(profile, rows.schema)).alias("columns"))
-    return profiles.select(F.inline("columns")).filter(F.col("total_rows") > 0)
+    shards = rows.groupBy(shard()).agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+    return shards.groupBy("column_name").agg(
+        *[F.sum(name).alias(name) for name in shards.columns if name.endswith("_rows")],
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )

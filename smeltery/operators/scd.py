@@ -40,6 +40,7 @@ def merge_type2(
     *,
     reopen: bool = True,
     close_missing: bool = False,
+    numbered: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that take the place of the dimension's current ones. Closed history is left alone.
 
@@ -49,7 +50,8 @@ def merge_type2(
 
     With ``reopen`` a changed key gets its new version at once. Without it the merge acts like a
     single SQL ``MERGE``: the key is only closed, and reopens in the next run. ``close_missing``
-    also closes the keys that ``staged`` lacks, for a batch that is a full snapshot.
+    also closes the keys that ``staged`` lacks, for a batch that is a full snapshot. New surrogate
+    keys follow those in ``numbered``, which must be given if ``dimension`` is only a part.
     """
     current = dimension.filter("is_current")
     hashes = staged.select(spec.key, F.col("row_hash").alias("_staged_hash"))
@@ -63,10 +65,19 @@ def merge_type2(
         {"is_current": F.lit(True), spec.valid_from: at(run_time), spec.valid_to: F.lit(None).cast("timestamp")}
     )
     if spec.surrogate_key:
-        opened = with_next_keys(opened, [spec.key], spec.surrogate_key, dimension)
+        opened = with_next_keys(opened, [spec.key], spec.surrogate_key, dimension if numbered is None else numbered)
     return kept_or_closed.select(*dimension.columns).unionByName(opened.select(*dimension.columns))
 
 
+def changing_keys(current: DataFrame, staged: DataFrame, spec: Type2, close_missing: bool = False) -> DataFrame:
+    """The keys for which ``merge_type2`` would close or open a row, from keys and hashes alone."""
+    hashes = staged.select(spec.key, "row_hash", F.lit(True).alias("staged"))
+    hashes = hashes.union(current.select(spec.key, "row_hash", F.lit(False)))
+    differs = F.bool_and("staged") | (F.min("row_hash") != F.max("row_hash")) | F.col(spec.key).isNull()
+    changes = F.when(F.bool_or("staged"), differs).otherwise(close_missing)
+    return hashes.groupBy(spec.key).agg(changes.alias("changes")).filter("changes").select(spec.key)
+
+
 def preview_merge(dimension: DataFrame, staged: DataFrame, spec: Type2) -> DataFrame:
     """Each non-null key's staged ``row_hash``, ``stored_hash`` and the ``status`` a merge would find."""
     newest_current = F.max(F.when(F.col("is_current"), F.struct(spec.valid_from, "row_hash")))

@@ -1,8 +1,8 @@
 """Sizing up a frame before planning around it, and storing one that is read more than once.
 
 Work is measured in slices: a quarter of what one shuffle partition should hold. A key with more
-rows than a slice is hot. It is found in a sample whose size depends on the session's shuffle
-partitions alone, never on the data. A sample only steers where rows go; it never decides a result.
+rows than a slice is hot. It is found in a sample whose size is bounded by the session's shuffle
+partitions. A sample only steers where rows go; it never decides a result.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.files import scratch_folder
 from smeltery.functions.names import quoted
 from smeltery.session import STORAGE_SETTINGS, storage_settings
 
 SLICES_PER_PARTITION = 4
+FEW_SLICES = 1000
 MAX_SLICES = 50_000
+LEAST_ROWS_PER_SLICE = 50_000
 SAMPLES_PER_SLICE = 25
 BYTES_PER_PARTITION = 32 * 2**20
 DECODED_BYTES_PER_TASK = 64 * 2**20
@@ -61,14 +63,6 @@ def partitions_for(rows: DataFrame) -> int:
     return min(useful, shuffle_partitions(spark))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in no more tasks than a shuffle has, without shuffling them.
-
-    One task merges a group's sketches from all others. This keeps their number from growing with the input.
-    """
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
-
-
 def sample_of(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer."""
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
@@ -76,8 +70,10 @@ def sample_of(rows: DataFrame, size: int) -> DataFrame:
 
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A sample in which every ``SAMPLES_PER_SLICE`` rows stand for one slice of ``rows``."""
-    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
-    return sample_of(rows, slices * SAMPLES_PER_SLICE)
+    count = max(rows.count(), 1)
+    worthwhile = min(max(count // LEAST_ROWS_PER_SLICE, FEW_SLICES), MAX_SLICES)
+    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, worthwhile)
+    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,7 +86,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """A frame that is cheap to read several times. It is stored, unless it is small or is stored already."""
-    return rows if is_small(rows) or _only_reads_files(rows) else materialize(rows)
+    is_stored = _below_projections(rows).nodeName() == "LogicalRelation"
+    return rows if is_stored or is_small(rows) else materialize(rows)
+
+
+def stored_place(rows: DataFrame) -> Column | None:
+    """A row's number in its file, if the frame comes straight from Parquet. Reading it costs nothing."""
+    scan = _below_projections(rows)
+    if scan.nodeName() != "LogicalRelation" or scan.relation().toString() != "parquet":
+        return None
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    return None if hidden.isEmpty() else rows.metadataColumn("_metadata")["row_index"]
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -131,8 +137,8 @@ def _estimated_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _only_reads_files(rows: DataFrame) -> bool:
+def _below_projections(rows: DataFrame) -> JavaObject:
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+    return plan

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.changefeed import VERSION, adds_row, last_entries, since
 from smeltery.plans.admissions.feed import (
     ADMISSION,
@@ -16,28 +18,32 @@ from smeltery.plans.admissions.feed import (
     stay_hours,
 )
 from smeltery.sources.datasets import SCHEMAS, load
-from smeltery.sources.keyed_table import KeyedTable
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.sources.table import Table
 
+# Corrections mostly concern recent admissions, so a run leaves the older periods alone.
+PERIOD = timedelta(days=28)
+
 
 class AdmissionFacts:
     """The tables ``facts`` and ``rejects``, the entries that name no admission, under one ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"{ADMISSION}, {VERSION} bigint, length_of_stay_hours double"
-        self.facts = KeyedTable(spark, f"{root}/fact_admission", schema, ADMISSION_KEY)
+        self.facts = PartitionedTable.by_time(spark, f"{root}/fact_admission", schema, "admission_time", PERIOD)
         self.rejects = Table(spark, f"{root}/rejects", SCHEMAS["patient_feed"])
 
     def merge(self, feed: DataFrame, versions_per_run: int = VERSIONS_PER_RUN) -> None:
         """Apply the versions that are not yet in. How they are cut into runs makes no difference."""
         has_key = F.col("patient_id").isNotNull() & F.col("admission_time").isNotNull()
-        for run in pending_runs(feed, self.facts.log, 0, versions_per_run):
+        for run in pending_runs(feed, self.facts, 0, versions_per_run):
             entries = run.entries(feed)
             last = last_entries(entries.filter(has_key), ADMISSION_KEY)
             changes = last.withColumn("length_of_stay_hours", stay_hours())
             # If the feed grew between a stop and its restart, the rejects may have a part of this run.
             self.rejects.append(since(entries, next_version(self.rejects)).filter(~has_key), position=run.last_version)
-            self.facts.merge(changes, run.last_version, deleted=~adds_row())
+            with temporary_scratch():
+                self.facts.merge(changes, ADMISSION_KEY, run.last_version, deleted=~adds_row())
 
 
 def fact_admission_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,18 +65,20 @@ class AdmissionStar:
         Entries of every kind count, so a deleted admission can be a patient's latest; its fact
         says so in ``_change_type``. Versions that an earlier run has loaded are not read again.
         """
-        first_version = max(starting_version, next_version(self.facts))
-        entries = since(feed, first_version)
-        last_version = entries.agg(F.max(VERSION)).first()[0]
-        if last_version is not None:
-            self.write(latest_admissions(entries), Run(first_version, last_version, run_time))
+        for part in self._unfinished_first(feed):
+            first_version = max(starting_version, next_version(self.facts))
+            entries = since(part, first_version)
+            last_version = entries.agg(F.max(VERSION)).first()[0]
+            if last_version is not None:
+                self.write(latest_admissions(entries), Run(first_version, last_version, run_time))
 
     def resume(
         self, feed: DataFrame, starting_version: int = STARTING_VERSION, versions_per_run: int = VERSIONS_PER_RUN
     ) -> None:
         """Load the versions that the facts lack, run by run, from the rows they add for known patients."""
-        for run in pending_runs(feed, self.facts, starting_version, versions_per_run):
-            self.write(stage_run(feed, run), run)
+        for part in self._unfinished_first(feed):
+            for run in pending_runs(part, self.facts, starting_version, versions_per_run):
+                self.write(stage_run(feed, run), run)
 
     @temporary_scratch()
     def write(self, staged: DataFrame, run: Run) -> None:
@@ -103,7 +105,7 @@ class AdmissionStar:
 
     def append_facts(self, staged: DataFrame, run: Run) -> None:
         """Append the staged admissions with both keys; a null id or department finds no key."""
-        patients = self.patients.current().select(
+        patients = self.patients.current(near=staged).select(
             "patient_id", F.col("surrogate_key").alias("patient_sk"), F.col("effective_from").alias("patient_from")
         )
         departments = self.departments.read().select(*DEPARTMENT_KEY, "department_sk")
@@ -117,6 +119,11 @@ class AdmissionStar:
         )
         self.facts.append(cluster(facts, ["patient_sk"]), position=run.last_version)
 
+    def _unfinished_first(self, feed: DataFrame) -> list[DataFrame]:
+        """The feed as a stopped run saw it, if there was one, and then all of it. That run so keeps its bounds."""
+        begun = max(next_version(self.patients.table), next_version(self.departments))
+        return [feed.filter(F.col(VERSION) < begun), feed] if begun > next_version(self.facts) else [feed]
+
 
 def latest_admissions(entries: DataFrame) -> DataFrame:
     """The last entry of each patient's latest admission."""

@@ -6,15 +6,15 @@ long session's events.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
-from itertools import accumulate
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.funnels import first_times, funnel
 from smeltery.operators.joins import as_of_join
-from smeltery.plans.clickstream.events import EVENT_TYPES, FUNNEL, first_event, is_type, session_steps
+from smeltery.plans.clickstream.events import FUNNEL, first_event, is_type, session_steps
 from smeltery.sources.datasets import load
 from smeltery.sources.table import stored
 
@@ -22,33 +22,16 @@ PREDECESSORS = {**dict(zip(FUNNEL[1:], FUNNEL)), "cart_abandon": "add_to_cart"}
 RECOVERY_PERIOD = timedelta(days=7)
 
 
-def first_steps(events: DataFrame) -> DataFrame:
-    """Per session, one column per event type with the time it first occurred."""
-    firsts = [F.min(F.when(is_type(step), F.col("event_time"))).alias(step) for step in EVENT_TYPES]
-    return events.groupBy("session_id").agg(*firsts)
-
-
-def funnel(events: DataFrame) -> DataFrame:
-    """For each step, the sessions that have it and all earlier steps, in whatever order."""
-    reaches = accumulate([F.col(step).isNotNull() for step in FUNNEL], and_)
-    counts = first_steps(events).agg(F.array(*map(F.count_if, reaches)).alias("counts"))
-    return counts.select("counts", F.posexplode("counts").alias("index", "sessions")).select(
-        (F.col("index") + 1).alias("step_no"),
-        F.get(F.lit(list(FUNNEL)), "index").alias("step"),
-        "sessions",
-        F.try_divide("sessions", F.get("counts", F.col("index") - 1)).alias("share_of_previous"),
-        F.try_divide("sessions", F.get("counts", 0)).alias("share_of_first"),
-    )
-
-
-def step_violations(events: DataFrame) -> DataFrame:
+def step_violations(events: DataFrame, predecessors: Mapping[str, str] = PREDECESSORS) -> DataFrame:
     """The steps of a session whose predecessor is ``missing`` or comes later (``out_of_order``)."""
-    checks = [F.struct(F.lit(step), F.lit(required), step, required) for step, required in PREDECESSORS.items()]
+    steps = list(dict.fromkeys([*predecessors, *predecessors.values()]))
+    times = {step: F.col("firsts")[number] for number, step in enumerate(steps)}
+    checks = [F.struct(*map(F.lit, pair), *map(times.get, pair)) for pair in predecessors.items()]
     check_type = "struct<step: string, required_step: string, step_at: timestamp, required_at: timestamp>"
     required_at = F.col("required_at")
     problem = F.when(required_at.isNull(), "missing").when(required_at > F.col("step_at"), "out_of_order")
     return (
-        first_steps(events)
+        first_times(events, steps)
         .select("session_id", F.inline(F.array(*[check.cast(check_type) for check in checks])))
         .withColumn("problem", problem)
         .dropna(subset=["step_at", "problem"])
@@ -121,7 +104,7 @@ def cart_recoveries(events: DataFrame, period: timedelta = RECOVERY_PERIOD) -> D
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions reach each step from page view to purchase."""
-    return funnel(load(spark, data_dir, "clickstream_events"))
+    return funnel(load(spark, data_dir, "clickstream_events"), FUNNEL).drop("missing_sessions", "out_of_order_sessions")
 
 
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

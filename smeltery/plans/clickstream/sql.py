@@ -132,3 +132,19 @@ renamed AS (
 SELECT source, (event_time AT TIME ZONE 'UTC')::DATE AS date, if(name IN {_TYPES}, name, 'other') AS step,
        count(*) AS event_count, count(DISTINCT session_id) AS sessions, sum(price * quantity) AS amount
 FROM renamed GROUP BY ALL"""
+
+PURCHASE_ATTRIBUTION = f"""
+WITH {CLICKS},
+entries AS (SELECT * FROM clicks QUALIFY row_number() OVER ({_IN_SESSION}) = 1),
+touches AS (
+    SELECT (p.event_time AT TIME ZONE 'UTC')::DATE AS date, s.traffic_source, coalesce(p.total_value, 0) AS value,
+           row_number() OVER (PARTITION BY p.event_id ORDER BY s.event_time, s.session_id) AS place,
+           count(*) OVER (PARTITION BY p.event_id) AS places
+    FROM clicks p JOIN entries own ON own.session_id = p.session_id
+    JOIN entries s ON s.user_id IS NOT DISTINCT FROM own.user_id
+    WHERE p.event_type = 'purchase' AND (s.session_id = own.session_id OR own.user_id <> ''
+        AND s.event_time BETWEEN p.event_time - INTERVAL 168 HOURS AND p.event_time)
+)
+SELECT date, traffic_source, count(*) AS touches, sum(if(place = 1, value, 0)) AS first_revenue,
+       sum(if(place = places, value, 0)) AS last_revenue, sum(value / places) AS linear_revenue
+FROM touches GROUP BY ALL"""

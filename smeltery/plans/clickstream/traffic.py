@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.sketches import distinct_sketch
+from smeltery.functions.sketches import distinct_sketch, shard
 from smeltery.functions.times import utc_date
-from smeltery.operators.sizing import for_sketching
 from smeltery.plans.clickstream.events import EVENT_TYPES, is_type, session_steps
 from smeltery.sources.datasets import load
 from smeltery.sources.events import first_deliveries
@@ -22,7 +21,8 @@ COUNTED_IDS = {"users": "user_id", "sessions": "session_id"}
 def daily_sketches(events: DataFrame) -> DataFrame:
     """Per UTC day, a sketch of its users and one of its sessions."""
     sketches = [distinct_sketch(column).alias(name) for name, column in COUNTED_IDS.items()]
-    return for_sketching(events).groupBy(utc_date("event_time").alias("date")).agg(*sketches)
+    shards = events.groupBy(utc_date("event_time").alias("date"), shard()).agg(*sketches)
+    return shards.groupBy("date").agg(*[F.hll_union_agg(name).alias(name) for name in COUNTED_IDS])
 
 
 def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:

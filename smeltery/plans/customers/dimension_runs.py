@@ -1,6 +1,7 @@
 """The jobs that keep a type-2 customer dimension. Each takes a source, a target and a run time.
 
 A run is one commit, and repeating a run time changes nothing. After a failure, run it again.
+A target belongs to the job that first ran on it, since each relies on what its earlier runs left.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery import files
 from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.functions.times import at, to_micros
 from smeltery.operators.scd import Type2, overwrite_attribute, preview_merge
@@ -19,8 +21,8 @@ from smeltery.plans.customers.staging import load_times, loaded_by, stage_contac
 from smeltery.plans.dimension import Dimension
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import SCHEMAS, load
-from smeltery.sources.keyed_table import KeyedTable
-from smeltery.sources.table import Table
+from smeltery.sources.partitioned import PartitionedTable
+from smeltery.sources.table import Table, append_unsaved
 
 PROFILE_VERSIONS = Type2("customer_id")
 CONTACT_VERSIONS = Type2("customer_id", valid_from="effective_date", surrogate_key="customer_sk")
@@ -51,27 +53,36 @@ def single_merge(profiles: DataFrame, target: str, run_time: datetime, *, create
     A changed customer thus has no current row until the next run; ``close_and_insert`` avoids
     that. A missing dimension is created empty, or with ``create_from_batch`` from the staged rows.
     """
+    _claim(profiles.sparkSession, target, "single merges")
     dimension = profile_dimension(profiles.sparkSession, target)
     dimension.merge(stage_profiles(profiles), run_time, create_from_batch=create_from_batch, reopen=False)
 
 
-def close_and_insert(profiles: DataFrame, target: str, run_time: datetime, *, close_missing: bool = False) -> None:
-    """Close a changed customer and open the new version at the same instant. Null ids are rejected.
+def close_and_insert(
+    profiles: DataFrame, target: str, run_time: datetime, *, close_missing: bool = False, allow_empty: bool = False
+) -> None:
+    """Close a changed customer and open the new version at the same instant. Null ids are rejected, once.
 
     Use ``close_missing`` if ``profiles`` holds every customer who still exists. The current rows of
     all others are then closed too, which is the only way that a deletion reaches the dimension.
+    A snapshot without any customer is more likely a failed extract, and needs ``allow_empty``.
     """
     spark = profiles.sparkSession
-    staged = stage_profiles(profiles.filter(F.col("customer_id").isNotNull()))
+    _claim(spark, target, "close-and-insert merges")
+    dimension = profile_dimension(spark, target)
+    identified = profiles.filter(F.col("customer_id").isNotNull())
+    if close_missing and not allow_empty and identified.isEmpty() and not dimension.current().isEmpty():
+        raise ValueError(f"an empty snapshot would close every customer in {target}")
     side_by_side(
         spark,
-        lambda: profile_dimension(spark, target).merge(staged, run_time, close_missing=close_missing),
-        lambda: rejected_profiles(spark, target).replace(_without_id(profiles), position=to_micros(run_time)),
+        lambda: dimension.merge(stage_profiles(identified), run_time, close_missing=close_missing),
+        lambda: append_unsaved(rejected_profiles(spark, target), _without_id(profiles), to_micros(run_time)),
     )
 
 
 def merge_with_surrogate_keys(contacts: DataFrame, target: str, run_time: datetime) -> None:
     """Close and insert contact versions, each with a key of its own that never changes or returns."""
+    _claim(contacts.sparkSession, target, "merges with surrogate keys")
     staged = stage_contacts(contacts).withColumn("ingestion_date", at(run_time))
     contact_dimension(contacts.sparkSession, target).merge(staged, run_time, create_from_batch=True)
 
@@ -85,9 +96,10 @@ def merge_new_load(new_profiles: DataFrame, target: str, run_time: datetime) ->
     """
     spark = new_profiles.sparkSession
     position = to_micros(run_time)
-    newest = KeyedTable(spark, f"{target}/_newest", "customer_id string, newest date", ["customer_id"])
+    _claim(spark, target, "merges of new loads")
+    newest = PartitionedTable.by_key(spark, f"{target}/_newest", "customer_id string, newest date", "customer_id")
     staged = stage_profiles(new_profiles.filter(F.col("customer_id").isNotNull()))
-    judged = reusable(staged.join(newest.read(), "customer_id", "left"))
+    judged = reusable(staged.join(newest.read(newest.partitions_of(staged)), "customer_id", "left"))
     stale = F.col("newest").isNotNull() & ~(F.col("regis_date") >= F.col("newest")).eqNullSafe(True)
     fresh = judged.filter(~stale)
     too_old = judged.filter(stale).select(*new_profiles.columns, F.lit("stale").alias("reason"))
@@ -96,7 +108,7 @@ def merge_new_load(new_profiles: DataFrame, target: str, run_time: datetime) ->
         spark,
         lambda: profile_dimension(spark, target).merge(fresh, run_time),
         lambda: rejected_profiles(spark, target).append(rejects, position=position),
-        lambda: newest.merge(fresh.withColumn("newest", F.col("regis_date")), position),
+        lambda: newest.merge(fresh.withColumn("newest", F.col("regis_date")), ["customer_id"], position),
     )
 
 
@@ -172,6 +184,14 @@ def customer_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_merge(load(spark, data_dir, "stored_dim_customer"), staged, PROFILE_VERSIONS)
 
 
+def _claim(spark: SparkSession, target: str, job: str) -> None:
+    note = f"{target}/_kept_by"
+    if not files.exists(spark, note):
+        files.publish_text(spark, note, job)
+    elif (keeper := files.read_text(spark, note)) != job:
+        raise ValueError(f"{target} is kept by {keeper}, not by {job}")
+
+
 def _without_id(profiles: DataFrame) -> DataFrame:
     return profiles.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("null_id"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.files import scratch_folder
+from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.changefeed import (
     CHANGE_TYPE,
     DELETE,
@@ -19,8 +19,9 @@ from smeltery.operators.changefeed import (
 )
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.scd import new_or_changed
+from smeltery.operators.sizing import materialize
 from smeltery.sources.datasets import load
-from smeltery.sources.keyed_table import KeyedTable
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.sources.table import Table
 
 CUSTOMER = "id bigint, name string, city string"
@@ -88,17 +89,19 @@ def versions_from_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def type1_table(spark: SparkSession, target: str) -> KeyedTable:
+def type1_table(spark: SparkSession, target: str) -> PartitionedTable:
     """The latest known values of every customer, without history."""
-    return KeyedTable(spark, target, f"{CUSTOMER}, first_version bigint, changed_version bigint", ["id"])
+    return PartitionedTable.by_key(spark, target, f"{CUSTOMER}, first_version bigint, changed_version bigint", "id")
 
 
+@temporary_scratch()
 def upsert_snapshot(snapshots: DataFrame, target: str, version: int) -> None:
     """Insert one version's new customers and overwrite its changed ones. Nobody is deleted."""
     table = type1_table(snapshots.sparkSession, target)
     batch = keyed_rows(snapshots.filter(F.col("table_version") == version)).drop("table_version")
     stamps = {"first_version": F.coalesce("first_version", F.lit(version)), "changed_version": F.lit(version)}
-    table.merge(new_or_changed(batch, table.read(), ["id"]).withColumns(stamps), version)
+    changes = new_or_changed(batch, table.read(table.partitions_of(batch)), ["id"])
+    table.merge(materialize(changes.withColumns(stamps)), ["id"], version)
 
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the customer queries return, in plain DuckDB SQL over the input tables. The tests compare the two."""
 
+from smeltery.plans.sales.sql import CSV_CELLS, csv_cell
+
 PROFILE_HASH = """sha256(coalesce(lower(customer_name), 'NA') || '||' || coalesce(lower(email), 'NA')
                          || '||' || coalesce(lower(phone), 'NA'))"""
 _CONTACT_VALUES = "lower(trim(customer_name, ' ')), lower(trim(customer_email, ' ')), customer_phone"
@@ -311,3 +313,47 @@ LEFT JOIN (
     SELECT *, row_number() OVER (ORDER BY customer_id, version_no) AS customer_sk FROM ({CUSTOMER_HISTORY_BACKFILL})
 ) v ON v.customer_id = o.customer_id AND v.effective_date <= o.order_date
    AND o.order_date < coalesce(v.end_date, 'infinity')"""
+
+DIM_CUSTOMER_INFERRED_MEMBERS = f"""
+WITH {CSV_CELLS},
+mentions AS (
+    SELECT *, min(landed_at) FILTER (folder = 'customers') OVER (PARTITION BY customer_id) AS filled_at
+    FROM (SELECT *, if(folder = 'orders', {csv_cell(2, "BIGINT")}, {csv_cell(1, "BIGINT")}) AS customer_id
+          FROM csv_rows)
+    WHERE folder IN ('customers', 'orders') AND customer_id IS NOT NULL
+),
+members AS (
+    SELECT customer_id, filled_at, min(landed_at) AS created_at,
+           first(cells ORDER BY landed_at DESC, cells[2] DESC, cells[3] DESC) FILTER (folder = 'customers') AS line,
+           count(*) FILTER (folder = 'orders') AS order_rows,
+           count(*) FILTER (landed_at < coalesce(filled_at, 'infinity')) AS early_orders
+    FROM mentions GROUP BY customer_id, filled_at
+)
+SELECT row_number() OVER (ORDER BY created_at, customer_id) AS customer_sk, customer_id, line[2] AS name,
+       line[3] AS city, filled_at IS NULL AS is_inferred, created_at, filled_at, order_rows, early_orders
+FROM members"""
+
+CUSTOMER_ERASURE = """
+WITH deleted AS (
+    SELECT id FROM customer_snapshots WHERE id IS NOT NULL
+    GROUP BY id HAVING max(table_version) < (SELECT max(table_version) FROM customer_snapshots)
+),
+stores AS (
+    SELECT 'snapshots' AS store, id AS customer_id, table_version, name, city FROM customer_snapshots
+    UNION ALL BY NAME
+    SELECT store, customer_id, customer_name AS name, customer_email AS email, customer_phone AS phone,
+           record_date AS dated_at, loaded_at, nullif(lower(trim(customer_email, ' ')), '') AS address
+    FROM (SELECT 'versions' AS store, * FROM customer_contacts UNION ALL SELECT 'rejects', * FROM rejected_contacts)
+    UNION ALL BY NAME
+    SELECT 'facts' AS store, customer_id, order_id, product_id, quantity, order_date AS dated_at, name, city
+    FROM shop_orders LEFT JOIN shop_customers USING (customer_id)
+),
+judged AS (
+    SELECT *, if(customer_id IS NULL, address IN (SELECT address FROM stores JOIN deleted ON id = customer_id),
+                 customer_id IN (SELECT id FROM deleted)) IS TRUE AS erased
+    FROM stores
+)
+SELECT store, customer_id, table_version, order_id, product_id, quantity, dated_at, loaded_at,
+       if(erased, NULL, name) AS name, if(erased, NULL, email) AS email, if(erased, NULL, phone) AS phone,
+       if(erased, NULL, city) AS city, erased
+FROM judged"""

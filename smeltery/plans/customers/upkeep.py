@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.history import audit_history, repair_history
-from smeltery.operators.joins import skew_join
 from smeltery.operators.layout import cluster, file_number, stored_row_id
 from smeltery.plans.customers.dimension_runs import PROFILE_VERSIONS, profile_dimension
 from smeltery.sources.datasets import SCHEMAS, load
-from smeltery.sources.table import Table, stored
+from smeltery.sources.table import Table, append_unsaved, stored
 
 
 @temporary_scratch()
@@ -19,10 +18,7 @@ def repair_dimension(damaged: DataFrame, target: str) -> None:
     """Replace ``target`` by the repaired history, after saving the rows without an id in ``_null_keys``, once."""
     spark = damaged.sparkSession
     rejects = Table(spark, f"{target}/_null_keys", SCHEMAS["stored_dim_customer"])
-    whole_row = F.struct(*rejects.schema.names).alias("row")
-    without_id = damaged.filter(F.col("customer_id").isNull()).select(whole_row)
-    unsaved = skew_join(without_id, rejects.read().select(whole_row).distinct(), ["row"], "left_anti")
-    rejects.append(unsaved.select("row.*"))
+    append_unsaved(rejects, damaged.filter(F.col("customer_id").isNull()))
     profile_dimension(spark, target).replace(repair_history(damaged, PROFILE_VERSIONS))
 
 

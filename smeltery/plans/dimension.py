@@ -6,39 +6,45 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.files import temporary_scratch
 from smeltery.functions.times import to_micros
-from smeltery.operators.layout import cluster
-from smeltery.operators.scd import Type2, merge_type2
+from smeltery.operators.scd import Type2, changing_keys, merge_type2
 from smeltery.operators.sizing import reusable
-from smeltery.sources.table import Table
+from smeltery.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+_CLOSED = -1
+
 
 class Dimension:
     """Every write is one commit, clustered by the current flag and the key.
 
-    Current and closed rows lie in separate partitions. A merge rewrites the current rows and adds
-    those it closes; the closed history, which only grows, is never written again.
+    Current rows lie in buckets of the key, and closed ones in a partition of their own. A merge
+    rewrites only the buckets in which something changes, and adds the rows that it closes. The
+    closed history, which only grows, is never written again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, spec: Type2):
-        self.table = Table(spark, path, schema, partition_by="is_current")
+        self.table = PartitionedTable.by_key(spark, path, schema, spec.key)
         self.spec = spec
+        self._bucket = self.table.partition
+        self.table.partition = F.when(F.col("is_current"), self._bucket).otherwise(_CLOSED)
 
     def read(self) -> DataFrame:
         """All versions; none if the dimension does not exist yet."""
         return self.table.read()
 
-    def current(self) -> DataFrame:
-        """The open versions. The files of closed ones are not read."""
-        return self.read().filter("is_current")
+    def current(self, near: DataFrame | None = None) -> DataFrame:
+        """The open versions, or those in the buckets of the keys in ``near``. No other file is read."""
+        stored = self.table.partitions() - {str(_CLOSED)}
+        return self.table.read(self._buckets_of(near) if stored and near is not None else stored)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all versions, closed ones included."""
-        self.table.replace(self._clustered(rows))
+        self.table.replace(rows)
 
     @temporary_scratch()
     def merge(
@@ -61,13 +67,21 @@ class Dimension:
             return
         staged = reusable(staged)
 
-        def merged() -> DataFrame:
-            rows = merge_type2(self.read(), staged, self.spec, run_time, reopen=reopen, close_missing=close_missing)
-            return self._clustered(rows)
+        def merged(current: DataFrame, rows: DataFrame) -> DataFrame:
+            numbered = self.read() if self.spec.surrogate_key else None
+            return merge_type2(
+                current, rows, self.spec, run_time, reopen=reopen, close_missing=close_missing, numbered=numbered
+            )
 
         if not self.table.exists():
-            self.table.create(merged() if create_from_batch else None)
-        self.table.replace_partition("true", merged(), position=position)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return cluster(rows, ["is_current", self.spec.key])
+            self.table.create(merged(self.read(), staged) if create_from_batch else None)
+        current = self.current(None if close_missing else staged)
+        buckets = self._buckets_of(changing_keys(current, staged, self.spec, close_missing))
+        if buckets:
+            rows = merged(self.table.read(buckets), staged.filter(self._bucket.isin(buckets)))
+            self.table.replace_partitions(buckets, rows, position=position)
+        else:
+            self.table.advance(position)
+
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        return self.table.partitions_of(keys.withColumn("is_current", F.lit(True)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +11,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.files import make_folder, scratch_folder
 from smeltery.functions.times import utc_date
-from smeltery.operators.sizing import reusable
+from smeltery.operators.layout import near_any, z_order
+from smeltery.operators.sizing import materialize, reusable
 from smeltery.plans.sales.model import Bronze, daily_revenue, flat_sales, join_dimensions, total_value, weighted_value
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import SCHEMAS, column_names, load
 from smeltery.sources.landing import read_csv
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.sources.replay import replay_files
-from smeltery.sources.table import Table, add_to_totals
+from smeltery.sources.table import Table, added_up
 from smeltery.streaming.runner import cached, catch_up, for_each_batch
 
 FOLDERS = {folder: SCHEMAS[f"shop_{folder}"] for folder in Bronze._fields}
 ORDER_FIGURES = ("customer_id", "product_id", "quantity", "order_date")
+DAILY_SALES = "date date, year int, month int, revenue double"
 
 
 class SalesLayers:
@@ -37,7 +40,8 @@ class SalesLayers:
             for folder, schema in FOLDERS.items()
         }
         self.silver = Table(spark, f"{root}/silver/sales")
-        self.gold = Table(spark, f"{root}/gold/daily_sales", "date date, year int, month int, revenue double")
+        month = F.expr("coalesce(100 * year + month, 0)")
+        self.gold = PartitionedTable(spark, f"{root}/gold/daily_sales", DAILY_SALES, "_month", month, ["date"])
 
     def load_bronze(self, landing: str, folder: str) -> None:
         """Replace one bronze table by all the files in its folder."""
@@ -53,12 +57,7 @@ class SalesLayers:
     def incremental_refresh(self, landing: str) -> DataStreamWriter:
         """A stream that appends newly landed files to bronze and adds the sales they complete to gold."""
         self._require_mode(incremental=True)
-        streams = [
-            read_csv(self.spark.readStream, f"{landing}/{folder}", schema).withColumn("folder", F.lit(folder))
-            for folder, schema in FOLDERS.items()
-        ]
-        landed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-        return for_each_batch(landed, self.gold, self._take_in)
+        return for_each_batch(landed_rows(self.spark, landing, FOLDERS), self.gold, self._take_in)
 
     def _require_mode(self, incremental: bool) -> None:
         """A rebuild takes in files that the stream does not know of, and would later count again."""
@@ -67,24 +66,37 @@ class SalesLayers:
                 raise ValueError(f"{table.path} is kept by {'full' if incremental else 'incremental'} refreshes")
 
     def _take_in(self, landed: DataFrame, batch_id: int) -> None:
-        with cached(landed) as rows:
-            appends = [
-                partial(table.append, rows.filter(F.col("folder") == folder), position=batch_id)
-                for folder, table in self.bronze.items()
-            ]
-            side_by_side(self.spark, *appends)
+        def append(folder: str) -> None:
+            rows = landed.filter(F.col("folder") == folder)
+            # Clustered orders let the search for a late customer's or product's orders skip most files.
+            clustered = z_order(rows, ["product_id", "customer_id"]) if folder == "orders" else rows
+            self.bronze[folder].append(clustered, position=batch_id)
+
+        with cached(landed):
+            side_by_side(self.spark, *[partial(append, folder) for folder in FOLDERS])
         old = Bronze.by_name(lambda folder: self.bronze[folder].kept_at(batch_id))
         new = Bronze.by_name(lambda folder: self.bronze[folder].added_at(batch_id))
-        added = daily_revenue(added_sales(old, new), weighted_value())
-        add_to_totals(self.gold, added, ["date", "year", "month"], batch_id)
+        added = materialize(daily_revenue(added_sales(old, new), weighted_value()))
+        months = self.gold.partitions_of(added)
+        totals = added_up(self.gold.read(months), added, ["date", "year", "month"])
+        self.gold.replace_partitions(months, totals, position=batch_id)
+
+
+def landed_rows(spark: SparkSession, landing: str, folders: Iterable[str]) -> DataFrame:
+    """One stream of the rows that land in some of the ``FOLDERS``, each with its ``folder``."""
+    streams = [
+        read_csv(spark.readStream, f"{landing}/{folder}", FOLDERS[folder]).withColumn("folder", F.lit(folder))
+        for folder in folders
+    ]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
 def added_sales(old: Bronze, new: Bronze) -> DataFrame:
     """The sales that ``new`` rows add to ``old`` ones; each row stands for ``weight`` of them.
 
-    So an order counts as soon as its late customer or product lands. Old orders are read once and
-    probed with the new ids alone. Only those that match meet the whole dimensions, and the sales
-    that they already had are taken off.
+    So an order counts as soon as its late customer or product lands. Old orders are read only where
+    their files may hold one of the new ids, and so not at all if there is none. Those that match
+    meet the whole dimensions, and the sales that they already had are taken off.
     """
 
     def marked(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -97,7 +109,9 @@ def added_sales(old: Bronze, new: Bronze) -> DataFrame:
         groups = rows.groupBy(f"{side}_id", *columns)
         return groups.agg(F.count("*").alias(f"{side}s"), F.sum("is_old").alias(f"old_{side}s"))
 
-    probed = join_dimensions(old.orders, new_ids(new.customers, "customer"), new_ids(new.products, "product"), "left")
+    near = near_any(new.customers.select("customer_id")) | near_any(new.products.select("product_id"))
+    suspects = old.orders.filter(near)
+    probed = join_dimensions(suspects, new_ids(new.customers, "customer"), new_ids(new.products, "product"), "left")
     affected = probed.filter("new_customer OR new_product").select(*ORDER_FIGURES)
     sales = join_dimensions(
         marked(reusable(affected), new.orders.select(*ORDER_FIGURES)),

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import scratch_folder
-from smeltery.operators.expectations import ExpectationFailed, Inspection, Rule, layer_metrics, rejected, survives
+from smeltery.operators.expectations import (
+    Action,
+    ExpectationFailed,
+    Inspection,
+    Rule,
+    Unique,
+    layer_metrics,
+    rejected,
+    survives,
+)
+from smeltery.operators.sizing import materialize
 from smeltery.plans.sales.model import (
+    DUPLICATE_PRECEDENCE,
     SALE,
     Bronze,
     best_matches,
@@ -114,12 +125,7 @@ def gold_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = flat_sales(shop_tables(spark, data_dir))
 
     def attempt(number: int, offer: DataFrame) -> DataFrame:
-        try:
-            layers.publish_gold(offer)
-            published = True
-        except ExpectationFailed as refusal:
-            log.warning("gold keeps its rows: %s", refusal)
-            published = False
+        published = _is_accepted(layers.publish_gold, offer)
         inspection = layers.inspections["gold"]
         return layers.gold.read().agg(
             F.lit(number).alias("attempt"),
@@ -133,6 +139,35 @@ def gold_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempt(1, sales.filter(survives(SILVER_RULES))).unionByName(attempt(2, sales))
 
 
+def unique_order_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver holds after loads under a rule that monitors, drops and fails on repeated order ids."""
+    root = scratch_folder(spark, "unique-orders")
+    sales = materialize(flat_sales(shop_tables(spark, data_dir)))
+    attempts = Table(spark, f"{root}/attempts")
+
+    def attempt(number: int, action: Action, offer: DataFrame) -> None:
+        rule = Unique("unique_order", ["order_id"], action, prefer=DUPLICATE_PRECEDENCE)
+        layers = QualityLayers(spark, root, silver_rules=[rule])
+        published = _is_accepted(layers.publish_silver, offer)
+        inspection = layers.inspections["silver"]
+        outcome = layers.silver.read().agg(
+            F.lit(number).alias("attempt"),
+            F.lit(action.value).alias("action"),
+            F.lit(inspection.checked_rows).cast("bigint").alias("checked_rows"),
+            F.lit(inspection.failed_rows[rule]).cast("bigint").alias("failed_rows"),
+            F.lit(published).alias("published"),
+            F.count("*").alias("table_rows"),
+            F.count_distinct("order_id").alias("table_ids"),
+            F.coalesce(F.sum(total_value()), F.lit(0.0)).alias("table_revenue"),
+        )
+        attempts.append(outcome, position=number)
+
+    for number, action in enumerate(Action, 1):
+        attempt(number, action, sales)
+    attempt(4, Action.FAIL, QualityLayers(spark, root).silver.read())
+    return attempts.read()
+
+
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked and failed rows of every silver and gold rule, without building either layer."""
     judged = order_figures(shop_tables(spark, data_dir)).withColumn("total_value", total_value())
@@ -149,3 +184,12 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_sales_validate_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built by validating before removing duplicates, so a bad copy cannot displace a good one."""
     return stored(validated_sales(shop_tables(spark, data_dir)), "silver_sales")
+
+
+def _is_accepted(publish: Callable[[DataFrame], None], offer: DataFrame) -> bool:
+    try:
+        publish(offer)
+    except ExpectationFailed as refusal:
+        log.warning("the table keeps its rows: %s", refusal)
+        return False
+    return True

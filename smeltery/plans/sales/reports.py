@@ -8,9 +8,9 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.sketches import shard
 from smeltery.functions.times import utc_date, utc_month
 from smeltery.operators.expectations import survives
-from smeltery.operators.sizing import for_sketching
 from smeltery.plans.sales.model import (
     Bronze,
     flat_sales,
@@ -23,7 +23,8 @@ from smeltery.plans.sales.model import (
 from smeltery.plans.sales.rules import FRAUD, SILVER_RULES, USUAL_QUANTITY, USUAL_VALUE
 
 PER_MILLES = (500, 900, 990, 999)
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a rank by about one in 10,000 at most.
+QUANTILE_SKETCH_SIZE = 2**15
 
 
 def revenue_rollup(bronze: Bronze) -> DataFrame:
@@ -93,12 +94,15 @@ def flagged_customers(silver: DataFrame) -> DataFrame:
 
 
 def value_quantiles(sales: DataFrame) -> DataFrame:
-    """Per category, the sale value at each of ``PER_MILLES``, off by at most one rank in ``QUANTILE_ACCURACY``."""
-    quantiles = F.percentile_approx(total_value(), [per_mille / 1000 for per_mille in PER_MILLES], QUANTILE_ACCURACY)
+    """Per category, the sale value at about each of ``PER_MILLES``."""
+    ranks = F.lit([per_mille / 1000 for per_mille in PER_MILLES])
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE), ranks)
     return (
-        for_sketching(sales.filter((F.col("price") > 0) & (F.col("quantity") > 0)))
+        sales.filter((F.col("price") > 0) & (F.col("quantity") > 0))
+        .groupBy("category", shard())
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double(total_value(), QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("category")
-        .agg(F.count("*").alias("sale_rows"), F.map_from_arrays(F.lit(list(PER_MILLES)), quantiles).alias("values"))
+        .agg(F.sum("rows").alias("sale_rows"), F.map_from_arrays(F.lit(list(PER_MILLES)), quantiles).alias("values"))
         .select("category", "sale_rows", F.explode("values").alias("per_mille", "order_value"))
         .select("category", "per_mille", "sale_rows", "order_value")
     )

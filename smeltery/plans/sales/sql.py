@@ -83,19 +83,21 @@ refreshes AS (
 SELECT refreshed_at, date, sum(total_value) AS revenue
 FROM refreshes JOIN landed_sales ON complete_at <= refreshed_at GROUP BY ALL"""
 
-CSV_SCHEMA_INFERENCE = rf"""
+_NARROWEST_TYPE = rf"""
+CASE WHEN bool_and(regexp_full_match(cell, '-?\d+') AND try_cast(cell AS INTEGER) IS NOT NULL) THEN 'int'
+     WHEN bool_and(regexp_full_match(cell, '-?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+     WHEN bool_and(regexp_full_match(cell, '-?(\d+\.?\d*|\.\d+)')) THEN 'double'
+     WHEN bool_and(regexp_full_match(cell, '{_INSTANT}') AND try_cast(cell AS TIMESTAMP) IS NOT NULL)
+     THEN CASE WHEN max(length(cell)) = 10 THEN 'date' ELSE 'timestamp' END
+END"""
+
+CSV_SCHEMA_INFERENCE = f"""
 WITH {CSV_CELLS},
 all_cells AS (
     SELECT folder, file_name, line_no, unnest(cells) AS cell, generate_subscripts(cells, 1) AS position FROM csv_lines
 ),
 types AS (
-    SELECT folder, file_name, position, count(*) AS filled_cells,
-           CASE WHEN bool_and(regexp_full_match(cell, '-?\d+') AND try_cast(cell AS INTEGER) IS NOT NULL) THEN 'int'
-                WHEN bool_and(regexp_full_match(cell, '-?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
-                WHEN bool_and(regexp_full_match(cell, '-?(\d+\.?\d*|\.\d+)')) THEN 'double'
-                WHEN bool_and(regexp_full_match(cell, '{_INSTANT}') AND try_cast(cell AS TIMESTAMP) IS NOT NULL)
-                THEN CASE WHEN max(length(cell)) = 10 THEN 'date' ELSE 'timestamp' END
-           END AS type
+    SELECT folder, file_name, position, count(*) AS filled_cells, {_NARROWEST_TYPE} AS type
     FROM all_cells WHERE line_no > 1 AND cell IS NOT NULL
     GROUP BY GROUPING SETS ((folder, file_name, position), (folder, position))
 )
@@ -253,3 +255,115 @@ centred AS (
 SELECT category, DATE '1970-01-01' + day::INTEGER AS date,
        level + x * regr_slope(y - level, x) FILTER (known) OVER (PARTITION BY category) AS forecast
 FROM centred QUALIFY NOT known"""
+
+SALES_CATALOG_REFRESH = f"""
+WITH {SALES}
+SELECT refresh_no, date, year(date)::INTEGER AS year, month(date)::INTEGER AS month, sum(quantity * price) AS revenue,
+       count(*) AS sale_rows
+FROM (SELECT *, {ORDER_DAY} AS date, unnest([1, 2]) AS refresh_no FROM sales)
+WHERE refresh_no = 2 OR year(date) < 2026 GROUP BY refresh_no, date"""
+
+BRONZE_SCHEMA_EVOLUTION = f"""
+WITH {CSV_CELLS.replace("landing_lines", "drifting_lines")},
+headers AS (
+    SELECT file_name, ['order_id', 'customer_id', 'product_id', 'quantity', 'order_date'] AS declared,
+           [CASE name WHEN 'client_id' THEN 'customer_id' WHEN 'qty' THEN 'quantity' WHEN 'ordered_at' THEN 'order_date'
+                      ELSE name END
+            FOR name IN [nullif(lower(trim(replace(cell, chr(65279), ''), ' ')), '') FOR cell IN cells]] AS names
+    FROM csv_lines WHERE line_no = 1
+),
+by_name AS (
+    SELECT file_name, [r.cells[list_position(names, name)] FOR name IN declared] AS cells,
+           [name || '=' || r.cells[list_position(names, name)]
+            FOR name IN list_distinct(names) IF NOT list_contains(declared, name)] AS others
+    FROM csv_rows r LEFT JOIN headers USING (file_name)
+)
+SELECT file_name, {csv_cell(1, "BIGINT")} AS order_id, {csv_cell(2, "BIGINT")} AS customer_id,
+       {csv_cell(3, "BIGINT")} AS product_id, {csv_cell(4, "INTEGER")} AS quantity,
+       {csv_cell(5, "TIMESTAMP")} AT TIME ZONE 'UTC' AS order_date,
+       list_sort([other FOR other IN coalesce(others, []) IF other IS NOT NULL]) AS added
+FROM by_name"""
+
+BRONZE_CSV_INFERRED_LOAD = f"""
+WITH {CSV_CELLS},
+files AS (
+    SELECT folder, file_name, cells AS names,
+           unnest(if(landed_at < TIMESTAMPTZ '2025-10-01 00:00:00+00', [1, 2], [2])) AS refresh_no
+    FROM csv_lines WHERE line_no = 1
+),
+all_cells AS (
+    SELECT refresh_no, f.folder, column_name, cells[list_position(names, column_name)] AS cell
+    FROM (SELECT DISTINCT refresh_no, folder, unnest(names) AS column_name FROM files)
+    JOIN files f USING (refresh_no, folder) JOIN csv_rows USING (file_name) WHERE column_name IS NOT NULL
+),
+types AS (
+    SELECT refresh_no, folder, column_name, {_NARROWEST_TYPE} AS type FROM all_cells WHERE cell IS NOT NULL GROUP BY ALL
+)
+SELECT refresh_no, folder, column_name, coalesce(type, 'string') AS data_type,
+       try_cast(if(type IN ('int', 'bigint'), cell, NULL) AS BIGINT) AS long_value,
+       try_cast(if(type = 'double', cell, NULL) AS DOUBLE) AS double_value,
+       try_cast(if(type IN ('date', 'timestamp'), cell, NULL) AS TIMESTAMP) AT TIME ZONE 'UTC' AS time_value,
+       if(type IS NULL, cell, NULL) AS text_value
+FROM all_cells LEFT JOIN types USING (refresh_no, folder, column_name)"""
+
+SALES_REFRESH_FROM_CHANGE_FEED = """
+WITH customers AS (
+    SELECT * FROM customer_snapshots
+    QUALIFY row_number() OVER (PARTITION BY table_version, id ORDER BY name DESC, city DESC) = 1
+)
+SELECT table_version, city, count(*) AS sale_rows, count(DISTINCT id) AS customers, sum(quantity * price) AS revenue
+FROM shop_orders JOIN customers ON id = customer_id JOIN shop_products USING (product_id) GROUP BY ALL"""
+
+UNIQUE_ORDER_RULE = f"""
+WITH {SALES},
+judged AS (SELECT order_id, quantity * price AS value, order_id IS NOT NULL AND {_IS_KEPT_COPY} AS passes FROM sales),
+counts AS (
+    SELECT count(*) AS offered, count(DISTINCT order_id) AS ids, coalesce(sum(value), 0) AS revenue,
+           coalesce(sum(value) FILTER (passes), 0) AS passing_revenue
+    FROM judged
+)
+SELECT unnest([1, 2, 3, 4]) AS attempt, unnest(['monitor', 'drop', 'fail', 'fail']) AS action,
+       unnest([offered, offered, offered, ids]) AS checked_rows,
+       unnest([offered - ids, offered - ids, offered - ids, 0]) AS failed_rows,
+       unnest([true, true, offered = ids, true]) AS published, unnest([offered, ids, ids, ids]) AS table_rows,
+       ids AS table_ids, unnest([revenue, passing_revenue, passing_revenue, passing_revenue]) AS table_revenue
+FROM counts"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH {_SILVER},
+dated AS (
+    SELECT *, date_trunc('month', {ORDER_DAY})::DATE AS month,
+           min(month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM gold
+),
+calendar AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers,
+           unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM dated)) + 1)) AS age
+    FROM dated GROUP BY cohort_month
+),
+months AS (
+    SELECT c.cohort_month, age::INTEGER AS months_since, cohort_customers,
+           count(DISTINCT customer_id) AS active_customers, active_customers / cohort_customers AS retention,
+           coalesce(sum(total_value), 0) AS revenue
+    FROM calendar c
+    LEFT JOIN dated d ON d.cohort_month = c.cohort_month AND date_diff('month', d.cohort_month, d.month) = age
+    GROUP BY c.cohort_month, age, cohort_customers
+)
+SELECT *, sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_customers AS lifetime_value
+FROM months"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH bought AS (
+    SELECT customer_id, product_id, count(*) OVER (PARTITION BY product_id) AS buyers
+    FROM shop_orders WHERE quantity > 0 AND customer_id IS NOT NULL GROUP BY customer_id, product_id
+),
+pairs AS (
+    SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_buyers,
+           count(*) / (a.buyers + b.buyers - count(*)) AS similarity
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+    GROUP BY a.product_id, b.product_id, a.buyers, b.buyers
+)
+SELECT product_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id)::INTEGER AS place,
+       other_product_id, shared_buyers, similarity
+FROM pairs QUALIFY place <= 5"""

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import seconds_between, shifted, utc_date
 from smeltery.operators.expectations import Rule, layer_metrics
+from smeltery.operators.funnels import ordered_funnel
 from smeltery.operators.sizing import reusable
 from smeltery.operators.windows import SplitWindow, max_before
 from smeltery.sources.datasets import load
 from smeltery.sources.events import SHOP_FIELDS, dead_letters, first_deliveries, shop_events
 
+# The event types of the topic, in the order in which a buyer passes them.
+STEPS = ("page_view", "product_view", "add_to_cart", "checkout", "payment")
+
 # What the shop promises about the events it sends.
 EVENT_RULES = (
-    Rule("known_type", "event_type IN ('page_view', 'product_view', 'add_to_cart', 'checkout', 'payment')"),
+    Rule("known_type", f"event_type IN {STEPS}"),
     Rule(
         "payment_fields",
         """CASE WHEN event_type = 'payment'
@@ -120,5 +124,12 @@ def topic_redelivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries(load(spark, data_dir, "topic_messages"))
 
 
+def topic_funnel_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions reach each step from page view to payment, and how many skip or swap one."""
+    events = first_deliveries(load(spark, data_dir, "topic_messages"), "event_time", "event_type", "session_id")
+    counts = ("sessions", "ordered_sessions", "missing_sessions", "out_of_order_sessions", "share_of_previous")
+    return ordered_funnel(events.dropna(subset="session_id"), STEPS).select("step_no", "step", *counts)
+
+
 def _value_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0))

@@ -87,3 +87,33 @@ SELECT event_id, count(*) AS deliveries, min(enqueued_at) AS first_enqueued_at,
        (epoch_us(max(enqueued_at)) - epoch_us(min(enqueued_at))) / 1e6 AS gap_seconds,
        count(DISTINCT ({", ".join(SHOP_FIELDS)})) > 1 AS copies_differ
 FROM delivered GROUP BY event_id HAVING count(*) > 1"""
+
+TOPIC_FUNNEL_CHECKS = f"""
+WITH RECURSIVE {TOPIC_EVENTS},
+steps AS (
+    SELECT unnest([1, 2, 3, 4, 5]) AS step_no,
+           unnest(['page_view', 'product_view', 'add_to_cart', 'checkout', 'payment']) AS step
+),
+taken AS (
+    SELECT session_id, step_no, event_time FROM first_delivered JOIN steps ON step = event_type
+    WHERE session_id IS NOT NULL
+),
+in_order AS (
+    SELECT * FROM taken WHERE step_no = 1
+    UNION
+    SELECT t.* FROM taken t JOIN in_order o
+        ON t.session_id = o.session_id AND t.step_no = o.step_no + 1 AND t.event_time >= o.event_time
+),
+firsts AS (
+    SELECT step_no, row_number() OVER own = step_no AS complete,
+           coalesce(lag(step_no) OVER own, 0) < step_no - 1 AS skips,
+           min(event_time) < lag(min(event_time)) OVER own AS earlier
+    FROM taken GROUP BY session_id, step_no WINDOW own AS (PARTITION BY session_id ORDER BY step_no)
+),
+counts AS (
+    SELECT s.step_no, step, count(*) FILTER (complete) AS sessions,
+           (SELECT count(DISTINCT session_id) FROM in_order o WHERE o.step_no = s.step_no) AS ordered_sessions,
+           count(*) FILTER (skips) AS missing_sessions, count(*) FILTER (earlier AND NOT skips) AS out_of_order_sessions
+    FROM steps s LEFT JOIN firsts f ON f.step_no = s.step_no GROUP BY s.step_no, step
+)
+SELECT *, sessions / nullif(lag(sessions) OVER (ORDER BY step_no), 0) AS share_of_previous FROM counts"""

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CONTACT = (
+    "customer_id bigint, customer_name string, customer_email string, customer_phone string, "
+    "record_date timestamp, loaded_at timestamp"
+)
 SCHEMAS = {
     "shop_orders": "order_id bigint, customer_id bigint, product_id bigint, quantity int, order_date timestamp",
     "shop_customers": "customer_id bigint, name string, city string",
     "shop_products": "product_id bigint, name string, category string, price double",
     "landing_lines": "file_name string, line_no bigint, folder string, landed_at timestamp, line string",
+    "drifting_lines": "file_name string, line_no bigint, landed_at timestamp, line string",
     "customer_profiles": (
         "customer_id string, customer_name string, email string, phone string, birthdate date, "
         "regis_date date, loaded_at timestamp"
@@ -17,10 +22,8 @@ SCHEMAS = {
         "customer_id string, customer_name string, email string, phone string, birthdate date, "
         "row_hash string, is_current boolean, effective_from timestamp, end_date timestamp"
     ),
-    "customer_contacts": (
-        "customer_id bigint, customer_name string, customer_email string, customer_phone string, "
-        "record_date timestamp, loaded_at timestamp"
-    ),
+    "customer_contacts": _CONTACT,
+    "rejected_contacts": _CONTACT,
     "customer_snapshots": "id bigint, name string, city string, table_version bigint",
     "patient_feed": (
         "patient_id bigint, gender string, age int, department string, hospital_id bigint, "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,8 +14,9 @@ from pyspark.sql.types import StructType
 from smeltery.functions.cells import parse_cell
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
-# A stream takes a backlog of text files in batches that a cluster can cache. Other readers ignore the limit.
-TEXT_FILES = {"recursiveFileLookup": True, "maxBytesPerTrigger": 512 * 2**30}
+# A stream takes a backlog of files in batches that a cluster can cache. Other readers ignore the limits.
+TEXT_FILES = {"recursiveFileLookup": True, "lineSep": "\n", "maxBytesPerTrigger": 512 * 2**30}
+PARQUET_BATCH_BYTES = 64 * 2**30
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -33,7 +35,7 @@ def read_csv(reader: Reader, folder: str, schema: str) -> DataFrame:
         .options(header=True, columnNameOfCorruptRecord="_ragged_line", **CSV_DIALECT, **TEXT_FILES)
         .csv(folder)
     )
-    parsed = _with_file_name(cells).select(
+    parsed = without_carriage_return(with_file_name(cells), list(types)).select(
         "file_name",
         F.struct(*cells.columns).alias("_cells"),
         *[parse_cell(F.col(name), data_type).alias(name) for name, data_type in types.items()],
@@ -47,15 +49,29 @@ def read_lines(reader: Reader, folder: str) -> DataFrame:
     """Every line under ``folder`` that is not blank: ``file_name`` and ``line``."""
     lines = reader.options(**TEXT_FILES).text(folder)
     filled = lines.filter(F.col("value").rlike(r"\S"))
-    return _with_file_name(filled).select("file_name", F.col("value").alias("line"))
+    return without_carriage_return(with_file_name(filled), ["value"]).selectExpr("file_name", "value AS line")
 
 
-def read_parquet(reader: Reader, folder: str, schema: StructType | str) -> DataFrame:
-    """Every row of the Parquet files under ``folder``."""
-    return reader.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def read_parquet(
+    reader: Reader, folder: str, schema: StructType | str, batch_bytes: int | None = PARQUET_BATCH_BYTES
+) -> DataFrame:
+    """Every row of the Parquet files under ``folder``. A stream takes the oldest ``batch_bytes`` of them at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return reader.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
+def without_carriage_return(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Cut the CR of a CRLF line end from the last of ``cells`` that a line has. Any other CR is part of its cell."""
+
+    def cut(place: int) -> Column:
+        cell, later = F.col(cells[place]), F.coalesce(*cells[place + 1 :], F.lit(None))
+        rest = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
+        return F.when(cell.endswith("\r") & later.isNull(), rest).otherwise(cell)
+
+    return rows.withColumns({name: cut(place) for place, name in enumerate(cells)})
+
+
+def with_file_name(rows: DataFrame) -> DataFrame:
     """Add the name of a row's file. A large file may land in pieces, as ``file_name=<name>/<piece>/<any file>``."""
     path_end, name = F.col("_path_end"), F.col("file_name")
     is_piece = path_end.startswith("file_name=")

@@ -26,8 +26,8 @@ def stored_order() -> Column:
 def delivery_number(rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> Column:
     """Cut rows into deliveries of about equal size by a numeric ``arrival``; ties stay together."""
     shares = [number / deliveries for number in range(1, deliveries)]
-    bounds = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    return sum(((arrival > bound).eqNullSafe(True).cast("int") for bound in bounds), F.lit(0))
+    bounds = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.03 / deliveries)
+    return F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound < arrival))
 
 
 def replay_rows(rows: DataFrame, arrival: Column, inbox: str, deliveries: int = DELIVERIES) -> Iterator[int]:

@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import files
+from smeltery.functions.names import quoted
+from smeltery.operators.joins import rows_not_in
 from smeltery.session import storage_settings
 
 log = logging.getLogger(__name__)
@@ -85,10 +86,14 @@ class Table:
         """Whether the table already has the write for ``position``, or for a later one."""
         return self.head().reached(position)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the frame."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows as of now, or those of some partitions. Later writes do not change the frame."""
         head = self.head()
-        return self._scan(head, head.folders)
+        return self._scan(head, head.folders if partitions is None else list(filter(_is_in(partitions), head.folders)))
+
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return set(map(_partition, self.head().folders))
 
     def added_at(self, position: int) -> DataFrame:
         """The rows of the write that reached ``position``."""
@@ -102,42 +107,65 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """The folders of superseded and failed writes, which may be deleted once nothing is running on the table."""
-        live = {folder.split("/")[0] for folder in self.head().folders}
-        return [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, "write=") if name not in live]
+        live = set(self.head().folders)
+        partly_live = {folder.split("/")[0] for folder in live} - live
+        folders = set(files.names_in(self.spark, self.path, "write=")) - partly_live
+        for write in partly_live:
+            folders.update(self._partition_folders(write, self.head().partition_by))
+        return [f"{self.path}/{folder}" for folder in sorted(folders - live)]
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table from ``rows``, or empty with its declared columns, unless it exists."""
         if self.exists():
             return
         if rows is None:
-            self._publish(Commit(0, schema=self.read().schema.jsonValue(), partition_by=self.partition_by))
+            self.advance(None)
         else:
             self.append(rows)
 
-    def append(self, rows: DataFrame, *, position: int | None = None) -> None:
-        """Add rows; the stored files stay as they are."""
-        self._commit(rows, lambda folder: True, position)
+    def advance(self, position: int | None) -> None:
+        """Commit a run that changed no row. No data file is written."""
+        head = self.head()
+        if not head.reached(position):
+            schema, partition_by = self._schema_at(head), self.partition_by or head.partition_by
+            self._publish(Commit(head.number + 1, head.folders, (), schema.jsonValue(), partition_by, position))
+
+    def append(self, rows: DataFrame, *, position: int | None = None, widen: bool = False) -> None:
+        """Add rows; the stored files stay as they are. With ``widen``, either side's missing columns become null."""
+        if widen:
+            rows = self.read(partitions=()).unionByName(rows, allowMissingColumns=True)
+        self._commit(rows, lambda folder: True, position, conform=not widen)
 
     def replace(self, rows: DataFrame, *, position: int | None = None, gate: Callable[[], None] | None = None) -> None:
         """Replace all rows. ``gate`` runs before the new ones become visible and raises to refuse them."""
         self._commit(rows, lambda folder: False, position, gate)
 
-    def replace_partition(self, value: str, rows: DataFrame, *, position: int | None = None) -> None:
-        """Drop one partition and add ``rows``, which may belong to any, in one commit."""
-        self._commit(rows, lambda folder: not folder.endswith(f"={value}"), position)
+    def replace_partitions(self, partitions: Collection, rows: DataFrame, *, position: int | None = None) -> None:
+        """Drop some partitions and add ``rows``, which may belong to any, in one commit."""
+        dropped = _is_in(partitions)
+        self._commit(rows, lambda folder: not dropped(folder), position)
+
+    def rearrange(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Write all rows again, in the files and order that ``arrange`` gives them. Each keeps its partition."""
+        head = self.head()
+        if head.folders:
+            added = self._write(arrange(self._load(head, head.folders)), head.number + 1, head.partition_by)
+            self._publish(replace(head, number=head.number + 1, folders=added, added=added))
 
-    def _schema_at(self, commit: Commit) -> StructType | None:
-        return self.schema or (commit.schema and StructType.fromJson(commit.schema))
+    def _schema_at(self, commit: Commit) -> StructType:
+        if not self.schema and not commit.schema:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.schema or StructType.fromJson(commit.schema)
 
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         schema = self._schema_at(commit)
-        if not schema:
-            raise FileNotFoundError(f"there is no table at {self.path}")
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+            return no_rows(self.spark, schema)
+        return self._load(commit, folders).select(*map(quoted, schema.names))
+
+    def _load(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(self._schema_at(commit)).option("basePath", self.path)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).drop("write")
 
     def _commit(
         self,
@@ -145,6 +173,7 @@ class Table:
         keeps: Callable[[str], bool],
         position: int | None,
         gate: Callable[[], None] | None = None,
+        conform: bool = True,
     ) -> None:
         head = self.head()
         if head.reached(position):
@@ -152,22 +181,24 @@ class Table:
             return
         kept = list(filter(keeps, head.folders))
         schema = self._schema_at(head) if kept else self.schema
-        if schema:
-            rows = rows.select(*schema.names).to(schema.toNullable())
+        if schema and conform:
+            rows = rows.select(*map(quoted, schema.names)).to(schema.toNullable())
         number, partition_by = head.number + 1, self.partition_by or head.partition_by
-        added = self._write(rows, f"write={number}-{uuid.uuid4().hex[:8]}", partition_by)
+        added = self._write(rows, number, partition_by)
         if gate:
             gate()
         position = head.position if position is None else position
         self._publish(Commit(number, [*kept, *added], added, rows.schema.jsonValue(), partition_by, position))
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> list[str]:
-        target = f"{self.path}/{folder}"
+    def _write(self, rows: DataFrame, number: int, partition_by: str | None) -> list[str]:
+        target = files.new_folder(self.path, f"write={number}")
         with storage_settings(rows.sparkSession):
             rows.write.save(target, self.file_format, partitionBy=partition_by)
-        if not partition_by:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in files.names_in(self.spark, target, f"{partition_by}=")]
+        write = target.removeprefix(f"{self.path}/")
+        return self._partition_folders(write, partition_by) if partition_by else [write]
+
+    def _partition_folders(self, write: str, partition_by: str) -> list[str]:
+        return [f"{write}/{name}" for name in files.names_in(self.spark, f"{self.path}/{write}", f"{partition_by}=")]
 
     def _first_to_reach(self, position: int) -> Commit:
         commit = self.head()
@@ -189,11 +220,26 @@ class Table:
         return f"{self.path}/_commits/{number:010d}.json"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
+def added_up(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``totals``, whose every column but ``keys`` is a sum, with ``amounts`` added in."""
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
+    return amounts.select(*totals.columns).union(totals).groupBy(*keys).agg(*sums)
+
+
 def add_to_totals(totals: Table, amounts: DataFrame, keys: Sequence[str], position: int) -> None:
-    """Add ``amounts`` into a table of sums, whose every column but ``keys`` is one."""
-    so_far = totals.read()
-    sums = [F.sum(name).alias(name) for name in so_far.columns if name not in keys]
-    totals.replace(amounts.select(*so_far.columns).union(so_far).groupBy(*keys).agg(*sums), position=position)
+    """Add ``amounts`` into a small table of sums."""
+    totals.replace(added_up(totals.read(), amounts, keys), position=position)
+
+
+def append_unsaved(table: Table, rows: DataFrame, position: int | None = None) -> None:
+    """Append the rows that the table has no copy of yet, so that a source can be offered again and again."""
+    table.append(rows_not_in(rows, table.read()), position=position)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -201,3 +247,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     table = Table(rows.sparkSession, f"{files.scratch_folder(rows.sparkSession, 'tables')}/{name}")
     table.replace(rows)
     return table.read()
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _is_in(partitions: Collection) -> Callable[[str], bool]:
+    names = set(map(str, partitions))
+    return lambda folder: _partition(folder) in names

@@ -15,8 +15,7 @@ from smeltery.operators.sizing import reusable
 from smeltery.plans.customers.dimension_runs import PROFILE_VERSIONS
 from smeltery.plans.customers.staging import PROFILE_DETAILS, profile_hash
 from smeltery.sources.datasets import SCHEMAS, load
-from smeltery.sources.keyed_table import KeyedTable
-from smeltery.sources.table import Table
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.streaming.runner import for_each_batch, replay
 
 RECORD_KEY = ("customer_id", "regis_date")
@@ -26,13 +25,15 @@ class CustomerHistory:
     """The ``dimension``, dated by the records and not by their arrival, and the ``records`` behind it.
 
     A record that changes nothing today can open a version once an older one arrives before it. So
-    all records are kept, and a batch rebuilds the history of just the customers it touches.
+    all records are kept, and a batch rebuilds the history of just the customers it touches. Both
+    tables lie in buckets of the id, and a batch opens only the buckets of its customers.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.records = Table(spark, f"{root}/records", SCHEMAS["customer_profiles"])
-        version_key = ["customer_id", "effective_from"]
-        self.dimension = KeyedTable(spark, f"{root}/dim_customer", SCHEMAS["stored_dim_customer"], version_key)
+        self.records, self.dimension = (
+            PartitionedTable.by_key(spark, f"{root}/{name}", SCHEMAS[like], "customer_id")
+            for name, like in {"records": "customer_profiles", "dim_customer": "stored_dim_customer"}.items()
+        )
 
     def writer(self, profiles: DataFrame) -> DataStreamWriter:
         """``profiles`` is a stream. A record without an id or a date has no place in history and is skipped."""
@@ -40,18 +41,19 @@ class CustomerHistory:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch, and exchange its customers' versions for those that all their records now give."""
-        self.records.append(batch, position=batch_id)
-        touched = self.records.added_at(batch_id).select("customer_id")
-        records = skew_join(self.records.read(), touched.distinct(), ["customer_id"], "left_semi")
-        dated = greatest_per_key(records, RECORD_KEY, ["loaded_at", *PROFILE_DETAILS]).select(
+        buckets = self.records.partitions_of(batch)
+        known = self.records.read(buckets)
+        offered = known.union(batch.select(*known.columns))
+        latest = greatest_per_key(offered, RECORD_KEY, ["loaded_at", *PROFILE_DETAILS])
+        self.records.replace_partitions(buckets, latest, position=batch_id)
+        touched = batch.select("customer_id").distinct()
+        dated = skew_join(self.records.read(buckets), touched, ["customer_id"], "left_semi").select(
             "customer_id",
             *PROFILE_DETAILS,
             profile_hash().alias("row_hash"),
             utc_midnight("regis_date").alias("effective_from"),
         )
-        # Every stored version starts at one of these records, so the dimension need not be read.
-        starts = reusable(dated)
-        self.dimension.exchange(starts, build_history(starts, PROFILE_VERSIONS), batch_id)
+        self.dimension.exchange(touched, build_history(reusable(dated), PROFILE_VERSIONS), batch_id)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,28 +13,22 @@ from smeltery.files import scratch_folder
 from smeltery.operators.dedup import least_per_key
 from smeltery.sources.datasets import load
 from smeltery.sources.events import DELIVERY_ORDER, SHOP_EVENT, SHOP_FIELDS, shop_events
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.sources.table import Table
 from smeltery.streaming.runner import BatchHandler, for_each_batch, replay
 
 
 def for_each_first_copy(
-    events: DataFrame, order: Sequence[str], table: Table, handle: BatchHandler, horizon: str | None = None
+    events: DataFrame, order: Sequence[str], table: Table, handle: BatchHandler
 ) -> DataStreamWriter:
     """``for_each_batch``, with each batch cut down to the first copy by ``order`` of each new ``event_id``.
 
     ``dropDuplicates`` would keep any one copy within a batch, and send all copies of an id to one
     task. Here Spark's state only counts each id's copies, which combine before the shuffle. An id
     is new if the batch holds all its copies so far, and the earliest is picked from the batch.
-
-    By default ids are kept for good. A ``horizon`` such as ``"7 days"`` bounds the state: an id is
-    forgotten that long after the first column of ``order``, and a row that far behind is dropped.
+    Ids are kept for good, so neither a late copy nor a late first delivery is misjudged.
     """
-    if horizon is None:
-        tallies = events.groupBy("event_id").agg(F.count("*").alias("_copies_so_far"))
-    else:
-        recent = events.select("event_id", order[0]).withWatermark(order[0], horizon)
-        unseen = recent.dropDuplicatesWithinWatermark(["event_id"])
-        tallies = unseen.select("event_id", F.lit(1).alias("_copies_so_far"))
+    tallies = events.groupBy("event_id").agg(F.count("*").alias("_copies_so_far"))
 
     def pick_first(batch: DataFrame, batch_id: int) -> None:
         is_new = F.max("_copies_so_far") <= F.count_if(F.col("_copies_so_far").isNull())
@@ -47,8 +41,8 @@ def for_each_first_copy(
 class FirstDeliveries:
     """A silver ``table`` with the ``fields`` of each event's first message, if that meets ``condition``.
 
-    The table is never read back, so a batch costs the same however long it has grown. See
-    ``for_each_first_copy`` for ``horizon``, which here counts from when a message was enqueued.
+    The table is never read back here, so a batch costs the same however long it has grown. A job
+    that does read it can have it stored ``by_day`` of the events.
     """
 
     def __init__(
@@ -57,14 +51,15 @@ class FirstDeliveries:
         path: str,
         fields: Sequence[str] = SHOP_FIELDS,
         condition: str = "true",
-        horizon: str | None = None,
+        by_day: bool = False,
     ):
         types = StructType.fromDDL(SHOP_EVENT)
-        kept = StructType([types[name] for name in fields])
-        self.table = Table(spark, path, f"{kept.toDDL()}, enqueued_at timestamp")
+        schema = f"{StructType([types[name] for name in fields]).toDDL()}, enqueued_at timestamp"
+        self.table = (
+            PartitionedTable.by_time(spark, path, schema, "event_time") if by_day else Table(spark, path, schema)
+        )
         self.fields = fields
         self.condition = condition
-        self.horizon = horizon
 
     def writer(self, messages: DataFrame, then: BatchHandler | None = None) -> DataStreamWriter:
         """Append each batch's first deliveries to the table, and pass them on from there to ``then``."""
@@ -74,7 +69,7 @@ class FirstDeliveries:
             if then:
                 then(self.table.added_at(batch_id), batch_id)
 
-        return for_each_first_copy(shop_events(messages, *self.fields), DELIVERY_ORDER, self.table, write, self.horizon)
+        return for_each_first_copy(shop_events(messages, *self.fields), DELIVERY_ORDER, self.table, write)
 
 
 def replay_topic(spark: SparkSession, data_dir: str, writer: Callable[[DataFrame], DataStreamWriter]) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.files import scratch_folder, temporary_scratch
-from smeltery.operators.sizing import partitions_for
+from smeltery.operators.sizing import input_bytes, partitions_for
 from smeltery.session import storage_settings
-from smeltery.sources.landing import read_parquet
-from smeltery.sources.replay import replay_rows
+from smeltery.sources.landing import PARQUET_BATCH_BYTES, read_parquet
+from smeltery.sources.replay import DELIVERIES, replay_rows
 from smeltery.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -76,9 +76,12 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | No
 
 @temporary_scratch()
 def replay(archive: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Stream stored rows through a job by their numeric ``arrival``, stopping and restarting between deliveries."""
+    """Stream stored rows through a job by their numeric ``arrival``, stopping and restarting between deliveries.
+
+    The files of a delivery have no order among them, so each delivery is one batch and is sized like one.
+    """
     spark = archive.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    writer = job(read_parquet(spark.readStream, inbox, archive.schema))
-    for _ in replay_rows(archive, arrival, inbox):
+    writer = job(read_parquet(spark.readStream, inbox, archive.schema, batch_bytes=None))
+    for _ in replay_rows(archive, arrival, inbox, DELIVERIES + input_bytes(archive) // PARQUET_BATCH_BYTES):
         catch_up(spark, writer, partitions_for(archive))

@@ -2,8 +2,8 @@
 
 An event may come any time later and overturn a verdict, so these jobs keep what they have seen in
 tables, not in state that a watermark would expire. Nothing reaches further than ``REACH`` in
-event time. A batch therefore reads back only its own sessions' rows from around its own time
-span, and writes only their verdicts.
+event time. The tables are therefore partitioned by day, and a batch opens and rewrites only the
+days that its own events can affect.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery.files import scratch_folder
-from smeltery.functions.times import shifted, slot_number
+from smeltery.functions.times import day_number, shifted, slot_number
 from smeltery.operators.dedup import least_per_key
 from smeltery.operators.joins import as_of_join, skew_join
 from smeltery.operators.sizing import reusable
 from smeltery.plans.clickstream.events import is_type
 from smeltery.session import side_by_side
 from smeltery.sources.datasets import load
-from smeltery.sources.keyed_table import KeyedTable
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.sources.replay import stored_order
 from smeltery.sources.table import Table
 from smeltery.streaming.dedup import FirstDeliveries, replay_topic
@@ -31,6 +31,9 @@ from smeltery.streaming.runner import for_each_batch, replay
 REACH = timedelta(minutes=30)
 SESSION_FIELDS = ("event_id", "event_time", "event_type", "session_id")
 
+# Moved by half of this range, the day numbers of all four-digit years are positive and lie within it.
+_DAY_BITS = 23
+
 
 class CartTracker:
     """Each session's first cart, until it is purchased, abandoned or has had neither for ``REACH``."""
@@ -41,8 +44,8 @@ class CartTracker:
         self.spark = spark
         event = "session_id string, event_time timestamp, event_type string"
         verdict = "session_id string, opened_at timestamp, closed_at timestamp, abandoned boolean"
-        self.cart_events = Table(spark, f"{root}/cart_events", event)
-        self.verdicts = Table(spark, f"{root}/cart_verdicts", verdict)
+        self.cart_events = PartitionedTable.by_time(spark, f"{root}/cart_events", event, "event_time")
+        self.verdicts = PartitionedTable.by_time(spark, f"{root}/cart_verdicts", verdict, "opened_at")
         self.clock = Table(spark, f"{root}/clock", "event_time timestamp")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
@@ -52,10 +55,9 @@ class CartTracker:
     def read(self) -> DataFrame:
         """Each cart's ``state``. Time-outs follow from the stream's clock, so they need no write.
 
-        A late event can only move a cart's opening or closing earlier, so its earliest verdict stands.
+        A verdict is stored for a session's first cart of each day, and that of its first day stands.
         """
-        verdicts = self.verdicts.read().withColumn("unclosed", F.col("closed_at").isNull())
-        carts = least_per_key(verdicts, ["session_id"], ["opened_at", "unclosed", "closed_at", "abandoned"])
+        carts = least_per_key(self.verdicts.read(), ["session_id"], ["opened_at"])
         deadline = shifted("opened_at", REACH)
         overdue = self.clock.read().agg(F.max("event_time")).scalar() > deadline
         abandoned = F.col("abandoned")
@@ -74,15 +76,17 @@ class CartTracker:
     def _judge(self, events: DataFrame, batch_id: int) -> None:
         self.cart_events.append(events.filter(is_type("add_to_cart", "purchase", "cart_abandon")), position=batch_id)
         new = self.cart_events.added_at(batch_id)
-        around_then = self.cart_events.read().filter(F.col("event_time").between(*_around(new)))
-        nearby = reusable(_of_same_sessions(around_then, new))
-        opened = nearby.filter(is_type("add_to_cart")).groupBy("session_id").agg(F.min("event_time").alias("opened_at"))
+        days = _days(new, -REACH)
+        nearby = reusable(_of_same_sessions(self.cart_events.read(_with_next(days)), new))
+        day = day_number("event_time")
+        additions = nearby.filter(is_type("add_to_cart") & day.isin(days))
+        opened = additions.groupBy("session_id", day.alias("day")).agg(F.min("event_time").alias("opened_at"))
         closes = ~is_type("add_to_cart") & F.col("event_time").between(F.col("opened_at"), shifted("opened_at", REACH))
         closing = F.struct(F.col("event_time").alias("closed_at"), is_type("cart_abandon").alias("abandoned"))
         carts = skew_join(nearby, opened, ["session_id"]).groupBy("session_id", "opened_at")
         closings = carts.agg(F.min(F.when(closes, closing)).alias("closing"))
         verdicts = closings.select("session_id", "opened_at", "closing.*")
-        self.verdicts.append(verdicts, position=batch_id)
+        self.verdicts.exchange(new.select("session_id"), verdicts, batch_id, within=days)
 
 
 class CheckoutMatcher:
@@ -93,19 +97,20 @@ class CheckoutMatcher:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.steps = FirstDeliveries(spark, f"{root}/steps", SESSION_FIELDS, "event_type IN ('checkout', 'payment')")
+        is_step = "event_type IN ('checkout', 'payment')"
+        self.steps = FirstDeliveries(spark, f"{root}/steps", SESSION_FIELDS, is_step, by_day=True)
         schema = "checkout_id string, session_id string, checkout_at timestamp, payment_id string, paid_at timestamp"
-        self.matches = KeyedTable(spark, f"{root}/matches", schema, ["checkout_id"])
+        self.matches = PartitionedTable.by_time(spark, f"{root}/matches", schema, "checkout_at")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """``messages`` is a stream of the topic."""
         return self.steps.writer(messages, self._match)
 
     def _match(self, new: DataFrame, batch_id: int) -> None:
-        start, end = _around(new)
-        nearby = _of_same_sessions(self.steps.table.read().filter(F.col("event_time").between(start, end)), new)
+        days = _days(new, -REACH)
+        nearby = _of_same_sessions(self.steps.table.read(_with_next(days)), new)
         steps = reusable(nearby.unionByName(new.filter(F.col("session_id").isNull())))
-        checkouts = steps.filter(is_type("checkout") & (shifted("event_time", REACH) <= end)).select(
+        checkouts = steps.filter(is_type("checkout") & day_number("event_time").isin(days)).select(
             F.col("event_id").alias("checkout_id"), "session_id", F.col("event_time").alias("checkout_at")
         )
         payments = (
@@ -114,7 +119,7 @@ class CheckoutMatcher:
             .agg(F.min("event_id").alias("payment_id"))
         )
         matches = as_of_join(checkouts, payments, ["session_id"], "checkout_at", "paid_at", forward=True, within=REACH)
-        self.matches.merge(matches, batch_id)
+        self.matches.exchange(checkouts.select("checkout_id"), matches, batch_id, within=days)
 
 
 class VisitCutter:
@@ -123,17 +128,15 @@ class VisitCutter:
     def __init__(self, spark: SparkSession, root: str):
         self.events = FirstDeliveries(spark, f"{root}/events", SESSION_FIELDS, "session_id IS NOT NULL")
         schema = "session_id string, started_at timestamp, ended_at timestamp, event_count bigint, payments bigint"
-        # With both ends in the key, a time filter reaches the files before any row is compared.
-        self.visits = KeyedTable(spark, f"{root}/visits", schema, ["ended_at", "started_at", "session_id"])
+        self.visits = PartitionedTable(spark, f"{root}/visits", schema, "_days", _enclosing_days(), ["started_at"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """``messages`` is a stream of the topic."""
         return self.events.writer(messages, self._extend)
 
     def _extend(self, new: DataFrame, batch_id: int) -> None:
-        start, end = _around(new)
-        known = self.visits.read(touching=new.select("session_id"))
-        nearby = reusable(known.filter((F.col("ended_at") >= start) & (F.col("started_at") <= end)))
+        spans = {span for day in _days(new, -REACH, REACH) for span in _spans_around(day)}
+        nearby = _of_same_sessions(self.visits.read(spans), new)
         # Events in one slot of REACH share a visit, which leaves a session 48 rows a day at most.
         slots = new.groupBy("session_id", slot_number("event_time", REACH)).agg(
             F.min("event_time").alias("started_at"),
@@ -141,7 +144,8 @@ class VisitCutter:
             F.count("*").alias("event_count"),
             F.count_if(is_type("payment")).alias("payments"),
         )
-        self.visits.exchange(nearby, _join_up(slots.select(*nearby.columns).unionByName(nearby)), batch_id)
+        visits = _join_up(slots.select(*nearby.columns).unionByName(nearby))
+        self.visits.exchange(new.select("session_id"), visits, batch_id, within=spans)
 
 
 def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,11 +169,28 @@ def stream_session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.visits.read()
 
 
-def _around(events: DataFrame) -> list[Column]:
-    """The time span that ``events`` can affect, as constants that reach the scan."""
-    start, end = shifted(F.min("event_time"), -REACH), shifted(F.max("event_time"), REACH)
-    span = events.agg(F.unix_micros(start), F.unix_micros(end))
-    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span.first()]
+def _days(events: DataFrame, *shifts: timedelta) -> list[int]:
+    """The UTC days of the events, and of their times moved by each of ``shifts``."""
+    days = F.array(*[day_number(shifted("event_time", shift)) for shift in (timedelta(0), *shifts)])
+    return [row[0] for row in events.select(F.explode(days)).dropna().distinct().collect()]
+
+
+def _with_next(days: list[int]) -> set[int]:
+    return {*days, *(day + 1 for day in days)}
+
+
+def _enclosing_days() -> Column:
+    """A visit's partition: the shortest aligned span of 1, 2, 4 or more days that holds all of it.
+
+    However long a visit lasts, it is then in one of the few ``_spans_around`` each of its days.
+    """
+    first, last = (day_number(time) + 2 ** (_DAY_BITS - 1) for time in ("started_at", "ended_at"))
+    doublings = F.length(F.ltrim(F.bin(first.bitwiseXOR(last)), F.lit("0")))
+    return F.concat_ws("x", F.call_function("shiftright", first, doublings), doublings)
+
+
+def _spans_around(day: int) -> list[str]:
+    return [f"{day + 2 ** (_DAY_BITS - 1) >> doublings}x{doublings}" for doublings in range(_DAY_BITS + 1)]
 
 
 def _of_same_sessions(rows: DataFrame, events: DataFrame) -> DataFrame:

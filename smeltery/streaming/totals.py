@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from smeltery.files import scratch_folder
 from smeltery.functions.times import HOUR, slot_start
 from smeltery.operators.changefeed import VERSION, weight
+from smeltery.operators.sizing import materialize
 from smeltery.plans.admissions.feed import stay_seconds
 from smeltery.plans.clickstream.events import is_type
 from smeltery.sources.datasets import load
-from smeltery.sources.keyed_table import KeyedTable
+from smeltery.sources.partitioned import PartitionedTable
 from smeltery.sources.replay import stored_order
 from smeltery.sources.table import Table, add_to_totals
 from smeltery.streaming.dedup import FirstDeliveries, for_each_first_copy, replay_topic
@@ -73,21 +74,23 @@ class DepartmentTotals:
     A removed row takes back what it once added, so the entries may arrive in any order.
     """
 
+    KEYS = ("hospital_id", "department")
+
     def __init__(self, spark: SparkSession, path: str):
         schema = "hospital_id bigint, department string, admissions bigint, open_stays bigint, stay_seconds bigint"
-        self.totals = KeyedTable(spark, path, schema, ["hospital_id", "department"])
+        self.totals = PartitionedTable.by_key(spark, path, schema, *self.KEYS)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """``feed`` is a stream of the patient change feed."""
-        sums = feed.groupBy(*self.totals.keys).agg(
+        sums = feed.groupBy(*self.KEYS).agg(
             F.sum(weight()).alias("admissions"),
             F.sum(weight() * F.col("discharge_time").isNull().cast("int")).alias("open_stays"),
             F.sum(weight() * F.coalesce(stay_seconds(), F.lit(0))).alias("stay_seconds"),
         )
-        return for_each_batch(sums, self.totals.log, self._store, output_mode="update")
+        return for_each_batch(sums, self.totals, self._store, output_mode="update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.totals.merge(changed, batch_id, deleted=F.col("admissions") == 0)
+        self.totals.merge(materialize(changed), self.KEYS, batch_id, deleted=F.col("admissions") == 0)
 
 
 def stream_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def parsed(spark, cells, parse):
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("int", {" 7 ": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "two", "1 2", ""]),
+        ("int", {" 7 ": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "two", "1 2", "", "\t7"]),
         ("bigint", {"9007199254740993": 2**53 + 1}, ["9223372036854775808", "1e3"]),
         ("double", {"12.50": 12.5, " -3": -3.0, ".5": 0.5}, ["12,50", "NaN", "Infinity", "1d"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2026-02-29", "2026", "2026-1-1"]),

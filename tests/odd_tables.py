@@ -13,12 +13,14 @@ from smeltery.sources.datasets import SCHEMAS
 NEVER_NULL = {
     "customer_profiles": {"loaded_at"},
     "customer_contacts": {"loaded_at"},
+    "rejected_contacts": {"loaded_at"},
     "customer_snapshots": {"table_version"},
     "stored_dim_customer": {"effective_from", "is_current", "row_hash"},
     "patient_feed": {"_change_type", "_commit_version", "_commit_timestamp"},
     "topic_messages": {"partition_no", "msg_offset", "enqueued_at"},
     "clickstream_events": {"event_id", "event_time", "event_type", "session_id"},
     "landing_lines": {"file_name", "line_no", "folder", "landed_at", "line"},
+    "drifting_lines": {"file_name", "line_no", "landed_at", "line"},
     "clickstream_log": {"file_name", "line_no", "line"},
 }
 # One value of each of these columns gets a third of the rows.
@@ -26,6 +28,7 @@ HOT_COLUMNS = {
     "shop_orders": ["order_id", "customer_id", "product_id"],
     "customer_profiles": ["customer_id"],
     "customer_contacts": ["customer_id"],
+    "rejected_contacts": ["customer_email"],
     "customer_snapshots": ["id"],
     "stored_dim_customer": ["customer_id"],
     "patient_feed": ["patient_id", "department", "hospital_id"],
@@ -33,7 +36,12 @@ HOT_COLUMNS = {
     "clickstream_events": ["session_id", "user_id", "product_id"],
 }
 # In these tables a row has a place of its own, so a copy gets a new one.
-PLACE_COLUMN = {"landing_lines": "line_no", "clickstream_log": "line_no", "topic_messages": "msg_offset"}
+PLACE_COLUMN = {
+    "landing_lines": "line_no",
+    "drifting_lines": "line_no",
+    "clickstream_log": "line_no",
+    "topic_messages": "msg_offset",
+}
 
 
 def write_odd_tables(source: str, target: Path) -> str:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from smeltery.operators.expectations import ExpectationFailed, Inspection, Rule, layer_metrics, rejected
+from smeltery.operators.declared import expect_unique
+from smeltery.operators.expectations import ExpectationFailed, Inspection, Rule, Unique, layer_metrics, rejected
 from smeltery.operators.profile import profile_columns
 from smeltery.sources.table import Table
 from tests.support import assert_rows, frame
@@ -62,3 +63,16 @@ def test_profile(spark):
             ("unused", 5, 5, 0, 0, None, None, 0),
         ],
     )
+
+
+def test_all_but_the_greatest_row_of_a_key_break_a_unique_rule(large):
+    content = [*[("hot", 1)] * 900, ("a", 1), ("a", 2), ("a", None), ("b", 0), (None, 1)]
+    payments = frame(large, "name string, amount int", content)
+    once = Unique("once", ["name"], "drop", prefer=["amount"])
+    assert_rows(Inspection(payments, [once, POSITIVE]).rows, [("hot", 1), ("a", 2)])
+    losers = rejected(payments, [once, POSITIVE]).filter("name = 'a'")
+    assert_rows(losers, [("a", 1, "once"), ("a", None, "once,positive")])
+    metrics = layer_metrics(payments, {"silver": [POSITIVE], "gold": [once]})
+    assert_rows(metrics.select("rule", "checked_rows", "failed_rows"), [("positive", 905, 2), ("once", 903, 901)])
+    declared = expect_unique("once", ["name"], "drop", ["amount"])(lambda: payments)
+    assert_rows(declared(), [("hot", 1), ("a", 2), ("b", 0)])

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import as_of_join, skew_join
+from smeltery.operators.sizing import input_bytes
+from smeltery.operators.windows import SplitWindow
+from smeltery.plans.sales.model import flat_sales, shop_tables
 from tests.support import assert_rows, frame, plan_of, rows, utc
 
 
@@ -19,15 +22,39 @@ def test_salting_changes_no_row(large, how):
     assert rows(salted) == rows(left.join(right, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(large):
+@pytest.mark.parametrize("input_partitions", [1, 16])
+def test_a_hot_key_is_spread_over_tasks(large, input_partitions):
     session = large.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    left = session.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    left = session.range(90_000, numPartitions=input_partitions).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     joined = skew_join(left, session.range(90_000).toDF("key"), ["key"])
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 90_000 / 4
 
 
+def test_exact_copies_in_one_stored_file_are_spread_too(large, tmp_path):
+    session = large.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.range(90_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key").write.save(f"{tmp_path}/left")
+    joined = skew_join(session.read.load(f"{tmp_path}/left"), session.range(90_000).toDF("key"), ["key"])
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 90_000 / 4
+
+
+def test_filters_reach_the_scan_below_salted_joins(large, odd_dir):
+    session = large.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(flat_sales(shop_tables(session, odd_dir)).filter("quantity > 0 AND order_date >= '2026-01-01'"))
+    assert "_salt" in plan and "GreaterThan(quantity,0)" in plan and "GreaterThanOrEqual(order_date," in plan
+
+
+def test_a_small_file_that_expands_is_still_split(spark, tmp_path):
+    spark.range(300_000).selectExpr("0 AS key", "id % 500 AS n", "repeat('x', 400) AS text").write.save(f"{tmp_path}/t")
+    stored = spark.read.load(f"{tmp_path}/t")
+    assert input_bytes(stored) < 2**20 and SplitWindow.fit(stored, ["key"], ["n"]).cuts
+
+
 def test_a_small_side_is_broadcast(spark):
     joined = skew_join(spark.range(10**9), spark.range(10), ["id"])
     assert "BroadcastHashJoin" in plan_of(joined) and "_salt" not in plan_of(joined)

@@ -56,6 +56,15 @@ def test_the_star_is_whole_after_a_crash_at_any_table(spark, feed, tmp_path, tab
     assert_rows(facts, [(0, 1, 1), (0, 2, 1), (1, 3, 2), (2, 3, None)])
 
 
+def test_a_stopped_run_keeps_its_bounds_if_the_feed_grows_before_the_restart(spark, feed, tmp_path):
+    star = AdmissionStar(spark, str(tmp_path))
+    with crash_before_commit("fact_admission"):
+        star.resume(feed.filter("_commit_version = 0"), starting_version=0)
+    star.resume(feed, starting_version=0)
+    assert_rows(star.facts.read().select("start_version", "patient_sk"), [(0, 1), (0, 2), (1, 3)])
+    assert star.patients.read().count() == 3
+
+
 def test_a_second_load_of_the_same_feed_appends_no_fact(spark, feed, tmp_path):
     star = AdmissionStar(spark, str(tmp_path))
     for run_time in (utc("2026-03-01"), utc("2026-03-02")):

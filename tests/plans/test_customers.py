@@ -1,6 +1,7 @@
 """The customer jobs over several runs, with repeats and restarts. The people are made up."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from smeltery.plans.customers.key_map import extend_key_map, key_map
 from smeltery.plans.customers.order_facts import with_version_key
 from smeltery.plans.customers.snapshots import change_feed_table, record_changes, type1_table, upsert_snapshot
 from smeltery.sources.datasets import SCHEMAS
-from tests.support import assert_rows, by_key, crash_before_commit, frame, plan_of, rows, utc
+from tests.support import assert_rows, by_key, crash_before_commit, frame, rows, utc
 
 JAN, FEB, MAR, APR = (utc(f"2026-0{month}-01") for month in range(1, 5))
 
@@ -60,7 +61,36 @@ def test_closes_and_inserts_commit_together(spark, target):
         runs.close_and_insert(edited, target, run_time)
     assert_rows(versions(spark, target), [("Ana", JAN, FEB), ("Anna", FEB, None)])
     assert_rows(runs.rejected_profiles(spark, target).read().select("customer_name", "reason"), [("Nobody", "null_id")])
-    assert "PartitionFilters: [isnotnull(is_current" in plan_of(runs.profile_dimension(spark, target).current())
+    current_files = runs.profile_dimension(spark, target).current().inputFiles()
+    assert_rows(spark.read.parquet(*current_files).select("customer_name"), [("Anna",)])
+
+
+def test_a_merge_writes_only_the_buckets_in_which_something_changes(spark, target):
+    everyone = [(str(key), "Name", 1) for key in range(100)]
+    dimension = runs.profile_dimension(spark, target)
+    runs.single_merge(profiles(spark, *everyone), target, JAN)
+    before = set(dimension.read().inputFiles())
+    runs.single_merge(profiles(spark, *everyone), target, FEB)
+    assert len(list(Path(target).rglob("*.parquet"))) == len(before) > 1
+    runs.single_merge(profiles(spark, *everyone, ("7", "Other", 2)), target, MAR)
+    assert len(before - set(dimension.read().inputFiles())) == 1
+
+
+def test_rejects_outlast_later_runs(spark, target):
+    runs.close_and_insert(profiles(spark, (None, "First", 1), (None, "First", 1)), target, JAN)
+    runs.close_and_insert(profiles(spark, ("a", "Ana", 1), (None, "Second", 1)), target, FEB)
+    runs.close_and_insert(profiles(spark, ("a", "Ana", 1)), target, MAR, close_missing=True)
+    assert rows(runs.rejected_profiles(spark, target).read(), "customer_name") == {("First",): 2, ("Second",): 1}
+
+
+def test_another_kind_of_merge_and_an_empty_snapshot_are_refused(spark, target):
+    runs.close_and_insert(profiles(spark, ("a", "Ana", 9)), target, JAN)
+    with pytest.raises(ValueError, match="is kept by"):
+        runs.merge_new_load(profiles(spark, ("a", "Older", 1)), target, FEB)
+    with pytest.raises(ValueError, match="empty snapshot"):
+        runs.close_and_insert(profiles(spark, (None, "Nobody", 1)), target, FEB, close_missing=True)
+    runs.close_and_insert(profiles(spark), target, MAR, close_missing=True, allow_empty=True)
+    assert_rows(versions(spark, target), [("Ana", JAN, MAR)])
 
 
 def test_surrogate_keys_outlast_a_crash_and_are_never_reused(spark, target):

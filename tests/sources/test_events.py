@@ -26,6 +26,7 @@ def test_reasons(spark):
     ]
     reasons = {
         **dict.fromkeys([message(), b" %s\n" % message(extra={"a": [1]}), message(event_id="")]),
+        **dict.fromkeys([message(extra=10**1100)]),
         **dict.fromkeys([None, b""], "empty"),
         **dict.fromkeys([b"\xff", message(status="x").replace(b'"x"', b'"\xe9"')], "not_utf8"),
         **dict.fromkeys(not_objects, "not_object"),
@@ -39,6 +40,7 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark):
     cases = [
         (("u", 20, 3), ("u", 20.0, 3)),
         ((12, "20", "3"), (None, None, None)),
+        (("7" * 2000, 1e22, 10**1100), ("7" * 2000, 1e22, None)),
         ((True, True, True), (None, None, None)),
         ((["u"], {"a": 1}, 2.0), (None, None, None)),
         ((' "é\n😀', 1e22, 2**31), (' "é\n😀', 1e22, None)),

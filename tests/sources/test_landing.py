@@ -27,6 +27,15 @@ def test_a_bad_cell_costs_its_line_nothing_else(spark, tmp_path):
     assert rows(landed, "malformed") == {(True,): 4, (False,): 4}
 
 
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b'id,name,price\r\n1,a\rb,2\r\n\r\n2,"c\r","3"\r\n3,d\r\n4,,\r\n')
+    assert_rows(
+        read_csv(spark.read, str(tmp_path), SCHEMA).drop("file_name"),
+        [(1, "a\rb", 2, False), (2, "c\r", 3, False), (3, "d", None, True), (4, None, None, False)],
+    )
+    assert ("a", "1,a\rb,2") in rows(read_lines(spark.read, str(tmp_path)))
+
+
 def test_blank_lines_are_skipped(spark, tmp_path):
     (tmp_path / "log").write_text(" a \n\n \t\nb")
     assert_rows(read_lines(spark.read, str(tmp_path)), [("log", " a "), ("log", "b")])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.sizing import materialize, reusable
 from smeltery.session import side_by_side
-from smeltery.sources.keyed_table import KeyedTable
 from smeltery.sources.table import Table, add_to_totals
 from tests.support import assert_rows, crash_before_commit, frame
 
@@ -88,7 +87,7 @@ def test_replacing_a_partition_keeps_the_files_of_the_others(spark, tmp_path):
     table = Table(spark, str(tmp_path), schema, partition_by="live")
     table.replace(frame(spark, schema, [(1, False), (2, True)]))
     history = {file for file in table.read().inputFiles() if "live=false" in file}
-    table.replace_partition("true", frame(spark, schema, [(2, False), (3, True)]))
+    table.replace_partitions(["true"], frame(spark, schema, [(2, False), (3, True)]))
     assert_rows(table.read(), [(1, False), (2, False), (3, True)])
     assert history and history < set(table.read().inputFiles())
 
@@ -101,18 +100,6 @@ def test_totals_add_up_and_stay_null_without_a_value(spark, tmp_path):
     assert_rows(totals.read(), [("a", 3.0), (None, None)])
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    schema = "id int, value string"
-    table, expected = KeyedTable(spark, str(tmp_path), schema, ["id"], compact_after=3), {}
-    batches = [{1: "z", 2: "z", None: "z"}, {1: "a", 2: "gone"}, {3: None, 4: "gone"}, {2: "back", None: "gone"}]
-    for position, batch in enumerate(batches):
-        table.merge(frame(spark, schema, batch.items()), position, deleted=F.col("value") == "gone")
-        expected = {key: value for key, value in {**expected, **batch}.items() if value != "gone"}
-        assert_rows(table.read(), expected.items())
-    assert len(table.log.head().folders) == 2
-    assert_rows(table.read(touching=frame(spark, "id int", numbers(1, 1, 4))), [(1, "a")])
-
-
 def test_lineage_is_cut_in_the_shared_folder_and_only_once(large):
     cut = materialize(large.range(3))
     assert all(large.conf.get("spark.checkpoint.dir") in file for file in cut.inputFiles())

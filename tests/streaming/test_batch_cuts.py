@@ -42,7 +42,7 @@ def test_many_small_batches(spark, tied_dir, tmp_path):
             table = table.sort_by([(name, "ascending") for name in DELIVERY_ORDER])
         write_one_file_per_batch(table, root / "inbox")
         job = job_type(spark, f"{root}/job")
-        stream = read_parquet(spark.readStream.option("maxFilesPerTrigger", 1), f"{root}/inbox", SCHEMAS[dataset])
+        stream = read_parquet(spark.readStream, f"{root}/inbox", SCHEMAS[dataset], batch_bytes=1)
         catch_up(spark, job.writer(stream))
         assert_same_table(attrgetter(result)(job)().toArrow(), run_sql(tied_dir, expected))
 

@@ -38,11 +38,11 @@ def click(session, happened, event_type):
 def consume(spark, tmp_path):
     """Run a job over batches. It dies in each just before ``crash_at`` commits, and a new process takes over."""
 
-    def run(job_type, dataset, batches, crash_at, *tables, **options):
+    def run(job_type, dataset, batches, crash_at, *tables):
         inbox, root = f"{tmp_path}/inbox", f"{tmp_path}/job"
 
         def start():
-            job = job_type(spark, root, **options)
+            job = job_type(spark, root)
             catch_up(spark, job.writer(spark.readStream.schema(SCHEMAS[dataset]).parquet(inbox), *tables))
             return job
 
@@ -89,14 +89,14 @@ def test_a_stream_without_its_checkpoint_refuses_to_skip_batches(spark, tmp_path
         catch_up(spark, job.writer(str(folder)).option("checkpointLocation", f"{tmp_path}/fresh"))
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_only_the_first_delivery_reaches_silver(consume, horizon):
+def test_only_the_first_delivery_reaches_silver(consume):
     batches = [
         [message(2, "a", price=2), message(1, "a", price=3), message(3, "a", price=1)],
         [message(WEEK, "a", price=4), message(WEEK + 1, "a", price=5), message(WEEK + 2, "late", -WEEK, price=6)],
+        [message(-9 * WEEK, "enqueued long ago", price=7)],
     ]
-    job = consume(FirstDeliveries, "topic_messages", batches, "job", horizon=horizon)
-    assert by_key(job.table.read(), "event_id", "price") == {"a": 3, "late": 6}
+    job = consume(FirstDeliveries, "topic_messages", batches, "job")
+    assert by_key(job.table.read(), "event_id", "price") == {"a": 3, "late": 6, "enqueued long ago": 7}
 
 
 def test_a_late_payment_counts_once_in_its_own_hour(consume):

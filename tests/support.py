@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,12 +13,14 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltery import files
+from smeltery.sources.datasets import SCHEMAS
 
 
 def utc(text: str) -> datetime:
@@ -39,6 +42,13 @@ def frame(spark: SparkSession, schema: str, content: Iterable[Sequence | Mapping
     return spark.createDataFrame(pa.Table.from_pylist(list(map(typed, content)), to_arrow_schema(fields)), fields)
 
 
+def write_tables(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable]) -> str:
+    """A folder of input tables, each given as the content of a ``frame``."""
+    for name, content in tables.items():
+        pq.write_table(frame(spark, SCHEMAS[name], content).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @contextmanager
 def crash_before_commit(table_name: str, after_commits: int = 0) -> Iterator[None]:
     """Expect the block to die once a table's files are written, just before they would become visible."""
@@ -94,6 +104,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ by the order they were summed in."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    actual, expected = _with_lists_as_text(actual), _with_lists_as_text(expected)
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
@@ -103,7 +114,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).removeprefix("large_").split(", tz")[0]) for field in table.schema]
+    return [(field.name, re.sub(r"large_|, tz.*|\w+: | not null", "", str(field.type))) for field in table.schema]
+
+
+def _with_lists_as_text(table: pa.Table) -> pa.Table:
+    """Arrow cannot sort by a list."""
+    columns = [list(map(repr, one.to_pylist())) if pa.types.is_nested(one.type) else one for one in table.columns]
+    return pa.table(columns, table.column_names)
 
 
 def _close(got: object, wanted: object) -> bool:

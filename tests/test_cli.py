@@ -59,12 +59,25 @@ def test_sales_layers_stay_in_one_mode(run, written, tmp_path, flag, other_flag)
     assert_rows(written("layers/gold/daily_sales").drop("date"), [(2026, 1, 6)])
 
 
-def test_quality_layers_from_catalog_tables(spark, run, written, data):
-    spark.sql("CREATE DATABASE bronze")
+def test_layers_from_and_to_catalog_tables(spark, run, data):
+    spark.sql("CREATE DATABASE raw")
     for name in ("orders", "customers", "products"):
-        load(spark, data, f"shop_{name}").write.saveAsTable(f"bronze.{name}")
-    run("quality-layers --orders bronze.orders --customers bronze.customers --products bronze.products --root {out}")
-    assert_same_table(written("gold_sales").toArrow(), run_sql(data, SALES_QUALITY_LAYERS))
+        load(spark, data, f"shop_{name}").write.saveAsTable(f"raw.{name}")
+    run("quality-layers --orders raw.orders --customers raw.customers --products raw.products --root {out}")
+    run("name-table --source {out}/gold_sales --name mart.valid_sales --root {out}/named")
+    assert_same_table(spark.sql("FROM mart.valid_sales").toArrow(), run_sql(data, SALES_QUALITY_LAYERS))
+    for _ in range(2):
+        run("named-layers --bronze raw.orders raw.customers raw.products --silver mart.s --gold mart.g --root {out}")
+        assert_same_table(spark.sql("FROM mart.g").toArrow(), run_sql(data, GOLD_DAILY_SALES))
+
+
+def test_csv_loads_by_header(run, written, tmp_path):
+    (tmp_path / "landing" / "things").mkdir(parents=True)
+    (tmp_path / "landing" / "things" / "1.csv").write_text("qty,price\n2,0.5\n")
+    run("load-csv --landing {out}/landing --root {out}/inferred")
+    run("evolve-csv --folder {out}/landing --target {out}/evolved --columns 'quantity int' --renames qty=quantity")
+    assert_rows(written("inferred/things"), [(2, 0.5)])
+    assert_rows(written("evolved"), [("1.csv", 2, "0.5")])
 
 
 @pytest.mark.parametrize("mode", commands.MERGES)

@@ -10,13 +10,15 @@ import pytest
 from smeltery.catalog import Query, all_queries
 from smeltery.plans.admissions import fact_merge, feed, star, stay_model, stays
 from smeltery.plans.admissions import sql as admissions_sql
-from smeltery.plans.clickstream import journeys, propensity, sessions, silver, traffic
+from smeltery.plans.clickstream import attribution, journeys, propensity, sessions, silver, traffic
 from smeltery.plans.clickstream import sql as clickstream_sql
 from smeltery.plans.customers import (
     dimension_runs,
+    erasure,
     hashes,
     history,
     identity,
+    inferred_members,
     key_map,
     order_facts,
     snapshots,
@@ -24,7 +26,22 @@ from smeltery.plans.customers import (
     upkeep,
 )
 from smeltery.plans.customers import sql as customers_sql
-from smeltery.plans.sales import anomalies, audits, clustering, forecast, ingest, layers, quality, reports, schema_drift
+from smeltery.plans.sales import (
+    affinity,
+    anomalies,
+    audits,
+    city_refresh,
+    clustering,
+    cohorts,
+    forecast,
+    header_loads,
+    ingest,
+    layers,
+    named_layers,
+    quality,
+    reports,
+    schema_drift,
+)
 from smeltery.plans.sales import sql as sales_sql
 from smeltery.plans.topic import monitoring, publish
 from smeltery.plans.topic import sql as topic_sql
@@ -58,6 +75,13 @@ SQL = {
     reports.top_products_per_month: sales_sql.TOP_PRODUCTS_PER_MONTH,
     reports.suspicious_customers: sales_sql.SUSPICIOUS_CUSTOMERS,
     schema_drift.csv_schema_inference: sales_sql.CSV_SCHEMA_INFERENCE,
+    named_layers.sales_catalog_refresh: sales_sql.SALES_CATALOG_REFRESH,
+    header_loads.bronze_schema_evolution: sales_sql.BRONZE_SCHEMA_EVOLUTION,
+    header_loads.bronze_csv_inferred_load: sales_sql.BRONZE_CSV_INFERRED_LOAD,
+    city_refresh.sales_refresh_from_change_feed: sales_sql.SALES_REFRESH_FROM_CHANGE_FEED,
+    quality.unique_order_rule: sales_sql.UNIQUE_ORDER_RULE,
+    cohorts.customer_cohort_retention: sales_sql.CUSTOMER_COHORT_RETENTION,
+    affinity.products_bought_together: sales_sql.PRODUCTS_BOUGHT_TOGETHER,
     dimension_runs.dim_customer_single_merge: customers_sql.DIM_CUSTOMER_SINGLE_MERGE,
     dimension_runs.dim_customer_close_insert: customers_sql.DIM_CUSTOMER_CLOSE_INSERT,
     dimension_runs.dim_customer_snapshot_merge: customers_sql.DIM_CUSTOMER_SNAPSHOT_MERGE,
@@ -81,6 +105,8 @@ SQL = {
     staging.customer_staging_latest: customers_sql.CUSTOMER_STAGING_LATEST,
     upkeep.dim_customer_integrity_audit: customers_sql.DIM_CUSTOMER_INTEGRITY_AUDIT,
     upkeep.dim_customer_history_repair: customers_sql.DIM_CUSTOMER_HISTORY_REPAIR,
+    erasure.customer_erasure: customers_sql.CUSTOMER_ERASURE,
+    inferred_members.dim_customer_inferred_members: customers_sql.DIM_CUSTOMER_INFERRED_MEMBERS,
     fact_merge.fact_admission_merge: admissions_sql.FACT_ADMISSION_MERGE,
     feed.patient_feed_latest_changes: admissions_sql.PATIENT_FEED_LATEST_CHANGES,
     feed.patient_table_at_version: admissions_sql.PATIENT_TABLE_AT_VERSION,
@@ -99,6 +125,7 @@ SQL = {
     monitoring.topic_partition_load: topic_sql.TOPIC_PARTITION_LOAD,
     monitoring.topic_redelivery_gaps: topic_sql.TOPIC_REDELIVERY_GAPS,
     monitoring.topic_late_events: topic_sql.TOPIC_LATE_EVENTS,
+    monitoring.topic_funnel_checks: topic_sql.TOPIC_FUNNEL_CHECKS,
     journeys.event_transitions: clickstream_sql.EVENT_TRANSITIONS,
     journeys.top_session_paths: clickstream_sql.TOP_SESSION_PATHS,
     sessions.session_funnel: clickstream_sql.SESSION_FUNNEL,
@@ -109,6 +136,7 @@ SQL = {
     silver.clickstream_rule_violations: clickstream_sql.CLICKSTREAM_RULE_VIOLATIONS,
     silver.clickstream_silver_clean: clickstream_sql.CLICKSTREAM_SILVER_CLEAN,
     traffic.unified_daily_steps: clickstream_sql.UNIFIED_DAILY_STEPS,
+    attribution.purchase_attribution: clickstream_sql.PURCHASE_ATTRIBUTION,
     streaming_customers.stream_customer_history: streaming_sql.STREAM_CUSTOMER_HISTORY,
     streaming_dedup.stream_event_dedup: streaming_sql.STREAM_EVENT_DEDUP,
     streaming_ingest.topic_ingest_stream: streaming_sql.TOPIC_INGEST_STREAM,

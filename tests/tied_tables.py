@@ -54,7 +54,12 @@ def write_tied_tables(source: str, target: Path, seed: int = 0, size: int = 200)
 
 
 def _tables(chance: random.Random, size: int) -> dict[str, list[dict]]:
-    special = {"landing_lines": _landing_lines, "topic_messages": _messages, "clickstream_log": _captured_lines}
+    special = {
+        "landing_lines": _landing_lines,
+        "topic_messages": _messages,
+        "clickstream_log": _captured_lines,
+        "drifting_lines": _drifting_lines,
+    }
     sizes = {"shop_customers": 9, "shop_products": 12, "customer_snapshots": size // 6, "customer_contacts": size // 4}
     tables = {name: _rows(chance, name, sizes.get(name, size)) for name in SCHEMAS if name not in special}
     for number, event in enumerate(tables["clickstream_events"]):
@@ -122,3 +127,18 @@ def _landing_lines(chance: random.Random, size: int) -> list[dict]:
             file = {"file_name": f"{folder}/{day}.csv", "folder": folder, "landed_at": NEW_YEAR + timedelta(days=day)}
             rows += [{**file, "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
     return rows
+
+
+def _drifting_lines(chance: random.Random, size: int) -> list[dict]:
+    added = dict.fromkeys(["", "Note", " note", "tax.rate", '"a, `b`"', "file_name", "write"], "string")
+    types = {**_types("shop_orders"), "QTY ": "int", "client_id": "bigint", "ordered_at": "timestamp", **added}
+    rows = []
+    for number in range(6):
+        header = chance.sample(list(types), chance.randrange(2, 10))
+        lines = ["\ufeff" * (number % 2) + ",".join(header)]
+        for _ in range(chance.randrange(size // 8)):
+            cells = [chance.choice(CELLS[types[name]]) for name in header]
+            lines.append(",".join(chance.choice([cells] * 6 + [cells[:-1], [*cells, "x"], []])))
+        file = {"file_name": f"drop [{number}].csv", "landed_at": NEW_YEAR + timedelta(microseconds=number // 2)}
+        rows += [{**file, "line_no": place, "line": line} for place, line in enumerate(lines, 1)]
+    return rows
