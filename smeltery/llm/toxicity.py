@@ -31,7 +31,6 @@ BLOCK_WINDOWS = 256
 BATCH_WINDOWS = 64
 NETWORK_RATE = 0.02
 VECTOR_RATE = 1.0
-WORD_DROPOUT = 0.15
 
 
 class Reading:
@@ -74,20 +73,17 @@ class ToxicityNetwork:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text's worst window is toxic; 0 for a null text or one without words."""
         reading = Reading(texts)
-        worst = reduce_rows(np.maximum, self.window_logits(reading), reading.window_counts)
+        vectors = self.vectors(reading, np.arange(len(reading.hashes)))
+        found = (Pass(self.weights, vectors.take(block.T, 0).mT, block.T >= 0) for block in _in_blocks(reading.windows))
+        worst = reduce_rows(np.maximum, np.concatenate([run.logits for run in found]), reading.window_counts)
         return np.where(reading.word_counts > 0, sigmoid(worst.astype(float)), 0.0)
 
-    def window_logits(self, reading: Reading) -> np.ndarray:
-        vectors = self.vectors(self.vocabulary.get_indexer(reading.hashes), reading.grams, reading.gram_counts)
-        blocks = np.split(reading.windows, range(BLOCK_WINDOWS, len(reading.windows), BLOCK_WINDOWS))
-        return np.concatenate([Pass(self.weights, vectors.take(part.T, 0).mT, part.T >= 0).logits for part in blocks])
-
-    def vectors(self, entries: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray) -> np.ndarray:
-        """The inputs for words with these vocabulary ``entries`` and grams, and a last row of zeros for filling."""
-        vectors = np.zeros((len(entries) + 1, 2 * VECTOR), np.float32)
-        vectors[:-1, :VECTOR] = self.word_vectors.take(entries, 0)
-        vectors[:-1, VECTOR:] = reduce_rows(np.add, self.gram_vectors.take(grams, 0), gram_counts)
-        vectors[:-1, VECTOR:] /= gram_counts[:, None]
+    def vectors(self, reading: Reading, codes: np.ndarray) -> np.ndarray:
+        """The inputs for some words of a reading, and a last row of zeros for filling."""
+        vectors, counts = np.zeros((len(codes) + 1, 2 * VECTOR), np.float32), reading.gram_counts[codes]
+        vectors[:-1, :VECTOR] = self.word_vectors.take(self.vocabulary.get_indexer(reading.hashes[codes]), 0)
+        vectors[:-1, VECTOR:] = reduce_rows(np.add, self.gram_vectors.take(reading.grams_of(codes), 0), counts)
+        vectors[:-1, VECTOR:] /= counts[:, None]
         return vectors
 
 
@@ -116,29 +112,81 @@ def train(texts: pa.Array, labels: np.ndarray, hidden: int, searches: int, steps
     random = np.random.default_rng(seed)
     original = _without_copies(texts, labels)
     reading, labels = Reading(texts.filter(original)), labels[original]
-    text, word = _distinct_pairs(owners(reading.word_counts), reading.codes)
-    association = _association(word, labels[text], len(reading.hashes))
-    documents = np.bincount(word)
-    known = np.argsort(-documents, kind="stable")[: min(np.sum(documents >= LEAST_DOCUMENTS), MAX_VOCABULARY)]
-    text, gram = _distinct_pairs(np.repeat(text, reading.gram_counts[word]), reading.grams_of(word))
-    word_vectors, gram_vectors = (np.zeros((rows, VECTOR), np.float32) for rows in (len(known) + 1, 2**GRAM_BITS))
-    word_vectors[:-1, 0], gram_vectors[:, 0] = association[known], _association(gram, labels[text], 2**GRAM_BITS)
-    weights = Weights.initial(2 * VECTOR, hidden, random)
-    weights.output_bias[:] = -1
-    network = ToxicityNetwork(pd.Index(reading.hashes[known]), word_vectors, gram_vectors, weights)
-    if not len(reading.hashes):
-        return network
-
-    optimizer = Adam(weights)
-    text, first_windows = owners(reading.window_counts), bounds_of(reading.window_counts)[:-1]
-    for search in range(searches):
-        suspicion = network.window_logits(reading) if search else np.append(association, 0)[reading.windows].max(axis=1)
-        worst = reading.windows[np.lexsort((-suspicion, text))[first_windows]]
-        for step in range(steps):
-            batch = random.integers(len(labels), size=BATCH_WINDOWS)
-            pace = 1 - (search * steps + step) / (searches * steps)
-            _update(network, optimizer, reading, worst[batch], labels[batch], pace, random)
-    return network
+    training = _Training(reading, labels, Weights.initial(2 * VECTOR, hidden, random))
+    for search in range(searches if len(reading.hashes) else 0):
+        worst = training.worst_windows(by_network=search > 0)
+        for step in range(search * steps, (search + 1) * steps):
+            training.update(random.choice(worst, BATCH_WINDOWS), pace=1 - step / (searches * steps))
+    return training.network
+
+
+class _Training:
+    """A ``network`` and the windows that it learns from.
+
+    The first part of every vector starts as the ``_association`` of its word or gram with the
+    label. A document's own part in that is taken out of its inputs. Otherwise its rarest words
+    would give its label away, and the network would learn nothing that holds for other texts.
+    """
+
+    def __init__(self, reading: Reading, labels: np.ndarray, weights: Weights):
+        self._reading, self._labels = reading, np.repeat(labels, reading.window_counts)
+        text, word = _distinct_pairs(owners(reading.word_counts), reading.codes)
+        gram_text, gram = _distinct_pairs(np.repeat(text, reading.gram_counts[word]), reading.grams_of(word))
+        of_words = _association(word, labels[text], len(reading.hashes))
+        of_grams = _association(gram, labels[gram_text], 2**GRAM_BITS)
+
+        documents = np.bincount(word)
+        known = np.argsort(-documents, kind="stable")[: min(np.sum(documents >= LEAST_DOCUMENTS), MAX_VOCABULARY)]
+        word_vectors, gram_vectors = (np.zeros((rows, VECTOR), np.float32) for rows in (len(known) + 1, 2**GRAM_BITS))
+        word_vectors[:-1, 0], gram_vectors[:, 0] = of_words[known, -1], of_grams[:, -1]
+        weights.output_bias[:] = -1
+        self.network = ToxicityNetwork(pd.Index(reading.hashes[known]), word_vectors, gram_vectors, weights)
+        self._optimizer = Adam(weights)
+
+        # By word, label and kind of vector; the last word is the filling.
+        self._own_part = np.zeros((len(reading.hashes) + 1, 2, 2), np.float32)
+        self._own_part[known, :, 0] = (of_words[:, -1:] - of_words[:, :-1])[known]
+        in_grams = reduce_rows(np.add, (of_grams[:, -1:] - of_grams[:, :-1])[reading.grams], reading.gram_counts)
+        self._own_part[:-1, :, 1] = in_grams / reading.gram_counts[:, None]
+
+    def worst_windows(self, by_network: bool) -> np.ndarray:
+        """Each document's most suspicious window. An untrained network cannot tell, so its words' associations do."""
+        suspicion = []
+        for block in _in_blocks(np.arange(len(self._labels))):
+            inputs, present, *_ = self._inputs(block)
+            strongest = inputs[:, ::VECTOR].sum(axis=1).max(axis=0)
+            suspicion.append(Pass(self.network.weights, inputs, present).logits if by_network else strongest)
+        counts = self._reading.window_counts
+        return np.lexsort((-np.concatenate(suspicion), owners(counts)))[bounds_of(counts)[:-1]]
+
+    def update(self, batch: np.ndarray, pace: float) -> None:
+        """One step against the logistic loss. The vectors take plain gradient steps, so rare words move little."""
+        network, reading = self.network, self._reading
+        inputs, present, words, places = self._inputs(batch)
+        run = Pass(network.weights, inputs, present, for_training=True)
+        errors = (sigmoid(run.logits) - self._labels[batch]) / len(batch)
+        by_weights, by_inputs = run.gradients(errors.astype(np.float32))
+        self._optimizer.step(by_weights, pace * NETWORK_RATE)
+        by_words = np.zeros((len(words), 2 * VECTOR), np.float32)
+        np.add.at(by_words, places, pace * VECTOR_RATE * by_inputs.mT[present])
+        entries, counts = network.vocabulary.get_indexer(reading.hashes[words]), reading.gram_counts[words]
+        np.subtract.at(network.word_vectors, entries, by_words[:, :VECTOR])
+        by_grams = np.repeat(by_words[:, VECTOR:] / counts[:, None].astype(np.float32), counts, axis=0)
+        np.subtract.at(network.gram_vectors, reading.grams_of(words), by_grams)
+
+    def _inputs(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs of some windows, where these have a word, their distinct words, and which of those each is."""
+        codes = self._reading.windows[batch].T
+        words, places = np.unique(codes[codes >= 0], return_inverse=True)
+        rows = np.full(codes.shape, -1)
+        rows[codes >= 0] = places
+        inputs = self.network.vectors(self._reading, words).take(rows, 0)
+        inputs[..., ::VECTOR] -= self._own_part[codes, self._labels[batch]]
+        return inputs.mT, codes >= 0, words, places
+
+
+def _in_blocks(windows: np.ndarray) -> list[np.ndarray]:
+    return np.split(windows, range(BLOCK_WINDOWS, len(windows), BLOCK_WINDOWS))
 
 
 def _character_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,39 +218,12 @@ def _distinct_pairs(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray
 def _association(features: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
     """How surely each word or gram marks toxic documents: its log odds ratio less the standard error, at least 0.
 
-    This starts off their vectors, and guides the first search for windows.
+    The three columns leave out one clean document, one toxic document, and none.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
-    toxic, clean = np.bincount(features, labels, size) + share, np.bincount(features, 1 - labels, size) + 1 - share
-    return np.maximum(np.log(toxic / clean * (1 - share) / share) - np.sqrt(1 / toxic + 1 / clean), 0)
-
-
-def _update(
-    network: ToxicityNetwork,
-    optimizer: Adam,
-    reading: Reading,
-    windows: np.ndarray,
-    labels: np.ndarray,
-    pace: float,
-    random: np.random.Generator,
-) -> None:
-    """One step against the logistic loss. The vectors take plain gradient steps, so rare words move little.
-
-    Some words pass for unknown, which teaches the network to judge by their characters too.
-    """
-    present = windows.T >= 0
-    words, places = np.unique(windows.T[present], return_inverse=True)
-    local = np.full(present.shape, -1)
-    local[present] = places
-    entries, gram_counts = network.vocabulary.get_indexer(reading.hashes[words]), reading.gram_counts[words]
-    grams = reading.grams_of(words)
-    entries[random.random(len(entries)) < WORD_DROPOUT] = -1
-
-    run = Pass(network.weights, network.vectors(entries, grams, gram_counts)[local].mT, present, for_training=True)
-    by_weights, by_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))
-    optimizer.step(by_weights, pace * NETWORK_RATE)
-    by_words = np.zeros((len(words), 2 * VECTOR), np.float32)
-    np.add.at(by_words, places, pace * VECTOR_RATE * by_inputs.mT[present])
-    np.subtract.at(network.word_vectors, entries, by_words[:, :VECTOR])
-    by_grams = by_words[:, VECTOR:] / gram_counts[:, None].astype(np.float32)
-    np.subtract.at(network.gram_vectors, grams, np.repeat(by_grams, gram_counts, axis=0))
+    clean, toxic = (
+        np.maximum(np.bincount(features[labels == label], minlength=size)[:, None] - np.eye(3)[label], 0)
+        for label in (0, 1)
+    )
+    seen, clean, toxic = clean + toxic >= LEAST_DOCUMENTS, clean + 1 - share, toxic + share
+    return seen * np.maximum(np.log(toxic / clean * (1 - share) / share) - np.sqrt(1 / toxic + 1 / clean), 0)
