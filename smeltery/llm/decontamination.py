@@ -41,7 +41,7 @@ def benchmark_matches(
     code points. Texts and items without words match nothing. A repeated item counts once, and a
     repeated document is reported each time.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     indexes = _indexes(benchmark, error_rate, max_index_bytes)
     return reduce(DataFrame.union, [materialize(texts.mapInArrow(index.report, _MATCHES)) for index in indexes])
 
@@ -52,7 +52,7 @@ def drop_contaminated(
     """The rows, unchanged, that have no ``benchmark_matches``."""
     for earlier, index in enumerate(_indexes(benchmark, error_rate, max_index_bytes)):
         is_clean = F.arrow_udf(index.is_clean, "boolean")
-        docs = (materialize(docs) if earlier else docs).filter(is_clean(F.col("text").cast("string")))
+        docs = (materialize(docs) if earlier else docs).filter(is_clean(F.make_valid_utf8("text")))
     return docs
 
 

@@ -44,14 +44,9 @@ def similar_groups(
     A null, empty or blank text has no shingles and links with nothing. Every row is judged by its
     own text, whether its id is repeated or null; a group with no id at all has a null component.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(10**6)
+    share, subset_size = _settings(threshold, subset_size)
     members, sets = shingle(docs, width, share)
-    # Two different sets that link share at least this many shingles.
-    least_overlap = math.ceil(share / (1 - share)) if share < 1 else subset_size
-    groups = _connect(sets, share, min(subset_size, least_overlap), boundary)
-
+    groups = _connect(sets, _list_entries(sets, share, subset_size, boundary), share, subset_size)
     names = lowest_ids(members.groupBy("set_id").agg(F.min("key.doc_id").alias("doc_id")), groups)
     return skew_join(members, names, ["set_id"]).select(
         "key.doc_id",
@@ -61,6 +56,27 @@ def similar_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, subset_size: int = 2, boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``similar_groups``, as pairs of distinct sets and the members of these.
+
+    The pairs have the sets ``left`` and ``right`` and their ``similarity``. The members have a row
+    per document: ``doc_id``, ``set_id`` and ``n_links``, the other documents that it links with.
+    The near copies in a large group all link, so this takes time in the square of their number.
+    """
+    share, subset_size = _settings(threshold, subset_size)
+    members, sets = shingle(docs, width, share)
+    entries = materialize(_undecided(_list_entries(sets, share, subset_size, boundary), _no_groups(sets)))
+    pairs = materialize(_verified(_all_candidates(entries, subset_size), sets, share))
+    copies = members.filter(F.col("size") > 0).groupBy("set_id").count()
+    both_ways = pairs.select("left", "right").union(pairs.select("right", "left")).toDF("own", "set_id")
+    linked = skew_join(both_ways, copies, ["set_id"]).select("own", "count")
+    counts = copies.union(linked).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+    counted = skew_join(members, counts, ["set_id"], "left").fillna(0, "n_links")
+    return pairs, counted.select("key.doc_id", "set_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """Keep one row of each of the ``similar_groups``: that with the lowest id, and one of its repeats."""
     groups = similar_groups(docs, **options).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -93,11 +109,22 @@ def cheapest_boundary(signatures: DataFrame, subset_size: int) -> int:
     return int(np.argmin(np.cumsum(scale * rows + scale**2 * meetings)))
 
 
-def _connect(sets: DataFrame, share: Fraction, subset_size: int, boundary: int | None) -> DataFrame:
+def _settings(threshold: float, subset_size: int) -> tuple[Fraction, int]:
+    """The threshold as an exact fraction, and a subset size no greater than what two different sets that link share."""
+    if not 0 < threshold <= 1 or subset_size < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and a subset cannot be empty")
+    share = Fraction(threshold).limit_denominator(10**6)
+    return share, min(subset_size, math.ceil(share / (1 - share))) if share < 1 else subset_size
+
+
+def _no_groups(sets: DataFrame) -> DataFrame:
+    return sets.select("set_id", F.col("set_id").alias("group")).limit(0)
+
+
+def _connect(sets: DataFrame, entries: DataFrame, share: Fraction, subset_size: int) -> DataFrame:
     """The ``group`` of each ``set_id`` that is linked, except for the set that the group is named after."""
-    entries = _list_entries(sets, share, subset_size, boundary)
     affordable, previous_pairs = PAIRS_PER_ENTRY * entries.count(), math.inf
-    groups = sets.select("set_id", F.col("set_id").alias("group")).limit(0)
+    groups = _no_groups(sets)
     while True:
         entries = materialize(_undecided(entries, groups))
         pairs = entries.filter(F.col("group") != F.col("leader.group")).agg(F.sum(F.col("length") - 1)).first()[0]
@@ -105,7 +132,7 @@ def _connect(sets: DataFrame, share: Fraction, subset_size: int, boundary: int |
             return groups
         finish = pairs <= affordable or pairs > previous_pairs / 2
         links = _verified(_all_candidates(entries, subset_size) if finish else _leader_candidates(entries), sets, share)
-        groups = link_groups(links.union(groups)).toDF("set_id", "group")
+        groups = link_groups(links.drop("similarity").union(groups)).toDF("set_id", "group")
         if finish:
             return groups
         entries, previous_pairs = entries.drop("group", "leader", "length"), pairs
@@ -184,4 +211,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, share: Fraction) -> DataFr
         pairs = skew_join(pairs, content, [side], like=candidates, spread_by=["left", "right"])
     overlap = F.size(F.array_intersect("left_set.shared", "right_set.shared")).cast("bigint")
     union = F.col("left_set.size") + F.col("right_set.size") - overlap
-    return pairs.filter(overlap * share.denominator >= union * share.numerator).select("left", "right")
+    linked = pairs.filter(overlap * share.denominator >= union * share.numerator)
+    return linked.select("left", "right", (overlap / union).alias("similarity"))

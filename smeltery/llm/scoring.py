@@ -27,4 +27,4 @@ def text_score(classifier: Classifier, text: str = "text") -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([[], *(classifier.scores(texts[part]) for part in chunk_slices(texts))]))
 
-    return score(F.col(text).cast("string"))
+    return score(F.make_valid_utf8(text))

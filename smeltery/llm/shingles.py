@@ -110,7 +110,7 @@ def _common_shingles(texts: DataFrame, width: int) -> pd.Series:
         for chunk in chunks(batches):
             yield pa.record_batch({"shingle": shingle_sets(chunk["text"], width)[0]})
 
-    sample = texts.filter(F.xxhash64("doc_id") % SAMPLE_STRIDE == 0).mapInArrow(explode, "shingle bigint")
+    sample = texts.select("text").sample(1 / SAMPLE_STRIDE, seed=0).mapInArrow(explode, "shingle bigint")
     counts = sample.groupBy("shingle").count().filter(F.col("count") >= COMMON_SIGHTINGS)
     top = counts.orderBy(F.desc("count"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow()
     return pd.Series(top["count"].to_numpy() * SAMPLE_STRIDE, top["shingle"].to_numpy())

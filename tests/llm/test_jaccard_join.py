@@ -1,19 +1,20 @@
 """The size-aware join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 from unittest.mock import patch
 
 import pytest
 
 from smeltery.llm import jaccard_join, shingles
-from smeltery.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similar_groups
+from smeltery.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm.made_up import documents, edited, lowest_linked, plain_words, prose, with_odd_rows
 from tests.support import assert_rows, frame, rows
 
 
-def by_all_pairs(content, width=5, threshold=0.8):
+def sets_and_links(content, width=5, threshold=0.8):
     texts = [plain_words(text) for _, text in content]
     sets = [{tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()} for words in texts]
     links = [
@@ -21,6 +22,11 @@ def by_all_pairs(content, width=5, threshold=0.8):
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if a and len(a & b) >= Fraction(str(threshold)) * len(a | b)
     ]
+    return sets, links
+
+
+def by_all_pairs(content, **options):
+    sets, links = sets_and_links(content, **options)
     ids = [doc_id for doc_id, _ in content]
     return list(zip(ids, map(len, sets), lowest_linked(ids, links)))
 
@@ -54,6 +60,17 @@ def test_groups_are_exact_at_any_boundary(request, session, sets, method):
     assert_rows(groups.drop("text_hash"), by_all_pairs(content, **sets))
 
 
+@pytest.mark.parametrize("boundary", [None, 10])
+def test_no_link_is_lost(spark, boundary):
+    content = with_odd_rows(tangled_texts(random.Random(5)))
+    sets, links = sets_and_links(content)
+    pairs, members = similar_pairs(documents(spark, content), boundary=boundary)
+    ends = Counter(chain.from_iterable(links))
+    assert_rows(members.drop("set_id"), [(doc_id, ends[number]) for number, (doc_id, _) in enumerate(content)])
+    different = {frozenset(frozenset(sets[end]) for end in link) for link in links if sets[link[0]] != sets[link[1]]}
+    assert_rows(pairs.select("similarity"), [(len(a & b) / len(a | b),) for a, b in different])
+
+
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark):
     chance = random.Random(1)
     original = prose(chance, 200)
