@@ -59,7 +59,7 @@ class PartitionedTable(Table):
     def exchange(self, old: DataFrame, new: DataFrame, position: int, within: Collection | None = None) -> None:
         """Remove the rows that equal one of ``old`` in its columns, and add ``new``, in one commit.
 
-        Only the partitions of ``old`` are searched, or those named ``within``.
+        Only the partitions of ``old`` are searched, or those named ``within``. ``new`` must lie in these too.
         """
         if self.reached(position):
             return

@@ -1,5 +1,7 @@
 """A small batch after a long history opens only the partitions that it touches. The events are made up."""
 
+import re
+from collections import Counter
 from datetime import date, timedelta
 from functools import partial
 from unittest.mock import patch
@@ -35,7 +37,7 @@ def deliver(spark, root, job_type, dataset, content):
     return job
 
 
-def test_a_new_row_and_a_stray_old_one_open_two_partitions_of_each_table(spark, tmp_path):
+def test_a_new_row_and_a_stray_old_one_open_their_partitions_and_at_most_the_next_day(spark, tmp_path):
     def deliver_days(job_type, days):
         dataset, row_of = ROW_OF_DAY[job_type]
         deliver(spark, tmp_path / job_type.__name__, job_type, dataset, map(row_of, days))
@@ -43,8 +45,8 @@ def test_a_new_row_and_a_stray_old_one_open_two_partitions_of_each_table(spark,
     side_by_side(spark, *[partial(deliver_days, job_type, range(30)) for job_type in ROW_OF_DAY])
     with patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
         side_by_side(spark, *[partial(deliver_days, job_type, [2.01, 30]) for job_type in ROW_OF_DAY])
-    opened = [{folder.rpartition("=")[2] for folder in call.args[2]} for call in load.call_args_list]
-    assert max(map(len, opened)) == 2
+    opened = {folder.partition("/")[2] for call in load.call_args_list for folder in call.args[2]}
+    assert Counter(re.match("_[a-z]+", name)[0] for name in opened if name) == {"_bucket": 2, "_days": 1, "_slot": 3}
 
 
 def test_a_visit_of_several_days_is_found_from_any_of_them(spark, tmp_path):
