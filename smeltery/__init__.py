@@ -6,3 +6,10 @@
 ``plans``      the batch jobs and reports, one package per subject
 ``streaming``  the Structured Streaming jobs
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the Python code that they need, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

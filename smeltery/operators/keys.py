@@ -12,16 +12,24 @@ from smeltery.operators.windows import SplitWindow, sum_before
 
 
 def with_next_keys(
-    rows: DataFrame, order: Sequence[str], surrogate_key: str, stored: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    surrogate_key: str,
+    stored: DataFrame | None = None,
+    *,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Number ``rows`` consecutively by ``order``, which must be unique, after the highest key in ``stored``.
 
     Ranges of the order are numbered in parallel. A key depends on the rows alone, so a retried
     task or a restarted job hands out the same ones, which ``monotonically_increasing_id`` does not.
+    ``among`` is a cheaper frame that ``rows`` were picked from, to size the ranges by.
     """
     highest = 0 if stored is None else stored.agg(F.coalesce(F.max(surrogate_key), F.lit(0))).scalar()
-    rows = reusable(rows)
-    numbered = SplitWindow.fit(rows, [], order).scan(rows, _earlier_rows=sum_before(F.lit(1)))
+    if among is None:
+        among = rows = reusable(rows)
+    window = SplitWindow.fit(among, [], order)
+    numbered = window.scan(reusable(rows) if window.cuts else rows, _earlier_rows=sum_before(F.lit(1)))
     return numbered.select(*rows.columns, (highest + F.col("_earlier_rows") + 1).alias(surrogate_key))
 
 

@@ -65,7 +65,8 @@ def merge_type2(
         {"is_current": F.lit(True), spec.valid_from: at(run_time), spec.valid_to: F.lit(None).cast("timestamp")}
     )
     if spec.surrogate_key:
-        opened = with_next_keys(opened, [spec.key], spec.surrogate_key, dimension if numbered is None else numbered)
+        numbered = dimension if numbered is None else numbered
+        opened = with_next_keys(opened, [spec.key], spec.surrogate_key, numbered, among=staged)
     return kept_or_closed.select(*dimension.columns).unionByName(opened.select(*dimension.columns))
 
 

@@ -44,7 +44,7 @@ class InferredMembers:
             landed = materialize(batch)
             buckets = self.dimension.partitions_of(landed)
             changes = self._changes(landed, self.dimension.read(buckets), run_time)
-            self.dimension.merge(changes, ["customer_id"], batch_id)
+            self.dimension.exchange(changes.select("customer_id"), self._keyed(changes), batch_id)
             keys = self.dimension.read(buckets).selectExpr("customer_id", "customer_sk", "is_inferred AS early")
             self.facts.append(skew_join(landed.filter("folder = 'orders'"), keys, ["customer_id"]), position=batch_id)
 
@@ -56,7 +56,7 @@ class InferredMembers:
         lines = landed.groupBy("customer_id").agg(F.expr("max(if(folder = 'customers', (name, city), NULL)) AS line"))
         filled_at = F.coalesce("filled_at", F.when(line.isNotNull(), at(run_time)))
         changed = lines.join(known, "customer_id", "left").filter(line.isNotNull() | F.col("customer_sk").isNull())
-        rows = materialize(
+        return materialize(
             changed.select(
                 "customer_sk",
                 "customer_id",
@@ -66,6 +66,8 @@ class InferredMembers:
                 filled_at.alias("filled_at"),
             )
         )
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
         new = rows.filter("customer_sk IS NULL").drop("customer_sk")
         keyed = with_next_keys(new, ["customer_id"], "customer_sk", self.dimension.read())
         return rows.dropna(subset="customer_sk").unionByName(keyed)

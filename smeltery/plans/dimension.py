@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.files import temporary_scratch
 from smeltery.functions.times import to_micros
 from smeltery.operators.scd import Type2, changing_keys, merge_type2
-from smeltery.operators.sizing import reusable
+from smeltery.operators.sizing import materialize, reusable, will_broadcast
 from smeltery.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,12 @@ class Dimension:
         return self.table.read()
 
     def current(self, near: DataFrame | None = None) -> DataFrame:
-        """The open versions, or those in the buckets of the keys in ``near``. No other file is read."""
-        stored = self.table.partitions() - {str(_CLOSED)}
-        return self.table.read(self._buckets_of(near) if stored and near is not None else stored)
+        """The open versions. The files of closed ones are not read, nor those of buckets without a key of ``near``.
+
+        Finding these buckets takes a job, which a dimension small enough to broadcast is not worth.
+        """
+        current = self.table.read(self.table.partitions() - {str(_CLOSED)})
+        return current if near is None or will_broadcast(current) else self.table.read(self._buckets_of(near))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all versions, closed ones included."""
@@ -75,10 +78,17 @@ class Dimension:
 
         if not self.table.exists():
             self.table.create(merged(self.read(), staged) if create_from_batch else None)
+        if not self.table.partitions():
+            self.table.append(merged(self.read(), staged), position=position)
+            return
         current = self.current(None if close_missing else staged)
-        buckets = self._buckets_of(changing_keys(current, staged, self.spec, close_missing))
-        if buckets:
-            rows = merged(self.table.read(buckets), staged.filter(self._bucket.isin(buckets)))
+        changing = changing_keys(current, staged, self.spec, close_missing)
+        if not close_missing and not will_broadcast(staged):
+            # Mostly few rows change. They alone may be broadcast, and the stored rows need no shuffle to meet them.
+            changes = F.col(self.spec.key).eqNullSafe(F.col("_changing"))
+            changing = staged = materialize(staged.join(changing.toDF("_changing"), changes, "left_semi"))
+        if buckets := self._buckets_of(changing):
+            rows = merged(self.table.read(buckets), staged.filter(self._bucket.isin(sorted(buckets))))
             self.table.replace_partitions(buckets, rows, position=position)
         else:
             self.table.advance(position)

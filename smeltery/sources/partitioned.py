@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import DAY, slot_number
 from smeltery.operators.joins import rows_not_in
 from smeltery.operators.sizing import reusable, shuffle_partitions
+from smeltery.session import storage_settings
 from smeltery.sources.table import Table
 
 _BUCKET = "_bucket_of_"
+# Every partition is a file of its own anyway, so even small ones are written by all cores at once.
+_SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 class PartitionedTable(Table):
@@ -47,7 +50,7 @@ class PartitionedTable(Table):
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return rows.agg(F.collect_set(self.partition)).collect()[0][0]
 
     def merge(self, changes: DataFrame, keys: Sequence[str], position: int, deleted: Column | None = None) -> None:
         """Upsert ``changes`` by ``keys``, which must decide the partition, or delete where ``deleted`` holds."""
@@ -73,4 +76,5 @@ class PartitionedTable(Table):
     def _write(self, rows: DataFrame, number: int, partition_by: str | None) -> list[str]:
         # Rebalancing gives a small partition one file, and splits a large one over several tasks.
         dealt = rows.withColumn(partition_by, self.partition).hint("rebalance", partition_by)
-        return super()._write(dealt.sortWithinPartitions(partition_by, *self.order), number, partition_by)
+        with storage_settings(rows.sparkSession, _SIDE_BY_SIDE):
+            return super()._write(dealt.sortWithinPartitions(partition_by, *self.order), number, partition_by)

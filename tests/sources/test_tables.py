@@ -5,7 +5,6 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from smeltery.files import scratch_folder, temporary_scratch
 from smeltery.operators.sizing import materialize, reusable

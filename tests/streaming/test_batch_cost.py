@@ -1,4 +1,4 @@
-"""A small batch after a long history opens only the partitions that it touches. The events are made up."""
+"""A small batch after many earlier ones opens only the partitions that it touches. The events are made up."""
 
 import re
 from collections import Counter
@@ -30,21 +30,22 @@ ROW_OF_DAY = {
 }
 
 
-def deliver(spark, root, job_type, dataset, content):
-    frame(spark, SCHEMAS[dataset], content).write.mode("append").parquet(f"{root}/inbox")
+def deliver(spark, root, job_type, dataset, content, rows_per_batch=1000):
+    rows = frame(spark, SCHEMAS[dataset], content).coalesce(1)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_batch).parquet(f"{root}/inbox")
     job = job_type(spark, f"{root}/job")
-    catch_up(spark, job.writer(read_parquet(spark.readStream, f"{root}/inbox", SCHEMAS[dataset])))
+    catch_up(spark, job.writer(read_parquet(spark.readStream, f"{root}/inbox", rows.schema, batch_bytes=1)), 1)
     return job
 
 
 def test_a_new_row_and_a_stray_old_one_open_their_partitions_and_at_most_the_next_day(spark, tmp_path):
-    def deliver_days(job_type, days):
+    def deliver_days(job_type, days, rows_per_batch):
         dataset, row_of = ROW_OF_DAY[job_type]
-        deliver(spark, tmp_path / job_type.__name__, job_type, dataset, map(row_of, days))
+        deliver(spark, tmp_path / job_type.__name__, job_type, dataset, map(row_of, days), rows_per_batch)
 
-    side_by_side(spark, *[partial(deliver_days, job_type, range(30)) for job_type in ROW_OF_DAY])
+    side_by_side(spark, *[partial(deliver_days, job_type, range(30), 1) for job_type in ROW_OF_DAY])
     with patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
-        side_by_side(spark, *[partial(deliver_days, job_type, [2.01, 30]) for job_type in ROW_OF_DAY])
+        side_by_side(spark, *[partial(deliver_days, job_type, [2.01, 30], 2) for job_type in ROW_OF_DAY])
     opened = {folder.partition("/")[2] for call in load.call_args_list for folder in call.args[2]}
     assert Counter(re.match("_[a-z]+", name)[0] for name in opened if name) == {"_bucket": 2, "_days": 1, "_slot": 3}
 
