@@ -17,7 +17,8 @@ from smeltery.llm.corpus import texts_of
 from smeltery.llm.words import Words, chunks
 
 REMEMBERED_TOKENS = 6_000_000
-WORDS_PER_CALL = 2048
+WORDS_PER_LINE = 64
+TEXTS_PER_CALL = 256
 
 _SPACING_PROBE = " It's 12  o'clock.\n\tNext (line), café "
 
@@ -50,7 +51,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._call([_SPACING_PROBE])[0], self._call(_SPACING_PROBE.split())[0])
+        eats_spaces = any(token.lstrip or token.rstrip for token in self._tokenizer.get_added_tokens_decoder().values())
+        whole, by_word = (self._call(texts)[0] for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
+        self._by_word = np.array_equal(whole, by_word) and not eats_spaces
+        if self._by_word:
+            # Many words can then be encoded as one text, which is faster, and be told apart again by this token.
+            self._tokenizer.add_special_tokens([" "])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +76,10 @@ class Encoder:
         return self._ids[ranges(starts, sizes)], reduce_rows(np.add, sizes, words.counts)
 
     def _learn(self, words: np.ndarray, spellings: list[str]) -> None:
-        ids, sizes = self._call(spellings)
+        lines = range(0, len(spellings), WORDS_PER_LINE)
+        spaced, _ = self._call([" ".join(spellings[start : start + WORDS_PER_LINE]) + " " for start in lines])
+        is_space = spaced == self._tokenizer.token_to_id(" ")
+        ids, sizes = spaced[~is_space], np.diff(np.flatnonzero(is_space), prepend=-1) - 1
         places = np.searchsorted(self._words, words)
         self._words = np.insert(self._words, places, words)
         self._starts = np.insert(self._starts, places, len(self._ids) + bounds_of(sizes)[:-1])
@@ -82,7 +91,7 @@ class Encoder:
         self._starts, self._sizes = np.empty(0, np.int32), np.empty(0, np.int32)
 
     def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL))
+        calls = (texts[start : start + TEXTS_PER_CALL] for start in range(0, len(texts), TEXTS_PER_CALL))
         ids = [one.ids for call in calls for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int32)
 
