@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 
 from smeltery.llm.arrays import owners
 from smeltery.llm.corpus import labelled_sample
-from smeltery.llm.words import Words, chunk_slices, scramble
+from smeltery.llm.words import Words, chunks, scramble
 
 WORD_TERMS = 640
 SHAPE_TERMS = 380
 REPEAT_TERMS = 4
 TERMS = WORD_TERMS + SHAPE_TERMS + REPEAT_TERMS
 BLOCK_DOCUMENTS = 64
+FIT_DOCUMENTS = 256
 
 _TIE = 1e-9
 
@@ -73,15 +74,15 @@ def fit_quality(
 ) -> NeighbourVote:
     """Fit on a ``labelled_sample`` of at most ``max_labelled`` documents and ``max_bytes`` of text."""
     sample = labelled_sample(docs, labels, label, max_labelled, max_bytes)
-    texts = sample["text"].combine_chunks()
-    weights = np.empty((len(texts), TERMS), np.float32)
-    for part in chunk_slices(texts):
-        weights[part] = _term_weights(texts[part])
-    rarity = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(weights, axis=0)))
-    rows = _unit_rows(weights * rarity.astype(np.float32))
-    topics = np.linalg.eigh((rows.T @ rows).astype(float)).eigenvectors[:, ::-1][:, : min(dimensions, len(texts))]
-    projection = rarity[:, None] * topics
-    return NeighbourVote(projection, _unit_rows(weights @ projection), sample["label"].to_numpy(), neighbours)
+    blocks = [_term_weights(chunk["text"]).astype(np.float32) for chunk in chunks(sample.to_batches(FIT_DOCUMENTS))]
+    holders = sum((np.count_nonzero(block, axis=0) for block in blocks), np.zeros(TERMS))
+    rarity = 1 + np.log((1 + len(sample)) / (1 + holders))
+    products = np.zeros((TERMS, TERMS))
+    for rows in (_unit_rows(block * rarity) for block in blocks):
+        products += rows.T @ rows
+    projection = rarity[:, None] * np.linalg.eigh(products).eigenvectors[:, ::-1][:, : min(dimensions, len(sample))]
+    vectors = np.concatenate([projection[:0], *(_unit_rows(block @ projection) for block in blocks)])
+    return NeighbourVote(projection, vectors, sample["label"].to_numpy(), neighbours)
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:
