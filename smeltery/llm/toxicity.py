@@ -1,9 +1,9 @@
 """Toxicity by a recurrent network that reads every overlapping window of a text.
 
 A word enters the network as a vector of its own, if it is in the vocabulary, beside the mean
-vector of its character 4-grams, which also covers unseen spellings. A text is as toxic as its
-worst window. Since labels belong to whole documents, training alternates between finding each
-document's worst window and fitting the network to those.
+vectors of its character 4-grams and of its stems, which also cover unseen spellings. A text is as
+toxic as its worst window. Since labels belong to whole documents, training alternates between
+finding each document's worst window and fitting the network to those.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from smeltery.llm.arrays import bounds_of, owners, ranges, reduce_rows, runs
 from smeltery.llm.corpus import labelled_sample
 from smeltery.llm.recurrent import Adam, Pass, Weights, sigmoid
 from smeltery.llm.shingles import shingle_sets
+from smeltery.llm.spelling import TABLE_ROWS, Parts, character_grams, stems
 from smeltery.llm.words import Words
 
 WINDOW = 32
 STRIDE = 28
 VECTOR = 8
-GRAM_BITS = 17
 MAX_VOCABULARY = 2**16
 LEAST_DOCUMENTS = 2
+FOLDS = 12
 BLOCK_WINDOWS = 256
 BATCH_WINDOWS = 64
 NETWORK_RATE = 0.02
@@ -36,8 +37,8 @@ VECTOR_RATE = 1.0
 class Reading:
     """Texts cut into windows. A text without words has one empty window.
 
-    ``codes`` numbers the words by their place in ``hashes``, the distinct ones, whose character
-    ``grams`` are kept end to end. ``windows`` holds a row of codes per window, filled up with -1.
+    ``codes`` numbers the words by their place in ``hashes``, the distinct ones, which have their
+    ``spellings``. ``windows`` holds a row of codes per window, filled up with -1.
     """
 
     def __init__(self, texts: pa.Array):
@@ -46,8 +47,8 @@ class Reading:
         self.codes, self.hashes = pd.factorize(words.hashes())
         examples = np.empty(len(self.hashes), np.int64)
         examples[self.codes] = np.arange(len(self.codes))
-        self.grams, self.gram_counts = _character_grams(words.data, words.starts[examples], words.ends[examples])
-        self._gram_starts = bounds_of(self.gram_counts)[:-1]
+        places = words.data, words.starts[examples], words.ends[examples]
+        self.spellings = [character_grams(*places), stems(*places)]
 
         overhang = np.maximum(words.counts - WINDOW, 0)
         self.window_counts = 1 - (-overhang // STRIDE)
@@ -57,34 +58,31 @@ class Reading:
         self.windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts]
         self.windows[np.arange(WINDOW) >= words.counts[text, None]] = -1
 
-    def grams_of(self, codes: np.ndarray) -> np.ndarray:
-        return self.grams[ranges(self._gram_starts[codes], self.gram_counts[codes])]
+    def parts(self, vocabulary: pd.Index) -> list[Parts]:
+        """Each distinct word's rows in the tables of words, grams and stems. Unknown words share row 0."""
+        entries = vocabulary.get_indexer(self.hashes) + 1
+        return [Parts(entries, np.ones_like(entries)), *self.spellings]
 
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
-    """``word_vectors`` has a row per word of the ``vocabulary`` and a last one for all others."""
+    """The ``tables`` hold the vectors of the words of the ``vocabulary``, of grams and of stems."""
 
     vocabulary: pd.Index
-    word_vectors: np.ndarray
-    gram_vectors: np.ndarray
+    tables: list[np.ndarray]
     weights: Weights
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text's worst window is toxic; 0 for a null text or one without words."""
         reading = Reading(texts)
-        vectors = self.vectors(reading, np.arange(len(reading.hashes)))
+        vectors = self.vectors(reading.parts(self.vocabulary))
         found = (Pass(self.weights, vectors.take(block.T, 0).mT, block.T >= 0) for block in _in_blocks(reading.windows))
         worst = reduce_rows(np.maximum, np.concatenate([run.logits for run in found]), reading.window_counts)
         return np.where(reading.word_counts > 0, sigmoid(worst.astype(float)), 0.0)
 
-    def vectors(self, reading: Reading, codes: np.ndarray) -> np.ndarray:
-        """The inputs for some words of a reading, and a last row of zeros for filling."""
-        vectors, counts = np.zeros((len(codes) + 1, 2 * VECTOR), np.float32), reading.gram_counts[codes]
-        vectors[:-1, :VECTOR] = self.word_vectors.take(self.vocabulary.get_indexer(reading.hashes[codes]), 0)
-        vectors[:-1, VECTOR:] = reduce_rows(np.add, self.gram_vectors.take(reading.grams_of(codes), 0), counts)
-        vectors[:-1, VECTOR:] /= counts[:, None]
-        return vectors
+    def vectors(self, words: list[Parts]) -> np.ndarray:
+        """The inputs for some words, and a last row of zeros for filling."""
+        return np.pad(np.hstack(list(map(Parts.mean, words, self.tables))), [(0, 1), (0, 0)])
 
 
 def fit_toxicity(
@@ -112,7 +110,7 @@ def train(texts: pa.Array, labels: np.ndarray, hidden: int, searches: int, steps
     random = np.random.default_rng(seed)
     original = _without_copies(texts, labels)
     reading, labels = Reading(texts.filter(original)), labels[original]
-    training = _Training(reading, labels, Weights.initial(2 * VECTOR, hidden, random))
+    training = _Training(reading, labels, Weights.initial(3 * VECTOR, hidden, random))
     for search in range(searches if len(reading.hashes) else 0):
         worst = training.worst_windows(by_network=search > 0)
         for step in range(search * steps, (search + 1) * steps):
@@ -123,32 +121,37 @@ def train(texts: pa.Array, labels: np.ndarray, hidden: int, searches: int, steps
 class _Training:
     """A ``network`` and the windows that it learns from.
 
-    The first part of every vector starts as the ``_association`` of its word or gram with the
-    label. A document's own part in that is taken out of its inputs. Otherwise its rarest words
-    would give its label away, and the network would learn nothing that holds for other texts.
+    The first number of every vector starts as the ``_association`` of its word, gram or stem with
+    the label. The share of a document's own fold in that is taken out of its inputs. Otherwise its
+    rarest words would give its label away, and the network would learn nothing about other texts.
     """
 
     def __init__(self, reading: Reading, labels: np.ndarray, weights: Weights):
-        self._reading, self._labels = reading, np.repeat(labels, reading.window_counts)
+        folds = np.argsort(np.argsort(labels, kind="stable")) % FOLDS
+        self._reading = reading
+        self._labels, self._folds = np.repeat([labels, folds], reading.window_counts, axis=1)
         text, word = _distinct_pairs(owners(reading.word_counts), reading.codes)
-        gram_text, gram = _distinct_pairs(np.repeat(text, reading.gram_counts[word]), reading.grams_of(word))
-        of_words = _association(word, labels[text], len(reading.hashes))
-        of_grams = _association(gram, labels[gram_text], 2**GRAM_BITS)
-
         documents = np.bincount(word)
         known = np.argsort(-documents, kind="stable")[: min(np.sum(documents >= LEAST_DOCUMENTS), MAX_VOCABULARY)]
-        word_vectors, gram_vectors = (np.zeros((rows, VECTOR), np.float32) for rows in (len(known) + 1, 2**GRAM_BITS))
-        word_vectors[:-1, 0], gram_vectors[:, 0] = of_words[known, -1], of_grams[:, -1]
+        vocabulary = pd.Index(reading.hashes[known])
+        self._parts = reading.parts(vocabulary)
+        tables = [np.zeros((rows, VECTOR), np.float32) for rows in (len(known) + 1, TABLE_ROWS, TABLE_ROWS)]
+
+        group = (2 * folds + labels)[text]
+        groups = [word[group == number] for number in range(2 * FOLDS)]
+        # By word, fold and table; the last word is the filling.
+        self._own_share = np.zeros((len(reading.hashes) + 1, FOLDS, len(tables)), np.float32)
+        for kind, (parts, table) in enumerate(zip(self._parts, tables)):
+            uses = np.array([np.bincount(parts.of(words).rows, minlength=len(table)) for words in groups], np.float32)
+            uses = uses.reshape(FOLDS, 2, -1)
+            table[:, 0] = _association(uses.sum(axis=0))
+            by_others = np.column_stack([_association(others) for others in uses.sum(axis=0) - uses])
+            self._own_share[:-1, :, kind] = parts.mean(table[:, :1] - by_others)
+
         weights.output_bias[:] = -1
-        self.network = ToxicityNetwork(pd.Index(reading.hashes[known]), word_vectors, gram_vectors, weights)
+        self.network = ToxicityNetwork(vocabulary, tables, weights)
         self._optimizer = Adam(weights)
 
-        # By word, label and kind of vector; the last word is the filling.
-        self._own_part = np.zeros((len(reading.hashes) + 1, 2, 2), np.float32)
-        self._own_part[known, :, 0] = (of_words[:, -1:] - of_words[:, :-1])[known]
-        in_grams = reduce_rows(np.add, (of_grams[:, -1:] - of_grams[:, :-1])[reading.grams], reading.gram_counts)
-        self._own_part[:-1, :, 1] = in_grams / reading.gram_counts[:, None]
-
     def worst_windows(self, by_network: bool) -> np.ndarray:
         """Each document's most suspicious window. An untrained network cannot tell, so its words' associations do."""
         suspicion = []
@@ -161,27 +164,25 @@ class _Training:
 
     def update(self, batch: np.ndarray, pace: float) -> None:
         """One step against the logistic loss. The vectors take plain gradient steps, so rare words move little."""
-        network, reading = self.network, self._reading
         inputs, present, words, places = self._inputs(batch)
-        run = Pass(network.weights, inputs, present, for_training=True)
+        run = Pass(self.network.weights, inputs, present, for_training=True)
         errors = (sigmoid(run.logits) - self._labels[batch]) / len(batch)
         by_weights, by_inputs = run.gradients(errors.astype(np.float32))
         self._optimizer.step(by_weights, pace * NETWORK_RATE)
-        by_words = np.zeros((len(words), 2 * VECTOR), np.float32)
+        by_words = np.zeros((len(words[0].counts), inputs.shape[1]), np.float32)
         np.add.at(by_words, places, pace * VECTOR_RATE * by_inputs.mT[present])
-        entries, counts = network.vocabulary.get_indexer(reading.hashes[words]), reading.gram_counts[words]
-        np.subtract.at(network.word_vectors, entries, by_words[:, :VECTOR])
-        by_grams = np.repeat(by_words[:, VECTOR:] / counts[:, None].astype(np.float32), counts, axis=0)
-        np.subtract.at(network.gram_vectors, reading.grams_of(words), by_grams)
+        for parts, table, gradients in zip(words, self.network.tables, np.hsplit(by_words, len(words))):
+            parts.descend(table, gradients)
 
-    def _inputs(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _inputs(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[Parts], np.ndarray]:
         """The inputs of some windows, where these have a word, their distinct words, and which of those each is."""
         codes = self._reading.windows[batch].T
-        words, places = np.unique(codes[codes >= 0], return_inverse=True)
+        distinct, places = np.unique(codes[codes >= 0], return_inverse=True)
+        words = [parts.of(distinct) for parts in self._parts]
         rows = np.full(codes.shape, -1)
         rows[codes >= 0] = places
-        inputs = self.network.vectors(self._reading, words).take(rows, 0)
-        inputs[..., ::VECTOR] -= self._own_part[codes, self._labels[batch]]
+        inputs = self.network.vectors(words).take(rows, 0)
+        inputs[..., ::VECTOR] -= self._own_share[codes, self._folds[batch]]
         return inputs.mT, codes >= 0, words, places
 
 
@@ -189,17 +190,6 @@ def _in_blocks(windows: np.ndarray) -> list[np.ndarray]:
     return np.split(windows, range(BLOCK_WINDOWS, len(windows), BLOCK_WINDOWS))
 
 
-def _character_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed runs of four bytes in each word, with a space on either side of it, and their number."""
-    spaced = data.copy()
-    spaced[starts - 1] = spaced[ends] = ord(" ")
-    counts = np.maximum(ends - starts - 1, 1)
-    fours = np.ndarray(len(spaced) - 3, "<u4", spaced, strides=1)[ranges(starts - 1, counts)]
-    # A word of one byte has only three.
-    fours[bounds_of(counts)[:-1][ends - starts == 1]] &= 0xFFFFFF
-    return fours * np.uint32(0x9E3779B1) >> 32 - GRAM_BITS, counts
-
-
 def _without_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Which texts share neither their least nor their greatest trigram hash with an earlier one of their label.
 
@@ -215,15 +205,12 @@ def _distinct_pairs(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray
     return np.divmod(pairs[runs(pairs)[0]], 2**32)
 
 
-def _association(features: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """How surely each word or gram marks toxic documents: its log odds ratio less the standard error, at least 0.
+def _association(uses: np.ndarray) -> np.ndarray:
+    """How surely each part marks toxic text, given its clean and toxic ``uses``.
 
-    The three columns leave out one clean document, one toxic document, and none.
+    That is its log odds ratio less the standard error, and at least 0.
     """
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    clean, toxic = (
-        np.maximum(np.bincount(features[labels == label], minlength=size)[:, None] - np.eye(3)[label], 0)
-        for label in (0, 1)
-    )
-    seen, clean, toxic = clean + toxic >= LEAST_DOCUMENTS, clean + 1 - share, toxic + share
-    return seen * np.maximum(np.log(toxic / clean * (1 - share) / share) - np.sqrt(1 / toxic + 1 / clean), 0)
+    share = (uses[1].sum() + 1) / (uses.sum() + 2)
+    clean, toxic = uses[0] + 1 - share, uses[1] + share
+    surely = np.log(toxic / clean * (1 - share) / share) - np.sqrt(1 / toxic + 1 / clean)
+    return (uses.sum(axis=0) >= LEAST_DOCUMENTS) * np.maximum(surely, 0)

@@ -77,6 +77,20 @@ def test_the_characters_of_an_unseen_word_count(toxicity):
     assert alike > 0.5 > unlike
 
 
+def test_a_spelling_does_not_depend_on_the_words_around_it():
+    words = ["a", "zorg", "zorgling", "überzorglinge"]
+    for number, word in enumerate(words):
+        alone, among = Reading(pa.array([word])), Reading(pa.array(["!".join(words).upper()]))
+        for expected, parts in zip(alone.spellings, among.spellings):
+            assert parts.of(np.array([number])).rows.tolist() == expected.rows.tolist()
+
+
+def test_only_words_that_begin_alike_share_stems():
+    _, stems = Reading(pa.array(["zorgling zorglings zorgwit unzorgling"])).spellings
+    first, *others = map(set, stems.rows.reshape(4, -1).tolist())
+    assert [len(first & other) for other in others] == [4, 1, 0]
+
+
 def test_windows_overlap_and_cover_every_word():
     for length in (0, 1, WINDOW, WINDOW + 1, WINDOW + STRIDE, 500):
         reading = Reading(pa.array([" ".join(map(str, range(length))), "next text"]))
