@@ -1,7 +1,7 @@
 """What a sale is: an order joined to its customer and its product.
 
 The bronze tables are unchecked, so ids repeat and repeated ids multiply. Only ``flat_sales``
-spells every combination out. Jobs that count or pick use ``weighted_sales`` or ``best_matches``,
+spells every combination out. Jobs that count or pick use ``weighted_sales`` or ``latest_sales``,
 which collapse the repeats before joining.
 """
 
@@ -45,10 +45,13 @@ def shop_tables(spark: SparkSession, data_dir: str) -> Bronze:
     return Bronze.by_name(partial(load, spark, data_dir), "shop_")
 
 
-def join_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Join orders to both dimensions, splitting a customer or product that dominates them."""
-    with_customer = skew_join(orders, customers, ["customer_id"], how)
-    return skew_join(with_customer, products, ["product_id"], how, like=orders)
+def join_dimensions(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner", *, like: DataFrame | None = None
+) -> DataFrame:
+    """Join orders to both dimensions, splitting a customer or product that dominates them, or rows ``like`` them."""
+    measured = orders if like is None else like
+    with_customer = skew_join(orders, customers, ["customer_id"], how, like=measured)
+    return skew_join(with_customer, products, ["product_id"], how, like=measured)
 
 
 def flat_sales(bronze: Bronze) -> DataFrame:
@@ -68,21 +71,28 @@ def weighted_sales(bronze: Bronze, of_customer: Sequence[str] = (), of_product:
     return sales.withColumn("weight", F.col("_customers") * F.col("_products")).drop("_customers", "_products")
 
 
-def best_matches(bronze: Bronze) -> DataFrame:
-    """Of each order row's sales, only the one that could win in ``one_per_order``."""
-    customers = greatest_per_key(bronze.customers, ["customer_id"], ["name", "city"])
-    products = greatest_per_key(bronze.products, ["product_id"], ["price", "name", "category"])
-    return flat_sales(Bronze(bronze.orders, customers, products))
+def order_figures(bronze: Bronze, among: Column | str = "true") -> DataFrame:
+    """The ids, date, quantity and price of each order's latest sale, then its largest; all null ids are one order.
 
+    ``among`` is a condition on these columns that a sale must meet to be picked.
+    """
+    customers = bronze.customers.select("customer_id").distinct()
+    prices = bronze.products.groupBy("product_id").agg(F.max("price").alias("price"))
+    sales = join_dimensions(bronze.orders, customers, prices).filter(among)
+    figures = sales.select("order_id", "customer_id", "product_id", *DUPLICATE_PRECEDENCE)
+    return greatest_per_key(figures, ["order_id"], DUPLICATE_PRECEDENCE)
 
-def one_per_order(sales: DataFrame) -> DataFrame:
-    """Keep the latest sale of each ``order_id``, then the largest; all null ids are one order."""
-    return greatest_per_key(sales, ["order_id"], DUPLICATE_PRECEDENCE)
 
-
-def order_figures(bronze: Bronze) -> DataFrame:
-    """The ids, date, quantity and price of the sales that ``one_per_order`` keeps, with no text shuffled."""
-    return one_per_order(best_matches(bronze).select("order_id", "customer_id", "product_id", *DUPLICATE_PRECEDENCE))
+def latest_sales(bronze: Bronze, among: Column | str = "true") -> DataFrame:
+    """The whole sales of ``order_figures``. Names are attached to the winners only, so picking sorts no text."""
+    customers = greatest_per_key(bronze.customers.select("customer_id", "name", "city"), ["customer_id"])
+    products = greatest_per_key(bronze.products.select("product_id", "price", "name", "category"), ["product_id"])
+    return join_dimensions(
+        order_figures(bronze, among),
+        customers.withColumnRenamed("name", "customer_name"),
+        products.withColumnRenamed("name", "product_name").drop("price"),
+        like=bronze.orders,
+    ).select(*SALE_COLUMNS)
 
 
 def total_value() -> Column:

@@ -25,9 +25,8 @@ from smeltery.plans.sales.model import (
     DUPLICATE_PRECEDENCE,
     SALE,
     Bronze,
-    best_matches,
     flat_sales,
-    one_per_order,
+    latest_sales,
     order_figures,
     shop_tables,
     total_value,
@@ -67,7 +66,7 @@ class QualityLayers:
         """
         self.inspections.clear()
         try:
-            self.publish_silver(one_per_order(best_matches(bronze)))
+            self.publish_silver(latest_sales(bronze))
             side_by_side(self.spark, self.copy_fraud, lambda: self.publish_gold(self.silver.read()))
         except ExpectationFailed:
             self._record_metrics()
@@ -97,11 +96,10 @@ class QualityLayers:
 
 def validated_sales(bronze: Bronze) -> DataFrame:
     """One valid sale per order that has any. Valid sales without an order id all stay."""
-    has_id = F.col("order_id").isNotNull()
-    identified = best_matches(bronze._replace(orders=bronze.orders.filter(has_id)))
+    has_id, valid = F.col("order_id").isNotNull(), survives(SILVER_RULES)
+    identified = latest_sales(bronze._replace(orders=bronze.orders.filter(has_id)), among=valid)
     anonymous = flat_sales(bronze._replace(orders=bronze.orders.filter(~has_id)))
-    valid = survives(SILVER_RULES)
-    return one_per_order(identified.filter(valid)).unionByName(anonymous.filter(valid))
+    return identified.unionByName(anonymous.filter(valid))
 
 
 def sales_quality_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +112,7 @@ def sales_quality_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud table: copies of the silver sales with an absurd quantity or unit price."""
     layers = QualityLayers(spark, scratch_folder(spark, "fraud-orders"))
-    layers.publish_silver(one_per_order(best_matches(shop_tables(spark, data_dir))))
+    layers.publish_silver(latest_sales(shop_tables(spark, data_dir)))
     layers.copy_fraud()
     return layers.fraud.read()
 
