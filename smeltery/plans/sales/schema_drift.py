@@ -18,15 +18,18 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file's header cells, the narrowest type that holds every cell below, in the file and its folder.
 
     Each cell is reduced to the set of types that fit it, and the sets are intersected before the
-    shuffle, so a file of any size contributes one row per column and input partition.
+    shuffle, so a file of any size contributes one row per column and input partition. A line gives
+    no more cells than its commas allow, however wide some other file is.
     """
     is_header = F.col("line_no") == 1
     width = lines.filter(is_header).agg(F.max(_cell_count(F.col("line")))).first()[0] or 1
     slots = [f"cell_{number}" for number in range(width)]
     row = F.from_csv("line", ", ".join(f"{slot} string" for slot in slots), CSV_DIALECT)
     header_cells = F.when(is_header, _cell_count(F.col("line"))).alias("header_cells")
-    cells = lines.select("folder", "file_name", "line_no", header_cells, F.inline(F.array(row))).select(
-        "folder", "file_name", "line_no", "header_cells", F.posexplode(F.array(*slots)).alias("offset", "cell")
+    most_cells = (F.regexp_count("line", F.lit(",")) + 1).alias("most_cells")
+    own_cells = F.slice(F.array(*slots), 1, F.col("most_cells"))
+    cells = lines.select("folder", "file_name", "line_no", header_cells, most_cells, F.inline(F.array(row))).select(
+        "folder", "file_name", "line_no", "header_cells", F.posexplode(own_cells).alias("offset", "cell")
     )
     filled = ~is_header & (F.col("cell") != "")
     per_file = materialize(
