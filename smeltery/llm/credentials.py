@@ -61,11 +61,12 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A span has its ``start`` and ``end`` (code points, end exclusive), ``kind``, ``role``, ``scope``
     and the starts of its ``partners``: the complementary parts within ``reach`` characters. The
     matches of one kind never overlap, and a weak candidate inside a telling one is left out.
+    ``start`` is that of the value to hide; the whole match, with any ``name =``, begins at ``match_start``.
 
     A null or empty text has no spans. All rows and their columns stay, whether ids are null or
     repeated; only a column already named ``secrets`` is replaced.
     """
-    span = F.struct("start", "rank", "end", "kind", "role", "scope", "partners")
+    span = F.struct("start", "rank", "end", "kind", "role", "scope", "partners", "match_start")
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("rank"))
     spans = _reported(materialize(_candidates(docs)), reach).groupBy("key").agg(in_order.alias("secrets"))
     kept = F.struct(*map(quoted, docs.drop("secrets").columns))
@@ -94,7 +95,7 @@ def _occurs(pattern: Pattern) -> Column:
 
 
 def _matches(pattern: Pattern, rank: int) -> Column:
-    """For each match, how far its end lies beyond that of the one before, and the length of its candidate."""
+    """For each match, how far its end lies beyond that of the one before, its ``width`` and its candidate's length."""
     text, regex = F.col("text"), F.lit(pattern.regex)
     stretches = F.arrays_zip(
         F.split(text, pattern.regex).alias("gap"),
@@ -103,9 +104,10 @@ def _matches(pattern: Pattern, rank: int) -> Column:
     )
 
     def measure(stretch: Column, nth: Column) -> Column:
-        advance = F.length(stretch["gap"]) + F.length(stretch["match"])
-        length = F.length(stretch["candidate"])
-        return F.struct(F.lit(rank).alias("rank"), nth.alias("nth"), advance.alias("advance"), length.alias("length"))
+        width = F.length(stretch["match"])
+        advance = (F.length(stretch["gap"]) + width).alias("advance")
+        length = F.length(stretch["candidate"]).alias("length")
+        return F.struct(F.lit(rank).alias("rank"), nth.alias("nth"), advance, width.alias("width"), length)
 
     return F.when(_occurs(pattern), F.transform(stretches, measure)).otherwise(F.array())
 
@@ -132,10 +134,10 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .distinct()
         .repartition("key")
         .withColumns({"end": end, **{field: of_pattern(field) for field in ("kind", "role", "weak")}})
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumns({"start": F.col("end") - F.col("length"), "match_start": F.col("end") - F.col("width")})
         .withColumn("scope", F.count_if(is_break).over(Window.partitionBy("key").orderBy("start")))
         .filter(~is_break & (F.col("length") >= of_pattern("least_length")))
-        .drop("nth", "advance", "length")
+        .drop("nth", "advance", "width", "length")
     )
 
 

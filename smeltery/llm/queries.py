@@ -46,14 +46,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as kind:start:end, with counts and a digest of those that need no partner."""
+    """Every document's secrets as kind:start:end, with counts and a digest of those that need no partner.
+
+    These are listed as their whole matches, so an assignment starts at its name, not at its value.
+    """
     telling = [pattern.kind for pattern in PATTERNS if not pattern.weak]
+    kinds_in_order = F.lit([pattern.kind for pattern in PATTERNS])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        start = F.when(span["kind"].isin(*telling), span["match_start"]).otherwise(span["start"])
+        rank = F.array_position(kinds_in_order, span["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), span["end"].alias("end"), span["kind"].alias("kind"))
+
     def listed(spans: Column) -> Column:
-        named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        in_order = F.sort_array(F.transform(spans, placed))
+        named = F.transform(in_order, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(named, ",")
 
     return with_secrets(texts_of(load(spark, data_dir, "documents"))).select(

@@ -19,9 +19,9 @@ TELLING = {
 }
 
 
-def telling_spans(text):
+def telling_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (regex, least) in TELLING.items()
         for match in re.finditer(regex, text or "")
         if len(match[1]) >= least

@@ -13,7 +13,7 @@ from smeltery.llm import queries, sql
 from smeltery.llm.corpus import load
 from smeltery.operators.sizing import materialize
 from tests.llm.made_up import documents, with_odd_rows
-from tests.llm.test_credentials import telling_spans
+from tests.llm.test_credentials import ACCESS, HEX, telling_spans
 from tests.support import assert_rows, assert_same_table, by_key, records, rows, run_sql
 
 
@@ -52,13 +52,30 @@ def test_every_quoted_benchmark_item_is_reported(spark, sample_dir):
 def test_secret_spans(spark, sample_dir):
     texts = by_key(load(spark, sample_dir, "documents"), "doc_id", "text")
     for row in records(queries.secret_spans(spark, sample_dir)):
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in telling_spans(texts.pop(row["doc_id"]))]
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in telling_spans(texts.pop(row["doc_id"]), group=0)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == "".join(spans).count(kind) for kind in ("assign", "access", "hex"))
         assert set(spans) <= set(row["spans"].split(","))
     assert not texts
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "\U0001f600 Password = 'made-up-1'": "assign:2:23",
+        f"token={HEX}": "assign:0:38,hex:6:38",
+        f"{ACCESS}TOKEN:abcdef": "access:0:25,assign:20:32",
+        "user=ana secret=abcdef": "account:5:8,assign:9:22",
+        "token=short": "",
+        None: "",
+    }
+    pq.write_table(pa.table({"doc_id": range(len(expected)), "text": list(expected)}), tmp_path / "documents.parquet")
+    found = sorted(records(queries.secret_spans(spark, str(tmp_path))), key=lambda row: row["doc_id"])
+    assert [row["spans"] for row in found] == list(expected.values())
+    base = [spans.removeprefix("account:5:8,") for spans in expected.values()]
+    assert [row["base_sha256"] for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     good = "SELECT DISTINCT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 3000"
     quotes = "EXISTS (FROM benchmark b WHERE contains(g.text, b.text))"
