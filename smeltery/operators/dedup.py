@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import skew_join
 from smeltery.operators.sizing import reusable
 
+REPEAT_BITMAP_WORDS = 2**20
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Each key's greatest row by ``order``, then by its other columns; null is a key and sorts lowest.
@@ -54,6 +56,22 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def flag_repeats(rows: DataFrame, keys: Sequence[str], name: str, among: Column) -> DataFrame:
+    """Add a flag that is set on all rows ``among`` which a key repeats, and by chance on a few more of those.
+
+    Only keys are shuffled. The repeated ones are hashed into a bitmap of bounded size, which is
+    broadcast. Each million of them flags another 1.5% of the rows needlessly.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(REPEAT_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    repeated = rows.filter(among).groupBy(*keys).agg(F.count("*").alias("_copies")).filter("_copies > 1")
+    bitmap = reusable(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    looked_up = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    flag = among & (F.col("_bits").bitwiseAND(bit) != 0)
+    return looked_up.withColumn(name, flag.eqNullSafe(True)).drop("_word", "_bits")
+
+
 def _one_per_key(
     pick: Callable[[Column], Column],
     rows: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.names import quoted
+from smeltery.operators.dedup import flag_repeats
 from smeltery.operators.sizing import reusable
 from smeltery.operators.windows import SplitWindow, first_after
 
@@ -56,12 +57,23 @@ class Unique(Rule):
         self.keys, self.prefer = keys, prefer
 
     def prepare(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        competes = reduce(and_, map(F.isnotnull, self.keys), F.lit(True) if among is None else among)
+        """Only rows whose key may repeat are shuffled and ranked. The others are judged where they lie."""
+        competes = self._has_key() if among is None else self._has_key() & among
         # The partition number lets even exact copies of a row be cut into slices.
         spread = reusable(rows).withColumn("_copy", F.spark_partition_id())
-        window = SplitWindow.fit(spread, self.keys, [*self.prefer, "_copy"])
-        judged = window.scan(spread, _beaten=first_after(F.when(competes, True)))
-        return judged.withColumn(f"_meets_{self.name}", competes & F.isnull("_beaten")).drop("_copy", "_beaten")
+        window = SplitWindow.fit(spread.filter(competes), self.keys, [*self.prefer, "_copy"])
+        flagged = flag_repeats(spread, self.keys, "_contested", among=competes)
+        ranked = window.scan(flagged.filter("_contested"), _beaten=first_after(F.when(competes, True)))
+        judged = flagged.filter("NOT _contested").unionByName(ranked, allowMissingColumns=True)
+        meets = competes & F.isnull("_beaten")
+        return judged.withColumn(f"_meets_{self.name}", meets).drop("_copy", "_contested", "_beaten")
+
+    def passing_rows(self, rows: DataFrame) -> int:
+        """How many rows meet the rule. That is one for each key, whichever is preferred, so only the keys are read."""
+        return rows.filter(self._has_key()).select(*self.keys).distinct().count()
+
+    def _has_key(self) -> Column:
+        return reduce(and_, map(F.isnotnull, self.keys), F.lit(True))
 
 
 class ExpectationFailed(Exception):
@@ -79,13 +91,19 @@ class Inspection:
 
         inspection = Inspection(sales, rules)
         table.replace(inspection.rows, gate=inspection.enforce)
+
+    A ``Unique`` rule that drops nothing need not know which rows break it, and is counted beforehand from its keys.
     """
 
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
         self.rules = rules
         self._observation = Observation()
-        counts = [F.count_if(~rule.holds()).alias(f"failed_{number}") for number, rule in enumerate(rules)]
-        observed = prepared(rows, rules).observe(self._observation, F.count("*").alias("checked"), *counts)
+        by_keys = [rule for rule in rules if isinstance(rule, Unique) and rule.action is not Action.DROP]
+        self._offer = reusable(rows) if by_keys else rows
+        self._passing = {rule: rule.passing_rows(self._offer) for rule in by_keys}
+        counts = [self._failures(rule).alias(f"failed_{number}") for number, rule in enumerate(rules)]
+        ready = prepared(self._offer, [rule for rule in rules if rule not in by_keys])
+        observed = ready.observe(self._observation, F.count("*").alias("checked"), *counts)
         self.rows = observed.filter(survives(rules)).select(*map(quoted, rows.columns))
 
     @property
@@ -104,12 +122,22 @@ class Inspection:
         if fatal:
             raise ExpectationFailed(fatal)
 
+    def enforce_keys(self) -> None:
+        """If the keys alone show that ``enforce`` will raise, take all counts and raise now, to spare the write."""
+        required = [passing for rule, passing in self._passing.items() if rule.action is Action.FAIL]
+        if required and min(required) < self._offer.count():
+            self.rows.write.save(format="noop", mode="overwrite")
+            self.enforce()
+
     def metrics(self, layer: str) -> DataFrame:
         """The counts, in the columns of ``layer_metrics``."""
         checked = F.lit(self.checked_rows)
         lines = [_metric(layer, rule, checked, F.lit(failed)) for rule, failed in self.failed_rows.items()]
         return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(_metric_lines(lines)))
 
+    def _failures(self, rule: Rule) -> Column:
+        return F.count("*") - self._passing[rule] if rule in self._passing else F.count_if(~rule.holds())
+
 
 def prepared(rows: DataFrame, rules: Sequence[Rule], among: Column | None = None) -> DataFrame:
     """The rows, ready for the column functions below to judge them by rules of any kind."""

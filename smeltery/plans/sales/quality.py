@@ -87,6 +87,7 @@ class QualityLayers:
 
     def _publish(self, layer: str, table: Table, rows: DataFrame) -> None:
         inspection = self.inspections[layer] = Inspection(rows, self.rules[layer])
+        inspection.enforce_keys()
         table.replace(inspection.rows, gate=inspection.enforce)
 
     def _record_metrics(self) -> None:
@@ -148,14 +149,17 @@ def unique_order_rule(spark: SparkSession, data_dir: str) -> DataFrame:
         layers = QualityLayers(spark, root, silver_rules=[rule])
         published = _is_accepted(layers.publish_silver, offer)
         inspection = layers.inspections["silver"]
-        outcome = layers.silver.read().agg(
+        silver = layers.silver.read()
+        # Counted apart, so that the ids are shuffled without a partial count and sum for each.
+        ids = silver.agg(F.count_distinct("order_id")).first()[0]
+        outcome = silver.agg(
             F.lit(number).alias("attempt"),
             F.lit(action.value).alias("action"),
             F.lit(inspection.checked_rows).cast("bigint").alias("checked_rows"),
             F.lit(inspection.failed_rows[rule]).cast("bigint").alias("failed_rows"),
             F.lit(published).alias("published"),
             F.count("*").alias("table_rows"),
-            F.count_distinct("order_id").alias("table_ids"),
+            F.lit(ids).cast("bigint").alias("table_ids"),
             F.coalesce(F.sum(total_value()), F.lit(0.0)).alias("table_revenue"),
         )
         attempts.append(outcome, position=number)

@@ -2,11 +2,13 @@
 
 import pytest
 
+from smeltery.operators import dedup
 from smeltery.operators.declared import expect_unique
 from smeltery.operators.expectations import ExpectationFailed, Inspection, Rule, Unique, layer_metrics, rejected
 from smeltery.operators.profile import profile_columns
+from smeltery.operators.sizing import materialize
 from smeltery.sources.table import Table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 POSITIVE = Rule("positive", "amount > 0", "drop")
 NAMED = Rule("named", "name IS NOT NULL", "drop")
@@ -76,3 +78,28 @@ def test_all_but_the_greatest_row_of_a_key_break_a_unique_rule(large):
     assert_rows(metrics.select("rule", "checked_rows", "failed_rows"), [("positive", 905, 2), ("once", 903, 901)])
     declared = expect_unique("once", ["name"], "drop", ["amount"])(lambda: payments)
     assert_rows(declared(), [("hot", 1), ("a", 2), ("b", 0)])
+
+
+@pytest.mark.parametrize("action", ["monitor", "fail"])
+def test_a_unique_rule_that_drops_nothing_shuffles_no_whole_rows(large, action):
+    content = [("a", 1), ("a", 1), ("a", 0), ("b", 2), (None, 3)]
+    once = Unique("once", ["name"], action, prefer=["amount"])
+    inspection = Inspection(materialize(frame(large, "name string, amount int", content)), [once, POSITIVE])
+    assert "Exchange" not in plan_of(inspection.rows)
+    if action == "fail":
+        with pytest.raises(ExpectationFailed, match="3 rows break once"):
+            inspection.enforce_keys()
+    else:
+        inspection.enforce_keys()
+        assert_rows(materialize(inspection.rows), [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+    assert (inspection.checked_rows, inspection.failed_rows) == (5, {once: 3, POSITIVE: 1})
+
+
+@pytest.mark.parametrize(("words", "ranked"), [(2**20, 2000), (1, 3000)])
+def test_only_repeated_keys_are_ranked_and_a_full_bitmap_changes_no_result(large, monkeypatch, words, ranked):
+    monkeypatch.setattr(dedup, "REPEAT_BITMAP_WORDS", words)
+    winners = [(key, 2) for key in range(2000)]
+    payments = frame(large, "key int, amount int", [*winners, *((key, 1) for key in range(1000)), (None, 1), (None, 2)])
+    flagged = dedup.flag_repeats(payments, ["key"], "flag", among=payments["key"].isNotNull())
+    assert flagged.filter("flag").count() == ranked
+    assert_rows(Inspection(payments, [Unique("once", ["key"], "drop", prefer=["amount"])]).rows, winners)
