@@ -18,10 +18,13 @@ from smeltery.functions.names import quoted
 from smeltery.llm.bins import best_fit_decreasing, fewest_bins
 from smeltery.operators.keys import with_next_keys
 from smeltery.operators.sizing import materialize
+from smeltery.session import storage_settings
 
 PLACEMENT = ("sequence_id", "offset", "partition_id", "partition_sequences", "partition_bound")
 
 _PLACED = ", ".join(f"{name} bigint" for name in ("row_id", "length", *PLACEMENT))
+# Storing the pieces is what tokenizes their texts, and both the JVM and Python hold copies of each batch of these.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def pack(pieces: DataFrame, capacity: int = 4096, *, partition_pieces: int = 50_000, exchanges: int = 3) -> DataFrame:
@@ -35,7 +38,8 @@ def pack(pieces: DataFrame, capacity: int = 4096, *, partition_pieces: int = 50_
     null or not from 1 to ``capacity`` gets no place: its five columns are null.
     """
     carried = F.struct(*map(quoted, pieces.drop(*PLACEMENT).columns)).alias("carried")
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), "length", carried))
+    with storage_settings(pieces.sparkSession, _SMALL_BATCHES):
+        stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), "length", carried))
     sized = stored.select("row_id", "length").filter(F.col("length").between(1, capacity))
     partitions = max(math.ceil(sized.count() / partition_pieces), 1)
     dealt = sized.withColumn("partition_id", F.pmod(F.xxhash64("row_id"), F.lit(partitions))).groupBy("partition_id")

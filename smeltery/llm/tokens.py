@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -48,6 +49,8 @@ class Encoder:
     """A tokenizer that encodes each word once and remembers it, provided that it ignores the spacing between words."""
 
     def __init__(self, definition: str):
+        # Spark gives each core a task already. A thread pool in each would hold a heap and a word cache per thread.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from functools import cache
 from itertools import accumulate
@@ -74,6 +76,26 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
         assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
 
 
+def test_an_encoder_starts_no_threads(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    script = (
+        "import os, sys; from smeltery.llm.tokens import Encoder; before = set(os.listdir('/proc/self/task')); "
+        "Encoder(open(sys.argv[1], encoding='utf-8').read()); print(len(set(os.listdir('/proc/self/task')) - before))"
+    )
+    started = subprocess.check_output([sys.executable, "-c", script, tokenizer_file()], cwd=Path(__file__).parents[2])
+    assert int(started) == 0
+
+
+def test_texts_reach_python_a_few_megabytes_at_a_time_while_they_are_packed(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"length": [len(batch)], "batch_bytes": [batch.nbytes]})
+
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 50000) AS text")
+    batches = records(pack(texts.mapInArrow(measure, "length bigint, batch_bytes bigint")))
+    assert sum(row["length"] for row in batches) == 400 and max(row["batch_bytes"] for row in batches) < 3 * 2**20
+
+
 def test_the_sequences_hold_every_token_of_every_document(spark):
     chance = random.Random(1)
     content = with_odd_rows([*(prose(chance, chance.randrange(90)) for _ in range(60)), "a " * 63, "a " * 64])
