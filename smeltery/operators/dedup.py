Count order ids once for all loads of unique_order_rule

Symptom: unique_order_rule went over the sales 24 times for four loads and shuffled all order ids eight times.
Evidence: The stage log shows each load counting the same offer's keys again, a refused load reading every column just to count rows, silver being measured again though unchanged, and two passes sampling for hot keys.
Fix: count_keys takes the row count, distinct keys, repeated keys and largest key share in one pass, and Inspection accepts those counts. Hot keys are sampled only if one exists, and silver is measured once per commit.
Effect: at 1 GB of input CPU 1124 -> 670 s, shuffle 2.04 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.49 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 303 -> 273 MB; at 6 GB of input CPU 5056 -> 4118 s, shuffle 13.59 -> 10.05 GB, spill 8.05 -> 4.08 GB, read 31.54 -> 21.20 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 938 -> 790 s, shuffle 2.06 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 303 -> 273 MB.

@@ -7,16 +7,32 @@ into the shuffle, so a key with very many copies costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import skew_join
-from smeltery.operators.sizing import reusable
+from smeltery.operators.sizing import materialize, reusable
 
 REPEAT_BITMAP_WORDS = 2**20
 
 
+class KeyCounts(NamedTuple):
+    """How many ``rows`` a frame has, and how many ``distinct`` values of ``keys`` without a null.
+
+    ``count_keys`` also finds the ``repeated`` ones, and the ``largest_share`` of the keyed rows that one holds.
+    """
+
+    keys: Sequence[str]
+    rows: int
+    distinct: int
+    repeated: DataFrame | None = None
+    largest_share: float = 1.0
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Each key's greatest row by ``order``, then by its other columns; null is a key and sorts lowest.
 
@@ -56,17 +72,41 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], name: str, among: Column) -> DataFrame:
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether no part of a row's key is null."""
+    return reduce(and_, map(F.isnotnull, keys), F.lit(True))
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Take all the counts in one pass, which reads only the keys and stores only those that repeat."""
+    keyed_copies = F.when(has_key(keys), F.col("_copies"))
+    totals = Observation()
+    # Observed after the shuffle, in the tasks that write, where Spark counts a retried task only once.
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    observed = counted.observe(
+        totals,
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+        F.count(keyed_copies).alias("distinct"),
+        F.coalesce(F.try_divide(F.max(keyed_copies), F.sum(keyed_copies)), F.lit(0.0)).alias("largest_share"),
+    )
+    repeated = materialize(observed.filter(keyed_copies > 1))
+    return KeyCounts(keys, repeated=repeated, **totals.get)
+
+
+def flag_repeats(
+    rows: DataFrame, keys: Sequence[str], name: str, among: Column, repeated: DataFrame | None = None
+) -> DataFrame:
     """Add a flag that is set on all rows ``among`` which a key repeats, and by chance on a few more of those.
 
-    Only keys are shuffled. The repeated ones are hashed into a bitmap of bounded size, which is
-    broadcast. Each million of them flags another 1.5% of the rows needlessly.
+    Only keys are shuffled, unless the ``repeated`` ones are given. These are hashed into a bitmap of
+    bounded size, which is broadcast. Each million of them flags another 1.5% of the rows needlessly.
     """
     key_hash = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(REPEAT_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
-    repeated = rows.filter(among).groupBy(*keys).agg(F.count("*").alias("_copies")).filter("_copies > 1")
-    bitmap = reusable(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    if repeated is None:
+        repeated = count_keys(rows.filter(among), keys).repeated
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     looked_up = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
     flag = among & (F.col("_bits").bitwiseAND(bit) != 0)
     return looked_up.withColumn(name, flag.eqNullSafe(True)).drop("_word", "_bits")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.names import quoted
-from smeltery.operators.dedup import flag_repeats
+from smeltery.operators.dedup import KeyCounts, count_keys, flag_repeats, has_key
 from smeltery.operators.sizing import reusable
 from smeltery.operators.windows import SplitWindow, first_after
 
@@ -44,7 +44,7 @@ class Rule:
         """The condition, false where it is null."""
         return F.expr(self.condition).eqNullSafe(True)
 
-    def prepare(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+    def prepare(self, rows: DataFrame, among: Column | None = None, counts: KeyCounts | None = None) -> DataFrame:
         """Add what ``holds`` needs to know of the other rows, or of those ``among`` them. A condition needs nothing."""
         return rows
 
@@ -56,24 +56,32 @@ class Unique(Rule):
         super().__init__(name, quoted(f"_meets_{name}"), action)
         self.keys, self.prefer = keys, prefer
 
-    def prepare(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+    def prepare(self, rows: DataFrame, among: Column | None = None, counts: KeyCounts | None = None) -> DataFrame:
         """Only rows whose key may repeat are shuffled and ranked. The others are judged where they lie."""
         competes = self._has_key() if among is None else self._has_key() & among
+        rows = reusable(rows)
+        if not self._is_counted_in(counts) or counts.repeated is None:
+            counts = count_keys(rows.filter(competes), self.keys)
         # The partition number lets even exact copies of a row be cut into slices.
-        spread = reusable(rows).withColumn("_copy", F.spark_partition_id())
-        window = SplitWindow.fit(spread.filter(competes), self.keys, [*self.prefer, "_copy"])
-        flagged = flag_repeats(spread, self.keys, "_contested", among=competes)
+        spread = rows.withColumn("_copy", F.spark_partition_id())
+        window = SplitWindow.fit(spread.filter(competes), self.keys, [*self.prefer, "_copy"], counts.largest_share)
+        flagged = flag_repeats(spread, self.keys, "_contested", among=competes, repeated=counts.repeated)
         ranked = window.scan(flagged.filter("_contested"), _beaten=first_after(F.when(competes, True)))
         judged = flagged.filter("NOT _contested").unionByName(ranked, allowMissingColumns=True)
         meets = competes & F.isnull("_beaten")
         return judged.withColumn(f"_meets_{self.name}", meets).drop("_copy", "_contested", "_beaten")
 
-    def passing_rows(self, rows: DataFrame) -> int:
+    def passing_rows(self, rows: DataFrame, counts: KeyCounts | None = None) -> int:
         """How many rows meet the rule. That is one for each key, whichever is preferred, so only the keys are read."""
+        if self._is_counted_in(counts):
+            return counts.distinct
         return rows.filter(self._has_key()).select(*self.keys).distinct().count()
 
     def _has_key(self) -> Column:
-        return reduce(and_, map(F.isnotnull, self.keys), F.lit(True))
+        return has_key(self.keys)
+
+    def _is_counted_in(self, counts: KeyCounts | None) -> bool:
+        return counts is not None and set(counts.keys) == set(self.keys)
 
 
 class ExpectationFailed(Exception):
@@ -93,27 +101,30 @@ class Inspection:
         table.replace(inspection.rows, gate=inspection.enforce)
 
     A ``Unique`` rule that drops nothing need not know which rows break it, and is counted beforehand from its keys.
+    If the keys of these very rows have been counted already, pass the ``counts``, and they are not taken again.
     """
 
-    def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
+    def __init__(self, rows: DataFrame, rules: Sequence[Rule], counts: KeyCounts | None = None):
         self.rules = rules
+        self._key_counts = counts
         self._observation = Observation()
+        self._unwritten_counts: dict[str, int] = {}
         by_keys = [rule for rule in rules if isinstance(rule, Unique) and rule.action is not Action.DROP]
         self._offer = reusable(rows) if by_keys else rows
-        self._passing = {rule: rule.passing_rows(self._offer) for rule in by_keys}
-        counts = [self._failures(rule).alias(f"failed_{number}") for number, rule in enumerate(rules)]
-        ready = prepared(self._offer, [rule for rule in rules if rule not in by_keys])
-        observed = ready.observe(self._observation, F.count("*").alias("checked"), *counts)
+        self._passing = {rule: rule.passing_rows(self._offer, counts) for rule in by_keys}
+        failures = [self._failures(rule).alias(f"failed_{number}") for number, rule in enumerate(rules)]
+        ready = prepared(self._offer, [rule for rule in rules if rule not in by_keys], counts=counts)
+        observed = ready.observe(self._observation, F.count("*").alias("checked"), *failures)
         self.rows = observed.filter(survives(rules)).select(*map(quoted, rows.columns))
 
     @property
     def checked_rows(self) -> int:
         """The rows judged. Like the other counts, this waits until ``rows`` has been written."""
-        return self._observation.get["checked"]
+        return self._counts()["checked"]
 
     @property
     def failed_rows(self) -> dict[Rule, int]:
-        counts = self._observation.get
+        counts = self._counts()
         return {rule: counts[f"failed_{number}"] for number, rule in enumerate(self.rules)}
 
     def enforce(self) -> None:
@@ -125,8 +136,11 @@ class Inspection:
     def enforce_keys(self) -> None:
         """If the keys alone show that ``enforce`` will raise, take all counts and raise now, to spare the write."""
         required = [passing for rule, passing in self._passing.items() if rule.action is Action.FAIL]
-        if required and min(required) < self._offer.count():
-            self.rows.write.save(format="noop", mode="overwrite")
+        if not required:
+            return
+        offered = self._key_counts.rows if self._key_counts else self._offer.count()
+        if min(required) < offered:
+            self._count_unwritten(offered)
             self.enforce()
 
     def metrics(self, layer: str) -> DataFrame:
@@ -135,13 +149,26 @@ class Inspection:
         lines = [_metric(layer, rule, checked, F.lit(failed)) for rule, failed in self.failed_rows.items()]
         return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(_metric_lines(lines)))
 
+    def _counts(self) -> dict[str, int]:
+        return self._unwritten_counts or self._observation.get
+
+    def _count_unwritten(self, offered: int) -> None:
+        """The rows are read only if some rule cannot be counted from its keys."""
+        if all(rule in self._passing for rule in self.rules):
+            failed = {f"failed_{number}": offered - self._passing[rule] for number, rule in enumerate(self.rules)}
+            self._unwritten_counts = {"checked": offered, **failed}
+        else:
+            self.rows.write.save(format="noop", mode="overwrite")
+
     def _failures(self, rule: Rule) -> Column:
         return F.count("*") - self._passing[rule] if rule in self._passing else F.count_if(~rule.holds())
 
 
-def prepared(rows: DataFrame, rules: Sequence[Rule], among: Column | None = None) -> DataFrame:
+def prepared(
+    rows: DataFrame, rules: Sequence[Rule], among: Column | None = None, counts: KeyCounts | None = None
+) -> DataFrame:
     """The rows, ready for the column functions below to judge them by rules of any kind."""
-    return reduce(lambda ready, rule: rule.prepare(ready, among), rules, rows)
+    return reduce(lambda ready, rule: rule.prepare(ready, among, counts), rules, rows)
 
 
 def all_hold(rules: Sequence[Rule]) -> Column:

@@ -63,6 +63,11 @@ def partitions_for(rows: DataFrame) -> int:
     return min(useful, shuffle_partitions(spark))
 
 
+def may_be_hot(spark: SparkSession, share: float) -> bool:
+    """Whether a key with this share of the rows could fill a slice."""
+    return share * shuffle_partitions(spark) * SLICES_PER_PARTITION >= 1
+
+
 def sample_of(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer."""
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)

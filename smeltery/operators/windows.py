@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.cuts import Cuts
-from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, slice_sample
+from smeltery.operators.sizing import SAMPLES_PER_SLICE, is_small, may_be_hot, slice_sample
 
 
 class Scan(NamedTuple):
@@ -92,14 +92,15 @@ class SplitWindow:
     hot_hashes: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SplitWindow:
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest_share: float = 1.0) -> SplitWindow:
         """Place the cuts by a sample of ``rows``.
 
         Any cuts give the same results, so ``rows`` may be a cheaper frame with a like spread,
-        such as the table before it is cleaned.
+        such as the table before it is cleaned. No sample is taken if the ``largest_share`` of
+        the rows that one key holds is known to be less than a slice.
         """
         whole = cls(keys, order)
-        if is_small(rows):
+        if not may_be_hot(rows.sparkSession, largest_share) or is_small(rows):
             return whole
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         sample = slice_sample(rows.select(*keys, *order)).withColumn("_place", place)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.files import scratch_folder
+from smeltery.operators.dedup import KeyCounts, count_keys
 from smeltery.operators.expectations import (
     Action,
     ExpectationFailed,
@@ -73,9 +74,9 @@ class QualityLayers:
             raise
         self._record_metrics()
 
-    def publish_silver(self, sales: DataFrame) -> None:
+    def publish_silver(self, sales: DataFrame, counts: KeyCounts | None = None) -> None:
         """Replace silver by the sales that meet its drop rules, counting the breaches of all its rules."""
-        self._publish("silver", self.silver, sales)
+        self._publish("silver", self.silver, sales, counts)
 
     def publish_gold(self, sales: DataFrame) -> None:
         """Replace gold by the sales with their totals, unless one breaks a critical rule."""
@@ -85,8 +86,8 @@ class QualityLayers:
         """Replace the fraud table by the suspect silver sales, which also stay in silver."""
         self.fraud.replace(self.silver.read().filter(self.fraud_condition))
 
-    def _publish(self, layer: str, table: Table, rows: DataFrame) -> None:
-        inspection = self.inspections[layer] = Inspection(rows, self.rules[layer])
+    def _publish(self, layer: str, table: Table, rows: DataFrame, counts: KeyCounts | None = None) -> None:
+        inspection = self.inspections[layer] = Inspection(rows, self.rules[layer], counts)
         inspection.enforce_keys()
         table.replace(inspection.rows, gate=inspection.enforce)
 
@@ -143,30 +144,40 @@ def unique_order_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "unique-orders")
     sales = materialize(flat_sales(shop_tables(spark, data_dir)))
     attempts = Table(spark, f"{root}/attempts")
+    silver = QualityLayers(spark, root).silver
 
-    def attempt(number: int, action: Action, offer: DataFrame) -> None:
+    @cache
+    def figures_at(commit: int) -> tuple[KeyCounts, float]:
+        """The ids and the revenue of silver, read once per commit. A refused load makes none."""
+        rows = silver.read()
+        # Counted apart, so that the ids are shuffled without a partial count and sum for each.
+        ids = rows.agg(F.count_distinct("order_id")).first()[0]
+        count, revenue = rows.agg(F.count("*"), F.coalesce(F.sum(total_value()), F.lit(0.0))).first()
+        return KeyCounts(["order_id"], count, ids), revenue
+
+    def attempt(number: int, action: Action, offer: DataFrame, counts: KeyCounts) -> None:
         rule = Unique("unique_order", ["order_id"], action, prefer=DUPLICATE_PRECEDENCE)
         layers = QualityLayers(spark, root, silver_rules=[rule])
-        published = _is_accepted(layers.publish_silver, offer)
+        published = _is_accepted(partial(layers.publish_silver, counts=counts), offer)
         inspection = layers.inspections["silver"]
-        silver = layers.silver.read()
-        # Counted apart, so that the ids are shuffled without a partial count and sum for each.
-        ids = silver.agg(F.count_distinct("order_id")).first()[0]
-        outcome = silver.agg(
+        in_table, revenue = figures_at(silver.head().number)
+        outcome = spark.range(1, numPartitions=1).select(
             F.lit(number).alias("attempt"),
             F.lit(action.value).alias("action"),
             F.lit(inspection.checked_rows).cast("bigint").alias("checked_rows"),
             F.lit(inspection.failed_rows[rule]).cast("bigint").alias("failed_rows"),
             F.lit(published).alias("published"),
-            F.count("*").alias("table_rows"),
-            F.lit(ids).cast("bigint").alias("table_ids"),
-            F.coalesce(F.sum(total_value()), F.lit(0.0)).alias("table_revenue"),
+            F.lit(in_table.rows).cast("bigint").alias("table_rows"),
+            F.lit(in_table.distinct).cast("bigint").alias("table_ids"),
+            F.lit(revenue).alias("table_revenue"),
         )
         attempts.append(outcome, position=number)
 
+    in_sales = count_keys(sales, ["order_id"])
     for number, action in enumerate(Action, 1):
-        attempt(number, action, sales)
-    attempt(4, Action.FAIL, QualityLayers(spark, root).silver.read())
+        attempt(number, action, sales, in_sales)
+    in_silver, _ = figures_at(silver.head().number)
+    attempt(4, Action.FAIL, silver.read(), in_silver)
     return attempts.read()
 
 

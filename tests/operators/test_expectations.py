@@ -8,7 +8,7 @@ from smeltery.operators.expectations import ExpectationFailed, Inspection, Rule,
 from smeltery.operators.profile import profile_columns
 from smeltery.operators.sizing import materialize
 from smeltery.sources.table import Table
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, rows_read
 
 POSITIVE = Rule("positive", "amount > 0", "drop")
 NAMED = Rule("named", "name IS NOT NULL", "drop")
@@ -103,3 +103,43 @@ def test_only_repeated_keys_are_ranked_and_a_full_bitmap_changes_no_result(large
     flagged = dedup.flag_repeats(payments, ["key"], "flag", among=payments["key"].isNotNull())
     assert flagged.filter("flag").count() == ranked
     assert_rows(Inspection(payments, [Unique("once", ["key"], "drop", prefer=["amount"])]).rows, winners)
+
+
+@pytest.mark.parametrize(
+    ("content", "totals", "repeated"),
+    [
+        ([("a", 1), ("a", 1), ("a", 1), ("a", 2), ("a", None), ("a", None), (None, 1)], (7, 2, 0.75), [("a", 1)]),
+        ([(None, 1), (None, 1)], (2, 0, 0.0), []),
+        ([], (0, 0, 0.0), []),
+    ],
+)
+def test_a_key_with_a_null_counts_as_a_row_and_never_as_a_repeat(large, content, totals, repeated):
+    counts = dedup.count_keys(materialize(frame(large, "name string, amount int", content)), ["name", "amount"])
+    assert (counts.rows, counts.distinct, counts.largest_share) == totals
+    assert_rows(counts.repeated.select("name", "amount"), repeated)
+
+
+def test_counted_keys_refuse_a_load_without_reading_it_and_serve_no_other_key(large):
+    payments = materialize(frame(large, "name string, amount int", [("a", 1), ("a", 2), ("b", 2), (None, 3)]))
+    counts = dedup.count_keys(payments, ["name"])
+
+    def refuse():
+        with pytest.raises(ExpectationFailed, match="2 rows break once"):
+            Inspection(payments, [Unique("once", ["name"], "fail")], counts).enforce_keys()
+
+    assert rows_read(large, refuse) == 0
+    with pytest.raises(ExpectationFailed, match="1 rows break once"):
+        Inspection(payments, [Unique("once", ["amount"], "fail")], counts).enforce_keys()
+    by_amount = Inspection(payments, [Unique("once", ["amount"], "drop", prefer=["name"])], counts)
+    assert_rows(by_amount.rows, [("a", 1), ("b", 2), (None, 3)])
+
+
+@pytest.mark.parametrize(("copies", "sliced"), [(2, False), (500, True)])
+def test_only_a_hot_key_is_sampled_and_ranked_in_slices(large, copies, sliced):
+    singles = [(key, 0) for key in range(1, 2000)]
+    payments = materialize(frame(large, "key int, amount int", [*singles, *((0, nth) for nth in range(copies))]))
+    once = Unique("once", ["key"], "drop", prefer=["amount"])
+    assert (rows_read(large, lambda: once.prepare(payments)) > len(singles) + copies) == sliced
+    kept = Inspection(payments, [once]).rows
+    assert ("_slice" in plan_of(kept)) == sliced
+    assert_rows(kept, [*singles, (0, copies - 1)])

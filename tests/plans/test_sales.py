@@ -13,12 +13,24 @@ from smeltery.plans.sales.audits import approx_hot_keys, bronze_column_profile,
 from smeltery.plans.sales.forecast import weekday_trend_forecast
 from smeltery.plans.sales.ingest import SalesLayers
 from smeltery.plans.sales.model import Bronze, daily_revenue, flat_sales, shop_tables, weighted_sales, weighted_value
-from smeltery.plans.sales.quality import QualityLayers, validated_sales
+from smeltery.plans.sales.quality import QualityLayers, unique_order_rule, validated_sales
 from smeltery.plans.sales.reports import PER_MILLES, approx_order_value_quantiles
-from smeltery.plans.sales.sql import SALES_QUALITY_LAYERS
+from smeltery.plans.sales.sql import SALES_QUALITY_LAYERS, UNIQUE_ORDER_RULE
 from smeltery.sources.datasets import SCHEMAS, load
 from smeltery.streaming.runner import catch_up
-from tests.support import assert_rows, by_key, crash_before_commit, frame, plan_of, records, rows, run_sql
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    by_key,
+    crash_before_commit,
+    frame,
+    plan_of,
+    records,
+    rows,
+    rows_read,
+    run_sql,
+    write_tables,
+)
 
 MONDAY, TUESDAY = "2026-01-05", "2026-01-06"
 
@@ -181,3 +193,18 @@ def test_the_column_profile_against_exact_counts(request, spark, tables):
             distinct = pytest.approx(len(set(values) - {None}), rel=0.03)
             expected[name, column] = (*counts, min(numbers, default=None), max(numbers, default=None), distinct)
     assert {row[:2]: row[2:] for row in rows(bronze_column_profile(spark, data_dir))} == expected
+
+
+def test_four_loads_under_a_unique_rule_share_their_key_counts(large, tmp_path):
+    orders = [(key, key % 100, key % 100, 1, MONDAY) for key in range(5000)]
+    orders += [orders[0], (1, 1, 1, 5, TUESDAY), (2, 2, 2, None, None), *[(None, 1, 1, 1, MONDAY)] * 2]
+    tables = {
+        "shop_orders": orders,
+        "shop_customers": [(key,) for key in range(100)],
+        "shop_products": [(key, None, None, 2.5) for key in range(100)],
+    }
+    data_dir, results = write_tables(large, tmp_path, tables), []
+    read = rows_read(large, lambda: results.append(unique_order_rule(large, data_dir).toArrow()))
+    assert_same_table(results[0], run_sql(data_dir, UNIQUE_ORDER_RULE))
+    # Five passes join the sales, one counts their keys, four write silver, and two measure each of its three states.
+    assert read < 17 * len(orders)

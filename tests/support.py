@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -91,6 +92,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files, all scans taken together."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    # Spark soon forgets the stages that it skipped.
+    known = [stage for stage in stages if tracker.getStageInfo(stage).nonEmpty()]
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
