Rule out clean texts cheaply in secret_spans

Symptom: secret_spans spent nearly all its CPU running regular expressions over texts that hold no secret.
Evidence: The search stage took 164 JVM CPU seconds on 0.51 GB. The hex and key patterns had no hint, so they ran on every text, and timed alone the key pattern with its character ranges was by far the slowest.
Fix: Each costly pattern is now guarded by a cheap clue that every match implies: one pass for a run of 24 key characters, or a name looked for only before ':' and '='. Texts that cannot have a span are filtered out before the search, and the key alphabet is spelled out. redact_secrets uses the same filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 577 -> 205 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4575 -> 802 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 101 -> 18 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 248 -> 157 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,8 +10,10 @@ Everything here is a column expression. Only the positions of candidates are shu
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from operator import or_
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,32 +28,57 @@ MASK = "[SECRET]"
 
 
 class Pattern(NamedTuple):
-    """Group 1 of ``regex`` is the candidate, and ends the match. A text without any of the ``hints`` cannot match."""
+    """Group 1 of ``regex`` is the candidate, and ends the match.
+
+    A text cannot match without one of the ``hints``, nor without a match of ``clue``, a regex that is cheaper to run.
+    """
 
     kind: str
     role: str
     regex: str
     hints: tuple[str, ...] = ("",)
+    clue: str | None = None
     weak: bool = True
     least_length: int = 1
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SIGNS = (":", "=")
+# Spelled out, because Java looks single characters up in a table but tries ranges one after another.
+_BASE64 = f"{ascii_letters}{digits}+/"
+# Steps over the shorter runs once, where a plain search would start again at each of their characters.
+_LONG_RUN = rf"\A(?:[{_BASE64}]{{0,23}}+[^{_BASE64}])*+[{_BASE64}]{{24}}"
+
+
+def _named(kind: str, role: str, names: str, value: str, before: str = "(?<![a-z])", **options) -> Pattern:
+    """A ``value`` assigned to one of the ``names``. Its clue tries the names only at signs, not at every character."""
+    clue = rf"""(?i)[:=](?<=(?:{names}|["'\x20]).)"""
+    return Pattern(kind, role, f"(?i){before}(?:{names}){_IS}{value}", _SIGNS, clue, **options)
+
 
 # Spans that start at the same place are listed in this order.
 PATTERNS = (
-    Pattern("assign", "secret", rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([\w+/.=-]+)", _SIGNS, False, 6),
+    _named(
+        "assign",
+        "secret",
+        "password|passwd|secret|token|api_?key",
+        r"([\w+/.=-]+)",
+        before="",
+        weak=False,
+        least_length=6,
+    ),
     Pattern("access", "identifier", r"(AKIA[A-Z0-9]{16,})", ("AKIA",), weak=False),
-    Pattern("hex", "secret", r"([0-9a-f]{24,})", weak=False),
-    Pattern("phrase", "secret", rf"""(?i)(?<![a-z])(?:pass(?:wd|word|phrase)?|pwd|pin){_IS}([^\s"',;]+)""", _SIGNS),
-    Pattern("key", "secret", r"(?:^|[^A-Za-z0-9+/])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])"),
-    Pattern("account", "identifier", rf"(?i)(?<![a-z])(?:user(?:name)?|login|client_?id){_IS}([\w.@-]*\w)", _SIGNS),
-    Pattern("host", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}(?!\w+://)([\w.:-]*\w)", _SIGNS),
+    Pattern("hex", "secret", r"([0-9a-f]{24,})", clue=_LONG_RUN, weak=False),
+    _named("phrase", "secret", "pass(?:wd|word|phrase)?|pwd|pin", r"""([^\s"',;]+)"""),
+    Pattern("key", "secret", rf"(?:^|[^{_BASE64}])([{_BASE64}]{{40}})(?![{_BASE64}=])", clue=_LONG_RUN),
+    _named("account", "identifier", "user(?:name)?|login|client_?id", r"([\w.@-]*\w)"),
+    _named("host", "endpoint", "host(?:name)?|server|endpoint", r"(?!\w+://)([\w.:-]*\w)"),
     Pattern("url_user", "identifier", r"://([^\s/:@]+)(?=:[^\s/@]+@)", ("://",)),
     Pattern("url_password", "secret", r"://[^\s/:@]*:([^\s/@]+)(?=@)", ("://",)),
     Pattern("url_host", "endpoint", r"://(?:[^\s/@]+@)?([\w.:-]*\w)", ("://",)),
 )
+# Every pair of complementary parts has a secret in it, so a text without any of these has no spans.
+_DECISIVE = tuple(pattern for pattern in PATTERNS if pattern.role == "secret" or not pattern.weak)
 _SCOPE_BREAK = Pattern("break", "break", r"(\n)(?=[ \t\r]*(?:\n|\[[\w .-]+\][ \t\r]*\n))")
 
 
@@ -80,7 +107,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> Dat
     A changed text gets its new length in ``n_chars``, if there is such a column. Texts without any
     candidate pass through without a shuffle.
     """
-    suspect = F.coalesce(reduce(or_, map(_occurs, PATTERNS)), F.lit(False))
+    suspect = F.coalesce(_occurs(*_DECISIVE), F.lit(False))
     suspects = materialize(docs.filter(suspect).select("doc_id", "text", F.struct("*").alias("original")))
     masked = with_secrets(suspects, reach).withColumn("text", _masked(F.col("text"), F.col("secrets"), mask))
     changed = F.col("original").withField("text", F.col("text"))
@@ -90,8 +117,18 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> Dat
     return docs.filter(~suspect).union(rows.select("row.*"))
 
 
-def _occurs(pattern: Pattern) -> Column:
-    return reduce(or_, [F.col("text").contains(hint) for hint in pattern.hints]) & F.col("text").rlike(pattern.regex)
+def _occurs(*patterns: Pattern) -> Column:
+    """Whether any of the patterns matches. Those with the same hints and clue are ruled out together."""
+    text = F.col("text")
+    searches = defaultdict(list)
+    for pattern in patterns:
+        searches[pattern.hints, pattern.clue].append(text.rlike(pattern.regex))
+
+    def possible(hints: tuple[str, ...], clue: str | None) -> Column:
+        hinted = reduce(or_, map(text.contains, hints))
+        return hinted & text.rlike(clue) if clue else hinted
+
+    return reduce(or_, [possible(hints, clue) & reduce(or_, found) for (hints, clue), found in searches.items()])
 
 
 def _matches(pattern: Pattern, rank: int) -> Column:
@@ -113,7 +150,7 @@ def _matches(pattern: Pattern, rank: int) -> Column:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """One row per distinct document and candidate, with its position and scope."""
+    """One row per distinct document that may have spans and candidate in it, with its position and scope."""
     patterns = (*PATTERNS, _SCOPE_BREAK)
     *of_candidates, of_breaks = (_matches(pattern, rank) for rank, pattern in enumerate(patterns))
 
@@ -128,7 +165,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("key", "rank").orderBy("nth"))
     is_break = F.col("kind") == _SCOPE_BREAK.kind
     return (
-        docs.select(document_key().alias("key"), "text")
+        docs.filter(_occurs(*_DECISIVE))
+        .select(document_key().alias("key"), "text")
         .select("key", F.inline(matches))
         .dropna(subset="advance")
         .distinct()

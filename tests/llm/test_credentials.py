@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from smeltery.llm.credentials import redact_secrets, with_secrets
+from smeltery.llm.credentials import PATTERNS, _candidates, _occurs, redact_secrets, with_secrets
 from tests.llm.made_up import documents, with_odd_rows
 from tests.support import assert_rows, by_key, plan_of, records, rows
 
@@ -79,3 +79,27 @@ def test_redaction_masks_every_span_once_and_keeps_all_else(spark):
 
 def test_an_empty_table_has_no_secrets(spark):
     assert_rows(redact_secrets(documents(spark, [])), [])
+
+
+def test_a_text_that_cannot_have_spans_is_not_searched_for_candidates(spark):
+    content = with_odd_rows(["user=ana at https://db.example.test", "user=ana and pwd=x1"]) + [(None, HEX), (None, HEX)]
+    found = _candidates(documents(spark, content))
+    assert_rows(found.select("key.doc_id", "kind"), [(1, "account"), (1, "phrase"), (None, "hex")])
+
+
+def test_hints_and_clues_rule_out_no_match(spark):
+    names = "password PASSWD mySecret token api_key apikey pass Passphrase pwd pin spin user username login".split()
+    names += "client_id clientid host hostname server endpoint note".split()
+    signs = ["=", ":", '":', "' = '", " " * 50 + ":", "\t=", "\n="]
+    runs = [(run * 2)[:length] for run in (HEX, KEY) for length in (23, 24, 25, 39, 40, 41)]
+    cores = [*(f"{name}{sign}x1" for name in names for sign in signs), *runs, ACCESS, "sql://ana:x1@db"]
+    edges = ["", " ", "\n", "=", "x", "é\U0001f600", " " + "x" * 23 + " "]
+    texts = [before + core + after for core in cores for before in edges for after in edges]
+    docs = documents(spark, with_odd_rows([*texts, "word, " * 200_000 + KEY]))
+    # Deliberately corrupted: the same texts after a byte that is not UTF-8.
+    docs = docs.union(docs.withColumn("text", F.concat(F.lit(b"\xf0").cast("string"), "text")))
+    plain = {pattern.kind: pattern.regex for pattern in PATTERNS}
+    plain["key"] = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+    for pattern in PATTERNS:
+        verdicts = docs.select(_occurs(pattern).alias("guarded"), F.col("text").rlike(plain[pattern.kind]))
+        assert set(rows(verdicts)) == {(True, True), (False, False), (None, None)}, pattern.kind
