Compare each batch once in dim_customer_surrogate_runs

Symptom: Five runs of dim_customer_surrogate_runs over 264,261 contacts read 7.1 million rows.
Evidence: The stage log shows each later run storing all staged customers and reading them three times, and reading the dimension six times, among them two passes to sample for hot keys and a second comparison to find the rows to insert.
Fix: The batch is joined to the stored hashes in the stage that picks each customer's record, and only the changes are stored. That comparison also tells which rows open and whether a key is hot, so the second join and the sampling run only where current rows repeat.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 536 s, shuffle 3.73 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.97 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 106 -> 80 MB; at 6 GB of input CPU 2038 -> 1219 s, shuffle 26.32 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 21.00 -> 11.73 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 206 -> 201 MB; with hot keys, at 1 GB of input CPU 748 -> 572 s, shuffle 3.73 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.97 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 106 -> 80 MB.

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import at
 from smeltery.operators.joins import skew_join
 from smeltery.operators.keys import with_next_keys
+from smeltery.operators.sizing import materialize, may_be_hot
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,14 @@ class Type2:
         return (F.col(self.valid_from) <= instant) & (F.col(self.valid_to).isNull() | (F.col(self.valid_to) > instant))
 
 
+class Changes(NamedTuple):
+    """The staged ``rows`` to merge, and the ``opens`` and ``like`` of ``merge_type2`` as far as they are known."""
+
+    rows: DataFrame
+    opens: Column | None = None
+    like: DataFrame | None = None
+
+
 def merge_type2(
     dimension: DataFrame,
     staged: DataFrame,
@@ -41,6 +51,8 @@ def merge_type2(
     reopen: bool = True,
     close_missing: bool = False,
     numbered: DataFrame | None = None,
+    opens: Column | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that take the place of the dimension's current ones. Closed history is left alone.
 
@@ -52,16 +64,23 @@ def merge_type2(
     single SQL ``MERGE``: the key is only closed, and reopens in the next run. ``close_missing``
     also closes the keys that ``staged`` lacks, for a batch that is a full snapshot. New surrogate
     keys follow those in ``numbered``, which must be given if ``dimension`` is only a part.
+
+    A caller that has compared the two sides already can spare further passes over the dimension:
+    ``opens`` tells which staged rows are inserted, and ``like`` is sampled for hot keys in its place.
     """
     current = dimension.filter("is_current")
     hashes = staged.select(spec.key, F.col("row_hash").alias("_staged_hash"))
     closes = F.coalesce(F.col("_staged_hash") != F.col("row_hash"), F.lit(close_missing))
-    kept_or_closed = skew_join(current, hashes, [spec.key], "left").withColumns(
+    kept_or_closed = skew_join(current, hashes, [spec.key], "left", like=like).withColumns(
         {"is_current": ~closes, spec.valid_to: F.when(closes, at(run_time)).otherwise(F.col(spec.valid_to))}
     )
 
-    match = [spec.key, "row_hash"] if reopen else [spec.key]
-    opened = staged.join(current.select(*match).distinct(), match, "left_anti").withColumns(
+    if opens is None:
+        match = [spec.key, "row_hash"] if reopen else [spec.key]
+        unmatched = staged.join(current.select(*match).distinct(), match, "left_anti")
+    else:
+        unmatched = staged.filter(opens)
+    opened = unmatched.withColumns(
         {"is_current": F.lit(True), spec.valid_from: at(run_time), spec.valid_to: F.lit(None).cast("timestamp")}
     )
     if spec.surrogate_key:
@@ -70,13 +89,40 @@ def merge_type2(
     return kept_or_closed.select(*dimension.columns).unionByName(opened.select(*dimension.columns))
 
 
-def changing_keys(current: DataFrame, staged: DataFrame, spec: Type2, close_missing: bool = False) -> DataFrame:
-    """The keys for which ``merge_type2`` would close or open a row, from keys and hashes alone."""
-    hashes = staged.select(spec.key, "row_hash", F.lit(True).alias("staged"))
-    hashes = hashes.union(current.select(spec.key, "row_hash", F.lit(False)))
-    differs = F.bool_and("staged") | (F.min("row_hash") != F.max("row_hash")) | F.col(spec.key).isNull()
-    changes = F.when(F.bool_or("staged"), differs).otherwise(close_missing)
-    return hashes.groupBy(spec.key).agg(changes.alias("changes")).filter("changes").select(spec.key)
+def changing_keys(
+    current: DataFrame, staged: DataFrame, spec: Type2, close_missing: bool = False, found: Observation | None = None
+) -> DataFrame:
+    """The keys for which ``merge_type2`` may close or open a row, with their staged values and ``_current_rows``.
+
+    Of the current rows only keys and hashes are read. A staged key that has several, as in a damaged
+    dimension, is always listed and left for the merge to judge. ``found`` learns whether there is
+    such a ``doubled`` key, and the ``largest_share`` of the current rows that any key holds.
+    """
+    copies = F.col("_current_rows")
+    stored = current.groupBy(spec.key).agg(F.count("*").alias("_current_rows"), F.min("row_hash").alias("_stored_hash"))
+    # Both sides have one row per key, so no key is hot. A batch just grouped by its key is not shuffled again.
+    compared = staged.withColumn("_staged", F.lit(True)).join(stored, spec.key, "full")
+    if found is not None:
+        compared = compared.observe(
+            found,
+            (F.count_if(F.col("_staged") & (copies > 1)) > 0).alias("doubled"),
+            F.coalesce(F.try_divide(F.max(copies), F.sum(copies)), F.lit(0.0)).alias("largest_share"),
+        )
+    differs = ~copies.eqNullSafe(1) | (F.col("row_hash") != F.col("_stored_hash"))
+    return compared.filter(F.when(F.col("_staged"), differs).otherwise(close_missing)).drop("_staged", "_stored_hash")
+
+
+def stored_changes(current: DataFrame, staged: DataFrame, spec: Type2, reopen: bool = True) -> Changes:
+    """Store the staged rows of the ``changing_keys``. Either side is read once."""
+    found = Observation()
+    rows = materialize(changing_keys(current, staged, spec, found=found))
+    if reopen:
+        opens = None if found.get["doubled"] else F.lit(True)
+    else:
+        opens = F.col("_current_rows").isNull()
+    # Without a hot key there is nothing to sample.
+    like = None if may_be_hot(rows.sparkSession, found.get["largest_share"]) else rows.limit(0)
+    return Changes(rows, opens, like)
 
 
 def preview_merge(dimension: DataFrame, staged: DataFrame, spec: Type2) -> DataFrame:

@@ -84,7 +84,7 @@ def merge_with_surrogate_keys(contacts: DataFrame, target: str, run_time: dateti
     """Close and insert contact versions, each with a key of its own that never changes or returns."""
     _claim(contacts.sparkSession, target, "merges with surrogate keys")
     staged = stage_contacts(contacts).withColumn("ingestion_date", at(run_time))
-    contact_dimension(contacts.sparkSession, target).merge(staged, run_time, create_from_batch=True)
+    contact_dimension(contacts.sparkSession, target).merge(staged, run_time, create_from_batch=True, whole_source=True)
 
 
 @temporary_scratch()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from smeltery.files import temporary_scratch
 from smeltery.functions.times import to_micros
-from smeltery.operators.scd import Type2, changing_keys, merge_type2
-from smeltery.operators.sizing import materialize, reusable, will_broadcast
+from smeltery.operators.scd import Changes, Type2, changing_keys, merge_type2, stored_changes
+from smeltery.operators.sizing import reusable, will_broadcast
 from smeltery.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -59,36 +59,53 @@ class Dimension:
         create_from_batch: bool = False,
         reopen: bool = True,
         close_missing: bool = False,
+        whole_source: bool = False,
     ) -> None:
         """Apply ``merge_type2``, once per ``position``, which by default is the run time.
 
         A missing dimension is first created, empty or with ``create_from_batch`` from the staged rows.
+
+        Set ``whole_source`` if the batch is staged from all records so far. Its keys then reach every
+        bucket and few of them change, so it is compared as it is computed, and only the changes are stored.
         """
         position = to_micros(run_time) if position is None else position
         if self.table.reached(position):
             log.info("%s already has the run at %s or a later one; nothing is merged", self.table.path, run_time)
             return
-        staged = reusable(staged)
+        if close_missing or not whole_source or not self.table.partitions():
+            staged = reusable(staged)
 
-        def merged(current: DataFrame, rows: DataFrame) -> DataFrame:
-            numbered = self.read() if self.spec.surrogate_key else None
+        def merged(current: DataFrame, changes: Changes) -> DataFrame:
             return merge_type2(
-                current, rows, self.spec, run_time, reopen=reopen, close_missing=close_missing, numbered=numbered
+                current,
+                changes.rows,
+                self.spec,
+                run_time,
+                reopen=reopen,
+                close_missing=close_missing,
+                numbered=self.read() if self.spec.surrogate_key else None,
+                opens=changes.opens,
+                like=changes.like,
             )
 
+        all_new = Changes(staged, opens=F.lit(True))
         if not self.table.exists():
-            self.table.create(merged(self.read(), staged) if create_from_batch else None)
+            self.table.create(merged(self.read(), all_new) if create_from_batch else None)
         if not self.table.partitions():
-            self.table.append(merged(self.read(), staged), position=position)
+            self.table.append(merged(self.read(), all_new), position=position)
             return
-        current = self.current(None if close_missing else staged)
-        changing = changing_keys(current, staged, self.spec, close_missing)
-        if not close_missing and not will_broadcast(staged):
+        is_large = not will_broadcast(staged)
+        current = self.current(None if close_missing or (whole_source and is_large) else staged)
+        if not close_missing and (whole_source or is_large):
             # Mostly few rows change. They alone may be broadcast, and the stored rows need no shuffle to meet them.
-            changes = F.col(self.spec.key).eqNullSafe(F.col("_changing"))
-            changing = staged = materialize(staged.join(changing.toDF("_changing"), changes, "left_semi"))
+            changes = stored_changes(current, staged, self.spec, reopen)
+            changing = changes.rows
+        else:
+            changes = Changes(staged)
+            changing = changing_keys(current, staged, self.spec, close_missing)
         if buckets := self._buckets_of(changing):
-            rows = merged(self.table.read(buckets), staged.filter(self._bucket.isin(sorted(buckets))))
+            in_buckets = changes.rows.filter(self._bucket.isin(sorted(buckets)))
+            rows = merged(self.table.read(buckets), changes._replace(rows=in_buckets))
             self.table.replace_partitions(buckets, rows, position=position)
         else:
             self.table.advance(position)

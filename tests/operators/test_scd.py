@@ -3,8 +3,15 @@
 import pytest
 
 from smeltery.operators.history import audit_history, build_history, repair_history
-from smeltery.operators.scd import Type2, merge_type2, new_or_changed, overwrite_attribute, preview_merge
-from tests.support import assert_rows, by_key, frame, rows, utc
+from smeltery.operators.scd import (
+    Type2,
+    merge_type2,
+    new_or_changed,
+    overwrite_attribute,
+    preview_merge,
+    stored_changes,
+)
+from tests.support import assert_rows, by_key, frame, plan_of, rows, utc
 
 SPEC = Type2("id")
 DIMENSION = "id string, row_hash string, is_current boolean, effective_from timestamp, end_date timestamp"
@@ -67,6 +74,24 @@ def test_of_several_current_rows_only_the_differing_ones_close(spark, staged):
     assert_rows(merged, [is_open("same", "a", JAN), *[closed("same", "x", FEB, MAR)] * 2])
 
 
+@pytest.mark.parametrize("reopen", [True, False])
+@pytest.mark.parametrize("state", ["sound", "doubled", "empty"])
+def test_merging_the_stored_changes_equals_merging_the_whole_batch(spark, dimension, staged, state, reopen):
+    extra = [is_open("same", "0", FEB), is_open("same", "x", FEB), is_open("edited", "a", FEB), is_open(None, "a", FEB)]
+    sound = dimension.filter("is_current")
+    current = {"sound": sound, "doubled": sound.union(frame(spark, DIMENSION, extra)), "empty": sound.limit(0)}[state]
+    changes = stored_changes(current, staged, SPEC, reopen)
+    merged = merge_type2(current, changes.rows, SPEC, MAR, reopen=reopen, opens=changes.opens, like=changes.like)
+    assert rows(merged) == rows(merge_type2(current, staged, SPEC, MAR, reopen=reopen))
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_a_hot_stored_key_is_salted_even_if_the_batch_lacks_it(large, hot_key):
+    current = frame(large, DIMENSION, [*[is_open(hot_key, "a", JAN)] * 500, is_open("edited", "a", JAN)])
+    changes = stored_changes(current, frame(large, "id string, row_hash string", [("edited", "b")]), SPEC)
+    assert "_salt" in plan_of(merge_type2(current, changes.rows, SPEC, MAR, opens=changes.opens, like=changes.like))
+
+
 def test_preview(dimension, staged):
     statuses = {"same": "unchanged", "edited": "changed", "gone": "missing", "back": "reopened", "new": "new"}
     assert by_key(preview_merge(dimension, staged, SPEC), "id", "status") == statuses

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from smeltery.operators.sizing import materialize
 from smeltery.plans.customers import dimension_runs as runs
 from smeltery.plans.customers.identity import identity_clusters
 from smeltery.plans.customers.key_map import extend_key_map, key_map
 from smeltery.plans.customers.order_facts import with_version_key
 from smeltery.plans.customers.snapshots import change_feed_table, record_changes, type1_table, upsert_snapshot
 from smeltery.sources.datasets import SCHEMAS
-from tests.support import assert_rows, by_key, crash_before_commit, frame, rows, utc
+from tests.support import assert_rows, by_key, crash_before_commit, frame, rows, rows_read, utc
 
 JAN, FEB, MAR, APR = (utc(f"2026-0{month}-01") for month in range(1, 5))
 
@@ -106,6 +107,29 @@ def test_surrogate_keys_outlast_a_crash_and_are_never_reused(spark, target):
     assert by_key(dimension, "customer_sk", "customer_name") == {1: "Ana", 2: "Bo", 3: "Cy", 4: "Bob", 5: "Bo"}
 
 
+def test_a_surrogate_merge_compares_its_source_and_the_dimension_once(large, target):
+    everyone = [*((key, "Name") for key in range(2000)), (None, "Nobody")]
+    later = [*[(7, "Other", None, None, FEB)] * 2, (2000, None)]
+    first, second, empty = (
+        materialize(frame(large, SCHEMAS["customer_contacts"], content)) for content in (everyone, everyone + later, [])
+    )
+    runs.merge_with_surrogate_keys(first, target, JAN)
+    # The source is read once, and the dimension for its hashes, its highest key and the rewrite.
+    assert rows_read(large, lambda: runs.merge_with_surrogate_keys(second, target, FEB)) < 4.5 * len(everyone)
+    runs.merge_with_surrogate_keys(empty, target, MAR)
+    changed = runs.contact_dimension(large, target).read().filter("customer_sk > 2001 OR NOT is_current")
+    assert_rows(
+        changed.select("customer_sk", "customer_id", "customer_name", "effective_date", "end_date"),
+        [
+            (9, 7, "Name", JAN, FEB),
+            (2002, None, "Nobody", JAN, None),
+            (2003, None, "Nobody", FEB, None),
+            (2004, 7, "Other", FEB, None),
+            (2005, 2000, None, FEB, None),
+        ],
+    )
+
+
 def test_a_record_that_changed_nothing_still_guards_against_older_ones(spark, target):
     runs.merge_new_load(profiles(spark, ("a", "Ana", 1), ("b", "Bo", 5)), target, JAN)
     runs.merge_new_load(profiles(spark, ("a", "Ana", 20), ("b", "Undated", None)), target, FEB)
